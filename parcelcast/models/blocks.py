@@ -4,6 +4,7 @@ Trees are symmetric: all nodes of one level apply the same test, so a row's leaf
 results read as bits. A test ``(column, cut)`` asks whether the row's bin in that column lies above ``cut``.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,10 +18,17 @@ ship_with_tasks(__name__)
 Test = tuple[int, int]
 Tree = tuple[tuple[Test, ...], np.ndarray]
 
+# A trained model: each input's bin edges, the start value and the trees.
+Model = tuple[Sequence[np.ndarray], float, Sequence[Tree]]
+
 # The arrays of a block: bins (column by row), residuals (model by row), and draws and validates (by row).
 Block = dict[str, np.ndarray]
 
+# The tables that answer each model's request. Those of different blocks add up cell by cell.
+Tallies = dict[int, list[np.ndarray]]
+
 BLOCK_SCHEMA = "bins binary, labels binary, draws binary, validates binary"
+ERROR_SUMS_SCHEMA = "seed long, part string, n_rows long, totals array<double>"
 
 # Residuals are measured in label spreads. To find leaf medians they are counted on a grid that is even near
 # zero, in steps of 1/128, and widens geometrically out to about 2,000.
@@ -34,23 +42,35 @@ RESIDUAL_GRID = _GRID_UNIT * np.sinh(_GRID_STEP * (np.arange(-_GRID_REACH, _GRID
 _SUM_UNIT = 2.0**-16
 
 
+class Lane(NamedTuple):
+    """Unfinished trees that share one draw of training rows.
+
+    Attributes:
+        multiplier: An odd number that scrambles the rows' draws.
+        growing: For each tree that needs another test, its tests so far and the columns that it may use.
+        complete: The tests of the tree that only lacks its leaf values, if there is one.
+    """
+
+    multiplier: int
+    growing: Sequence[tuple[Sequence[Test], np.ndarray]]
+    complete: Sequence[Test] | None
+
+
 class Request(NamedTuple):
     """What one model needs from one pass.
 
     Attributes:
         unapplied: Its finished trees that the stored residuals do not include yet.
-        growing: For each unfinished tree, its tests so far and the columns that it may test next.
-        complete: The tests of the trees that only lack leaf values.
+        n_unmeasured: How many of the last of those still need the error after them.
+        lanes: Its unfinished trees.
         absolute: Whether it minimises absolute rather than squared error.
-        multiplier: An odd number that scrambles the rows' draws for this pass.
-        row_sample: The share of training rows to use.
+        row_sample: The share of training rows that a lane draws.
     """
 
     unapplied: Sequence[Tree]
-    growing: Sequence[tuple[Sequence[Test], Sequence[int]]]
-    complete: Sequence[Sequence[Test]]
+    n_unmeasured: int
+    lanes: Sequence[Lane]
     absolute: bool
-    multiplier: int
     row_sample: float
 
 
@@ -80,13 +100,27 @@ def sum_of_trees(bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
     return total
 
 
-def predict(inputs: pa.Array, models: Sequence[tuple[Sequence[np.ndarray], float, Sequence[Tree]]]) -> pa.Array:
-    """For each list of inputs, the list of predictions of models given as (edges, start, trees)."""
+def predict(inputs: pa.Array, models: Sequence[Model]) -> pa.Array:
+    """For each list of inputs, the list of the models' predictions."""
     by_model = [start + sum_of_trees(to_bins(inputs, edges), trees) for edges, start, trees in models]
     offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(models)
     return pa.ListArray.from_arrays(offsets, np.column_stack(by_model).ravel())
 
 
+def error_sums(batches: Iterator[pa.RecordBatch], models: Mapping[int, Model]) -> Iterator[pa.RecordBatch]:
+    """For each batch, model and part of the rows: the summed absolute error after every tree."""
+    for batch in batches:
+        parts = batch["part"].dictionary_encode("encode")
+        numbers = parts.indices.to_numpy()
+        for seed, (edges, start, trees) in models.items():
+            bins, residuals, totals = to_bins(batch["inputs"], edges), batch["label"].to_numpy() - start, []
+            for tree in trees:
+                residuals -= sum_of_trees(bins, [tree])
+                totals.append(np.bincount(numbers, np.abs(residuals)))
+            by_part = {"part": parts.dictionary, "n_rows": np.bincount(numbers), "totals": list(np.transpose(totals))}
+            yield pa.record_batch({"seed": [seed] * len(parts.dictionary), **by_part})
+
+
 def pack(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Turn each batch of examples into one row of ``BLOCK_SCHEMA``."""
     for batch in batches:
@@ -116,67 +150,85 @@ def apply_trees(block: Block, unapplied: Sequence[Sequence[Tree]]) -> Block:
     return {**block, "residuals": block["residuals"] - corrections}
 
 
-def tally(block: Block, requests: Mapping[int, Request], n_bins: Sequence[int]) -> dict[int, list[np.ndarray]]:
-    """Per model: its error sums, one split table per growing tree and one leaf table per complete tree."""
-    validates = block["validates"]
-    tallies = {}
-    for model, request in requests.items():
-        residuals = block["residuals"][model] - sum_of_trees(block["bins"], request.unapplied)
-        errors = np.bincount(validates, np.abs(residuals), minlength=2)
+def tally(block: Block, requests: Mapping[int, Request], n_bins: np.ndarray) -> Tallies:
+    """Answer every model's request for one block."""
+    return {
+        model: list(_answer(block, block["residuals"][model], request, n_bins)) for model, request in requests.items()
+    }
+
 
-        chances = (block["draws"] * np.uint64(request.multiplier)) >> np.uint64(32)
-        drawn = np.flatnonzero(~validates & (chances < int(request.row_sample * 2**32)))
-        bins, residuals = block["bins"].take(drawn, axis=1), residuals.take(drawn)
-        if not request.absolute:
-            residuals = np.rint(residuals / _SUM_UNIT) * _SUM_UNIT
-        tallies[model] = [
-            errors,
-            *[_split_table(bins, residuals, *tree, n_bins, request.absolute) for tree in request.growing],
-            *[_leaf_table(bins, residuals, tests, request.absolute) for tests in request.complete],
-        ]
-    return tallies
-
-
-def add_tallies(left: dict[int, list[np.ndarray]], right: dict[int, list[np.ndarray]]) -> dict[int, list[np.ndarray]]:
+def add_tallies(left: Tallies, right: Tallies) -> Tallies:
     """The tallies of two sets of rows together."""
     return {model: [np.add(*pair, dtype=float) for pair in zip(left[model], right[model])] for model in left}
 
 
+def _answer(block: Block, residuals: np.ndarray, request: Request, n_bins: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield the training and validation error sums after each unmeasured tree, and then lane by lane:
+
+    a split table per growing tree; the complete tree's leaf table; and how its leaves overlap with those of
+    each complete tree in an earlier lane.
+    """
+    validates, n_measured = block["validates"], len(request.unapplied) - request.n_unmeasured
+    residuals = residuals - sum_of_trees(block["bins"], request.unapplied[:n_measured])
+    for tree in request.unapplied[n_measured:]:
+        residuals -= sum_of_trees(block["bins"], [tree])
+        yield np.bincount(validates, np.abs(residuals), minlength=2)
+
+    summands = _grid_cells(residuals) if request.absolute else np.rint(residuals / _SUM_UNIT) * _SUM_UNIT
+    gradients = (residuals > 0) if request.absolute else summands
+    earlier_leaves = []
+    for lane in request.lanes:
+        chances = (block["draws"] * np.uint64(lane.multiplier)) >> np.uint64(32)
+        drawn = np.flatnonzero(~validates & (chances < int(request.row_sample * 2**32)))
+        bins, drawn_gradients = block["bins"].take(drawn, axis=1), gradients.take(drawn)
+        for tests, columns in lane.growing:
+            yield _split_table(bins, drawn_gradients, tests, columns, n_bins[columns])
+        if lane.complete is not None:
+            all_leaves, n_leaves = leaf_numbers(block["bins"], lane.complete), 1 << len(lane.complete)
+            leaves = all_leaves.take(drawn).astype(np.intp)
+            yield _leaf_table(leaves, n_leaves, summands.take(drawn), request.absolute)
+            for others, n_others in earlier_leaves:
+                yield _cross_count(leaves, n_leaves, others.take(drawn), n_others)
+            earlier_leaves.append((all_leaves, n_leaves))
+
+
 def _split_table(
-    bins: np.ndarray,
-    residuals: np.ndarray,
-    tests: Sequence[Test],
-    columns: Sequence[int],
-    n_bins: Sequence[int],
-    absolute: bool,
+    bins: np.ndarray, gradients: np.ndarray, tests: Sequence[Test], columns: np.ndarray, widths: np.ndarray
 ) -> np.ndarray:
     """Two statistics by node by bin, with the bins of all ``columns`` side by side.
 
-    For absolute error they are the numbers of rows with a residual up to and above zero; for squared error,
-    the number of rows and the sum of their residuals.
+    For gradients that are flags, they are the numbers of rows without and with the flag; otherwise the number
+    of rows and the sum of their gradients.
     """
-    n_nodes, stride = 1 << len(tests), max(n_bins, default=1)
-    size = n_nodes * stride
-    offsets = leaf_numbers(bins, tests).astype(np.intp) * stride
-    if absolute:
-        offsets += (residuals > 0) * size
-    table = np.empty((len(columns), 2 * size), np.min_scalar_type(residuals.size) if absolute else float)
-    for row, column in zip(table, columns):
-        cells = offsets + bins[column]
-        if absolute:
-            row[:] = np.bincount(cells, minlength=2 * size)
-        else:
-            row[:size], row[size:] = np.bincount(cells, minlength=size), np.bincount(cells, residuals, size)
-    in_use = np.arange(stride) < np.take(n_bins, columns)[:, None]
-    return table.reshape(len(columns), 2, n_nodes, stride).transpose(1, 2, 0, 3)[:, :, in_use]
-
-
-def _leaf_table(bins: np.ndarray, residuals: np.ndarray, tests: Sequence[Test], absolute: bool) -> np.ndarray:
+    n_nodes, width = 1 << len(tests), int(widths.sum())
+    size = n_nodes * width
+    narrow = np.min_scalar_type(2 * size)
+    starts = leaf_numbers(bins, tests).astype(narrow) * width
+    cells = bins[columns] + (widths.cumsum() - widths).astype(narrow)[:, None]
+    if gradients.dtype == bool:
+        cells += starts + gradients.astype(narrow) * size
+        return _counts(cells.ravel(), (2, n_nodes, width), most=gradients.size)
+    cells = (cells + starts).ravel().astype(np.intp)
+    sums = np.bincount(cells, np.tile(gradients, len(columns)), size)
+    return np.stack([np.bincount(cells, minlength=size), sums]).reshape(2, n_nodes, width)
+
+
+def _leaf_table(leaves: np.ndarray, n_leaves: int, summands: np.ndarray, absolute: bool) -> np.ndarray:
     """By leaf: the rows per cell of ``RESIDUAL_GRID``, or for squared error their number and residual sum."""
-    leaves, n_leaves = leaf_numbers(bins, tests).astype(np.intp), 1 << len(tests)
-    if not absolute:
-        return np.column_stack([np.bincount(leaves, minlength=n_leaves), np.bincount(leaves, residuals, n_leaves)])
+    if absolute:
+        return _cross_count(leaves, n_leaves, summands, RESIDUAL_GRID.size - 1)
+    return np.column_stack([np.bincount(leaves, minlength=n_leaves), np.bincount(leaves, summands, n_leaves)])
+
+
+def _grid_cells(residuals: np.ndarray) -> np.ndarray:
     steps = np.rint(np.arcsinh(residuals / _GRID_UNIT) / _GRID_STEP).clip(-_GRID_REACH, _GRID_REACH)
-    n_cells = 2 * _GRID_REACH + 1
-    counts = np.bincount(leaves * n_cells + steps.astype(np.intp) + _GRID_REACH, minlength=n_leaves * n_cells)
-    return counts.reshape(n_leaves, n_cells).astype(np.min_scalar_type(residuals.size))
+    return steps.astype(np.intp) + _GRID_REACH
+
+
+def _cross_count(rows: np.ndarray, n_rows: int, columns: np.ndarray, n_columns: int) -> np.ndarray:
+    return _counts(rows * n_columns + columns, (n_rows, n_columns), most=rows.size)
+
+
+def _counts(cells: np.ndarray, shape: tuple[int, ...], most: int) -> np.ndarray:
+    """How often each cell of a table occurs, in the narrowest type that holds ``most``."""
+    return np.bincount(cells, minlength=math.prod(shape)).astype(np.min_scalar_type(most)).reshape(shape)

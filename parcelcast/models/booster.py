@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.models.blocks import Test, predict
+from parcelcast.models.blocks import ERROR_SUMS_SCHEMA, Model, Test, error_sums, predict
 from parcelcast.models.settings import BoostingSettings
 
 
@@ -81,14 +82,7 @@ def has_stalled(errors: Sequence[float], patience: int) -> bool:
 
 def predictions(boosters: Sequence[Booster], inputs: Column) -> Column:
     """The list of each booster's prediction for a list of 32-bit ``inputs``, from one trip to Python."""
-    models = [
-        (
-            [np.array(edges, np.float32) for edges in booster.edges],
-            booster.start,
-            [(entry.tests, np.array(entry.values)) for entry in booster.rounds],
-        )
-        for booster in boosters
-    ]
+    models = [_as_arrays(booster) for booster in boosters]
 
     @F.arrow_udf("array<double>")
     def boosted_trees(batch: pa.Array) -> pa.Array:
@@ -97,6 +91,21 @@ def predictions(boosters: Sequence[Booster], inputs: Column) -> Column:
     return boosted_trees(inputs)
 
 
+def staged_errors(boosters: Sequence[Booster], df: DataFrame, inputs: Column, label: str, by: str) -> DataFrame:
+    """Per ``seed``, ``iteration`` and text in ``by``: the ``mae`` of that booster cut to so many trees."""
+    models = {booster.settings.seed: _as_arrays(booster) for booster in boosters}
+    rows = df.select(inputs, F.col(label).cast("double"), F.col(by).cast("string")).toDF("inputs", "label", "part")
+    sums = rows.mapInArrow(partial(error_sums, models=models), ERROR_SUMS_SCHEMA)
+    mae = (F.sum("total") / F.sum("n_rows")).alias("mae")
+    by_round = sums.select("*", F.posexplode("totals").alias("place", "total"))
+    return by_round.groupBy("seed", (F.col("place") + 1).alias("iteration"), F.col("part").alias(by)).agg(mae)
+
+
+def _as_arrays(booster: Booster) -> Model:
+    trees = [(entry.tests, np.array(entry.values)) for entry in booster.rounds]
+    return [np.array(edges, np.float32) for edges in booster.edges], booster.start, trees
+
+
 def _with_tuples(value: Any) -> Any:
     if isinstance(value, dict):
         return {key: _with_tuples(item) for key, item in value.items()}

@@ -18,6 +18,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelcast.concurrency import map_concurrently
 from parcelcast.models import blocks
 from parcelcast.models.booster import Booster
 from parcelcast.models.growth import Growth
@@ -34,7 +35,7 @@ _BINNING_SAMPLE_ROWS = 20_000
 _LEAST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _REDUCER_FAN_IN = 32
-_PASSES_PER_CHECKPOINT = 32
+_PASSES_PER_CHECKPOINT = 16
 
 
 @dataclass(frozen=True)
@@ -74,17 +75,20 @@ class Examples:
 def fit_boosters(examples: Examples, members: Sequence[BoostingSettings]) -> list[Booster]:
     """Train one model per entry of ``members``, all in the same passes over the examples."""
     edges, start, spread = _scales(examples)
-    n_bins = [len(column_edges) + 1 for column_edges in edges]
+    n_bins = np.array([len(column_edges) + 1 for column_edges in edges], int)
     growths = [Growth(settings, n_bins, spread, examples.n_train, examples.n_valid) for settings in members]
 
     spark = examples.rows.sparkSession
-    with _StoredBlocks(spark, _packed(examples, edges, start, spread, len(members))) as stored:
-        n_passes = 0
-        while requests := {model: growth.next_request() for model, growth in enumerate(growths) if not growth.is_done}:
-            for model, tallies in stored.tally(requests, n_bins).items():
-                growths[model].absorb(tallies)
-            n_passes += 1
-            if n_passes % _PASSES_PER_CHECKPOINT == 0:
+    packed = _packed(examples, edges, start, spread, len(members))
+    # Where one pass cannot fill the cluster, the models split into teams whose passes run side by side.
+    n_teams = max(1, spark.sparkContext.defaultParallelism // packed.getNumPartitions())
+    with _StoredBlocks(spark, packed) as stored:
+        unfinished = list(enumerate(growths))
+        while unfinished:
+            teams = [dict(unfinished[first::n_teams]) for first in range(min(n_teams, len(unfinished)))]
+            map_concurrently(spark, partial(_run_passes, stored=stored, n_bins=n_bins), teams)
+            unfinished = [(model, growth) for model, growth in unfinished if not growth.is_done]
+            if unfinished:
                 stored.apply_trees([growth.hand_over_trees() for growth in growths])
 
     saved_edges = tuple(tuple(column_edges.tolist()) for column_edges in edges)
@@ -94,6 +98,16 @@ def fit_boosters(examples: Examples, members: Sequence[BoostingSettings]) -> lis
     ]
 
 
+def _run_passes(team: dict[int, Growth], stored: "_StoredBlocks", n_bins: np.ndarray) -> None:
+    """Train some models until they are done or the next checkpoint is due."""
+    for _ in range(_PASSES_PER_CHECKPOINT):
+        requests = {model: growth.next_request() for model, growth in team.items() if not growth.is_done}
+        if not requests:
+            return
+        for model, tallies in stored.tally(requests, n_bins).items():
+            team[model].absorb(tallies)
+
+
 def _scales(examples: Examples) -> tuple[list[np.ndarray], float, float]:
     """Each input's bin edges, and the label's median and spread, from quantiles of sampled training rows."""
     one_in = math.ceil(examples.n_train / _BINNING_SAMPLE_ROWS)
@@ -137,7 +151,7 @@ class _StoredBlocks:
     def __exit__(self, *_: object) -> None:
         self._release()
 
-    def tally(self, requests: dict[int, blocks.Request], n_bins: list[int]) -> dict[int, list[np.ndarray]]:
+    def tally(self, requests: dict[int, blocks.Request], n_bins: np.ndarray) -> blocks.Tallies:
         """Run one pass and return the tallies of all rows."""
         tallies = self._rdd.map(partial(blocks.tally, requests=requests, n_bins=n_bins))
         return tallies.treeReduce(blocks.add_tallies, self._reducer_levels)

@@ -14,12 +14,13 @@ from pyspark.sql.types import StringType
 
 from parcelcast.functions.draws import fold_of
 from parcelcast.functions.sql_text import quoted
-from parcelcast.models.booster import Booster, predictions
+from parcelcast.models.booster import Booster, predictions, staged_errors
 from parcelcast.models.boosting import MOST_BINS, Examples, fit_boosters
 from parcelcast.models.settings import BoostingSettings
 from parcelcast.operators.columns import columns_of_type, require_columns
 from parcelcast.operators.encoding import NO_FOLD, LabelMeans
 from parcelcast.operators.impute import fill_sentinel
+from parcelcast.operators.joins import Lookup
 from parcelcast.operators.medians import lower_median
 from parcelcast.operators.screening import FeatureSelection
 from parcelcast.operators.splits import SPLIT, validates
@@ -28,6 +29,9 @@ from parcelcast.sources import files
 PREDICTION = "prediction"
 ENCODING_FOLDS = 5
 
+# In an encoding, all rows of one entity together count for at most this many rows.
+_MOST_VOTES_PER_ENTITY = 4
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -100,8 +104,9 @@ class TrainingSet:
         fold, above_median = fold_of(roles.entity, ENCODING_FOLDS), (F.col(roles.label) > median).cast("double")
         encoding = None
         if encoded:
-            marked = fill_sentinel(training, encoded)
-            encoding = LabelMeans.fit(marked, encoded, above_median, fold=fold, n_folds=ENCODING_FOLDS)
+            marked = _with_entity_weight(fill_sentinel(training, encoded), roles.entity)
+            weight = F.col("_weight")
+            encoding = LabelMeans.fit(marked, encoded, above_median, fold=fold, n_folds=ENCODING_FOLDS, weight=weight)
 
         space = FeatureSpace(selection.selected, numeric, encoded, encoding)
         listed = space.with_inputs(rows, "_inputs", held_out=F.when(is_valid, NO_FOLD).otherwise(fold))
@@ -154,6 +159,14 @@ class Forecaster:
         columns = dict(zip(self.member_columns, each)) if with_members else {}
         return scored.withColumns({**columns, PREDICTION: sum(each[1:], each[0]) / len(each)}).drop("_each")
 
+    def errors_by_round(self, df: DataFrame, label: str, by: str) -> DataFrame:
+        """Per ``seed``, ``iteration`` and text in ``by``: the ``mae`` of that member cut to so many trees.
+
+        One pass over the labelled rows measures every cut.
+        """
+        listed = self.space.with_inputs(df.dropna(subset=label), "_inputs")
+        return staged_errors(self.members, listed, F.col("_inputs"), label, by)
+
     @property
     def member_columns(self) -> list[str]:
         """The name of each member's prediction."""
@@ -187,3 +200,12 @@ class Forecaster:
         encoding = LabelMeans.load(spark, f"{path}/encoding") if saved["encoded"] else None
         space = FeatureSpace(tuple(saved["features"]), tuple(saved["numeric"]), tuple(saved["encoded"]), encoding)
         return cls(space, tuple(map(Booster.from_json, saved["members"])))
+
+
+def _with_entity_weight(rows: DataFrame, entity: str) -> DataFrame:
+    """Add ``_weight``, so that one much-repeated entity does not decide the encodings of all its levels."""
+    excess = F.col("count") / _MOST_VOTES_PER_ENTITY
+    # Powers of two keep the weighted sums exact, and so the same in every run.
+    weight = F.pow(0.5, F.ceil(F.log2(excess))).alias("_weight")
+    repeated = rows.groupBy(entity).count().where(excess > 1).select(entity, weight)
+    return Lookup(repeated, [entity]).attach(rows).fillna({"_weight": 1.0})

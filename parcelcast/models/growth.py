@@ -1,19 +1,19 @@
 """The decisions of training, taken from tallies that Spark has summed over all rows.
 
-Growing one tree at a time takes a pass over the data per level. Here the trees of consecutive rounds grow
-together, one level apart: a pass gives the oldest its leaf values and each of the others one more test. A
-tree's tests are thus chosen on residuals at most ``depth`` rounds old, its leaf values always fit the current
-residuals, and every pass finishes a round.
+Growing one tree at a time takes a pass over the data for each of its levels. Here trees move through *lanes*,
+like an assembly line: a pass gives a lane's oldest tree its leaf values and each younger one another test, so
+every lane finishes a tree per pass. A tree's tests are therefore chosen a few passes ahead of its turn. Its
+leaf values fit the residuals that all earlier trees leave, those finished in the same pass included.
 """
 
 import math
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
-from parcelcast.models.blocks import RESIDUAL_GRID, Request, Test, Tree
+from parcelcast.models.blocks import RESIDUAL_GRID, Lane, Request, Test, Tree
 from parcelcast.models.booster import Round, has_stalled
 from parcelcast.models.settings import BoostingSettings
 
@@ -23,69 +23,81 @@ _LEAST_GAIN = 1e-9
 
 @dataclass
 class _Sapling:
-    columns: list[int]
+    columns: np.ndarray
+    levels_left: int
     tests: list[Test] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
-    levels_tried: int = 0
 
 
 class Growth:
     """The state of one model in training. Errors and leaf values arrive in units of ``spread``."""
 
-    def __init__(self, settings: BoostingSettings, n_bins: Sequence[int], spread: float, n_train: int, n_valid: int):
+    def __init__(self, settings: BoostingSettings, n_bins: np.ndarray, spread: float, n_train: int, n_valid: int):
         self.rounds: list[Round] = []
         self.is_done = False
         self._settings = settings
-        self._n_bins = np.array(n_bins, int)
+        self._n_bins = n_bins
         self._spread = spread
         self._set_sizes = (n_train, n_valid)
-        self._n_passes = 0
-        self._growing: deque[_Sapling] = deque()
-        self._complete: _Sapling | None = None
-        self._unmeasured: tuple[_Sapling, np.ndarray] | None = None
+        self._n_turns = 0
+        self._lanes: list[deque[_Sapling]] = [deque() for _ in range(settings.n_lanes)]
+        self._unmeasured: list[tuple[_Sapling, np.ndarray]] = []
         self._unapplied: list[Tree] = []
 
     def next_request(self) -> Request:
-        """Start the next tree, if there is one, and say what the coming pass must tally."""
-        settings = self._settings
-        random = np.random.default_rng([settings.seed, self._n_passes])
-        multiplier = int(random.integers(1 << 63)) * 2 + 1
-        if self._n_passes < settings.rounds:
-            usable = np.flatnonzero(self._n_bins > 1)
-            drawn = random.permutation(usable)[: math.ceil(settings.column_sample * usable.size)]
-            self._growing.append(_Sapling(drawn.tolist()))
-        self._n_passes += 1
-        return Request(
-            unapplied=self._unapplied,
-            growing=[(sapling.tests, sapling.columns) for sapling in self._growing],
-            complete=[self._complete.tests] if self._complete else [],
-            absolute=settings.loss == "absolute",
-            multiplier=multiplier,
-            row_sample=settings.row_sample,
-        )
+        """Start a tree in every lane, while there are trees left, and say what the coming pass must tally."""
+        lanes = [self._advance(saplings) for saplings in self._lanes]
+        absolute = self._settings.loss == "absolute"
+        return Request(self._unapplied, len(self._unmeasured), lanes, absolute, self._settings.row_sample)
 
     def absorb(self, tallies: Sequence[np.ndarray]) -> None:
         """Take in the answer to the last request, moving every unfinished tree one step on."""
-        error_sums, *tables = (np.asarray(table, float) for table in tallies)
-        if self._unmeasured:
-            self._record_round(*self._unmeasured, error_sums)
-        if self._complete:
-            values = self._settings.rate * leaf_values(tables.pop(), self._settings)
-            self._unapplied.append((tuple(self._complete.tests), values))
-            self._unmeasured = (self._complete, values)
-        for sapling, table in zip(self._growing, tables):
-            sapling.levels_tried += 1
-            if found := best_test(table, sapling.columns, self._n_bins, self._settings):
-                sapling.tests.append(found[0])
-                sapling.gains.append(found[1])
-        is_full = bool(self._growing) and self._growing[0].levels_tried == self._settings.depth
-        self._complete = self._growing.popleft() if is_full else None
+        tables = (np.asarray(table, float) for table in tallies)
+        for sapling, values in self._unmeasured:
+            self._record_round(sapling, values, next(tables))
+            if self.is_done:
+                return
+        self._unmeasured = []
+        for saplings in self._lanes:
+            complete = saplings.popleft() if saplings and not saplings[0].levels_left else None
+            for sapling in saplings:
+                self._add_test(sapling, next(tables))
+            if complete:
+                self._finish(complete, tables)
 
     def hand_over_trees(self) -> list[Tree]:
-        """Return the trees finished since the last call; the caller takes them off the stored residuals."""
-        trees, self._unapplied = self._unapplied, []
+        """Return the trees measured since the last call; the caller takes them off the stored residuals."""
+        n_measured = len(self._unapplied) - len(self._unmeasured)
+        trees, self._unapplied = self._unapplied[:n_measured], self._unapplied[n_measured:]
         return trees
 
+    def _advance(self, saplings: deque[_Sapling]) -> Lane:
+        settings = self._settings
+        random = np.random.default_rng([settings.seed, self._n_turns])
+        multiplier = int(random.integers(1 << 63)) * 2 + 1
+        if self._n_turns < settings.rounds:
+            usable = np.flatnonzero(self._n_bins > 1)
+            columns = random.permutation(usable)[: math.ceil(settings.column_sample * usable.size)]
+            saplings.append(_Sapling(columns, settings.depth))
+        self._n_turns += 1
+        growing = [(sapling.tests, sapling.columns) for sapling in saplings if sapling.levels_left]
+        return Lane(multiplier, growing, saplings[0].tests if len(growing) < len(saplings) else None)
+
+    def _add_test(self, sapling: _Sapling, table: np.ndarray) -> None:
+        sapling.levels_left -= 1
+        if found := best_test(table, sapling.columns, self._n_bins, self._settings):
+            sapling.tests.append(found[0])
+            sapling.gains.append(found[1])
+
+    def _finish(self, sapling: _Sapling, tables: Iterator[np.ndarray]) -> None:
+        leaf_table = next(tables)
+        already_corrected = np.zeros(len(leaf_table))
+        for _, earlier_values in self._unmeasured:
+            already_corrected += (next(tables) * earlier_values).sum(axis=1)
+        values = self._settings.rate * leaf_values(leaf_table, already_corrected, self._settings)
+        self._unmeasured.append((sapling, values))
+        self._unapplied.append((tuple(sapling.tests), values))
+
     def _record_round(self, tree: _Sapling, values: np.ndarray, error_sums: np.ndarray) -> None:
         errors = [float(total) * self._spread / n if n else None for total, n in zip(error_sums, self._set_sizes)]
         values = tuple((values * self._spread).tolist())
@@ -96,44 +108,47 @@ class Growth:
 
 
 def best_test(
-    table: np.ndarray, columns: Sequence[int], n_bins: np.ndarray, settings: BoostingSettings
+    table: np.ndarray, columns: np.ndarray, n_bins: np.ndarray, settings: BoostingSettings
 ) -> tuple[Test, float] | None:
     """The test that best separates the loss gradient over all nodes of a level, with its gain, if any helps."""
-    if not columns:
+    if not table.size:
         return None
-    if settings.loss == "absolute":
-        table = np.stack([table[1] + table[0], table[1] - table[0]])
     widths = n_bins[columns]
-    ends = widths.cumsum()
-    place = np.repeat(np.arange(len(columns)), widths)
+    starts = widths.cumsum() - widths
+    left = np.stack([table[1] + table[0], table[1] - table[0]]) if settings.loss == "absolute" else table.copy()
 
-    # Every column's bins add up to the node's total, so a running sum restarts by taking whole totals off.
-    running = table.cumsum(axis=2)
-    whole = running[:, :, ends[0] - 1, None]
-    left = running - whole * place
+    # Every column's bins add up to the node's total, so taking that off restarts the running sum.
+    whole = left[:, :, : widths[0]].sum(axis=2, keepdims=True)
+    left[:, :, starts[1:]] -= whole
+    np.cumsum(left, axis=2, out=left)
     right = whole - left
 
     def score(side: np.ndarray) -> np.ndarray:
-        return side[1] ** 2 / np.maximum(side[0] + settings.l2, 1)
+        return np.square(side[1]) / (side[0] + max(settings.l2, _LEAST_GAIN))
 
     allowed = np.minimum(left[0], right[0]) >= settings.min_leaf_rows
     gains = ((score(left) + score(right) - score(whole)) * allowed).sum(axis=0)
     best = int(gains.argmax())
     if gains[best] < _LEAST_GAIN:
         return None
-    return (columns[place[best]], int(best - (ends - widths)[place[best]])), float(gains[best])
+    place = starts.searchsorted(best, "right") - 1
+    return (int(columns[place]), int(best - starts[place])), float(gains[best])
+
 
+def leaf_values(table: np.ndarray, already_corrected: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Each leaf's median or mean residual, shrunk by the leaf penalty (Friedman, 2001).
 
-def leaf_values(table: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Each leaf's median or mean residual, shrunk by the leaf penalty (Friedman, 2001)."""
+    ``already_corrected`` is the sum, over each leaf's rows, of what other trees have taken off the residuals
+    since they were tallied. Its mean moves a leaf's mean exactly, and its median very nearly.
+    """
     absolute = settings.loss == "absolute"
     sizes = table.sum(axis=1) if absolute else table[:, 0]
     groups = _merge_small_leaves(sizes, settings.min_leaf_rows)
-    merged = np.zeros_like(table)
-    np.add.at(merged, groups, table)
-    n = np.bincount(groups, sizes, len(table))
-    centres = _grid_medians(merged) if absolute else merged[:, 1] / np.maximum(n, 1)
-    return (centres * n / np.maximum(n + settings.l2, 1))[groups]
+    cells = groups[:, None] * table.shape[1] + np.arange(table.shape[1])
+    merged = np.bincount(cells.ravel(), table.ravel(), table.size).reshape(table.shape)
+    n, corrected = (np.bincount(groups, by_leaf, len(table)) for by_leaf in (sizes, already_corrected))
+    pull = n * _grid_medians(merged) if absolute else merged[:, 1]
+    return ((pull - corrected) / np.maximum(n + settings.l2, 1))[groups]
 
 
 def _merge_small_leaves(sizes: np.ndarray, least: int) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Pearson correlation of every pair of columns, each over the rows where both are known.
 
 MLlib's correlation matrix cannot skip gaps pair by pair, and one SQL aggregate per pair grows too wide for
-generated code. Each partition is therefore reduced to centred moments with numpy, and Spark pools them.
+generated code. Each partition is therefore reduced to a few sums per pair with numpy, and Spark pools them.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,10 @@ from parcelcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Per pair of columns a and b: shared rows, the two means, and the sums of centred products.
-_MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab")
-_MOMENT_SCHEMA = "column_a string, column_b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
+# Per pair of columns: the first shared row's values, and sums over all shared rows measured from there. That
+# keeps the digits of columns far from zero, and makes the sums of a constant column exactly zero.
+_SUMS = ("origin_a", "origin_b", "n", "a", "b", "aa", "bb", "ab")
+_SUMS_SCHEMA = "column_a string, column_b string, " + ", ".join(f"{name} double" for name in _SUMS)
 
 
 def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,54 +29,35 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null if either column has only one value on those rows.
     """
     numbers = cast_columns(project(df, *sorted(columns)), dict.fromkeys(columns, "double"))
-    parts = numbers.mapInPandas(_partition_moments, _MOMENT_SCHEMA)
+    parts = numbers.mapInPandas(_partition_sums, _SUMS_SCHEMA)
 
     pair, n = Window.partitionBy("column_a", "column_b"), F.col("n")
     for side in "ab":
-        mean = F.col(f"mean_{side}")
+        origin, mean = F.col(f"origin_{side}"), F.col("mean")
+        parts = parts.withColumn("mean", origin - F.min(origin).over(pair) + F.col(side) / n)
         parts = parts.withColumn(f"shift_{side}", mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair))
 
-    def pooled(first: str, second: str) -> Column:
-        return F.sum(F.col(first + second) + n * F.col(f"shift_{first}") * F.col(f"shift_{second}"))
+    def centred(first: str, second: str) -> Column:
+        within = F.col(first + second) - F.col(first) * F.col(second) / n
+        return F.sum(within + n * F.col(f"shift_{first}") * F.col(f"shift_{second}"))
 
-    def varies(side: str) -> Column:
-        return (F.max(side + side) > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}"))
-
-    coefficient = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a") * pooled("b", "b")))
+    coefficient = F.try_divide(centred("a", "b"), F.sqrt(centred("a", "a") * centred("b", "b")))
     return parts.groupBy("column_a", "column_b").agg(
-        F.sum(n).cast("long").alias("n_rows"),
-        F.when(varies("a") & varies("b"), coefficient).alias("correlation"),
+        F.sum(n).cast("long").alias("n_rows"), coefficient.alias("correlation")
     )
 
 
-def _partition_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = None
+def _partition_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    origins, sums = {}, {}
     for batch in batches:
-        values = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
-        known = ~np.isnan(values)
-        firsts, seconds = np.triu_indices(len(values), 1)
-        moments = np.zeros((len(_MOMENTS), len(firsts)))
-        for pair, (a, b) in enumerate(zip(firsts, seconds)):
-            shared = np.flatnonzero(known[a] & known[b])
+        values = {name: np.ascontiguousarray(batch[name], float) for name in batch.columns}
+        known = {name: ~np.isnan(column) for name, column in values.items()}
+        for pair in combinations(values, 2):
+            shared = np.flatnonzero(known[pair[0]] & known[pair[1]])
             if shared.size:
-                moments[:, pair] = _moments(values[a].take(shared), values[b].take(shared))
-        total = moments if total is None else _merged(total, moments)
-    if total is not None:
-        names = {"column_a": batch.columns[firsts], "column_b": batch.columns[seconds]}
-        yield pd.DataFrame({**names, **dict(zip(_MOMENTS, total))})[total[0] > 0]
-
-
-def _moments(a: np.ndarray, b: np.ndarray) -> tuple[float, ...]:
-    # Measuring from the first value makes the mean of a constant column exact, and its spread exactly zero.
-    mean_a, mean_b = a[0] + (a - a[0]).mean(), b[0] + (b - b[0]).mean()
-    a, b = a - mean_a, b - mean_b
-    return a.size, mean_a, mean_b, a @ a, b @ b, a @ b
-
-
-def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Combine the moments of two sets of rows (Chan, Golub and LeVeque, 1979)."""
-    n = left[0] + right[0]
-    right_share = right[0] / np.maximum(n, 1)
-    shift_a, shift_b = shifts = right[1:3] - left[1:3]
-    between = left[0] * right_share * np.stack([shift_a * shift_a, shift_b * shift_b, shift_a * shift_b])
-    return np.vstack([n, left[1:3] + right_share * shifts, left[3:] + right[3:] + between])
+                origin = origins.setdefault(pair, [values[name][shared[0]] for name in pair])
+                a, b = (values[name].take(shared) - start for name, start in zip(pair, origin))
+                sums[pair] = sums.get(pair, 0) + np.array([a.size, a.sum(), b.sum(), a @ a, b @ b, a @ b])
+    if sums:
+        rows = [(*pair, *origins[pair], *sums[pair]) for pair in sums]
+        yield pd.DataFrame(rows, columns=["column_a", "column_b", *_SUMS])

@@ -6,14 +6,19 @@ Fitted encodings are tables, so a column may have any number of levels.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from parcelcast.functions.sql_text import quoted
+from parcelcast.operators import joins
 from parcelcast.operators.columns import columns_of_type
-from parcelcast.operators.joins import Lookup
+from parcelcast.operators.joins import Lookup, row_bytes
 from parcelcast.operators.ordered import row_position
 from parcelcast.sources.files import read_json, write_json
 from parcelcast.sources.sinks import write_table
@@ -24,6 +29,9 @@ DEFAULT_SMOOTHING = 20.0
 # The held-out fold of encodings that use every training row.
 NO_FOLD = -1
 
+# A longer chain of joins compiles into a method too large for the JVM to optimise, and runs many times slower.
+_MOST_JOINS = 4
+
 
 class LabelCodes:
     """Codes 0 to k-1 for each column's k texts in code point order. A text that was never seen gets k.
@@ -45,10 +53,9 @@ class LabelCodes:
 
     def apply(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace the texts of ``columns`` with their codes."""
-        for name, level in _levels(df, columns).items():
-            coded = self._codes.attach(df, {"column_name": F.lit(name), "level": level})
-            df = coded.withColumn(name, F.coalesce("level_code", F.lit(self._sizes.get(name, 0)))).drop("level_code")
-        return df
+        keys = {_found(name): (F.lit(name), level) for name, level in _levels(df, columns).items()}
+        codes = {name: F.coalesce(_found(name), F.lit(self._sizes.get(name, 0))) for name in columns}
+        return self._codes.look_up(df, keys).withColumns(codes).drop(*keys)
 
     def save(self, path: str) -> None:
         """Write the code lists as one table."""
@@ -81,21 +88,23 @@ class LabelMeans:
         *,
         fold: Column | None = None,
         n_folds: int = 0,
+        weight: Column | None = None,
         smoothing: float = DEFAULT_SMOOTHING,
     ) -> LabelMeans:
-        """Fit on the labelled rows of ``df``, whose ``fold``, if given, runs from 0 to ``n_folds - 1``."""
-        rows = df.withColumns({"_label": label, "_fold": F.lit(0) if fold is None else fold})
-        usable = {out: F.when(F.col("_fold") != out, F.col("_label")) for out in (NO_FOLD, *range(n_folds))}
-        overall = rows.agg(*[F.avg(labels) for labels in usable.values()]).first()
-        priors = {out: mean or 0.0 for out, mean in zip(usable, overall)}
+        """Fit on labelled rows. ``fold`` runs from 0 to ``n_folds - 1``; a row counts ``weight`` times."""
+        fold, weight = F.lit(0) if fold is None else fold, F.lit(1) if weight is None else weight
+        rows = df.withColumns({"_sum": label * weight, "_n": weight, "_fold": fold}).dropna(subset="_sum")
+        totals = {
+            out: [F.expr(f"sum({term}) FILTER (WHERE _fold != {out})") for term in ("_sum", "_n")]
+            for out in (NO_FOLD, *range(n_folds))
+        }
+        overall = rows.agg(*[F.try_divide(total, count) for total, count in totals.values()]).first()
+        priors = {out: mean or 0.0 for out, mean in zip(totals, overall)}
         versions = [
-            F.struct(
-                F.lit(out).alias("held_out"),
-                _smoothed(F.sum(labels), F.count(labels), F.lit(priors[out]), smoothing).alias("level_mean"),
-            )
-            for out, labels in usable.items()
+            F.struct(F.lit(out).alias("held_out"), _smoothed(*totals[out], F.lit(prior), smoothing).alias("level_mean"))
+            for out, prior in priors.items()
         ]
-        by_level = _stacked_levels(rows, columns, ["_label", "_fold"]).groupBy("column_name", "level")
+        by_level = _stacked_levels(rows, columns, ["_sum", "_n", "_fold"]).groupBy("column_name", "level")
         means = by_level.agg(F.array(*versions).alias("versions")).select("column_name", "level", F.inline("versions"))
         return cls(means, priors)
 
@@ -103,10 +112,15 @@ class LabelMeans:
         """Add the encoding of each column in ``names`` under its new name, leaving out fold ``held_out``."""
         held_out = F.lit(NO_FOLD) if held_out is None else held_out
         prior = F.map_from_arrays(F.lit(list(self._priors)), F.lit(list(self._priors.values())))[held_out]
-        for column, level in _levels(df, list(names)).items():
-            found = self._means.attach(df, {"column_name": F.lit(column), "level": level, "held_out": held_out})
-            df = found.withColumn(names[column], F.coalesce("level_mean", prior)).drop("level_mean")
-        return df
+        at_once = [name for name in names if name in self._short_lists] if len(names) > _MOST_JOINS else []
+        joined = _levels(df, [name for name in names if name not in at_once])
+        keys = {_found(name): (F.lit(name), level, held_out) for name, level in joined.items()}
+        found = {name: F.col(_found(name)) for name in joined}
+        df = self._means.look_up(df, keys)
+        if at_once:
+            df = df.withColumn("_means", self._from_short_lists(df, at_once, held_out))
+            found |= {name: F.expr(f"_means[{place}]") for place, name in enumerate(at_once)}
+        return df.withColumns({names[name]: F.coalesce(found[name], prior) for name in names}).drop("_means", *keys)
 
     def save(self, path: str) -> None:
         """Write what scoring needs: the value of every level over all training rows, and the prior."""
@@ -120,6 +134,39 @@ class LabelMeans:
         means = spark.read.parquet(f"{path}/levels").withColumn("held_out", F.lit(NO_FOLD))
         return cls(means, {NO_FOLD: read_json(spark, f"{path}/prior.json")["prior"]})
 
+    @cached_property
+    def _short_lists(self) -> dict[str, tuple[pa.Array, np.ndarray]]:
+        """For the columns whose levels take little room: the levels, and their values by level and fold."""
+        table = self._means.table
+        sizes = table.groupBy("column_name").agg(F.sum(row_bytes(table.schema))).collect()
+        short = [name for name, size in sizes if size <= joins.BROADCAST_BYTES / len(sizes)]
+        entries = table.where(F.col("column_name").isin(short)).toArrow()
+        entries = entries.sort_by([("level", "ascending"), ("held_out", "ascending")])
+        lists, n_versions = {}, len(self._priors)
+        for name in short:
+            own = entries.filter(pc.field("column_name") == name)
+            levels = own["level"].combine_chunks()[::n_versions]
+            lists[name] = levels, own["level_mean"].to_numpy().reshape(-1, n_versions)
+        return lists
+
+    def _from_short_lists(self, df: DataFrame, columns: Sequence[str], held_out: Column) -> Column:
+        """The list of several columns' encodings, null for unseen levels, from one vectorised lookup each."""
+        lists = df.sparkSession.sparkContext.broadcast([self._short_lists[name] for name in columns])
+
+        @F.arrow_udf("array<double>")
+        def level_means(version: pa.Array, *values: pa.Array) -> pa.Array:
+            found = np.empty((len(version), len(values)))
+            for place, (levels, means) in enumerate(lists.value):
+                rows = pc.index_in(values[place], levels.cast(values[place].type)).fill_null(-1).to_numpy()
+                found[:, place] = np.where(rows < 0, np.nan, means[rows, version.to_numpy()])
+            offsets = np.arange(len(version) + 1, dtype=np.int32) * len(values)
+            return pa.ListArray.from_arrays(offsets, pa.array(found.ravel(), from_pandas=True))
+
+        # Numbers travel as they are; writing each one as text would cost more than looking it up.
+        numeric = columns_of_type(df.schema, DoubleType, FloatType, IntegralType)
+        values = [f"{quoted(name)} + 0" if name in numeric else f"CAST({quoted(name)} AS string)" for name in columns]
+        return level_means(held_out - NO_FOLD, *map(F.expr, values))
+
 
 def encode_by_earlier_rows(
     df: DataFrame, names: Mapping[str, str], label: str, date: str, smoothing: float = DEFAULT_SMOOTHING
@@ -137,14 +184,16 @@ def encode_by_earlier_rows(
     key = ["column_name", "level", date]
     earlier_in_level = earlier.partitionBy("column_name", "level")
     daily = _stacked_levels(df, list(names), [label, date]).groupBy(*key).agg(*totals)
-    history = Lookup(daily.withColumns({total: F.sum(total).over(earlier_in_level) for total in ("_sum", "_n")}), key)
-
-    encoded = priors.attach(df)
-    mean = _smoothed(F.col("_sum"), F.col("_n"), F.col("_prior"), smoothing)
-    for column, level in _levels(df, list(names)).items():
-        found = history.attach(encoded, {"column_name": F.lit(column), "level": level})
-        encoded = found.withColumn(names[column], mean).drop("_sum", "_n")
-    return encoded.drop("_prior")
+    total, count = (F.sum(name).over(earlier_in_level) for name in ("_sum", "_n"))
+    history = priors.attach(daily).select(*key, _smoothed(total, count, F.col("_prior"), smoothing).alias("level_mean"))
+
+    keys = {_found(name): (F.lit(name), level, F.col(date)) for name, level in _levels(df, list(names)).items()}
+    means = {encoded: F.col(_found(name)) for name, encoded in names.items()}
+    return Lookup(history, key).look_up(df, keys).withColumns(means).drop(*keys)
+
+
+def _found(column: str) -> str:
+    return f"_found_for_{column}"
 
 
 def _smoothed(total: Column, count: Column, prior: Column, smoothing: float) -> Column:

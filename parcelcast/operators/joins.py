@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from parcelcast.workspace import checkpoint
 
@@ -76,17 +76,30 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         self.table = checkpoint(table)
         self._on = list(on)
-        self._is_small = _measured_bytes(self.table) <= BROADCAST_BYTES
-        self._keyed = self.table.withColumn(_KEY, F.struct(*on)).drop(*on)
-
-    def attach(self, rows: DataFrame, keys: Mapping[str, Column] | None = None) -> DataFrame:
-        """Add the table's other columns. ``keys`` computes the key columns that ``rows`` lacks."""
-        keys = keys or {}
-        key = F.struct(*[keys[name].alias(name) if name in keys else name for name in self._on])
-        keyed = rows.withColumn(_KEY, key)
-        if self._is_small:
-            return keyed.join(F.broadcast(self._keyed), _KEY, "left").drop(_KEY)
-        return enrich(keyed, self._keyed.hint("merge"), [_KEY]).drop(_KEY)
+        self._values = [name for name in table.columns if name not in on]
+        self._is_small = (self.table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0) <= BROADCAST_BYTES
+        # Packed into a struct, null equals null and the key is one column however many parts it has.
+        keyed = self.table.select(F.struct(*on), *self._values)
+        self._keyed = F.broadcast(keyed) if self._is_small else keyed.hint("merge")
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the table's other columns to rows that have its key columns."""
+        return self._join(rows.withColumn(_KEY, F.struct(*self._on)), _KEY, self._values).drop(_KEY)
+
+    def look_up(self, rows: DataFrame, keys: Mapping[str, Sequence[Column]]) -> DataFrame:
+        """Consult a table of one value several times: add one column per entry, from that entry's key parts."""
+        packed = {
+            f"{_KEY}_{name}": F.struct(*[part.alias(field) for part, field in zip(parts, self._on, strict=True)])
+            for name, parts in keys.items()
+        }
+        rows = rows.withColumns(packed)
+        for name, key in zip(keys, packed):
+            rows = self._join(rows, key, [name])
+        return rows.drop(*packed)
+
+    def _join(self, rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+        table = self._keyed.toDF(key, *values)
+        return rows.join(table, key, "left") if self._is_small else enrich(rows, table, [key])
 
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,11 +110,12 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str])
     return rows.withColumn(_KEY, only_row).select("*", f"{_KEY}.*").drop(_KEY)
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("long")
-    for field in table.schema:
+def row_bytes(schema: StructType) -> Column:
+    """An upper estimate of the memory that one row takes in a broadcast."""
+    size = F.lit(_BYTES_PER_VALUE * len(schema)).cast("long")
+    for field in schema:
         if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Lookup column {field.name} is nested, so its size cannot be checked")
+            raise TypeError(f"Column {field.name} is nested, so its size cannot be checked")
         if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return size

@@ -3,12 +3,11 @@
 A window over a whole group would put that group on one task. Rows are instead cut into *spans*, short ranges
 of the order key within one group. Each span is handled by its own window, and what it needs from the spans
 before or after it comes from a summary with one row per span.
-"""
 
-from __future__ import annotations
+Throughout, ``order_by`` names a numeric column that is never null and is unique within each group.
+"""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,112 +17,140 @@ from parcelcast.operators.joins import attach_statistics
 
 _SPAN = "_span"
 _BUCKET = "_bucket"
-_POSITION = "_position"
-
-
-@dataclass(frozen=True)
-class OrderedRows:
-    """Rows cut into spans. A chain of steps on one instance shuffles the full-width rows only once."""
-
-    spanned: DataFrame
-    order_by: str
-    by: tuple[str, ...]
-
-    @classmethod
-    def of(cls, df: DataFrame, order_by: str, by: Sequence[str] = (), n_spans: int | None = None) -> OrderedRows:
-        """Cut ``df`` into spans. ``order_by`` is numeric, never null and unique within each group."""
-        bucketed = with_bucket(df, _BUCKET, F.col(order_by), balanced_edges(df, order_by, n_spans))
-        return cls(bucketed.withColumn(_SPAN, F.struct(*by, _BUCKET)).drop(_BUCKET), order_by, tuple(by))
-
-    def to_frame(self, position: str | None = None) -> DataFrame:
-        """Return the rows, with their number from 0 within the group if ``position`` names a column."""
-        rows = self._numbered().spanned.withColumn(position, F.col(_POSITION)) if position else self.spanned
-        return rows.drop(_SPAN, _POSITION)
-
-    def override_at(self, column: str, position: int, value: object) -> OrderedRows:
-        """Overwrite one cell per group, known or not: that of row ``position``, counted from 0."""
-        overridden = F.when(F.col(_POSITION) == position, F.lit(value)).otherwise(F.col(column))
-        return self._numbered()._with({column: overridden})
-
-    def forward_fill(self, columns: Sequence[str]) -> OrderedRows:
-        """Give each gap the nearest earlier value of its column. Gaps before the first value stay."""
-        return self._carry(columns, forward=True)
-
-    def interpolate(self, column: str) -> OrderedRows:
-        """Fill gaps on a straight line by row number. Leading gaps stay; trailing ones take the last value."""
-        value = F.col(column).cast("double")
-        point = F.when(value.isNotNull(), F.struct(F.col(_POSITION).alias("at"), value.alias("value")))
-        marked = self._numbered()._with({"_before": point, "_after": point})
-        bracketed = marked._carry(["_before"], forward=True)._carry(["_after"], forward=False, source=marked)
-
-        before, after = F.col("_before"), F.col("_after")
-        rise = (after.value - before.value) * (F.col(_POSITION) - before.at)
-        on_line = before.value + F.try_divide(rise, after.at - before.at)
-        filled = bracketed.spanned.withColumn(column, F.coalesce(value, on_line, before.value))
-        return replace(self, spanned=filled.drop("_before", "_after"))
-
-    def gap_runs(self, columns: Sequence[str]) -> DataFrame:
-        """List every maximal run of gaps: column_name, start_pos, run_length and kind.
-
-        The kind is ``leading`` if the run holds the group's first row, else ``trailing`` if it holds the
-        last, else ``inner``.
-        """
-        # A gap belongs to the run that starts right after the nearest earlier value.
-        starts = {f"_start_{name}": F.when(F.isnotnull(name), F.col(_POSITION) + 1) for name in columns}
-        rows = self._numbered()._with(starts).forward_fill(list(starts)).spanned
-        run_of_gap = [F.when(F.isnull(name), F.coalesce(f"_start_{name}", F.lit(0))).alias(name) for name in columns]
-        runs = (
-            rows.select(*self.by, *run_of_gap)
-            .unpivot(list(self.by), list(columns), "column_name", "start_pos")
-            .dropna(subset="start_pos")
-            .groupBy(*self.by, "column_name", "start_pos")
-            .agg(F.count("*").alias("run_length"))
-        )
-        sizes = self.spanned.groupBy(*self.by).agg(F.count("*").alias("_n_rows"))
-        start = F.col("start_pos")
-        kind = F.when(start == 0, "leading").when(start + F.col("run_length") == F.col("_n_rows"), "trailing")
-        return attach_statistics(runs, sizes, self.by).withColumn("kind", kind.otherwise("inner")).drop("_n_rows")
-
-    def _numbered(self) -> OrderedRows:
-        if _POSITION in self.spanned.columns:
-            return self
-        rows_before = F.coalesce(F.sum("count").over(self._other_spans(forward=True)), F.lit(0))
-        offsets = self.spanned.groupBy(_SPAN).count().select(_SPAN, rows_before.alias("_offset"))
-        local = self.spanned.withColumn(_POSITION, F.row_number().over(self._own_span(forward=True)) - 1)
-        numbered = local.join(offsets, _SPAN, "left").withColumn(_POSITION, F.col("_offset") + F.col(_POSITION))
-        return replace(self, spanned=numbered.drop("_offset"))
-
-    def _carry(self, columns: Sequence[str], forward: bool, source: OrderedRows | None = None) -> OrderedRows:
-        """Fill gaps from one direction. ``source`` is a shorter plan that already holds ``columns``."""
-        outermost = F.max_by if forward else F.min_by
-        own_span, other_spans = self._own_span(forward), self._other_spans(forward)
-        carried = {name: f"_carried_{name}" for name in columns}
-        handed_on = (source or self).spanned.groupBy(_SPAN).agg(
-            *[outermost(name, F.when(F.isnotnull(name), F.col(self.order_by))).alias(name) for name in columns]
-        )
-        received = handed_on.select(
-            _SPAN, *[F.last(name, ignorenulls=True).over(other_spans).alias(carried[name]) for name in columns]
-        )
-        filled = (
-            self.spanned.withColumns({name: F.last(name, ignorenulls=True).over(own_span) for name in columns})
-            .join(received, _SPAN, "left")
-            .withColumns({name: F.coalesce(name, carried[name]) for name in columns})
-        )
-        return replace(self, spanned=filled.drop(*carried.values()))
-
-    def _with(self, columns: Mapping[str, Column]) -> OrderedRows:
-        return replace(self, spanned=self.spanned.withColumns(dict(columns)))
-
-    def _own_span(self, forward: bool) -> WindowSpec:
-        order = (F.asc if forward else F.desc)(self.order_by)
-        return Window.partitionBy(_SPAN).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def _other_spans(self, forward: bool) -> WindowSpec:
-        order = (F.asc if forward else F.desc)(f"{_SPAN}.{_BUCKET}")
-        group = [F.col(_SPAN)[name] for name in self.by]
-        return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+_PLACE = "_place_in_span"
+_OFFSET = "_rows_before_span"
+
+
+def fill_in_order(
+    df: DataFrame,
+    order_by: str,
+    by: Sequence[str] = (),
+    *,
+    carry: Sequence[str] = (),
+    interpolate: Sequence[str] = (),
+    position: str | None = None,
+    n_spans: int | None = None,
+) -> DataFrame:
+    """Do several order-dependent steps with one shuffle of the full-width rows.
+
+    Args:
+        df: The rows.
+        order_by: The order key.
+        by: Groups that are ordered separately. Nothing carries from one to another.
+        carry: Columns whose gaps take the nearest earlier value. Gaps before the first value stay.
+        interpolate: Columns whose gaps are filled on a straight line by row number, as doubles. Leading gaps
+            stay and trailing ones take the last value.
+        position: A column to add with each row's number in its group, from 0.
+        n_spans: The number of ranges of the order key; by default it follows the number of rows.
+    """
+    bucketed = with_bucket(df, _BUCKET, F.col(order_by), balanced_edges(df, order_by, n_spans))
+    up_to_here, from_here = _in_span(F.asc(order_by)), _in_span(F.desc(order_by))
+    rows = bucketed.withColumn(_SPAN, F.struct(*by, _BUCKET)).withColumn(_PLACE, F.row_number().over(up_to_here) - 1)
+    borders = _span_borders(rows, order_by, by, carry, interpolate)
+
+    nearest = {name: F.last(name, ignorenulls=True).over(up_to_here) for name in carry}
+    for name in interpolate:
+        point = F.last(_point(name), ignorenulls=True)
+        nearest |= {f"_near_before_{name}": point.over(up_to_here), f"_near_after_{name}": point.over(from_here)}
+
+    row_number = F.col(_OFFSET) + F.col(_PLACE)
+    results = {name: F.coalesce(name, f"_before_{name}") for name in carry}
+    for name in interpolate:
+        before = F.coalesce(_in_group(f"_near_before_{name}"), f"_before_{name}")
+        after = F.coalesce(_in_group(f"_near_after_{name}"), f"_after_{name}")
+        rise = F.try_divide((after.value - before.value) * (row_number - before.at), after.at - before.at)
+        results[name] = F.coalesce(F.col(name).cast("double"), before.value + rise, before.value)
+    if position:
+        results[position] = row_number
+
+    filled = rows.withColumns(nearest).join(borders, _SPAN, "left").withColumns(results)
+    return filled.drop(*(set(filled.columns) - {*df.columns, position}))
 
 
 def row_position(df: DataFrame, order_by: str, by: Sequence[str] = (), name: str = "row_pos") -> DataFrame:
-    """Number each group's rows from 0 by a unique numeric key, however unevenly it steps."""
-    return OrderedRows.of(df, order_by, by).to_frame(position=name)
+    """Number each group's rows from 0, however unevenly the order key steps."""
+    return fill_in_order(df, order_by, by, position=name)
+
+
+def forward_fill(df: DataFrame, columns: Sequence[str], order_by: str, by: Sequence[str] = ()) -> DataFrame:
+    """Give each gap the nearest earlier value of its column, however far back that lies."""
+    return fill_in_order(df, order_by, by, carry=columns)
+
+
+def interpolate_linear(df: DataFrame, column: str, order_by: str, by: Sequence[str] = ()) -> DataFrame:
+    """Fill each gap on the straight line between the nearest known values, with distance counted in rows."""
+    return fill_in_order(df, order_by, by, interpolate=[column])
+
+
+def override_at(
+    df: DataFrame, column: str, position: int, value: object, order_by: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Overwrite one cell per group, known or not: that of row ``position``, counted from 0."""
+    if position == 0:
+        # The first row is the one with the lowest key, which takes no sorting to find.
+        marked = attach_statistics(df, df.groupBy(*by).agg(F.min(order_by).alias("_mark")), by)
+        is_target = F.col(order_by) == F.col("_mark")
+    else:
+        marked, is_target = row_position(df, order_by, by, "_mark"), F.col("_mark") == position
+    return marked.withColumn(column, F.when(is_target, F.lit(value)).otherwise(F.col(column))).drop("_mark")
+
+
+def gap_runs(df: DataFrame, columns: Sequence[str], order_by: str, by: Sequence[str] = ()) -> DataFrame:
+    """List every maximal run of gaps: column_name, start_pos, run_length and kind.
+
+    The kind is ``leading`` if the run holds the group's first row, else ``trailing`` if it holds the last,
+    else ``inner``.
+    """
+    # The gaps of one run share the order key of the last row that had a value.
+    key = F.col(order_by)
+    last_known = {f"_known_{name}": F.when(F.isnotnull(name), key) for name in columns}
+    rows = fill_in_order(df.withColumns(last_known), order_by, by, carry=list(last_known), position="_pos")
+    run_keys = [F.col(f"_known_{name}").alias(name) for name in columns]
+    runs = (
+        rows.unpivot([*by, key, "_pos"], run_keys, "column_name", "_run")
+        .where(~F.col("_run").eqNullSafe(key))
+        .groupBy(*by, "column_name", "_run")
+        .agg(F.min("_pos").alias("start_pos"), F.count("*").alias("run_length"))
+    )
+    sized = attach_statistics(runs, df.groupBy(*by).agg(F.count("*").alias("_n_rows")), by)
+    start = F.col("start_pos")
+    kind = F.when(start == 0, "leading").when(start + F.col("run_length") == F.col("_n_rows"), "trailing")
+    return sized.withColumn("kind", kind.otherwise("inner")).drop("_run", "_n_rows")
+
+
+def _span_borders(
+    rows: DataFrame, order_by: str, by: Sequence[str], carry: Sequence[str], interpolate: Sequence[str]
+) -> DataFrame:
+    """Per span, what the group's other spans hand it: the rows before it and the nearest known values."""
+    own = [F.count("*").alias("_n_rows")]
+    own += [F.max_by(name, F.when(F.isnotnull(name), F.col(order_by))).alias(f"_last_{name}") for name in carry]
+    for name in interpolate:
+        own += [F.min(_point(name)).alias(f"_first_{name}"), F.max(_point(name)).alias(f"_last_{name}")]
+    spans = rows.groupBy(_SPAN).agg(*own)
+
+    group, bucket = Window.partitionBy(*[F.col(_SPAN)[name] for name in by]), F.col(_SPAN)[_BUCKET]
+    earlier = group.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(bucket.desc())
+    spans = spans.withColumn(_OFFSET, F.coalesce(F.sum("_n_rows").over(earlier), F.lit(0)))
+    handed = [F.last(f"_last_{name}", ignorenulls=True).over(earlier).alias(f"_before_{name}") for name in carry]
+    for name in interpolate:
+        handed += [
+            F.last(_in_group(f"_last_{name}"), ignorenulls=True).over(earlier).alias(f"_before_{name}"),
+            F.last(_in_group(f"_first_{name}"), ignorenulls=True).over(later).alias(f"_after_{name}"),
+        ]
+    return spans.select(_SPAN, _OFFSET, *handed)
+
+
+def _in_span(order: Column) -> WindowSpec:
+    return Window.partitionBy(_SPAN).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _point(column: str) -> Column:
+    """A known value with its place in the span, or null for a gap."""
+    return F.when(F.isnotnull(column), F.struct(F.col(_PLACE).alias("at"), F.col(column).cast("double").alias("value")))
+
+
+def _in_group(point: str) -> Column:
+    """A point with its place counted from the start of the group rather than of the span."""
+    local = F.col(point)
+    return local.withField("at", F.col(_OFFSET) + local.at)

@@ -84,6 +84,8 @@ def unfold_axes(df: DataFrame, values: str, axes: DataFrame) -> DataFrame:
     listed = axes.where(F.col("dim") >= 1).take(MOST_AXES + 1)
     if len(listed) > MOST_AXES:
         raise ValueError(f"A list can be unfolded along at most {MOST_AXES} axes")
-    by_column = [F.lit([axis[name] for axis in listed]).cast(f"array<{kind}>").alias(name) for name, kind in axes.dtypes]
+    by_column = [
+        F.lit([axis[name] for axis in listed]).cast(f"array<{kind}>").alias(name) for name, kind in axes.dtypes
+    ]
     value = F.try_element_at(values, F.col("dim").try_cast("int"))
     return df.select("*", F.inline(F.arrays_zip(*by_column))).withColumn("value", value).drop(values)

@@ -83,6 +83,6 @@ def _with_median_forecasts(rows: DataFrame, sales: DataFrame, cutoffs: Sequence[
     everywhere = F.lit(None).cast("long")
     history = sales.dropna(subset=CITY).unionByName(sales.withColumn(CITY, everywhere))
     medians = Lookup(lower_medians_before(history, LABEL, SALE_DATE, cutoffs, [CITY]), [CITY, "cutoff"])
-    overall = medians.attach(rows, {CITY: everywhere}).withColumn("overall_median", F.coalesce("median", F.lit(0.0)))
-    by_city = medians.attach(overall.drop("median"))
-    return by_city.withColumn(PREDICTION, F.coalesce("median", "overall_median")).drop("median")
+    cutoff = F.col("cutoff")
+    found = medians.look_up(rows, {"overall_median": (everywhere, cutoff), PREDICTION: (F.col(CITY), cutoff)})
+    return found.fillna({"overall_median": 0.0}).withColumn(PREDICTION, F.coalesce(PREDICTION, "overall_median"))

@@ -39,7 +39,7 @@ def metric_axes(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a readable label, with thousands separators, for every named city and known metric."""
     known = metric_axes(spark, data_dir).dropna(subset=["city", "value"])
-    return known.select("city", "dim", value_label(F.col("metric_name"), F.col("city"), F.col("value")).alias("label"))
+    return known.select("city", "dim", value_label("metric_name", "city", "value").alias("label"))
 
 
 def region_metric_comparison(spark: SparkSession, data_dir: str, *, region: Box | Polygon = EUROPE) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelcast.operators import features, impute, ordered
 from parcelcast.operators.columns import project
-from parcelcast.operators.ordered import OrderedRows
 from parcelcast.operators.reshape import aggregate_columns
 from parcelcast.operators.snapshots import SNAPSHOT
 from parcelcast.plans import preparation, recipe
-from parcelcast.plans.recipe import CleaningOptions
+from parcelcast.plans.recipe import MAIN_CLEANING, CleaningOptions
 from parcelcast.sources.inputs import Inputs
 from parcelcast.sources.schemas import ATTRIBUTES, CITY, FILE_POS, PARCEL
 from parcelcast.sources.sinks import write_table
@@ -22,7 +21,7 @@ _KEY = (SNAPSHOT, PARCEL)
 
 
 def clean_properties(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: CleaningOptions | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: CleaningOptions = MAIN_CLEANING
 ) -> DataFrame:
     """Clean both snapshots, add the twelve derived columns and write the result by snapshot."""
     cleaned = preparation.clean_snapshots(Inputs(spark, data_dir).snapshots(), options)
@@ -79,15 +78,17 @@ def fill_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the last known coordinates and region ids forward over gaps, in file order."""
-    in_order = _in_file_order(spark, data_dir, recipe.FORWARD_FILLED)
-    return in_order.forward_fill(recipe.FORWARD_FILLED).to_frame().drop(FILE_POS)
+    parcels = _columns(spark, data_dir, FILE_POS, *recipe.FORWARD_FILLED)
+    return ordered.forward_fill(parcels, recipe.FORWARD_FILLED, FILE_POS, _BY).drop(FILE_POS)
 
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate building years in file order from a fixed first value, and derive each building's age."""
     year = recipe.YEAR_BUILT
-    started = _in_file_order(spark, data_dir, [year]).override_at(year, 0, recipe.FIRST_YEAR_BUILT)
-    return features.age_feature(started.interpolate(year).to_frame(), recipe.AGE, year, recipe.AGE_AS_OF).drop(FILE_POS)
+    parcels = _columns(spark, data_dir, FILE_POS, year)
+    started = ordered.override_at(parcels, year, 0, recipe.FIRST_YEAR_BUILT, FILE_POS, _BY)
+    filled = ordered.interpolate_linear(started, year, FILE_POS, _BY)
+    return features.age_feature(filled, recipe.AGE, year, recipe.AGE_AS_OF).drop(FILE_POS)
 
 
 def city_value_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +100,10 @@ def city_value_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of gaps that forward fill and interpolation must bridge."""
     columns = [*recipe.FORWARD_FILLED, recipe.YEAR_BUILT]
-    return _in_file_order(spark, data_dir, columns).gap_runs(columns)
+    return ordered.gap_runs(_columns(spark, data_dir, FILE_POS, *columns), columns, FILE_POS, _BY)
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str, *, options: CleaningOptions | None = None) -> DataFrame:
+def cleaning_audit(spark: SparkSession, data_dir: str, *, options: CleaningOptions = MAIN_CLEANING) -> DataFrame:
     """Show what cleaning does to each attribute: its gaps and, for doubles, its mean, before and after."""
     raw = Inputs(spark, data_dir).snapshots()
     cleaned = preparation.clean_snapshots(raw, options)
@@ -123,9 +124,5 @@ def _columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return project(Inputs(spark, data_dir).snapshots(), *_KEY, *columns)
 
 
-def _in_file_order(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> OrderedRows:
-    return OrderedRows.of(_columns(spark, data_dir, FILE_POS, *columns), FILE_POS, _BY)
-
-
 def _count_gaps(columns: Sequence[str]) -> Column:
     return sum((F.isnull(name).cast("int") for name in columns), F.lit(0))

@@ -53,8 +53,8 @@ def region_error_report(spark: SparkSession, data_dir: str, *, region: Polygon |
     """Compare the values and pricing errors of the parcels in a map region with those of the rest."""
     inputs = Inputs(spark, data_dir)
     lon, lat = F.col("longitude"), F.col("latitude")
-    zone = F.when(lon.isNull() | lat.isNull(), "unplaced").when(region.contains(lon, lat), "inside").otherwise("outside")
-    parcels = inputs.snapshots().select(SNAPSHOT, PARCEL, recipe.TAX_VALUE, zone.alias("zone"))
+    zone = F.when(lon.isNull() | lat.isNull(), "unplaced").when(region.contains(lon, lat), "inside")
+    parcels = inputs.snapshots().select(SNAPSHOT, PARCEL, recipe.TAX_VALUE, zone.otherwise("outside").alias("zone"))
     sold = (
         inputs.labelled_sales()
         .groupBy(F.col(BATCH).alias(SNAPSHOT), PARCEL)

@@ -13,7 +13,7 @@ from parcelcast.operators import features, impute, splits
 from parcelcast.operators.columns import cast_columns, columns_of_type, downcast_numeric, project
 from parcelcast.operators.encoding import LabelCodes
 from parcelcast.operators.joins import enrich
-from parcelcast.operators.ordered import OrderedRows
+from parcelcast.operators.ordered import fill_in_order, override_at
 from parcelcast.operators.screening import FeatureSelection, ScreeningRules, select_features
 from parcelcast.operators.snapshots import SNAPSHOT, Period, join_matching_snapshot, scoring_grid
 from parcelcast.plans import recipe
@@ -32,37 +32,37 @@ def candidate_features(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name not in _NEVER_FEATURES]
 
 
-def clean_snapshots(snapshots: DataFrame, options: CleaningOptions | None = None) -> DataFrame:
+def clean_snapshots(snapshots: DataFrame, options: CleaningOptions = recipe.MAIN_CLEANING) -> DataFrame:
     """Fill each snapshot's gaps from its own statistics and add the twelve derived columns.
 
     The order matters: ratios use unfilled values, while city means use zero-filled values and forward-filled
     cities. The rows are shuffled once, for the fills in file order, and then stored.
     """
-    options, by = options or CleaningOptions(), [SNAPSHOT]
+    by = [SNAPSHOT]
+    if options.first_year_built is not None:
+        snapshots = override_at(snapshots, recipe.YEAR_BUILT, 0, options.first_year_built, FILE_POS, by)
+    in_order = fill_in_order(snapshots, FILE_POS, by, carry=recipe.FORWARD_FILLED, interpolate=[recipe.YEAR_BUILT])
+
     donors = {**dict(zip(recipe.MEAN_FILLED, recipe.MEAN_FILLED)), **options.ratio_donors}
-    filled = (
-        snapshots.transform(features.ratio_features, recipe.RATIOS)
+    cleaned = (
+        stage(in_order)
+        .transform(features.ratio_features, recipe.RATIOS)
+        .transform(impute.fill_donor_mean, donors, by)
+        .transform(impute.fill_mode, recipe.QUALITY, by)
         .transform(impute.fill_constant, dict.fromkeys(recipe.ZERO_FILLED, 0))
         .transform(features.flags_to_int, recipe.ZERO_FILLED_FLAGS)
-        .transform(impute.fill_mode, recipe.QUALITY, by)
-        .transform(impute.fill_donor_mean, donors, by)
-    )
-    ordered = OrderedRows.of(filled, FILE_POS, by).forward_fill(recipe.FORWARD_FILLED)
-    if options.first_year_built is not None:
-        ordered = ordered.override_at(recipe.YEAR_BUILT, 0, options.first_year_built)
-    stored = stage(ordered.interpolate(recipe.YEAR_BUILT).to_frame())
-
-    derived = (
-        stored.transform(features.sum_features, recipe.SUMS)
+        .transform(features.sum_features, recipe.SUMS)
         .transform(features.age_feature, recipe.AGE, recipe.YEAR_BUILT, options.age_as_of)
         .transform(with_city_deviation, recipe.CITY_MEAN, recipe.CITY_DEVIATION)
     )
-    return estimate_tax(derived) if options.estimate_tax else derived
+    return estimate_tax(cleaned) if options.estimate_tax else cleaned
 
 
 def with_city_deviation(snapshots: DataFrame, mean: str = "city_mean", deviation: str = "deviation") -> DataFrame:
     """Add the mean structure value of each parcel's city in its snapshot, and the parcel's deviation from it."""
-    return features.group_deviation(snapshots, CITY, recipe.STRUCTURE_VALUE, mean=mean, deviation=deviation, by=[SNAPSHOT])
+    return features.group_deviation(
+        snapshots, CITY, recipe.STRUCTURE_VALUE, mean=mean, deviation=deviation, by=[SNAPSHOT]
+    )
 
 
 def estimate_tax(snapshots: DataFrame) -> DataFrame:

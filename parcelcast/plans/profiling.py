@@ -16,7 +16,13 @@ from parcelcast.sources.schemas import ATTRIBUTES, BATCH, DOUBLE_ATTRIBUTES, LAB
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 # Categories whose levels may be new to a model when it scores.
-WATCHED_CATEGORIES = ("heatingtypeid", "regionidcity", "regionidzip", "regionidneighborhood", "propertycountylandusecode")
+WATCHED_CATEGORIES = (
+    "heatingtypeid",
+    "regionidcity",
+    "regionidzip",
+    "regionidneighborhood",
+    "propertycountylandusecode",
+)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +87,12 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each batch of sales: missing keys, labels and dates, unknown parcels, wrong years and repeats."""
     inputs = Inputs(spark, data_dir)
-    listed = inputs.template().select(PARCEL)
-    reports = {year: _coverage(inputs.sales(year), year, inputs.snapshot(year).select(PARCEL), listed) for year in YEARS}
+    template = inputs.template()
+    reports = {year: _coverage(inputs.sales(year), year, inputs.snapshot(year), template) for year in YEARS}
     return union_batches(reports, BATCH)
 
 
-def _coverage(sales: DataFrame, year: int, known: DataFrame, listed: DataFrame) -> DataFrame:
+def _coverage(sales: DataFrame, year: int, snapshot: DataFrame, template: DataFrame) -> DataFrame:
     """Sales are reduced to one row per parcel before the joins, so an often-sold parcel cannot skew them."""
     copies = F.col("count")
     parcels = (
@@ -101,8 +107,8 @@ def _coverage(sales: DataFrame, year: int, known: DataFrame, listed: DataFrame)
             F.sum(copies - 1).alias("n_repeats"),
         )
     )
-    for flag, keys in {"known": known, "listed": listed}.items():
-        parcels = enrich(parcels, keys, [PARCEL], matched=flag, unique_keys=True)
+    for flag, table in {"known": snapshot, "listed": template}.items():
+        parcels = enrich(parcels, table.select(PARCEL), [PARCEL], matched=flag, unique_keys=True)
     n_sales, has_key = F.col("n_sales"), F.isnotnull(PARCEL)
     return parcels.agg(
         F.sum(n_sales).alias("n_sales"),

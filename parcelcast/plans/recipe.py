@@ -97,6 +97,8 @@ class CleaningOptions:
     estimate_tax: bool = False
 
 
+MAIN_CLEANING = CleaningOptions()
+
 # Feature screening of the main jobs, on cleaned snapshots, and of the date-validated jobs, on raw ones.
 MAIN_SCREENING = ScreeningRules(
     excluded=(

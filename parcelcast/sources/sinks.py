@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from parcelcast.functions.formatting import fixed_decimals
@@ -20,7 +19,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 def format_decimals(df: DataFrame, decimals: int) -> DataFrame:
     """Turn every floating-point column into text with exactly ``decimals`` decimals."""
     floating = columns_of_type(df.schema, DoubleType, FloatType)
-    return df.withColumns({name: fixed_decimals(F.col(name), decimals) for name in floating})
+    return df.withColumns({name: fixed_decimals(name, decimals) for name in floating})
 
 
 def write_csv(df: DataFrame, path: str, order_by: str, *, decimals: int = 4, single_file: bool = False) -> None:

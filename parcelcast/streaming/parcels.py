@@ -25,7 +25,8 @@ def stream_city_means(
     each city, so its cost does not grow with the parcels seen before.
     """
     arrivals = {
-        year: read_arrivals(spark, data_dir, f"properties_{year}", schemas.PROPERTIES, files_per_batch) for year in YEARS
+        year: read_arrivals(spark, data_dir, f"properties_{year}", schemas.PROPERTIES, files_per_batch)
+        for year in YEARS
     }
     means = RunningSummary(f"{output_folder(spark, output_dir)}/city_means", _city_changes, _combine_cities)
     return means.follow(_record_changes(union_batches(arrivals, SNAPSHOT))).drop("total")

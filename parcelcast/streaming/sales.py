@@ -104,7 +104,8 @@ def stream_score_transactions(
     sales = preparation.with_attributes(_arriving_sales(spark, data_dir, year, files_per_batch), snapshot)
     scored = saved_model(spark, data_dir, folder, model_dir).predict(preparation.with_date_parts(sales))
     abs_error = F.abs(F.col(LABEL) - F.col(PREDICTION)).alias("abs_error")
-    return append_to_table(scored.select(SALE_ID, PARCEL, LABEL, PREDICTION, abs_error), f"{folder}/scored_transactions")
+    errors = scored.select(SALE_ID, PARCEL, LABEL, PREDICTION, abs_error)
+    return append_to_table(errors, f"{folder}/scored_transactions")
 
 
 def _arriving_sales(spark: SparkSession, data_dir: str, year: int, files_per_batch: int) -> DataFrame:
