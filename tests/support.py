@@ -1,4 +1,4 @@
-"""Helpers for comparing tables."""
+"""Helpers for building and comparing tables."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -6,7 +6,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame that lives in the JVM, so that reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def sql_result(sql: str, folder: str | Path) -> pa.Table:
