@@ -16,7 +16,7 @@ from parcelcast.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 Test = tuple[int, int]
-Tree = tuple[tuple[Test, ...], np.ndarray]
+Tree = tuple[Sequence[Test], np.ndarray]
 
 # A trained model: each input's bin edges, the start value and the trees.
 Model = tuple[Sequence[np.ndarray], float, Sequence[Tree]]
@@ -52,7 +52,7 @@ class Lane(NamedTuple):
     """
 
     multiplier: int
-    growing: Sequence[tuple[Sequence[Test], np.ndarray]]
+    growing: Sequence[tuple[Sequence[Test], list[int]]]
     complete: Sequence[Test] | None
 
 
@@ -193,7 +193,7 @@ def _answer(block: Block, residuals: np.ndarray, request: Request, n_bins: np.nd
 
 
 def _split_table(
-    bins: np.ndarray, gradients: np.ndarray, tests: Sequence[Test], columns: np.ndarray, widths: np.ndarray
+    bins: np.ndarray, gradients: np.ndarray, tests: Sequence[Test], columns: list[int], widths: np.ndarray
 ) -> np.ndarray:
     """Two statistics by node by bin, with the bins of all ``columns`` side by side.
 

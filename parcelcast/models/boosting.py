@@ -8,9 +8,14 @@ MLlib's ``GBTRegressor`` has no leaf medians, leaf penalty or patience, gives it
 takes a pass for every level of every tree of every model.
 """
 
+from __future__ import annotations
+
+import hashlib
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -20,8 +25,9 @@ from pyspark.sql import functions as F
 
 from parcelcast.concurrency import map_concurrently
 from parcelcast.models import blocks
+from parcelcast.models.blocks import BLOCK_SCHEMA
 from parcelcast.models.booster import Booster
-from parcelcast.models.growth import Growth
+from parcelcast.models.growth import Growth, Scales
 from parcelcast.models.settings import BoostingSettings
 from parcelcast.sources import files
 from parcelcast.workspace import checkpoint
@@ -31,11 +37,12 @@ MOST_BINS = 32
 # Bin edges and the label's scale come from about this many rows; the trees are fitted on all of them.
 _BINNING_SAMPLE_ROWS = 20_000
 
-# Every task returns a full set of tallies, so a task is only worth starting for a few thousand rows.
-_LEAST_ROWS_PER_TASK = 5_000
+# Every task returns a full set of tallies, so a task is only worth starting for thousands of rows.
+_LEAST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _REDUCER_FAN_IN = 32
 _PASSES_PER_CHECKPOINT = 16
+_SECONDS_BETWEEN_SAVES = 30
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,7 @@ class Examples:
     digest: str
 
     @classmethod
-    def of(cls, df: DataFrame, inputs: Column, label: str, keys: Sequence[str], validates: Column) -> "Examples":
+    def of(cls, df: DataFrame, inputs: Column, label: str, keys: Sequence[str], validates: Column) -> Examples:
         """Take gap-free 32-bit ``inputs`` and a label from rows that ``keys`` tell apart.
 
         Rows where ``validates`` holds are only measured. All sampling follows from the keys, so the same
@@ -72,43 +79,44 @@ class Examples:
         return cls(rows, n_rows - n_valid, n_valid, f"{n_rows}:{content}")
 
 
-def fit_boosters(examples: Examples, members: Sequence[BoostingSettings]) -> list[Booster]:
-    """Train one model per entry of ``members``, all in the same passes over the examples."""
-    edges, start, spread = _scales(examples)
-    n_bins = np.array([len(column_edges) + 1 for column_edges in edges], int)
-    growths = [Growth(settings, n_bins, spread, examples.n_train, examples.n_valid) for settings in members]
-
-    spark = examples.rows.sparkSession
-    packed = _packed(examples, edges, start, spread, len(members))
-    # Where one pass cannot fill the cluster, the models split into teams whose passes run side by side.
-    n_teams = max(1, spark.sparkContext.defaultParallelism // packed.getNumPartitions())
-    with _StoredBlocks(spark, packed) as stored:
-        unfinished = list(enumerate(growths))
-        while unfinished:
-            teams = [dict(unfinished[first::n_teams]) for first in range(min(n_teams, len(unfinished)))]
-            map_concurrently(spark, partial(_run_passes, stored=stored, n_bins=n_bins), teams)
-            unfinished = [(model, growth) for model, growth in unfinished if not growth.is_done]
-            if unfinished:
-                stored.apply_trees([growth.hand_over_trees() for growth in growths])
-
-    saved_edges = tuple(tuple(column_edges.tolist()) for column_edges in edges)
-    return [
-        Booster(settings, saved_edges, start, tuple(growth.rounds), examples.n_train, examples.n_valid)
-        for settings, growth in zip(members, growths)
-    ]
-
-
-def _run_passes(team: dict[int, Growth], stored: "_StoredBlocks", n_bins: np.ndarray) -> None:
+def fit_boosters(examples: Examples, members: Sequence[BoostingSettings], folder: str | None = None) -> list[Booster]:
+    """Train one model per entry of ``members``, all in the same passes over the examples.
+
+    With a ``folder``, each model is saved there when it is finished and now and then before. A later call
+    trains only what is missing. A file is named for its examples and settings, so a model that was trained
+    on anything else is never picked up.
+    """
+    spark, scales = examples.rows.sparkSession, _scales(examples)
+    growths = [Growth(settings, scales) for settings in members]
+    progress = _SavedProgress(spark, folder, examples.digest)
+    progress.restore(growths)
+    unfinished = {model: growth for model, growth in enumerate(growths) if not growth.is_done}
+    if unfinished:
+        with _StoredBlocks(spark, _packed(examples, scales, len(members)), scales.n_bins) as stored:
+            while unfinished:
+                map_concurrently(spark, partial(_run_passes, stored), _teams(unfinished, stored.n_passes_at_once))
+                progress.save(unfinished.values())
+                unfinished = {model: growth for model, growth in unfinished.items() if not growth.is_done}
+                if unfinished:
+                    stored.apply_trees([growth.hand_over_trees() for growth in growths])
+    return [growth.booster() for growth in growths]
+
+
+def _teams(growths: dict[int, Growth], n_teams: int) -> list[dict[int, Growth]]:
+    return [dict(list(growths.items())[first::n_teams]) for first in range(min(n_teams, len(growths)))]
+
+
+def _run_passes(stored: _StoredBlocks, team: dict[int, Growth]) -> None:
     """Train some models until they are done or the next checkpoint is due."""
     for _ in range(_PASSES_PER_CHECKPOINT):
         requests = {model: growth.next_request() for model, growth in team.items() if not growth.is_done}
         if not requests:
             return
-        for model, tallies in stored.tally(requests, n_bins).items():
+        for model, tallies in stored.tally(requests).items():
             team[model].absorb(tallies)
 
 
-def _scales(examples: Examples) -> tuple[list[np.ndarray], float, float]:
+def _scales(examples: Examples) -> Scales:
     """Each input's bin edges, and the label's median and spread, from quantiles of sampled training rows."""
     one_in = math.ceil(examples.n_train / _BINNING_SAMPLE_ROWS)
     sample = examples.rows.where(~F.col("validates") & (F.pmod(F.xxhash64("draw"), F.lit(one_in)) == 0))
@@ -117,43 +125,74 @@ def _scales(examples: Examples) -> tuple[list[np.ndarray], float, float]:
     quantiles = sample.select(F.posexplode(numbers)).groupBy("pos").agg(F.percentile("col", shares)).collect()
     label, *inputs = (np.array(row[1]) for row in sorted(quantiles))
 
-    edges = []
-    for column in (values.astype(np.float32) for values in inputs):
-        edges.append(np.unique(column[column < column[-1]]))
-    quartile_gap = label[3 * MOST_BINS // 4] - label[MOST_BINS // 4]
-    return edges, float(label[MOST_BINS // 2]), float(quartile_gap or label[-1] - label[0] or 1.0)
+    narrow = (column.astype(np.float32) for column in inputs)
+    edges = [np.unique(column[column < column[-1]]) for column in narrow]
+    spread = label[3 * MOST_BINS // 4] - label[MOST_BINS // 4] or label[-1] - label[0] or 1.0
+    return Scales(edges, float(label[MOST_BINS // 2]), float(spread), examples.n_train, examples.n_valid)
 
 
-def _packed(examples: Examples, edges: list[np.ndarray], start: float, spread: float, n_models: int) -> RDD:
-    """The examples as evenly spread blocks, with labels measured from ``start`` in units of ``spread``."""
+def _packed(examples: Examples, scales: Scales, n_models: int) -> RDD:
+    """The examples as blocks, spread evenly over tasks."""
     n_rows = examples.n_train + examples.n_valid
     n_cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(2, min(n_cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    spread_out = examples.rows.withColumn("label", (F.col("label") - start) / spread).repartition(n_tasks, "draw")
-    packed = spread_out.mapInArrow(partial(blocks.pack, edges=edges), blocks.BLOCK_SCHEMA)
+    scaled = examples.rows.withColumn("label", (F.col("label") - scales.start) / scales.spread)
+    packed = scaled.repartition(n_tasks, "draw").mapInArrow(partial(blocks.pack, edges=scales.edges), BLOCK_SCHEMA)
     return packed.rdd.map(partial(blocks.unpack, n_models=n_models))
 
 
+class _SavedProgress:
+    """One file per model in a folder. Without a folder nothing is saved."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, examples_digest: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._examples_digest = examples_digest
+        self._last_saved = time.monotonic()
+
+    def restore(self, growths: Iterable[Growth]) -> None:
+        """Bring every model that has a file to the state in it."""
+        for growth in growths:
+            if self._folder and files.exists(self._spark, self._path(growth)):
+                growth.resume(files.read_json(self._spark, self._path(growth)))
+
+    def save(self, growths: Iterable[Growth]) -> None:
+        """Write the finished models, and the others too if that has not happened for a while."""
+        is_due = time.monotonic() - self._last_saved >= _SECONDS_BETWEEN_SAVES
+        for growth in growths:
+            if self._folder and (is_due or growth.is_done):
+                files.write_json(self._spark, self._path(growth), growth.to_json())
+        if is_due:
+            self._last_saved = time.monotonic()
+
+    def _path(self, growth: Growth) -> str:
+        identity = json.dumps([self._examples_digest, MOST_BINS, asdict(growth.settings)])
+        return f"{self._folder}/seed-{growth.settings.seed}-{hashlib.sha256(identity.encode()).hexdigest()[:32]}.json"
+
+
 class _StoredBlocks:
     """Blocks that are cached for speed and checkpointed to shared storage, in case an executor is lost.
 
     They are an RDD because hundreds of short passes would spend most of their time in query planning.
     """
 
-    def __init__(self, spark: SparkSession, rdd: RDD) -> None:
+    def __init__(self, spark: SparkSession, rdd: RDD, n_bins: np.ndarray) -> None:
+        # Where one pass would leave cores idle, several run side by side for different models.
+        self.n_passes_at_once = 1 + spark.sparkContext.defaultParallelism // (rdd.getNumPartitions() + 1)
         self._spark = spark
+        self._n_bins = n_bins
         self._rdd = self._stored(rdd)
         self._reducer_levels = max(1, math.ceil(math.log(rdd.getNumPartitions(), _REDUCER_FAN_IN)))
 
-    def __enter__(self) -> "_StoredBlocks":
+    def __enter__(self) -> _StoredBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._release()
 
-    def tally(self, requests: dict[int, blocks.Request], n_bins: np.ndarray) -> blocks.Tallies:
+    def tally(self, requests: dict[int, blocks.Request]) -> blocks.Tallies:
         """Run one pass and return the tallies of all rows."""
-        tallies = self._rdd.map(partial(blocks.tally, requests=requests, n_bins=n_bins))
+        tallies = self._rdd.map(partial(blocks.tally, requests=requests, n_bins=self._n_bins))
         return tallies.treeReduce(blocks.add_tallies, self._reducer_levels)
 
     def apply_trees(self, unapplied: list[list[blocks.Tree]]) -> None:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +13,7 @@ from pyspark.sql.types import StringType
 from parcelcast.functions.draws import fold_of
 from parcelcast.functions.sql_text import quoted
 from parcelcast.models.booster import Booster, predictions, staged_errors
-from parcelcast.models.boosting import MOST_BINS, Examples, fit_boosters
+from parcelcast.models.boosting import Examples, fit_boosters
 from parcelcast.models.settings import BoostingSettings
 from parcelcast.operators.columns import columns_of_type, require_columns
 from parcelcast.operators.encoding import NO_FOLD, LabelMeans
@@ -117,28 +115,9 @@ class TrainingSet:
         validation = self.examples.rows.where("validates")
         return validation.agg(F.avg(F.abs(F.col("label") - self.median_label))).first()[0]
 
-    def fit(self, members: Sequence[BoostingSettings]) -> Forecaster:
-        """Train all members together."""
-        return Forecaster(self.space, tuple(fit_boosters(self.examples, members)))
-
-    def fit_resumably(self, members: Sequence[BoostingSettings], folder: str, at_once: int | None = None) -> Forecaster:
-        """Train only the members that ``folder`` lacks, saving each one there as it is finished.
-
-        A member's file is named for its examples and settings, so one trained on anything else is never
-        reused. Members train ``at_once`` at a time: all together is fastest, one by one loses least in a stop.
-        """
-        spark = self.examples.rows.sparkSession
-        paths = {settings: f"{folder}/seed-{settings.seed}-{self._digest(settings)}.json" for settings in members}
-        missing = [settings for settings, path in paths.items() if not files.exists(spark, path)]
-        step = at_once or len(members)
-        for first in range(0, len(missing), step):
-            for booster in fit_boosters(self.examples, missing[first : first + step]):
-                files.write_json(spark, paths[booster.settings], booster.to_json())
-        return Forecaster(self.space, tuple(Booster.from_json(files.read_json(spark, paths[each])) for each in members))
-
-    def _digest(self, settings: BoostingSettings) -> str:
-        identity = [self.examples.digest, self.space.input_features, MOST_BINS, asdict(settings)]
-        return hashlib.sha256(json.dumps(identity).encode()).hexdigest()[:32]
+    def fit(self, members: Sequence[BoostingSettings], resume_in: str | None = None) -> Forecaster:
+        """Train all members together. With a folder to ``resume_in``, a rerun goes on where a stop left off."""
+        return Forecaster(self.space, tuple(fit_boosters(self.examples, members, resume_in)))
 
 
 @dataclass(frozen=True)

@@ -7,63 +7,88 @@ leaf values fit the residuals that all earlier trees leave, those finished in th
 """
 
 import math
-from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 
 from parcelcast.models.blocks import RESIDUAL_GRID, Lane, Request, Test, Tree
-from parcelcast.models.booster import Round, has_stalled
+from parcelcast.models.booster import Booster, Round, has_stalled
 from parcelcast.models.settings import BoostingSettings
 
 # Gains below this are rounding noise.
 _LEAST_GAIN = 1e-9
 
 
+@dataclass(frozen=True)
+class Scales:
+    """How examples are put into blocks, and how many there are.
+
+    Attributes:
+        edges: Each input's bin edges.
+        start: The first prediction, from which labels are measured.
+        spread: The unit in which they are measured.
+        n_train: The number of training rows.
+        n_valid: The number of validation rows.
+    """
+
+    edges: Sequence[np.ndarray]
+    start: float
+    spread: float
+    n_train: int
+    n_valid: int
+
+    @cached_property
+    def n_bins(self) -> np.ndarray:
+        """Each input's number of bins."""
+        return np.array([len(edges) + 1 for edges in self.edges], int)
+
+
 @dataclass
 class _Sapling:
-    columns: np.ndarray
+    """A tree from its first test until the error after it has been measured."""
+
+    columns: list[int]
     levels_left: int
     tests: list[Test] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
+    values: list[float] = field(default_factory=list)
 
 
 class Growth:
-    """The state of one model in training. Errors and leaf values arrive in units of ``spread``."""
+    """The state of one model in training."""
 
-    def __init__(self, settings: BoostingSettings, n_bins: np.ndarray, spread: float, n_train: int, n_valid: int):
-        self.rounds: list[Round] = []
+    def __init__(self, settings: BoostingSettings, scales: Scales) -> None:
+        self.settings = settings
         self.is_done = False
-        self._settings = settings
-        self._n_bins = n_bins
-        self._spread = spread
-        self._set_sizes = (n_train, n_valid)
+        self._scales = scales
+        self._rounds: list[Round] = []
         self._n_turns = 0
-        self._lanes: list[deque[_Sapling]] = [deque() for _ in range(settings.n_lanes)]
-        self._unmeasured: list[tuple[_Sapling, np.ndarray]] = []
+        self._lanes: list[list[_Sapling]] = [[] for _ in range(settings.n_lanes)]
+        self._unmeasured: list[_Sapling] = []
         self._unapplied: list[Tree] = []
 
     def next_request(self) -> Request:
         """Start a tree in every lane, while there are trees left, and say what the coming pass must tally."""
         lanes = [self._advance(saplings) for saplings in self._lanes]
-        absolute = self._settings.loss == "absolute"
-        return Request(self._unapplied, len(self._unmeasured), lanes, absolute, self._settings.row_sample)
+        absolute = self.settings.loss == "absolute"
+        return Request(self._unapplied, len(self._unmeasured), lanes, absolute, self.settings.row_sample)
 
     def absorb(self, tallies: Sequence[np.ndarray]) -> None:
         """Take in the answer to the last request, moving every unfinished tree one step on."""
         tables = (np.asarray(table, float) for table in tallies)
-        for sapling, values in self._unmeasured:
-            self._record_round(sapling, values, next(tables))
+        while self._unmeasured:
+            self._record_round(self._unmeasured.pop(0), next(tables))
             if self.is_done:
                 return
-        self._unmeasured = []
         for saplings in self._lanes:
-            complete = saplings.popleft() if saplings and not saplings[0].levels_left else None
+            complete = saplings.pop(0) if saplings and not saplings[0].levels_left else None
             for sapling in saplings:
                 self._add_test(sapling, next(tables))
             if complete:
-                self._finish(complete, tables)
+                self._fit_leaves(complete, tables)
 
     def hand_over_trees(self) -> list[Tree]:
         """Return the trees measured since the last call; the caller takes them off the stored residuals."""
@@ -71,44 +96,70 @@ class Growth:
         trees, self._unapplied = self._unapplied[:n_measured], self._unapplied[n_measured:]
         return trees
 
-    def _advance(self, saplings: deque[_Sapling]) -> Lane:
-        settings = self._settings
+    def booster(self) -> Booster:
+        """The model of the rounds so far."""
+        scales = self._scales
+        edges = tuple(tuple(column.tolist()) for column in scales.edges)
+        return Booster(self.settings, edges, scales.start, tuple(self._rounds), scales.n_train, scales.n_valid)
+
+    def to_json(self) -> dict[str, Any]:
+        """The model so far and, between two passes of an unfinished one, the trees on their way."""
+        lanes = [list(map(vars, saplings)) for saplings in self._lanes]
+        on_their_way = {"n_turns": self._n_turns, "lanes": lanes, "unmeasured": list(map(vars, self._unmeasured))}
+        return {"model": self.booster().to_json(), "unfinished": None if self.is_done else on_their_way}
+
+    def resume(self, saved: dict[str, Any]) -> None:
+        """Go on from :meth:`to_json`, over freshly packed blocks of the same examples."""
+        self._rounds = list(Booster.from_json(saved["model"]).rounds)
+        self.is_done = (unfinished := saved["unfinished"]) is None
+        if unfinished:
+            self._n_turns = unfinished["n_turns"]
+            self._lanes = [[_Sapling(**sapling) for sapling in saplings] for saplings in unfinished["lanes"]]
+            self._unmeasured = [_Sapling(**sapling) for sapling in unfinished["unmeasured"]]
+            self._unapplied = [(entry.tests, np.array(entry.values) / self._scales.spread) for entry in self._rounds]
+            self._unapplied += [(sapling.tests, np.array(sapling.values)) for sapling in self._unmeasured]
+
+    def _advance(self, saplings: list[_Sapling]) -> Lane:
+        settings = self.settings
         random = np.random.default_rng([settings.seed, self._n_turns])
         multiplier = int(random.integers(1 << 63)) * 2 + 1
         if self._n_turns < settings.rounds:
-            usable = np.flatnonzero(self._n_bins > 1)
+            usable = np.flatnonzero(self._scales.n_bins > 1)
             columns = random.permutation(usable)[: math.ceil(settings.column_sample * usable.size)]
-            saplings.append(_Sapling(columns, settings.depth))
+            saplings.append(_Sapling(columns.tolist(), settings.depth))
         self._n_turns += 1
         growing = [(sapling.tests, sapling.columns) for sapling in saplings if sapling.levels_left]
         return Lane(multiplier, growing, saplings[0].tests if len(growing) < len(saplings) else None)
 
     def _add_test(self, sapling: _Sapling, table: np.ndarray) -> None:
         sapling.levels_left -= 1
-        if found := best_test(table, sapling.columns, self._n_bins, self._settings):
+        if found := best_test(table, sapling.columns, self._scales.n_bins, self.settings):
             sapling.tests.append(found[0])
             sapling.gains.append(found[1])
 
-    def _finish(self, sapling: _Sapling, tables: Iterator[np.ndarray]) -> None:
+    def _fit_leaves(self, sapling: _Sapling, tables: Iterator[np.ndarray]) -> None:
         leaf_table = next(tables)
         already_corrected = np.zeros(len(leaf_table))
-        for _, earlier_values in self._unmeasured:
-            already_corrected += (next(tables) * earlier_values).sum(axis=1)
-        values = self._settings.rate * leaf_values(leaf_table, already_corrected, self._settings)
-        self._unmeasured.append((sapling, values))
-        self._unapplied.append((tuple(sapling.tests), values))
-
-    def _record_round(self, tree: _Sapling, values: np.ndarray, error_sums: np.ndarray) -> None:
-        errors = [float(total) * self._spread / n if n else None for total, n in zip(error_sums, self._set_sizes)]
-        values = tuple((values * self._spread).tolist())
-        self.rounds.append(Round(tuple(tree.tests), tuple(tree.gains), values, *errors))
-        patience, validated = self._settings.patience, errors[1] is not None
-        stalled = bool(patience) and validated and has_stalled([entry.valid_mae for entry in self.rounds], patience)
-        self.is_done = stalled or len(self.rounds) == self._settings.rounds
+        for earlier in self._unmeasured:
+            already_corrected += (next(tables) * earlier.values).sum(axis=1)
+        values = self.settings.rate * leaf_values(leaf_table, already_corrected, self.settings)
+        sapling.values = values.tolist()
+        self._unmeasured.append(sapling)
+        self._unapplied.append((sapling.tests, values))
+
+    def _record_round(self, tree: _Sapling, error_sums: np.ndarray) -> None:
+        scales, patience = self._scales, self.settings.patience
+        sizes = scales.n_train, scales.n_valid
+        errors = [total * scales.spread / n if n else None for total, n in zip(error_sums.tolist(), sizes)]
+        values = tuple(value * scales.spread for value in tree.values)
+        self._rounds.append(Round(tuple(map(tuple, tree.tests)), tuple(tree.gains), values, *errors))
+        self.is_done = len(self._rounds) == self.settings.rounds
+        if patience and scales.n_valid:
+            self.is_done |= has_stalled([entry.valid_mae for entry in self._rounds], patience)
 
 
 def best_test(
-    table: np.ndarray, columns: np.ndarray, n_bins: np.ndarray, settings: BoostingSettings
+    table: np.ndarray, columns: list[int], n_bins: np.ndarray, settings: BoostingSettings
 ) -> tuple[Test, float] | None:
     """The test that best separates the loss gradient over all nodes of a level, with its gain, if any helps."""
     if not table.size:
@@ -126,13 +177,15 @@ def best_test(
     def score(side: np.ndarray) -> np.ndarray:
         return np.square(side[1]) / (side[0] + max(settings.l2, _LEAST_GAIN))
 
-    allowed = np.minimum(left[0], right[0]) >= settings.min_leaf_rows
-    gains = ((score(left) + score(right) - score(whole)) * allowed).sum(axis=0)
+    by_node = score(left) + score(right) - score(whole)
+    if settings.min_leaf_rows > 1:
+        by_node *= np.minimum(left[0], right[0]) >= settings.min_leaf_rows
+    gains = by_node.sum(axis=0)
     best = int(gains.argmax())
     if gains[best] < _LEAST_GAIN:
         return None
     place = starts.searchsorted(best, "right") - 1
-    return (int(columns[place]), int(best - starts[place])), float(gains[best])
+    return (columns[place], int(best - starts[place])), float(gains[best])
 
 
 def leaf_values(table: np.ndarray, already_corrected: np.ndarray, settings: BoostingSettings) -> np.ndarray:

@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcast.operators import buckets
+from parcelcast.operators.buckets import balanced_edges, with_bucket
 from parcelcast.operators.joins import Lookup
 
+# Up to this many values in all are ranked directly, which takes fewer jobs.
+SORTED_AT_ONCE = 100_000
+
 _BUCKET = "_bucket"
 _RANK = "_rank"
 _EPOCH = dt.date(1970, 1, 1)
@@ -21,7 +24,7 @@ _EPOCH = dt.date(1970, 1, 1)
 def lower_medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with known values: ``by`` and their ``median``. Reads ``df`` more than once."""
     known = df.select(*by, F.col(column).alias("median")).dropna(subset="median")
-    if known.count() <= buckets.ROWS_PER_BUCKET:
+    if known.count() <= SORTED_AT_ONCE:
         counts = known.groupBy(*by, "median").count()
         return _row_holding(_middle_rank(by), counts, by, "median").drop(_RANK)
 
@@ -50,7 +53,7 @@ def lower_medians_before(
     # A row is history for cutoff number _since and for all later ones.
     days = [(cutoff - _EPOCH).days for cutoff in cutoffs]
     since = F.col("_since")
-    known = buckets.with_bucket(dated, "_since", F.unix_date(date), days).where(since < len(cutoffs))
+    known = with_bucket(dated, "_since", F.unix_date(date), days).where(since < len(cutoffs))
     ranged = _with_value_range(known)
 
     in_time = Window.partitionBy(*by, _BUCKET).orderBy(since)
@@ -68,7 +71,7 @@ def lower_medians_before(
 
 
 def _with_value_range(known: DataFrame) -> DataFrame:
-    return buckets.with_bucket(known, _BUCKET, F.col("median"), buckets.balanced_edges(known, "median"))
+    return with_bucket(known, _BUCKET, F.col("median"), balanced_edges(known, "median"))
 
 
 def _middle_rank(by: Sequence[str]) -> Column:

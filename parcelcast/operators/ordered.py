@@ -9,9 +9,10 @@ Throughout, ``order_by`` names a numeric column that is never null and is unique
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelcast.functions.sql_text import quoted
 from parcelcast.operators.buckets import balanced_edges, with_bucket
 from parcelcast.operators.joins import attach_statistics
 
@@ -44,18 +45,19 @@ def fill_in_order(
         n_spans: The number of ranges of the order key; by default it follows the number of rows.
     """
     bucketed = with_bucket(df, _BUCKET, F.col(order_by), balanced_edges(df, order_by, n_spans))
-    up_to_here, from_here = _in_span(F.asc(order_by)), _in_span(F.desc(order_by))
-    rows = bucketed.withColumn(_SPAN, F.struct(*by, _BUCKET)).withColumn(_PLACE, F.row_number().over(up_to_here) - 1)
+    in_span = Window.partitionBy(_SPAN).orderBy(order_by)
+    rows = bucketed.withColumn(_SPAN, F.struct(_BUCKET, *by)).withColumn(_PLACE, F.row_number().over(in_span) - 1)
     borders = _span_borders(rows, order_by, by, carry, interpolate)
 
+    up_to_here = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = {name: F.last(name, ignorenulls=True).over(up_to_here) for name in carry}
-    for name in interpolate:
-        point = F.last(_point(name), ignorenulls=True)
-        nearest |= {f"_near_before_{name}": point.over(up_to_here), f"_near_after_{name}": point.over(from_here)}
-
-    row_number = F.col(_OFFSET) + F.col(_PLACE)
     results = {name: F.coalesce(name, f"_before_{name}") for name in carry}
+    row_number = F.col(_OFFSET) + F.col(_PLACE)
     for name in interpolate:
+        # Looking ahead with lead, rather than back over a reversed order, saves a second sort.
+        point = f"IF({quoted(name)} IS NULL, NULL, struct({_PLACE} AS at, double({quoted(name)}) AS value))"
+        nearest[f"_near_before_{name}"] = F.expr(f"last({point}) IGNORE NULLS").over(up_to_here)
+        nearest[f"_near_after_{name}"] = F.expr(f"lead({point}) IGNORE NULLS").over(in_span)
         before = F.coalesce(_in_group(f"_near_before_{name}"), f"_before_{name}")
         after = F.coalesce(_in_group(f"_near_after_{name}"), f"_after_{name}")
         rise = F.try_divide((after.value - before.value) * (row_number - before.at), after.at - before.at)
@@ -125,7 +127,11 @@ def _span_borders(
     own = [F.count("*").alias("_n_rows")]
     own += [F.max_by(name, F.when(F.isnotnull(name), F.col(order_by))).alias(f"_last_{name}") for name in carry]
     for name in interpolate:
-        own += [F.min(_point(name)).alias(f"_first_{name}"), F.max(_point(name)).alias(f"_last_{name}")]
+        value, place = F.col(name).cast("double"), F.when(F.isnotnull(name), F.col(_PLACE))
+        own += [
+            F.struct(F.min(place).alias("at"), F.min_by(value, place).alias("value")).alias(f"_first_{name}"),
+            F.struct(F.max(place).alias("at"), F.max_by(value, place).alias("value")).alias(f"_last_{name}"),
+        ]
     spans = rows.groupBy(_SPAN).agg(*own)
 
     group, bucket = Window.partitionBy(*[F.col(_SPAN)[name] for name in by]), F.col(_SPAN)[_BUCKET]
@@ -134,22 +140,12 @@ def _span_borders(
     spans = spans.withColumn(_OFFSET, F.coalesce(F.sum("_n_rows").over(earlier), F.lit(0)))
     handed = [F.last(f"_last_{name}", ignorenulls=True).over(earlier).alias(f"_before_{name}") for name in carry]
     for name in interpolate:
-        handed += [
-            F.last(_in_group(f"_last_{name}"), ignorenulls=True).over(earlier).alias(f"_before_{name}"),
-            F.last(_in_group(f"_first_{name}"), ignorenulls=True).over(later).alias(f"_after_{name}"),
-        ]
+        for end, side, others in (("last", "before", earlier), ("first", "after", later)):
+            point = F.when(F.col(f"_{end}_{name}").at.isNotNull(), _in_group(f"_{end}_{name}"))
+            handed.append(F.last(point, ignorenulls=True).over(others).alias(f"_{side}_{name}"))
     return spans.select(_SPAN, _OFFSET, *handed)
 
 
-def _in_span(order: Column) -> WindowSpec:
-    return Window.partitionBy(_SPAN).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _point(column: str) -> Column:
-    """A known value with its place in the span, or null for a gap."""
-    return F.when(F.isnotnull(column), F.struct(F.col(_PLACE).alias("at"), F.col(column).cast("double").alias("value")))
-
-
 def _in_group(point: str) -> Column:
     """A point with its place counted from the start of the group rather than of the span."""
     local = F.col(point)

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelcast.sources.files import qualified
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,12 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if not (in_use and in_use.startswith(f"{qualified(spark, configured)}/")):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="parcelcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelcast-"))
     return context.getCheckpointDir()
 
 

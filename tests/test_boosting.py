@@ -12,7 +12,7 @@ from parcelcast.models import blocks, boosting
 from parcelcast.models.booster import Booster, best_round, has_stalled, predictions
 from parcelcast.models.boosting import Examples, fit_boosters
 from parcelcast.models.settings import BoostingSettings
-from tests.support import column_of, frame
+from tests.support import assert_same_rows, column_of, frame
 
 N_ROWS, N_TRAIN = 900, 700
 UNSAMPLED = BoostingSettings(rounds=10, depth=3, rate=0.1, l2=2.0, row_sample=1.0, column_sample=1.0, trees_per_pass=5)
@@ -174,6 +174,39 @@ def test_training_survives_the_loss_of_every_cached_block_and_cleans_up(spark, f
     assert set(shared.glob("*/rdd-*")) <= before
 
 
+def test_stopped_training_goes_on_with_only_what_is_missing(spark, fitted, data, tmp_path, monkeypatch):
+    passes, tally = [], boosting._StoredBlocks.tally
+
+    def tally_until_stopped(stored, requests):
+        passes.extend(requests)
+        if passes.count(1) == 14:
+            raise InterruptedError
+        return tally(stored, requests)
+
+    monkeypatch.setattr(boosting._StoredBlocks, "tally", tally_until_stopped)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 6)
+    monkeypatch.setattr(boosting, "_SECONDS_BETWEEN_SAVES", 0)
+    uninterrupted = [fitted["shorter"], fitted["other_seed"]]
+    members = [booster.settings for booster in uninterrupted]
+    with pytest.raises(InterruptedError):
+        fit_boosters(examples_of(spark, *data), members, str(tmp_path))
+
+    passes.clear()
+    resumed = fit_boosters(examples_of(spark, *data), members, str(tmp_path))
+    assert passes == [1] * 5
+    for booster, expected in zip(resumed, uninterrupted):
+        assert_same_rows(enumerate(trees_of(booster)), enumerate(trees_of(expected)))
+
+
+def test_a_model_of_other_examples_or_settings_is_never_reused(spark, data, tmp_path):
+    stump = BoostingSettings(rounds=1, depth=1)
+    examples, relabelled = examples_of(spark, *data), examples_of(spark, data[0], np.append(0.0, data[1][1:]))
+    runs = [(examples, stump), (examples, stump), (relabelled, stump), (examples, replace(stump, l2=1))]
+    for source, settings in runs:
+        fit_boosters(source, [settings], str(tmp_path))
+    assert len(list(tmp_path.glob("seed-0-*.json"))) == 3
+
+
 def test_absolute_error_ignores_wild_labels(spark, fitted, data):
     labels = data[1].copy()
     labels[:N_TRAIN:50] = 1e9

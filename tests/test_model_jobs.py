@@ -9,17 +9,16 @@ import pandas as pd
 import pyarrow.compute as pc
 import pytest
 
-from parcelcast.models import forecaster
-from parcelcast.models.forecaster import Forecaster, Roles, TrainingSet
+from parcelcast.models import boosting
+from parcelcast.models.forecaster import Forecaster
 from parcelcast.models.settings import BoostingSettings
 from parcelcast.operators.columns import SchemaError
-from parcelcast.operators.screening import FeatureSelection
 from parcelcast.plans import modelling, recipe, submissions, tuning
 from parcelcast.sources.inputs import Inputs
 from parcelcast.statements import statement
 from parcelcast.streaming.sales import stream_score_transactions
 from tests.awkward_tables import awkward_tables, planted_signal, write_awkward_tables
-from tests.support import assert_same_rows, frame, sql_result
+from tests.support import assert_same_rows, sql_result
 
 SHORT = BoostingSettings(rounds=20, depth=3, rate=0.15)
 SHORT_HOLDOUT = replace(recipe.HOLDOUT_BOOSTING, rate=0.15, patience=10)
@@ -111,8 +110,20 @@ def test_stream_scores_as_the_model_did_before_it_was_saved(spark, tmp_path, sin
     np.testing.assert_array_equal(streamed.prediction[validation.txn_id], validation.prediction)
 
 
-def test_ensemble_report_agrees_with_the_members_predictions(spark, awkward_dir):
-    scored = modelling.seed_ensemble(spark, awkward_dir, settings=SHORT, n_members=2).toPandas()
+@pytest.fixture(scope="module")
+def ensemble(spark, awkward_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("ensemble"))
+    return modelling.seed_ensemble(spark, awkward_dir, folder, settings=SHORT, n_members=2).toPandas(), folder
+
+
+def test_a_rerun_of_an_ensemble_trains_nothing(spark, awkward_dir, ensemble, monkeypatch):
+    monkeypatch.setattr(boosting, "_run_passes", lambda *_: pytest.fail("a saved member was trained again"))
+    again = modelling.seed_ensemble(spark, awkward_dir, ensemble[1], settings=SHORT, n_members=2)
+    assert_same_rows(again, ensemble[0].itertuples(index=False))
+
+
+def test_ensemble_report_agrees_with_the_members_predictions(spark, awkward_dir, ensemble):
+    scored = ensemble[0]
     np.testing.assert_allclose(scored.prediction, (scored.member_0 + scored.member_1) / 2)
     assert (scored.member_0 != scored.member_1).any()
 
@@ -125,31 +136,6 @@ def test_ensemble_report_agrees_with_the_members_predictions(spark, awkward_dir)
     assert report.n_trees["ensemble"] == report.n_trees["0"] + report.n_trees["1"]
 
 
-def test_resumed_training_fits_only_what_is_missing_or_stale(spark, tmp_path, monkeypatch):
-    def training_set(first_label):
-        rows = frame(spark, "id long, x double, y double", [(n, n % 7, n % 7 if n else first_label) for n in range(60)])
-        return TrainingSet.prepare(rows, FeatureSelection(("x",)), Roles("y", ("id",), "id"))
-
-    trained, fit = [], forecaster.fit_boosters
-
-    def fit_until_stopped(examples, members):
-        trained.extend(member.seed for member in members)
-        if trained == [0, 1]:
-            raise KeyboardInterrupt
-        return fit(examples, members)
-
-    monkeypatch.setattr(forecaster, "fit_boosters", fit_until_stopped)
-    members, training = BoostingSettings(rounds=2, depth=1).ensemble(3), training_set(0)
-    with pytest.raises(KeyboardInterrupt):
-        training.fit_resumably(members, str(tmp_path), at_once=1)
-    resumed = training_set(0).fit_resumably(members, str(tmp_path))
-    assert trained == [0, 1, 1, 2] and [member.settings for member in resumed.members] == members
-
-    training.fit_resumably([replace(members[0], rate=0.5), members[1]], str(tmp_path))
-    training_set(1).fit_resumably(members[2:], str(tmp_path))
-    assert trained[4:] == [0, 2]
-
-
 def test_early_stopping_saves_the_model_at_its_best(spark, awkward_dir, tmp_path):
     curve = modelling.early_stopping(spark, awkward_dir, str(tmp_path), settings=SHORT_HOLDOUT).toPandas()
     (best,) = curve.iteration[curve.is_best]

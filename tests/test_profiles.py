@@ -115,9 +115,10 @@ def dated_values():
     return [*rows, ("single", days[0], -1.0), ("gap", days[0], None), ("a", None, 99.0)]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [20, 10_000])
-def test_lower_medians_are_exact(spark, monkeypatch, dated_values, rows_per_bucket):
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", rows_per_bucket)
+@pytest.mark.parametrize("sorted_at_once", [0, 10_000])
+def test_lower_medians_are_exact(spark, monkeypatch, dated_values, sorted_at_once):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 20)
+    monkeypatch.setattr(medians, "SORTED_AT_ONCE", sorted_at_once)
     groups = defaultdict(list)
     for group, _, value in dated_values:
         if value is not None:
