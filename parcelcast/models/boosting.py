@@ -40,7 +40,7 @@ _BINNING_SAMPLE_ROWS = 20_000
 # Every task returns a full set of tallies, so a task is only worth starting for thousands of rows.
 _LEAST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 1_000_000
-_REDUCER_FAN_IN = 32
+_REDUCER_FAN_IN = 8
 _PASSES_PER_CHECKPOINT = 16
 _SECONDS_BETWEEN_SAVES = 30
 

@@ -132,7 +132,7 @@ class Forecaster:
         return replace(self, members=tuple(member.cut(member.best_round) for member in self.members))
 
     def predict(self, df: DataFrame, with_members: bool = False) -> DataFrame:
-        """Replace the features of a table or stream with ``prediction``, and on request ``member_<seed>``."""
+        """Replace the features of a table with ``prediction``, and on request ``member_<seed>``."""
         scored = self.space.with_inputs(df, "_each").withColumn("_each", predictions(self.members, F.col("_each")))
         each = [F.col("_each")[place] for place in range(len(self.members))]
         columns = dict(zip(self.member_columns, each)) if with_members else {}

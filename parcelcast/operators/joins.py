@@ -14,7 +14,7 @@ _BYTES_PER_VALUE = 24
 
 # A key with more rows than this is spread over several tasks. Keys are found on a sample in which a key of
 # that size shows about _HOT_KEY_HITS times. Those that are missed still join exactly, only unsalted.
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 500_000
 _HOT_KEY_HITS = 100
 _MOST_SALTED_KEYS = 1_000
 
@@ -22,7 +22,42 @@ _KEY = "_lookup_key"
 _SALT = "_salt"
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def enrich(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    *,
+    matched: str | None = None,
+    unique_keys: bool = False,
+) -> DataFrame:
+    """Add a large dimension's columns to every fact. Null and unknown keys get nulls.
+
+    ``matched`` names a flag column that tells whether the dimension has the key. Unless ``unique_keys`` promises
+    that no key repeats, the facts are counted first. A few of them narrow the dimension down before it is
+    shuffled; among many, hot keys are salted.
+    """
+    fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
+    if differing := [name for name in on if fact_types[name] != dimension_types[name]]:
+        raise TypeError(f"The two sides differ in the type of {', '.join(differing)}")
+    if matched:
+        dimension = dimension.select(F.lit(True).alias(matched), "*")
+
+    if unique_keys:
+        joined = facts.join(dimension, list(on), "left")
+    elif facts.count() <= HOT_KEY_ROWS:
+        joined = facts.join(_rows_wanted_by(facts, dimension, on), list(on), "left")
+    else:
+        joined = _salted_join(facts, dimension, on)
+    return joined.withColumn(matched, F.col(matched).isNotNull()) if matched else joined
+
+
+def _rows_wanted_by(few_facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Filter a dimension by the facts' key hashes: eight bytes each, however long the keys are."""
+    wanted = F.broadcast(few_facts.select(F.xxhash64(*on).alias("_wanted")))
+    return dimension.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join ``table`` to ``rows``, spreading the hot keys of ``rows`` over many tasks.
 
     Only the table rows of hot keys are copied. The salt is the input partition's number, so that identical
@@ -43,29 +78,6 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return salted.join(copied, [*on, _SALT], "left").drop(_SALT)
 
 
-def enrich(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    *,
-    matched: str | None = None,
-    unique_keys: bool = False,
-) -> DataFrame:
-    """Add a large dimension's columns to every fact. Null and unknown keys get nulls.
-
-    ``matched`` names a flag column that tells whether the dimension has the key. Hot keys are salted, unless
-    ``unique_keys`` promises that there are none. A stream cannot be probed for them, so it relies on Spark's
-    adaptive skew join.
-    """
-    if matched:
-        dimension = dimension.select(F.lit(True).alias(matched), "*")
-    if unique_keys or facts.isStreaming:
-        joined = facts.join(dimension, list(on), "left")
-    else:
-        joined = salted_join(facts, dimension, on)
-    return joined.withColumn(matched, F.col(matched).isNotNull()) if matched else joined
-
-
 class Lookup:
     """A keyed table of statistics, to be put back on the rows that it describes.
 
@@ -99,7 +111,7 @@ class Lookup:
 
     def _join(self, rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
         table = self._keyed.toDF(key, *values)
-        return rows.join(table, key, "left") if self._is_small else enrich(rows, table, [key])
+        return rows.join(table, key, "left") if self._is_small else _salted_join(rows, table, [key])
 
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,10 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from parcelcast.operators.impute import nan_to_null
+from parcelcast.sources import files
+from parcelcast.sources.sinks import write_table
 from parcelcast.sources.versioned import VersionedTable
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
+_ARRIVAL = "arrival"
+
 
 def read_arrivals(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """Stream the table ``<name>.parquet``, which is one file or a folder that files are added to."""
@@ -30,10 +34,21 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def append_to_table(stream: DataFrame, path: str) -> DataFrame:
-    """Append a stream's new rows to a Parquet table, whose commit log hides unfinished batches."""
-    drain(stream.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch to a table. It has a subfolder of its own, so a replay rewrites it instead of adding."""
+    write_table(rows, f"{path}/{_ARRIVAL}={batch_id}")
+
+
+def append_to_table(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Append each transformed batch of a stream to a Parquet table, and return the table.
+
+    Unlike a stream-static join, a join within ``transform`` can size up the batch: it need not shuffle a
+    whole snapshot for a few rows, and it can salt hot keys.
+    """
+    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(transform(batch), path, batch_id))
+    drain(writer, f"{path}_checkpoint")
+    return spark.read.parquet(path).drop(_ARRIVAL) if files.exists(spark, path) else transform(_empty_batch(stream))
 
 
 @dataclass(frozen=True)
@@ -73,5 +88,9 @@ class RunningSummary:
         drain(writer, f"{self.path}_checkpoint")
         table = VersionedTable(stream.sparkSession, self.path)
         if table.latest_version() is None:
-            return self.combine(self.summarize(stream.sparkSession.createDataFrame([], stream.schema)))
+            return self.combine(self.summarize(_empty_batch(stream)))
         return table.read()
+
+
+def _empty_batch(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)

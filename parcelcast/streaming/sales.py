@@ -46,10 +46,14 @@ def stream_enrich_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Join arriving sales to their year's snapshot and append them, with date parts, to the training table."""
-    sales = union_batches({year: _arriving_sales(spark, data_dir, year, files_per_batch) for year in YEARS}, BATCH)
-    rows = preparation.with_date_parts(preparation.with_own_year_attributes(sales, Inputs(spark, data_dir).snapshots()))
-    enriched = project(rows, BATCH, SALE_ID, PARCEL, LABEL, MATCHED, *ATTRIBUTES, *recipe.DATE_PARTS)
-    return append_to_table(enriched, f"{output_folder(spark, output_dir)}/enriched_transactions")
+    snapshots = Inputs(spark, data_dir).snapshots()
+
+    def enrich(sales: DataFrame) -> DataFrame:
+        rows = preparation.with_date_parts(preparation.with_own_year_attributes(sales, snapshots))
+        return project(rows, BATCH, SALE_ID, PARCEL, LABEL, MATCHED, *ATTRIBUTES, *recipe.DATE_PARTS)
+
+    arrivals = union_batches({year: _arriving_sales(spark, data_dir, year, files_per_batch) for year in YEARS}, BATCH)
+    return append_to_table(arrivals, enrich, f"{output_folder(spark, output_dir)}/enriched_transactions")
 
 
 def stream_city_month_errors(
@@ -101,11 +105,15 @@ def stream_score_transactions(
     """Score arriving sales with last year's saved model and append each one's error to a table."""
     folder, year = output_folder(spark, output_dir), recipe.SCORING_YEAR
     snapshot = Inputs(spark, data_dir).snapshot(year)
-    sales = preparation.with_attributes(_arriving_sales(spark, data_dir, year, files_per_batch), snapshot)
-    scored = saved_model(spark, data_dir, folder, model_dir).predict(preparation.with_date_parts(sales))
-    abs_error = F.abs(F.col(LABEL) - F.col(PREDICTION)).alias("abs_error")
-    errors = scored.select(SALE_ID, PARCEL, LABEL, PREDICTION, abs_error)
-    return append_to_table(errors, f"{folder}/scored_transactions")
+    model = saved_model(spark, data_dir, folder, model_dir)
+
+    def score(sales: DataFrame) -> DataFrame:
+        scored = model.predict(preparation.with_date_parts(preparation.with_attributes(sales, snapshot)))
+        abs_error = F.abs(F.col(LABEL) - F.col(PREDICTION)).alias("abs_error")
+        return scored.select(SALE_ID, PARCEL, LABEL, PREDICTION, abs_error)
+
+    arrivals = _arriving_sales(spark, data_dir, year, files_per_batch)
+    return append_to_table(arrivals, score, f"{folder}/scored_transactions")
 
 
 def _arriving_sales(spark: SparkSession, data_dir: str, year: int, files_per_batch: int) -> DataFrame:

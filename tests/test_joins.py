@@ -18,6 +18,19 @@ def test_null_keys_never_match_and_repeated_keys_multiply(spark):
     assert_same_rows(enrich(facts, dimension, ["key"], matched="matched"), expected)
 
 
+def test_keys_must_have_the_same_type(spark):
+    with pytest.raises(TypeError, match="type of key"):
+        enrich(frame(spark, "key int", []), frame(spark, "key long", []), ["key"])
+
+
+def test_a_few_facts_filter_the_dimension_before_it_is_shuffled(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = enrich(spark.range(3), spark.range(100_000).withColumn("x", -F.col("id")), ["id"])
+    assert_same_rows(joined, [(0, 0), (1, -1), (2, -2)])
+    plan = final_plan(joined)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, monkeypatch, set_conf, hot_key):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
