@@ -6,6 +6,7 @@ Spark's CSV reader and casts forgive too much for checking a delivery: they repa
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelcast.functions.arithmetic import is_finite
 
@@ -20,6 +21,15 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The everyday spellings of each type: certainly valid, and read the same way by Spark's CSV parser.
+_PLAIN = {
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,99}+(?:\.[0-9]++)?+",
+    "boolean": r"true|false",
+    "date": r"(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    "string": r'(?!NA\b|NaN\b)[^,"\p{Cntrl}]++',
+}
+
 
 def null_if_missing(field: Column) -> Column:
     """The field, or null if it is a missing-value marker."""
@@ -33,6 +43,12 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, null_if_missing)
 
 
+def is_plain_line(line: Column, schema: StructType) -> Column:
+    """A quick test that most sound lines pass and no faulty one does. Only the rest need checking by field."""
+    fields = [f"(?:{_PLAIN[field.dataType.simpleString()]}){'?+' if field.nullable else ''}" for field in schema]
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

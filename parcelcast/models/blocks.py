@@ -1,7 +1,8 @@
 """What a task does with one block of rows: bin them, route them through trees and tally their residuals.
 
 Trees are symmetric: all nodes of one level apply the same test, so a row's leaf number is simply its test
-results read as bits. A test ``(column, cut)`` asks whether the row's bin in that column lies above ``cut``.
+results read as bits. A test ``(column, cut)`` asks whether the row lies above ``cut`` in that column. Training
+compares bin numbers, and scoring the inputs themselves.
 """
 
 import math
@@ -15,11 +16,11 @@ from parcelcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Test = tuple[int, int]
+Test = tuple[int, float]
 Tree = tuple[Sequence[Test], np.ndarray]
 
-# A trained model: each input's bin edges, the start value and the trees.
-Model = tuple[Sequence[np.ndarray], float, Sequence[Tree]]
+# A trained model: its start value and its trees.
+Model = tuple[float, Sequence[Tree]]
 
 # The arrays of a block: bins (column by row), residuals (model by row), and draws and validates (by row).
 Block = dict[str, np.ndarray]
@@ -74,35 +75,27 @@ class Request(NamedTuple):
     row_sample: float
 
 
-def to_bins(inputs: pa.Array, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Turn lists of inputs into one byte per column and row: the number of edges below the value."""
-    matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), len(edges))
-    bins = np.empty((len(edges), len(inputs)), np.uint8)
-    for column, column_edges in enumerate(edges):
-        bins[column] = np.searchsorted(column_edges, matrix[:, column])
-    return bins
-
-
-def leaf_numbers(bins: np.ndarray, tests: Sequence[Test]) -> np.ndarray:
-    """Each row's leaf, with the first test as the highest bit."""
-    leaves = np.zeros(bins.shape[1], np.uint8)
+def leaf_numbers(matrix: np.ndarray, tests: Sequence[Test]) -> np.ndarray:
+    """Each row's leaf, with the first test as the highest bit. ``matrix`` is column by row."""
+    leaves = np.zeros(matrix.shape[1], np.uint8)
     for column, cut in tests:
         leaves += leaves
-        leaves += (bins[column] > cut).view(np.uint8)
+        leaves += (matrix[column] > cut).view(np.uint8)
     return leaves
 
 
-def sum_of_trees(bins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
+def sum_of_trees(matrix: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
     """Each row's leaf values, summed over the trees."""
-    total = np.zeros(bins.shape[1])
+    total = np.zeros(matrix.shape[1])
     for tests, values in trees:
-        total += values.take(leaf_numbers(bins, tests))
+        total += values.take(leaf_numbers(matrix, tests))
     return total
 
 
 def predict(inputs: pa.Array, models: Sequence[Model]) -> pa.Array:
     """For each list of inputs, the list of the models' predictions."""
-    by_model = [start + sum_of_trees(to_bins(inputs, edges), trees) for edges, start, trees in models]
+    matrix = _by_column(inputs)
+    by_model = [start + sum_of_trees(matrix, trees) for start, trees in models]
     offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(models)
     return pa.ListArray.from_arrays(offsets, np.column_stack(by_model).ravel())
 
@@ -110,22 +103,22 @@ def predict(inputs: pa.Array, models: Sequence[Model]) -> pa.Array:
 def error_sums(batches: Iterator[pa.RecordBatch], models: Mapping[int, Model]) -> Iterator[pa.RecordBatch]:
     """For each batch, model and part of the rows: the summed absolute error after every tree."""
     for batch in batches:
-        parts = batch["part"].dictionary_encode("encode")
+        matrix, parts = _by_column(batch["inputs"]), batch["part"].dictionary_encode("encode")
         numbers = parts.indices.to_numpy()
-        for seed, (edges, start, trees) in models.items():
-            bins, residuals, totals = to_bins(batch["inputs"], edges), batch["label"].to_numpy() - start, []
+        for seed, (start, trees) in models.items():
+            residuals, totals = batch["label"].to_numpy() - start, []
             for tree in trees:
-                residuals -= sum_of_trees(bins, [tree])
+                residuals -= sum_of_trees(matrix, [tree])
                 totals.append(np.bincount(numbers, np.abs(residuals)))
             by_part = {"part": parts.dictionary, "n_rows": np.bincount(numbers), "totals": list(np.transpose(totals))}
             yield pa.record_batch({"seed": [seed] * len(parts.dictionary), **by_part})
 
 
 def pack(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of examples into one row of ``BLOCK_SCHEMA``."""
+    """Turn each batch of examples into one row of ``BLOCK_SCHEMA``. A bin is the number of edges below a value."""
     for batch in batches:
         arrays = {
-            "bins": to_bins(batch["inputs"], edges),
+            "bins": np.array(list(map(np.searchsorted, edges, _by_column(batch["inputs"]))), np.uint8),
             "labels": batch["label"].to_numpy(),
             "draws": batch["draw"].to_numpy(),
             "validates": batch["validates"].to_numpy(zero_copy_only=False),
@@ -162,6 +155,11 @@ def add_tallies(left: Tallies, right: Tallies) -> Tallies:
     return {model: [np.add(*pair, dtype=float) for pair in zip(left[model], right[model])] for model in left}
 
 
+def _by_column(inputs: pa.Array) -> np.ndarray:
+    values = inputs.flatten().to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(values.reshape(len(inputs), values.size // len(inputs)).T)
+
+
 def _answer(block: Block, residuals: np.ndarray, request: Request, n_bins: np.ndarray) -> Iterator[np.ndarray]:
     """Yield the training and validation error sums after each unmeasured tree, and then lane by lane:
 

@@ -102,8 +102,11 @@ def staged_errors(boosters: Sequence[Booster], df: DataFrame, inputs: Column, la
 
 
 def _as_arrays(booster: Booster) -> Model:
-    trees = [(entry.tests, np.array(entry.values)) for entry in booster.rounds]
-    return [np.array(edges, np.float32) for edges in booster.edges], booster.start, trees
+    trees = [
+        ([(column, booster.edges[column][cut]) for column, cut in entry.tests], np.array(entry.values))
+        for entry in booster.rounds
+    ]
+    return booster.start, trees
 
 
 def _with_tuples(value: Any) -> Any:

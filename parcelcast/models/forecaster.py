@@ -21,7 +21,7 @@ from parcelcast.operators.impute import fill_sentinel
 from parcelcast.operators.joins import Lookup
 from parcelcast.operators.medians import lower_median
 from parcelcast.operators.screening import FeatureSelection
-from parcelcast.operators.splits import SPLIT, validates
+from parcelcast.operators.splits import validates
 from parcelcast.sources import files
 
 PREDICTION = "prediction"
@@ -90,7 +90,7 @@ class TrainingSet:
 
         ``rows`` is read several times, so it should be stored.
         """
-        is_valid = validates() if SPLIT in rows.columns else F.lit(False)
+        is_valid = validates(rows)
         training = rows.where(~is_valid)
         median = lower_median(training, roles.label)
         if median is None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelcast.operators.buckets import balanced_edges, with_bucket
 from parcelcast.operators.joins import Lookup
 
-# Up to this many values in all are ranked directly, which takes fewer jobs.
+# Up to this many values in all go to Spark's own percentile, which takes fewer jobs.
 SORTED_AT_ONCE = 100_000
 
 _BUCKET = "_bucket"
@@ -23,10 +23,9 @@ _EPOCH = dt.date(1970, 1, 1)
 
 def lower_medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with known values: ``by`` and their ``median``. Reads ``df`` more than once."""
-    known = df.select(*by, F.col(column).alias("median")).dropna(subset="median")
+    known = df.select(*by, F.col(column).cast("double").alias("median")).dropna(subset="median")
     if known.count() <= SORTED_AT_ONCE:
-        counts = known.groupBy(*by, "median").count()
-        return _row_holding(_middle_rank(by), counts, by, "median").drop(_RANK)
+        return known.groupBy(*by).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY median)").alias("median"))
 
     ranged = _with_value_range(known)
     ranges = _row_holding(_middle_rank(by), ranged.groupBy(*by, _BUCKET).count(), by, _BUCKET)
@@ -36,8 +35,7 @@ def lower_medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFra
 
 def lower_median(df: DataFrame, column: str) -> float | None:
     """The lower median of a whole column, or None if it has no known value."""
-    found = lower_medians(df, column).collect()
-    return found[0]["median"] if found else None
+    return lower_medians(df, column).first()["median"]
 
 
 def lower_medians_before(
@@ -49,7 +47,7 @@ def lower_medians_before(
     that holds each median. Reads ``df`` more than once.
     """
     cutoffs = sorted(set(cutoffs))
-    dated = df.select(*by, date, F.col(column).alias("median")).dropna(subset=[date, "median"])
+    dated = df.select(*by, date, F.col(column).cast("double").alias("median")).dropna(subset=[date, "median"])
     # A row is history for cutoff number _since and for all later ones.
     days = [(cutoff - _EPOCH).days for cutoff in cutoffs]
     since = F.col("_since")

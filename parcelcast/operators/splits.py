@@ -30,14 +30,19 @@ def split_by_fold(df: DataFrame, key: str, n_folds: int, fold: int) -> DataFrame
     return _with_split(df, fold_of(key, n_folds) == fold)
 
 
-def validates() -> Column:
-    """True on the validation rows of a split table."""
-    return F.col(SPLIT) == VALID
+def validates(df: DataFrame | None = None) -> Column:
+    """True on the validation rows of a split table. If ``df`` is given and was never split, it has none."""
+    return F.col(SPLIT) == VALID if df is None or SPLIT in df.columns else F.lit(False)
+
+
+def strictly_between(column: str, low: float, high: float) -> Column:
+    """True where the value lies between the bounds and on neither."""
+    return (F.col(column) > low) & (F.col(column) < high)
 
 
 def trim_outliers(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """Keep the rows whose value lies strictly between the bounds."""
-    return df.where((F.col(column) > low) & (F.col(column) < high))
+    return df.where(strictly_between(column, low, high))
 
 
 def _with_split(df: DataFrame, is_valid: Column) -> DataFrame:

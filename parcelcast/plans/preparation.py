@@ -17,7 +17,7 @@ from parcelcast.operators.ordered import fill_in_order, override_at
 from parcelcast.operators.screening import FeatureSelection, ScreeningRules, select_features
 from parcelcast.operators.snapshots import SNAPSHOT, Period, join_matching_snapshot, scoring_grid
 from parcelcast.plans import recipe
-from parcelcast.plans.recipe import CleaningOptions
+from parcelcast.plans.recipe import CleaningOptions, TrainingOptions
 from parcelcast.sources.inputs import Inputs
 from parcelcast.sources.schemas import BATCH, CITY, FILE_POS, LABEL, PARCEL, SALE_DATE, SALE_ID
 from parcelcast.workspace import stage
@@ -115,8 +115,17 @@ def main_training_rows(inputs: Inputs, cleaned: DataFrame) -> DataFrame:
 
 def screen_training_rows(rows: DataFrame, rules: ScreeningRules) -> FeatureSelection:
     """Choose features. Validation rows, if there are any, have no say."""
-    judged = rows.where(~splits.validates()) if splits.SPLIT in rows.columns else rows
-    return select_features(judged, candidate_features(rows), rules)
+    return select_features(rows.where(~splits.validates(rows)), candidate_features(rows), rules)
+
+
+def apply_options(
+    rows: DataFrame, selection: FeatureSelection, options: TrainingOptions
+) -> tuple[DataFrame, FeatureSelection]:
+    """The rows and features that remain under the main jobs' options. Validation rows are never trimmed."""
+    if options.trim_outliers:
+        is_normal = splits.strictly_between(LABEL, -recipe.OUTLIER_BOUND, recipe.OUTLIER_BOUND)
+        rows = rows.where(is_normal | splits.validates(rows))
+    return rows, selection.without(recipe.CORRELATED) if options.drop_correlated else selection
 
 
 def training_set(rows: DataFrame, selection: FeatureSelection) -> TrainingSet:

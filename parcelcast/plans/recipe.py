@@ -115,7 +115,7 @@ MAIN_SCREENING = ScreeningRules(
 )
 DATE_SPLIT_SCREENING = ScreeningRules(excluded=("propertyzoningdesc",), numeric_tokens=("sqft", "cnt", "nbr", "number"))
 
-# Features that largely repeat others; dropping them is an option of the main job.
+# Features that largely repeat others.
 CORRELATED = (
     "bedroomcnt",
     "fips",
@@ -132,6 +132,22 @@ CORRELATED = (
     "propertylandusetypeid",
 )
 
+
+@dataclass(frozen=True)
+class TrainingOptions:
+    """The choices left open in what the main jobs train on.
+
+    Attributes:
+        trim_outliers: Whether training skips the sales with an abnormal label.
+        drop_correlated: Whether the features in ``CORRELATED`` are left out.
+    """
+
+    trim_outliers: bool = False
+    drop_correlated: bool = False
+
+
+MAIN_TRAINING = TrainingOptions()
+
 # The all-numeric matrix of the random-holdout job: its ratios, rescaled columns and dropped texts.
 MATRIX_RATIOS = ("living_area_prop", "value_ratio", "value_prop")
 DIVISORS = {"latitude": 1e6, "longitude": 1e6, "censustractandblock": 1e12}

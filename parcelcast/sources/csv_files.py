@@ -80,27 +80,22 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Empty lines and headers are ``skipped``. Otherwise the status names the first fault: the wrong number of
     fields or broken quoting, then a field not of its type, then a gap in a field that is not nullable.
     """
-    fields = F.col("_fields")
-    types = [field.dataType.simpleString() for field in schema]
-    unsupported = set(types) - {"string", *csv_fields.TYPE_CHECKS}
+    unsupported = {field.dataType.simpleString() for field in schema} - {"string", *csv_fields.TYPE_CHECKS}
     if unsupported:
         raise ValueError(f"CSV fields cannot be checked as {', '.join(sorted(unsupported))}")
 
-    faults = ["bad_date" if kind == "date" else f"bad_{name}" for name, kind in zip(schema.names, types)]
-    first_misfit = F.array_position(F.zip_with(fields, _texts(types), csv_fields.fits_type), False)
-    status = F.coalesce(
-        F.when(_is_skipped(schema.names[0]), SKIPPED),
-        F.when(~F.array_size(fields).eqNullSafe(len(schema)), "bad_field_count"),
-        F.get(_texts(faults), first_misfit.cast("int") - 1),
-        *[F.when(fields[i].isNull(), f"missing_{field.name}") for i, field in enumerate(schema) if not field.nullable],
-        F.lit(OK),
+    line, plain, skipped = F.col("line_text"), F.col("_plain"), _is_skipped(schema.names[0])
+    status = F.when(plain, OK).when(skipped, SKIPPED).otherwise(_status_of_fields(F.col("_fields"), schema))
+    places = ", ".join(f"_fields[{place}]" for place in range(len(schema)))
+    from_fields = F.expr(f"struct({places})").cast(schema.toNullable())
+    record = F.when(plain, F.from_csv(line, schema.toDDL())).when(F.col("status") == OK, from_fields)
+    return (
+        lines.withColumn("_plain", ~skipped & csv_fields.is_plain_line(line, schema))
+        .withColumn("_fields", F.when(~plain, csv_fields.split_fields(line)))
+        .withColumn("status", status)
+        .withColumn("_record", record)
+        .select(*lines.columns, "status", "_record.*")
     )
-    typed = [
-        f"IF(status = {literal(OK)}, CAST(_fields[{i}] AS {kind}), NULL) AS {quoted(name)}"
-        for i, (name, kind) in enumerate(zip(schema.names, types))
-    ]
-    checked = lines.withColumn("_fields", csv_fields.split_fields(F.col("line_text"))).withColumn("status", status)
-    return checked.selectExpr(*map(quoted, lines.columns), "status", *typed)
 
 
 def is_rejected() -> Column:
@@ -126,18 +121,38 @@ def infer_line_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _status_of_fields(fields: Column, schema: StructType) -> Column:
+    types = [field.dataType.simpleString() for field in schema]
+    faults = ["bad_date" if kind == "date" else f"bad_{name}" for name, kind in zip(schema.names, types)]
+    first_misfit = F.array_position(F.zip_with(fields, _texts(types), csv_fields.fits_type), False)
+    return F.coalesce(
+        F.when(~F.array_size(fields).eqNullSafe(len(schema)), "bad_field_count"),
+        F.get(_texts(faults), first_misfit.cast("int") - 1),
+        *[F.when(fields[i].isNull(), f"missing_{field.name}") for i, field in enumerate(schema) if not field.nullable],
+        F.lit(OK),
+    )
+
+
 def _infer_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
     """Whole numbers with a gap are inferred as double, as is a column without any value."""
-    field = F.col("field")
-    n_values, n_missing = F.count(field), F.count_if(field.isNull())
+    field, kind = F.col("field"), F.col("kind")
+    narrowest = (
+        F.when(field.isNull(), None)
+        .when(csv_fields.is_integer(field), "bigint")
+        .when(csv_fields.is_decimal(field), "double")
+        .when(csv_fields.is_boolean(field), "boolean")
+    )
+    n_fields, n_values = F.count("*"), F.count(field)
     inferred = (
-        F.when((n_missing == 0) & F.bool_and(csv_fields.is_integer(field)), "bigint")
-        .when((n_values == 0) | F.bool_and(csv_fields.is_decimal(field)), "double")
-        .when(F.bool_and(csv_fields.is_boolean(field)), "boolean")
+        F.when(F.count_if(kind == "bigint") == n_fields, "bigint")
+        .when(F.count_if(kind.isin("bigint", "double")) == n_values, "double")
+        .when(F.count_if(kind == "boolean") == n_values, "boolean")
         .otherwise("string")
     )
-    return fields.groupBy(*by).agg(
-        inferred.alias("inferred_type"), n_values.alias("n_values"), n_missing.alias("n_missing")
+    return (
+        fields.withColumn("kind", narrowest)
+        .groupBy(*by)
+        .agg(inferred.alias("inferred_type"), n_values.alias("n_values"), (n_fields - n_values).alias("n_missing"))
     )
 
 

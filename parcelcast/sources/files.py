@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +51,9 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, whole or not at all."""
     draft = draft_path(path)
     file_system, hadoop_path = locate(spark, draft)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # A local file's checksum is a second file, which would not follow it to its final name.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(hadoop_path, False)
     try:
         stream.write(json.dumps(content).encode())

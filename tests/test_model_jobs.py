@@ -194,7 +194,7 @@ def test_main_job_from_csv_files_to_one_forecast_file(spark, tmp_path):
 def test_earlier_months_do_not_depend_on_the_later_snapshot(spark, awkward_dir, tmp_path):
     def run(folder, name):
         result = submissions.submission_per_snapshot(spark, folder, str(tmp_path / name), settings=SHORT, n_members=1)
-        return check_forecast_file(result, tmp_path / name / "finalsubmission_002.csv").sort_index()
+        return check_forecast_file(result, tmp_path / name / "finalsubmission_002").sort_index()
 
     forecasts = run(awkward_dir, "first")
     assert gain_of_forecasts(forecasts, labelled_sales(2016, 2017)) > 0.7
@@ -205,7 +205,7 @@ def test_earlier_months_do_not_depend_on_the_later_snapshot(spark, awkward_dir,
 
 def test_date_validated_job_with_its_full_settings(spark, awkward_dir, tmp_path):
     result = submissions.submission_date_validated(spark, awkward_dir, str(tmp_path))
-    forecasts = check_forecast_file(result, tmp_path / "submission_001.csv")
+    forecasts = check_forecast_file(result, tmp_path / "submission_001")
     assert (forecasts.nunique(axis=1) == 1).all()
     assert gain_of_forecasts(forecasts, labelled_sales(2016)) > 0.7
     members = json.loads((tmp_path / "report.json").read_text())["members"]
@@ -215,7 +215,7 @@ def test_date_validated_job_with_its_full_settings(spark, awkward_dir, tmp_path)
 
 def test_random_holdout_job_with_its_full_settings(spark, awkward_dir, tmp_path):
     result = submissions.submission_random_holdout(spark, awkward_dir, str(tmp_path), version=12)
-    forecasts = check_forecast_file(result, tmp_path / "holdout_submission_012.csv")
+    forecasts = check_forecast_file(result, tmp_path / "holdout_submission_012")
     assert (forecasts.nunique(axis=1) == 1).all()
     # Squared error chases the planted outliers, so it recovers less of the signal than absolute error does.
     assert gain_of_forecasts(forecasts, labelled_sales(2016)) > 0.25

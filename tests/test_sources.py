@@ -1,6 +1,7 @@
 """Reading inputs, writing results and the shared folder."""
 
 import datetime as dt
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,12 +13,12 @@ from parcelcast import workspace
 from parcelcast.operators.columns import SchemaError
 from parcelcast.plans import loading
 from parcelcast.sources import files
-from parcelcast.sources.csv_files import read_lines, scan_csv
+from parcelcast.sources.csv_files import parse_lines, read_lines, scan_csv
 from parcelcast.sources.inputs import Inputs
 from parcelcast.sources.sinks import write_csv
 from parcelcast.sources.versioned import VersionedTable
 from tests.awkward_tables import awkward_tables, write_awkward_tables
-from tests.support import assert_same_rows, column_of
+from tests.support import assert_same_rows, column_of, frame
 
 
 def test_csv_columns_are_declared_or_inferred(spark, tmp_path):
@@ -36,6 +37,27 @@ def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
         scan_csv(spark, str(tmp_path / "table.csv"), StructType.fromDDL("x double")).collect()
 
 
+def test_quoting_every_field_changes_neither_status_nor_values(spark):
+    # Quoted lines are checked field by field, so this compares the quick way of parsing with the thorough one.
+    spellings = {
+        "id long not null": ["7", "-007", "+7", "", "NA", "9" * 18, "9" * 19, "7 "],
+        "x double": ["0.1", "-0", "1.", "1e3", "", "NaN", "9" * 99, "9" * 400, "1f"],
+        "flag boolean": ["true", "False", "", "t"],
+        "day date": ["2020-02-28", "2020-02-29", "2021-02-29", "1500-03-01", "2020-13-01", ""],
+        "text string": ["a", " a ", " ", "NA", "NaN", "NAP", "NA b", "", "\\", "#", "\t", "null", "\ufeffé"],
+    }
+    schema, chance = StructType.fromDDL(", ".join(spellings)), random.Random(0)
+    rows = [[chance.choice(choices[:1] * 5 + choices) for choices in spellings.values()] for _ in range(3_000)]
+
+    def parse(template):
+        lines = enumerate(",".join(map(template.format, row)) for row in rows)
+        return parse_lines(frame(spark, "line_id int, line_text string", lines), schema).drop("line_text").collect()
+
+    parsed = parse("{}")
+    assert parsed == parse('"{}"')
+    assert {row.status for row in parsed} == {"ok", "bad_id", "missing_id", "bad_x", "bad_flag", "bad_date"}
+
+
 def test_line_order_survives_files_that_are_read_in_many_splits(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "700")
     set_conf("spark.sql.files.openCostInBytes", "0")
@@ -92,7 +114,7 @@ def test_csv_is_written_in_order_and_a_rerun_replaces_it(spark, tmp_path, set_co
     parts = [part.read_text().splitlines() for part in ([path] if single_file else sorted(path.glob("part-*")))]
     assert {part[0] for part in parts} == {"id,x"} and (len(parts) == 1) == single_file
     assert [line for part in parts for line in part[1:]] == [f"{n},{n * 10.5:.2f}" for n in reversed(range(500))]
-    assert not list(tmp_path.glob("_draft*"))
+    assert not list(tmp_path.glob("*draft*"))
 
 
 def test_json_round_trip_replaces_the_earlier_edition(spark, tmp_path):
@@ -100,6 +122,7 @@ def test_json_round_trip_replaces_the_earlier_edition(spark, tmp_path):
     for content in ({"a": 1}, {"é": [0.1, None]}):
         files.write_json(spark, path, content)
         assert files.read_json(spark, path) == content
+    assert not list(tmp_path.rglob("*draft*"))
 
 
 def test_a_failed_write_leaves_the_old_version_in_force(spark, tmp_path):
