@@ -95,28 +95,32 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("--input", required=True, help="the folder of input tables")
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         for option, default in _defaults(job).items():
-            for flag, value in (vars(default) if _is_group(default) else {option: default}).items():
-                _add_option(command, flag, value)
+            if _is_group(default):
+                group = command.add_argument_group(option, inspect.getdoc(default))
+                for field_name, value in vars(default).items():
+                    _add_option(group.add_argument, field_name, value)
+            else:
+                _add_option(command.add_argument, option, default)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+def _add_option(add: Callable[..., object], name: str, default: Any) -> None:
     flag, described = "--" + name.replace("_", "-"), {"default": default, "help": "default: %(default)s"}
     if isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, **described)
+        add(flag, action=argparse.BooleanOptionalAction, **described)
     elif isinstance(default, dt.date):
-        command.add_argument(flag, type=dt.date.fromisoformat, **described)
+        add(flag, type=dt.date.fromisoformat, **described)
     elif isinstance(default, (Box, Polygon)):
-        shapes = "[west, south, east, north] or [[lon, lat], ...]"
-        command.add_argument(flag, type=_region, default=default, help=shapes)
+        add(flag, type=_region, default=default, help="[west, south, east, north] or [[lon, lat], ...]")
     else:
         is_text = isinstance(default, str) or name.endswith("_dir")
-        command.add_argument(flag, type=str if is_text else json.loads, **described)
+        add(flag, type=str if is_text else json.loads, **described)
 
 
 def _region(text: str) -> Box | Polygon:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.concurrency import map_concurrently
+from parcelcast.limits import rows_per_task
 from parcelcast.models import blocks
 from parcelcast.models.blocks import BLOCK_SCHEMA
 from parcelcast.models.booster import Booster
@@ -39,7 +40,6 @@ _BINNING_SAMPLE_ROWS = 20_000
 
 # Every task returns a full set of tallies, so a task is only worth starting for thousands of rows.
 _LEAST_ROWS_PER_TASK = 15_000
-_MOST_ROWS_PER_TASK = 1_000_000
 _REDUCER_FAN_IN = 8
 _PASSES_PER_CHECKPOINT = 16
 _SECONDS_BETWEEN_SAVES = 30
@@ -135,7 +135,7 @@ def _packed(examples: Examples, scales: Scales, n_models: int) -> RDD:
     """The examples as blocks, spread evenly over tasks."""
     n_rows = examples.n_train + examples.n_valid
     n_cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(2, min(n_cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    n_tasks = max(2, min(n_cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / rows_per_task(examples.rows)))
     scaled = examples.rows.withColumn("label", (F.col("label") - scales.start) / scales.spread)
     packed = scaled.repartition(n_tasks, "draw").mapInArrow(partial(blocks.pack, edges=scales.edges), BLOCK_SCHEMA)
     return packed.rdd.map(partial(blocks.unpack, n_models=n_models))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -160,12 +161,18 @@ class Forecaster:
         return dict(sorted(shares.items(), key=lambda item: (-item[1], item[0])))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the feature lists, the encodings and the trees to a folder."""
-        space = self.space
+        """Write the feature lists, the encodings and the trees to a folder, replacing its model in one step."""
+        space, encoding_folder = self.space, f"encoding-{uuid.uuid4().hex}"
         if space.encoding:
-            space.encoding.save(f"{path}/encoding")
-        lists = {"features": space.features, "numeric": space.numeric, "encoded": space.encoded}
-        files.write_json(spark, f"{path}/model.json", {**lists, "members": [each.to_json() for each in self.members]})
+            space.encoding.save(f"{path}/{encoding_folder}")
+        description = {
+            "features": space.features,
+            "numeric": space.numeric,
+            "encoded": space.encoded,
+            "encoding": encoding_folder if space.encoding else None,
+            "members": [member.to_json() for member in self.members],
+        }
+        files.write_json(spark, f"{path}/model.json", description)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -176,7 +183,7 @@ class Forecaster:
     def load(cls, spark: SparkSession, path: str) -> Forecaster:
         """Read a model written by :meth:`save`."""
         saved = files.read_json(spark, f"{path}/model.json")
-        encoding = LabelMeans.load(spark, f"{path}/encoding") if saved["encoded"] else None
+        encoding = LabelMeans.load(spark, f"{path}/{saved['encoding']}") if saved["encoding"] else None
         space = FeatureSpace(tuple(saved["features"]), tuple(saved["numeric"]), tuple(saved["encoded"]), encoding)
         return cls(space, tuple(map(Booster.from_json, saved["members"])))
 

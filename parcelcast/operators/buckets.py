@@ -8,8 +8,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MOST_BUCKETS = 1 << 18
+from parcelcast.limits import rows_per_task
+
+_MOST_BUCKETS = 1 << 18
 _BUCKETS_PER_CORE = 4
 _SAMPLES_PER_BUCKET = 20
 
@@ -17,14 +18,14 @@ _SAMPLES_PER_BUCKET = 20
 def balanced_edges(df: DataFrame, column: str, n_buckets: int | None = None) -> list[float]:
     """Return rising values that cut a numeric column into about equally filled ranges.
 
-    By default there are enough ranges to keep every core busy and each near ``ROWS_PER_BUCKET``. The edges
+    By default there are enough ranges to keep every core busy and each within a task's share. The edges
     come from a bounded sample; they only balance the work and never change a result.
     """
     values = df.select(F.col(column).cast("double")).dropna()
     n_rows = values.count()
     if n_buckets is None:
         n_cores = df.sparkSession.sparkContext.defaultParallelism
-        n_buckets = min(max(n_rows // ROWS_PER_BUCKET, _BUCKETS_PER_CORE * n_cores), MOST_BUCKETS)
+        n_buckets = min(max(n_rows // rows_per_task(df), _BUCKETS_PER_CORE * n_cores), _MOST_BUCKETS)
     fraction = min(1.0, _SAMPLES_PER_BUCKET * n_buckets / max(n_rows, 1))
     sample = np.sort(values.sample(fraction, seed=0).toArrow().column(0).to_numpy())
     step = max(1, math.ceil(len(sample) / n_buckets))

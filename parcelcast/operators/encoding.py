@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from parcelcast.functions.sql_text import quoted
-from parcelcast.operators import joins
+from parcelcast.limits import broadcast_bytes
 from parcelcast.operators.columns import columns_of_type
 from parcelcast.operators.joins import Lookup, row_bytes
 from parcelcast.operators.ordered import row_position
@@ -29,7 +29,7 @@ DEFAULT_SMOOTHING = 20.0
 # The held-out fold of encodings that use every training row.
 NO_FOLD = -1
 
-# A longer chain of joins compiles into a method too large for the JVM to optimise, and runs many times slower.
+# Beyond this many columns, one trip to Python is much quicker than a join for each of them over wide rows.
 _MOST_JOINS = 4
 
 
@@ -139,7 +139,8 @@ class LabelMeans:
         """For the columns whose levels take little room: the levels, and their values by level and fold."""
         table = self._means.table
         sizes = table.groupBy("column_name").agg(F.sum(row_bytes(table.schema))).collect()
-        short = [name for name, size in sizes if size <= joins.BROADCAST_BYTES / len(sizes)]
+        room = broadcast_bytes(table)
+        short = [name for name, size in sizes if size * len(sizes) <= room]
         entries = table.where(F.col("column_name").isin(short)).toArrow()
         entries = entries.sort_by([("level", "ascending"), ("held_out", "ascending")])
         lists, n_versions = {}, len(self._priors)
@@ -207,5 +208,7 @@ def _levels(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
 
 
 def _stacked_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    if not columns:
+        return df.selectExpr(*map(quoted, keep), "'' AS column_name", "'' AS level").where("false")
     as_text = df.select(*keep, *[level.alias(name) for name, level in _levels(df, columns).items()])
     return as_text.unpivot(list(keep), list(map(quoted, columns)), "column_name", "level")

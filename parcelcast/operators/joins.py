@@ -1,20 +1,20 @@
 """Left joins that hold up when one key carries a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from parcelcast.limits import broadcast_bytes, rows_per_task
 from parcelcast.workspace import checkpoint
 
-# Largest lookup table that is sent to every executor, and what a value costs there beyond its text.
-BROADCAST_BYTES = 64 << 20
+# What a value costs in a broadcast, beyond its text.
 _BYTES_PER_VALUE = 24
 
-# A key with more rows than this is spread over several tasks. Keys are found on a sample in which a key of
-# that size shows about _HOT_KEY_HITS times. Those that are missed still join exactly, only unsalted.
-HOT_KEY_ROWS = 500_000
+# Hot keys are found on a sample in which one task's worth of rows shows about _HOT_KEY_HITS times. Those that
+# are missed still join exactly, and are left to Spark's adaptive skew join.
 _HOT_KEY_HITS = 100
 _MOST_SALTED_KEYS = 1_000
 
@@ -44,7 +44,7 @@ def enrich(
 
     if unique_keys:
         joined = facts.join(dimension, list(on), "left")
-    elif facts.count() <= HOT_KEY_ROWS:
+    elif facts.count() <= min(rows_per_task(facts), broadcast_bytes(facts) // _BYTES_PER_VALUE):
         joined = facts.join(_rows_wanted_by(facts, dimension, on), list(on), "left")
     else:
         joined = _salted_join(facts, dimension, on)
@@ -64,15 +64,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     rows spread too and a retried task salts its rows as before.
     """
     key_hash = F.xxhash64(*on)
-    fraction = min(1.0, _HOT_KEY_HITS / HOT_KEY_ROWS)
-    hits_per_task = fraction * HOT_KEY_ROWS
+    fraction = min(1.0, _HOT_KEY_HITS / rows_per_task(rows))
+    hits_per_task = fraction * rows_per_task(rows)
     hits = rows.select(*on).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
     hot = hits.where(F.col("count") > hits_per_task).orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
     if not hot:
         return rows.join(table, list(on), "left")
 
-    n_tasks = int(hot[0]["count"] / hits_per_task) + 1
-    n_salts = F.when(key_hash.isin([row.key_hash for row in hot]), n_tasks).otherwise(1)
+    keys, n_tasks = [key for key, _ in hot], [math.ceil(count / hits_per_task) for _, count in hot]
+    n_salts = F.when(key_hash.isin(keys), F.map_from_arrays(F.lit(keys), F.lit(n_tasks))[key_hash]).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*on, _SALT], "left").drop(_SALT)
@@ -81,7 +81,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
 class Lookup:
     """A keyed table of statistics, to be put back on the rows that it describes.
 
-    The table is computed once and measured. Within ``BROADCAST_BYTES`` it is broadcast and the rows stay
+    The table is computed once and measured. Within the size limit it is broadcast and the rows stay
     where they are; beyond that it takes a salted shuffle. Null is a key like any other.
     """
 
@@ -89,7 +89,7 @@ class Lookup:
         self.table = checkpoint(table)
         self._on = list(on)
         self._values = [name for name in table.columns if name not in on]
-        self._is_small = (self.table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0) <= BROADCAST_BYTES
+        self._is_small = (self.table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0) <= broadcast_bytes(table)
         # Packed into a struct, null equals null and the key is one column however many parts it has.
         keyed = self.table.select(F.struct(*on), *self._values)
         self._keyed = F.broadcast(keyed) if self._is_small else keyed.hint("merge")

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelcast.limits import rows_per_task
 from parcelcast.operators.buckets import balanced_edges, with_bucket
 from parcelcast.operators.joins import Lookup
 
-# Up to this many values in all go to Spark's own percentile, which takes fewer jobs.
-SORTED_AT_ONCE = 100_000
+# Spark's own percentile takes fewer jobs but cannot spill, so it only gets this part of a task's rows in all.
+_DIRECT_SHARE = 0.2
 
 _BUCKET = "_bucket"
 _RANK = "_rank"
@@ -24,7 +25,7 @@ _EPOCH = dt.date(1970, 1, 1)
 def lower_medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with known values: ``by`` and their ``median``. Reads ``df`` more than once."""
     known = df.select(*by, F.col(column).cast("double").alias("median")).dropna(subset="median")
-    if known.count() <= SORTED_AT_ONCE:
+    if known.count() <= _DIRECT_SHARE * rows_per_task(df):
         return known.groupBy(*by).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY median)").alias("median"))
 
     ranged = _with_value_range(known)

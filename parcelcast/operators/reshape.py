@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType
 
 from parcelcast.functions.sql_text import literal, quoted
+from parcelcast.operators.joins import Lookup
+from parcelcast.operators.ordered import row_position
 
 # A cell's value sits in the one of these columns that holds its type without loss; the others are null.
 CELL_SLOTS = {"number": "double", "whole": "bigint", "text": "string"}
 
-# Axes become part of the query plan, so their number is bounded.
-MOST_AXES = 10_000
+# Up to this many axes are written into the query plan; more are joined.
+_MOST_AXES_IN_PLAN = 1_000
 
 
 def union_batches(frames: Mapping[int | str, DataFrame], tag: str) -> DataFrame:
@@ -81,11 +83,12 @@ def unfold_axes(df: DataFrame, values: str, axes: DataFrame) -> DataFrame:
 
     ``axes`` numbers the places from 1 in ``dim``. A null or short list gives null values.
     """
-    listed = axes.where(F.col("dim") >= 1).take(MOST_AXES + 1)
-    if len(listed) > MOST_AXES:
-        raise ValueError(f"A list can be unfolded along at most {MOST_AXES} axes")
-    by_column = [
-        F.lit([axis[name] for axis in listed]).cast(f"array<{kind}>").alias(name) for name, kind in axes.dtypes
-    ]
-    value = F.try_element_at(values, F.col("dim").try_cast("int"))
-    return df.select("*", F.inline(F.arrays_zip(*by_column))).withColumn("value", value).drop(values)
+    axes = axes.where(F.col("dim") >= 1)
+    listed = axes.take(_MOST_AXES_IN_PLAN + 1)
+    if len(listed) <= _MOST_AXES_IN_PLAN:
+        lists = [F.lit([row[name] for row in listed]).cast(f"array<{kind}>").alias(name) for name, kind in axes.dtypes]
+        unfolded = df.select("*", F.inline(F.arrays_zip(*lists)))
+    else:
+        numbered = df.withColumn("_axis", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(axes.count() - 1))))
+        unfolded = Lookup(row_position(axes, "dim", name="_axis"), ["_axis"]).attach(numbered).drop("_axis")
+    return unfolded.withColumn("value", F.try_element_at(values, F.col("dim").try_cast("int"))).drop(values)

@@ -29,7 +29,7 @@ def select_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Decide which columns of the cleaned main training set become features, and which are categorical."""
     inputs = Inputs(spark, data_dir)
     rows = preparation.main_training_rows(inputs, preparation.clean_snapshots(inputs.snapshots()))
-    screen, _ = _screen_and_save(rows, recipe.MAIN_SCREENING, output_dir)
+    screen, _ = _screen_and_save(rows, recipe.MAIN_SCREENING, f"{output_folder(spark, output_dir)}/features.json")
     return screen.select("column_name", "missing_fraction", "sparse", "constant", "excluded", "selected", "categorical")
 
 
@@ -37,7 +37,8 @@ def select_features_date_split(spark: SparkSession, data_dir: str, output_dir: s
     """Choose features from the earlier, uncleaned sales only, so that validation rows have no say."""
     inputs, year = Inputs(spark, data_dir), recipe.TRAINING_YEAR
     rows = preparation.date_split_sales(inputs.labelled_sales(year), inputs.snapshot(year)).where(~validates())
-    screen, selection = _screen_and_save(rows, recipe.DATE_SPLIT_SCREENING, output_dir)
+    path = f"{output_folder(spark, output_dir)}/date_split_features.json"
+    screen, selection = _screen_and_save(rows, recipe.DATE_SPLIT_SCREENING, path)
     place = F.array_position(F.lit(list(selection.selected)).cast("array<string>"), F.col("column_name"))
     feature_index = F.when(F.col("selected"), place - 1).cast("int").alias("feature_index")
     return screen.select(
@@ -80,13 +81,11 @@ def encode_by_earlier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(BATCH, SALE_ID, *ENCODED_CATEGORIES.values())
 
 
-def _screen_and_save(
-    rows: DataFrame, rules: ScreeningRules, output_dir: str | None
-) -> tuple[DataFrame, FeatureSelection]:
-    spark, candidates = rows.sparkSession, preparation.candidate_features(rows)
+def _screen_and_save(rows: DataFrame, rules: ScreeningRules, path: str) -> tuple[DataFrame, FeatureSelection]:
+    candidates = preparation.candidate_features(rows)
     screen = checkpoint(screen_columns(rows, candidates, rules))
     selection = FeatureSelection.from_screen(screen, candidates)
-    write_json(spark, f"{output_folder(spark, output_dir)}/features.json", vars(selection))
+    write_json(rows.sparkSession, path, vars(selection))
     return screen, selection
 
 

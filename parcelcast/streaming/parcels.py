@@ -8,7 +8,7 @@ from parcelcast.operators.snapshots import SNAPSHOT
 from parcelcast.plans import recipe
 from parcelcast.sources import schemas
 from parcelcast.sources.schemas import CITY, PARCEL, YEARS
-from parcelcast.streaming.runner import DEFAULT_FILES_PER_BATCH, RunningSummary, read_arrivals
+from parcelcast.streaming.runner import CATCH_UP, Pace, RunningSummary, read_arrivals
 from parcelcast.workspace import output_folder
 
 # Values are summed as decimals, so that taking a replaced record out again leaves no rounding behind.
@@ -17,19 +17,16 @@ _N_NEWEST = f"n_from_{YEARS[-1]}"
 
 
 def stream_city_means(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the city means of structure value current while newer parcel records replace older ones.
 
     Spark's state store remembers each parcel's records. A batch passes on only what it adds to and takes from
     each city, so its cost does not grow with the parcels seen before.
     """
-    arrivals = {
-        year: read_arrivals(spark, data_dir, f"properties_{year}", schemas.PROPERTIES, files_per_batch)
-        for year in YEARS
-    }
+    arrivals = {year: read_arrivals(spark, data_dir, f"properties_{year}", schemas.PROPERTIES, pace) for year in YEARS}
     means = RunningSummary(f"{output_folder(spark, output_dir)}/city_means", _city_changes, _combine_cities)
-    return means.follow(_record_changes(union_batches(arrivals, SNAPSHOT))).drop("total")
+    return means.follow(_record_changes(union_batches(arrivals, SNAPSHOT)), pace).drop("total")
 
 
 def _record_changes(records: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from parcelcast.operators.impute import nan_to_null
@@ -12,26 +11,37 @@ from parcelcast.sources import files
 from parcelcast.sources.sinks import write_table
 from parcelcast.sources.versioned import VersionedTable
 
-DEFAULT_FILES_PER_BATCH = 1_000
+Step = Callable[[DataFrame], DataFrame]
+BatchHandler = Callable[[DataFrame, int], None]
 
 _ARRIVAL = "arrival"
 
 
-def read_arrivals(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """Stream the table ``<name>.parquet``, which is one file or a folder that files are added to."""
-    # A stream takes a single file only through a pattern; this one matches just the table's own name.
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if its modification time lies a week behind the newest one's.
-    return nan_to_null(reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}"))
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its files.
+
+    Attributes:
+        files_per_batch: The most files of one table in a batch.
+        poll_seconds: Keep running and look for new files this often. By default a job stops when it has
+            worked through the files that were there at its start.
+    """
 
+    files_per_batch: int = 1_000
+    poll_seconds: float | None = None
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the checkpoint, in as many batches as it takes."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+CATCH_UP = Pace()
+
+
+def read_arrivals(spark: SparkSession, folder: str, name: str, schema: StructType, pace: Pace) -> DataFrame:
+    """Stream the table ``<name>.parquet``, which is one file or a folder that files are added to."""
+    if not files.exists(spark, f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"{folder}/{name}.parquet")
+    # By default a file is ignored if its modification time lies a week behind the newest one's.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    # A stream takes a single file only through a pattern; this one matches just the table's own name.
+    return nan_to_null(reader.parquet(f"{folder}/{{{name}.parquet}}"))
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -39,15 +49,14 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     write_table(rows, f"{path}/{_ARRIVAL}={batch_id}")
 
 
-def append_to_table(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+def append_to_table(stream: DataFrame, transform: Step, path: str, pace: Pace) -> DataFrame:
     """Append each transformed batch of a stream to a Parquet table, and return the table.
 
     Unlike a stream-static join, a join within ``transform`` can size up the batch: it need not shuffle a
     whole snapshot for a few rows, and it can salt hot keys.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(transform(batch), path, batch_id))
-    drain(writer, f"{path}_checkpoint")
+    _run(stream, lambda batch, batch_id: write_batch(transform(batch), path, batch_id), path, pace)
     return spark.read.parquet(path).drop(_ARRIVAL) if files.exists(spark, path) else transform(_empty_batch(stream))
 
 
@@ -65,8 +74,8 @@ class RunningSummary:
     """
 
     path: str
-    summarize: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+    summarize: Step
+    combine: Step
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the groups that a batch changes."""
@@ -79,18 +88,28 @@ class RunningSummary:
         changes = self.summarize(batch)
         table.commit(self.combine(changes if latest is None else table.read(latest).unionByName(changes)), batch_id)
 
-    def follow(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    def follow(self, stream: DataFrame, pace: Pace, handle_batch: BatchHandler | None = None) -> DataFrame:
         """Bring the table up to date with a stream and return it.
 
         A ``handle_batch`` that also writes elsewhere must end by calling :meth:`merge_batch`.
         """
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch or self.merge_batch)
-        drain(writer, f"{self.path}_checkpoint")
+        _run(stream, handle_batch or self.merge_batch, self.path, pace)
         table = VersionedTable(stream.sparkSession, self.path)
         if table.latest_version() is None:
             return self.combine(self.summarize(_empty_batch(stream)))
         return table.read()
 
 
+def _run(stream: DataFrame, handle_batch: BatchHandler, table_path: str, pace: Pace) -> None:
+    """Feed a stream's new and changed rows to a handler, going on from the checkpoint beside its table."""
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{table_path}_checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _empty_batch(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)

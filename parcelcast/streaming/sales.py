@@ -15,35 +15,33 @@ from parcelcast.sources import schemas
 from parcelcast.sources.csv_files import OK, SKIPPED, is_rejected, parse_lines, rejected_lines
 from parcelcast.sources.inputs import Inputs
 from parcelcast.sources.schemas import ATTRIBUTES, BATCH, CITY, LABEL, PARCEL, SALE_DATE, SALE_ID, YEARS
-from parcelcast.sources.sinks import write_table
-from parcelcast.streaming.runner import DEFAULT_FILES_PER_BATCH, RunningSummary, append_to_table, read_arrivals
+from parcelcast.streaming.runner import CATCH_UP, Pace, RunningSummary, append_to_table, read_arrivals, write_batch
 from parcelcast.workspace import output_folder
 
 
 def stream_load_transaction_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load sales CSV lines as they arrive, quarantine the bad ones and return the load ledger per file."""
     folder = output_folder(spark, output_dir)
     ledger = RunningSummary(f"{folder}/load_ledger", _ledger_entries, _combine_ledger_entries)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        # Each batch has folders of its own, so a replay rewrites them instead of adding to them.
         lines.persist()
         try:
             loaded = lines.where(F.col("status") == OK).drop("line_text", "status")
-            write_table(loaded, f"{folder}/arrived_transactions/arrival={batch_id}")
-            write_table(rejected_lines(lines), f"{folder}/arrived_quarantine/arrival={batch_id}")
+            write_batch(loaded, f"{folder}/arrived_transactions", batch_id)
+            write_batch(rejected_lines(lines), f"{folder}/arrived_quarantine", batch_id)
             ledger.merge_batch(lines, batch_id)
         finally:
             lines.unpersist()
 
-    arrivals = read_arrivals(spark, data_dir, "transaction_lines", schemas.LINES, files_per_batch)
-    return ledger.follow(parse_lines(arrivals, schemas.SALE_LINE), load)
+    arrivals = read_arrivals(spark, data_dir, "transaction_lines", schemas.LINES, pace)
+    return ledger.follow(parse_lines(arrivals, schemas.SALE_LINE), pace, load)
 
 
 def stream_enrich_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Join arriving sales to their year's snapshot and append them, with date parts, to the training table."""
     snapshots = Inputs(spark, data_dir).snapshots()
@@ -52,12 +50,12 @@ def stream_enrich_transactions(
         rows = preparation.with_date_parts(preparation.with_own_year_attributes(sales, snapshots))
         return project(rows, BATCH, SALE_ID, PARCEL, LABEL, MATCHED, *ATTRIBUTES, *recipe.DATE_PARTS)
 
-    arrivals = union_batches({year: _arriving_sales(spark, data_dir, year, files_per_batch) for year in YEARS}, BATCH)
-    return append_to_table(arrivals, enrich, f"{output_folder(spark, output_dir)}/enriched_transactions")
+    arrivals = union_batches({year: _arriving_sales(spark, data_dir, year, pace) for year in YEARS}, BATCH)
+    return append_to_table(arrivals, enrich, f"{output_folder(spark, output_dir)}/enriched_transactions", pace)
 
 
 def stream_city_month_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the pricing error per city and month up to date as sales arrive, late ones included."""
     cities = Inputs(spark, data_dir).snapshot(recipe.SCORING_YEAR).select(PARCEL, CITY)
@@ -75,12 +73,12 @@ def stream_city_month_errors(
         )
 
     errors = RunningSummary(f"{output_folder(spark, output_dir)}/city_month_errors", summarize, _combine_errors)
-    arrivals = _arriving_sales(spark, data_dir, recipe.SCORING_YEAR, files_per_batch)
-    return errors.follow(arrivals.dropna(subset=[LABEL, SALE_DATE]))
+    arrivals = _arriving_sales(spark, data_dir, recipe.SCORING_YEAR, pace)
+    return errors.follow(arrivals.dropna(subset=[LABEL, SALE_DATE]), pace)
 
 
 def stream_column_screen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Watch which attributes are too sparse or constant to train on while the sales accumulate."""
     snapshot = Inputs(spark, data_dir).snapshot(recipe.SCORING_YEAR)
@@ -89,7 +87,7 @@ def stream_column_screen(
         lambda sales: value_ranges(preparation.with_attributes(sales, snapshot), ATTRIBUTES),
         combine_value_ranges,
     )
-    ranges = profile.follow(_arriving_sales(spark, data_dir, recipe.SCORING_YEAR, files_per_batch).dropna(subset=LABEL))
+    ranges = profile.follow(_arriving_sales(spark, data_dir, recipe.SCORING_YEAR, pace).dropna(subset=LABEL), pace)
     flags = recipe.MAIN_SCREENING.is_sparse().alias("sparse"), has_one_value().alias("constant")
     return ranges.select("column_name", "n_rows", "n_missing", *flags)
 
@@ -100,7 +98,7 @@ def stream_score_transactions(
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Score arriving sales with last year's saved model and append each one's error to a table."""
     folder, year = output_folder(spark, output_dir), recipe.SCORING_YEAR
@@ -112,12 +110,12 @@ def stream_score_transactions(
         abs_error = F.abs(F.col(LABEL) - F.col(PREDICTION)).alias("abs_error")
         return scored.select(SALE_ID, PARCEL, LABEL, PREDICTION, abs_error)
 
-    arrivals = _arriving_sales(spark, data_dir, year, files_per_batch)
-    return append_to_table(arrivals, score, f"{folder}/scored_transactions")
+    arrivals = _arriving_sales(spark, data_dir, year, pace)
+    return append_to_table(arrivals, score, f"{folder}/scored_transactions", pace)
 
 
-def _arriving_sales(spark: SparkSession, data_dir: str, year: int, files_per_batch: int) -> DataFrame:
-    return read_arrivals(spark, data_dir, f"transactions_{year}", schemas.SALES, files_per_batch)
+def _arriving_sales(spark: SparkSession, data_dir: str, year: int, pace: int) -> DataFrame:
+    return read_arrivals(spark, data_dir, f"transactions_{year}", schemas.SALES, pace)
 
 
 def _ledger_entries(lines: DataFrame) -> DataFrame:

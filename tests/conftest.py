@@ -27,17 +27,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str | int], None]]:
     """Change session settings for one test."""
     before = {}
 
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
+    def change(key: str, value: str | int) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelcast import limits
 from parcelcast.models import blocks, boosting
 from parcelcast.models.booster import Booster, best_round, has_stalled, predictions
 from parcelcast.models.boosting import Examples, fit_boosters
@@ -150,7 +151,7 @@ def trees_of(booster):
 
 
 def test_trees_depend_neither_on_partitioning_nor_on_validation_labels(spark, fitted, data, monkeypatch, set_conf):
-    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", 100)
+    set_conf(limits.ROWS_PER_TASK, 100)
     monkeypatch.setattr(boosting, "_REDUCER_FAN_IN", 3)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "41")
     labels = np.where(np.arange(N_ROWS) < N_TRAIN, data[1], -1e6)

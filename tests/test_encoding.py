@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.operators import joins
+from parcelcast import limits
 from parcelcast.operators.encoding import LabelCodes, LabelMeans, encode_by_earlier_rows
 from tests.support import assert_same_rows, column_of, frame
 
@@ -46,9 +46,9 @@ def test_codes_follow_code_points_and_survive_saving(spark, tmp_path):
     assert column_of(coded, "x", "id") == list(range(8))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 20_000])
-def test_out_of_fold_means_match_a_plain_computation(spark, monkeypatch, rows, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_bytes", [10_000_000, 20_000])
+def test_out_of_fold_means_match_a_plain_computation(spark, set_conf, rows, broadcast_bytes):
+    set_conf(limits.BROADCAST_BYTES, broadcast_bytes)
     df, fold = frame(spark, SCHEMA, rows), F.col("id") % 3
     means = LabelMeans.fit(df, list(CATEGORIES), F.col("label"), fold=fold, n_folds=3)
     expected = [smoothed(row, [other for other in rows if other[0] % 3 != row[0] % 3]) for row in rows]

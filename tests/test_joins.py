@@ -6,7 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.operators import joins, reshape, snapshots, splits
+from parcelcast import limits
+from parcelcast.operators import reshape, snapshots, splits
 from parcelcast.operators.joins import Lookup, enrich
 from tests.support import assert_same_rows, column_of, final_plan, frame
 
@@ -32,8 +33,8 @@ def test_a_few_facts_filter_the_dimension_before_it_is_shuffled(spark, set_conf)
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, monkeypatch, set_conf, hot_key):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, set_conf, hot_key):
+    set_conf(limits.ROWS_PER_TASK, 500)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.enabled", "false")
     facts = spark.range(30_000, numPartitions=24).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key")
@@ -46,8 +47,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, monkeypatch,
 
 
 @pytest.mark.parametrize(("text_length", "strategy"), [(10, "BroadcastHashJoin"), (5_000, "SortMergeJoin")])
-def test_lookup_is_broadcast_only_within_its_measured_size(spark, monkeypatch, text_length, strategy):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+def test_lookup_is_broadcast_only_within_its_measured_size(spark, set_conf, text_length, strategy):
+    set_conf(limits.BROADCAST_BYTES, 1_000)
     text = "x" * text_length
     lookup = Lookup(frame(spark, "key int, value string", [(1, text), (None, "gap")]), ["key"])
     result = lookup.attach(frame(spark, "key int", [(1,), (2,), (None,)]))
@@ -65,13 +66,12 @@ def test_union_matches_columns_by_name_and_keeps_repeats(spark):
     assert_same_rows(reshape.union_batches(frames, "source"), [("x", 1, 2), ("x", 1, 2), ("y", None, 3)])
 
 
-def test_axes_are_bounded_and_may_be_absent(spark, monkeypatch):
+@pytest.mark.parametrize("most_in_plan", [2, 3])
+def test_lists_unfold_along_any_number_of_axes(spark, monkeypatch, most_in_plan):
+    monkeypatch.setattr(reshape, "_MOST_AXES_IN_PLAN", most_in_plan)
     rows, axes = frame(spark, "xs array<double>", [([1.0],)]), frame(spark, "dim long", [(1,), (2,), (1 << 40,)])
     assert_same_rows(reshape.unfold_axes(rows, "xs", axes), [(1, 1.0), (2, None), (1 << 40, None)])
     assert reshape.unfold_axes(rows, "xs", axes.where("dim < 0")).collect() == []
-    monkeypatch.setattr(reshape, "MOST_AXES", 2)
-    with pytest.raises(ValueError, match="at most 2"):
-        reshape.unfold_axes(rows, "xs", axes)
 
 
 def test_date_split_trains_on_undated_rows(spark):

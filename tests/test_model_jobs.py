@@ -142,7 +142,7 @@ def test_early_stopping_saves_the_model_at_its_best(spark, awkward_dir, tmp_path
     n_rows = len(labelled_sales(2016))
     assert 1 < best == curve.valid_mae.idxmin() + 1 == len(curve) - SHORT_HOLDOUT.patience
     assert curve.n_rows[0] == n_rows and abs(curve.n_valid[0] - n_rows / 5) < 2 * n_rows**0.5
-    assert len(Forecaster.load(spark, f"{tmp_path}/model").members[0].rounds) == best
+    assert len(Forecaster.load(spark, f"{tmp_path}/holdout_model").members[0].rounds) == best
 
 
 def test_importance_finds_the_planted_features(spark, awkward_dir):
@@ -186,7 +186,7 @@ def test_main_job_from_csv_files_to_one_forecast_file(spark, tmp_path):
     )
     sales = labelled_sales(2016, 2017)
     assert gain_of_forecasts(check_forecast_file(result, output / "finalsubmission_001.csv"), sales) > 0.7
-    report = json.loads((output / "report.json").read_text())
+    report = json.loads((output / "finalsubmission_001_report.json").read_text())
     assert report["shapes"]["training"] == {"rows": len(sales), "columns": len(report["feature_importance"])}
     assert report["columns"]["sparse"] == ["basementsqft", "styletypeid"]
 
@@ -208,7 +208,7 @@ def test_date_validated_job_with_its_full_settings(spark, awkward_dir, tmp_path)
     forecasts = check_forecast_file(result, tmp_path / "submission_001")
     assert (forecasts.nunique(axis=1) == 1).all()
     assert gain_of_forecasts(forecasts, labelled_sales(2016)) > 0.7
-    members = json.loads((tmp_path / "report.json").read_text())["members"]
+    members = json.loads((tmp_path / "submission_001_report.json").read_text())["members"]
     assert [member["seed"] for member in members] == list(range(5))
     assert all(1 < member["n_trees"] <= 200 for member in members)
 
@@ -219,6 +219,6 @@ def test_random_holdout_job_with_its_full_settings(spark, awkward_dir, tmp_path)
     assert (forecasts.nunique(axis=1) == 1).all()
     # Squared error chases the planted outliers, so it recovers less of the signal than absolute error does.
     assert gain_of_forecasts(forecasts, labelled_sales(2016)) > 0.25
-    report = json.loads((tmp_path / "report.json").read_text())
+    report = json.loads((tmp_path / "holdout_submission_012_report.json").read_text())
     assert report["shapes"]["properties_2016"] == {"rows": len(TABLES["properties_2016"]), "columns": 51}
     assert [entry["iteration"] for entry in report["errors"]] == list(range(10, report["n_trees"] + 101, 10))

@@ -24,7 +24,7 @@ def test_feature_vectors_hold_the_returned_columns_in_order(spark, awkward_dir,
 
 def test_model_ready_tables_are_numeric_complete_and_leak_no_label(spark, awkward_dir, tmp_path):
     both = datasets.model_ready_tables(spark, awkward_dir, str(tmp_path)).toPandas()
-    lists = json.loads((tmp_path / "features.json").read_text())
+    lists = json.loads((tmp_path / "model_ready" / "features.json").read_text())
     assert list(both.columns[6:]) == lists["selected"] and np.isfinite(both[lists["selected"]].to_numpy(float)).all()
     n_listed = len(pd.read_parquet(f"{awkward_dir}/scoring_template.parquet"))
     assert both.period.value_counts().to_dict() == dict.fromkeys(recipe.PERIOD_COLUMNS, n_listed)
@@ -32,7 +32,8 @@ def test_model_ready_tables_are_numeric_complete_and_leak_no_label(spark, awkwar
     key = ["batch", "txn_id"]
     sales = sql_result(statement("matched_training_set"), awkward_dir).to_pandas()
     sales = sales.dropna(subset="logerror").sort_values(key)
-    training, in_fold = pd.read_parquet(tmp_path / "training").sort_values(key), sales.parcelid.fillna(0) % 5 == 2
+    training = pd.read_parquet(tmp_path / "model_ready" / "training").sort_values(key)
+    in_fold = sales.parcelid.fillna(0) % 5 == 2
     for name in lists["selected"]:
         expected = sales[name].fillna("-999" if sales[name].dtype == object else -999)
         if name in lists["categorical"]:
@@ -49,7 +50,7 @@ def test_merging_the_same_snapshot_again_changes_nothing(spark, awkward_dir, tmp
 
 def test_feature_lists_are_saved_in_table_order(spark, awkward_dir, tmp_path):
     screen = feature_choice.select_features_date_split(spark, awkward_dir, str(tmp_path)).collect()
-    saved = json.loads((tmp_path / "features.json").read_text())
+    saved = json.loads((tmp_path / "date_split_features.json").read_text())
     for flag in ("selected", "categorical"):
         flagged = {row.column_name for row in screen if row[flag]}
         assert saved[flag] == [name for name in (*ATTRIBUTES, *recipe.DATE_PARTS) if name in flagged]

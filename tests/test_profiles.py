@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from parcelcast.operators import buckets, medians, profile
+from parcelcast import limits
+from parcelcast.operators import medians, profile
 from parcelcast.operators.correlation import pairwise_correlation
 from parcelcast.operators.impute import nan_to_null
 from parcelcast.operators.screening import FeatureSelection, ScreeningRules, select_features
@@ -115,10 +116,9 @@ def dated_values():
     return [*rows, ("single", days[0], -1.0), ("gap", days[0], None), ("a", None, 99.0)]
 
 
-@pytest.mark.parametrize("sorted_at_once", [0, 10_000])
-def test_lower_medians_are_exact(spark, monkeypatch, dated_values, sorted_at_once):
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 20)
-    monkeypatch.setattr(medians, "SORTED_AT_ONCE", sorted_at_once)
+@pytest.mark.parametrize("rows_per_task", [20, 10_000])
+def test_lower_medians_are_exact(spark, set_conf, dated_values, rows_per_task):
+    set_conf(limits.ROWS_PER_TASK, rows_per_task)
     groups = defaultdict(list)
     for group, _, value in dated_values:
         if value is not None:

@@ -2,8 +2,8 @@
 
 import pytest
 
+from parcelcast import limits
 from parcelcast.cli import all_jobs
-from parcelcast.operators import buckets, joins
 from parcelcast.statements import statement, statement_names
 from tests.support import assert_same_table, sql_result
 
@@ -25,11 +25,8 @@ def test_job_matches_its_statement_on_sample_tables(spark, small_dir, job):
 
 
 @pytest.mark.parametrize("job", ["city_quarter_error_report", "encode_categoricals", "baseline_backtest_mae"])
-def test_result_is_the_same_when_nothing_fits_a_broadcast_and_keys_are_hot(
-    spark, awkward_dir, monkeypatch, set_conf, job
-):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
+def test_result_is_the_same_when_nothing_fits_a_broadcast_and_keys_are_hot(spark, awkward_dir, set_conf, job):
+    set_conf(limits.BROADCAST_BYTES, 0)
+    set_conf(limits.ROWS_PER_TASK, 100)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     check(spark, job, awkward_dir)

@@ -1,5 +1,7 @@
 """Streams give the batch answer however their input is cut, ordered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 
 from parcelcast.statements import statement
 from parcelcast.streaming import parcels, sales
+from parcelcast.streaming.runner import Pace
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_table, sql_result
 
@@ -34,7 +37,8 @@ def lay_out(folder: Path, streamed: list[str]):
         for offset, name in enumerate(streamed):
             size = len(tables[name]) // 3 + 1
             piece = tables[name].slice((wave + offset) % 3 * size, size)
-            pq.write_table(piece, folder / f"{name}.parquet" / f"wave-{wave}.parquet")
+            pq.write_table(piece, folder / "incoming")
+            (folder / "incoming").rename(folder / f"{name}.parquet" / f"wave-{wave}.parquet")
 
     return deliver
 
@@ -53,10 +57,10 @@ def test_resuming_after_a_stop_neither_loses_nor_doubles_rows(spark, tmp_path, j
     deliver = lay_out(folder, STREAMED_TABLES[job])
     deliver(0)
     deliver(1)
-    job(spark, str(folder), str(output), files_per_batch=1)
+    job(spark, str(folder), str(output), pace=Pace(files_per_batch=1))
     forget_last_commit(output)
     deliver(2)
-    result = job(spark, str(folder), str(output), files_per_batch=1).toArrow()
+    result = job(spark, str(folder), str(output), pace=Pace(files_per_batch=1)).toArrow()
     assert_same_table(result, sql_result(statement(job.__name__), folder))
 
     if job is sales.stream_load_transaction_csv:
@@ -69,3 +73,27 @@ def test_a_stream_without_arrivals_has_counted_nothing(spark, tmp_path, job):
     lay_out(tmp_path / "in", STREAMED_TABLES[job])
     rows = job(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
     assert {tuple(row[1:]) for row in rows} == ({(0, 0, False, False)} if job is sales.stream_column_screen else set())
+
+
+def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path):
+    job, folder = sales.stream_city_month_errors, tmp_path / "in"
+    deliver = lay_out(folder, STREAMED_TABLES[job])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(folder), str(tmp_path / "out"), pace=Pace(poll_seconds=0.1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for wave in range(3):
+                deliver(wave)
+                # The first call may return on a poll that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_table(running.result().toArrow(), sql_result(statement(job.__name__), folder))
+
+
+def test_a_stream_needs_its_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="transaction_lines"):
+        sales.stream_load_transaction_csv(spark, str(tmp_path))
