@@ -119,7 +119,7 @@ def _add_option(add: Callable[..., object], name: str, default: Any) -> None:
     elif isinstance(default, (Box, Polygon)):
         add(flag, type=_region, default=default, help="[west, south, east, north] or [[lon, lat], ...]")
     else:
-        is_text = isinstance(default, str) or name.endswith("_dir")
+        is_text = isinstance(default, str) or name.endswith(("_dir", "_file"))
         add(flag, type=str if is_text else json.loads, **described)
 
 

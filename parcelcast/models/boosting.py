@@ -177,8 +177,8 @@ class _StoredBlocks:
     """
 
     def __init__(self, spark: SparkSession, rdd: RDD, n_bins: np.ndarray) -> None:
-        # Where one pass would leave cores idle, several run side by side for different models.
-        self.n_passes_at_once = 1 + spark.sparkContext.defaultParallelism // (rdd.getNumPartitions() + 1)
+        # Passes for different models run side by side, so that no core idles while one pass is evaluated.
+        self.n_passes_at_once = max(2, 1 + spark.sparkContext.defaultParallelism // (rdd.getNumPartitions() + 1))
         self._spark = spark
         self._n_bins = n_bins
         self._rdd = self._stored(rdd)

@@ -10,16 +10,16 @@ from parcelcast.functions.arithmetic import mean_absolute_error
 from parcelcast.functions.dates import month_label
 from parcelcast.models.forecaster import PREDICTION
 from parcelcast.models.group_medians import boost_group_medians
-from parcelcast.operators.joins import Lookup
+from parcelcast.operators.joins import Lookup, enrich
 from parcelcast.operators.medians import lower_medians_before
 from parcelcast.operators.ordered import row_position
 from parcelcast.operators.snapshots import SNAPSHOT, scoring_grid
 from parcelcast.plans import preparation, recipe
-from parcelcast.plans.forecast_file import forecast_path, month_by_month, write_forecasts
+from parcelcast.plans.forecast_file import forecast_path, month_by_month, read_forecasts, write_forecasts
 from parcelcast.sources.inputs import Inputs
 from parcelcast.sources.schemas import CITY, FILE_POS, LABEL, PARCEL, SALE_DATE
 from parcelcast.sources.sinks import format_decimals
-from parcelcast.workspace import checkpoint, output_folder
+from parcelcast.workspace import checkpoint, fresh_folder, output_folder
 
 # The columns that the readable model cycles through.
 MEDIAN_GROUPS = ("bedroomcnt", "regionidcity", "propertylandusetypeid", "taxdelinquencyflag")
@@ -31,7 +31,7 @@ def baseline_backtest_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     months = [row.cutoff for row in sales.select("cutoff").distinct().collect()]
     label = F.col(LABEL)
     return (
-        _with_median_forecasts(sales, sales, months)
+        _with_earlier_medians(sales, sales, months)
         .groupBy(month_label("cutoff").alias("period"))
         .agg(
             F.count("*").alias("n_sales"),
@@ -46,17 +46,38 @@ def baseline_submission_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, version: int = 1, single_file: bool = False
 ) -> DataFrame:
     """Write a complete forecast file from city medians of earlier sales, and return its numbered lines."""
-    inputs = Inputs(spark, data_dir)
-    grid = scoring_grid(inputs.template(), _cities(inputs), PARCEL, recipe.PERIODS, date="cutoff")
-    scored = _with_median_forecasts(grid, _dated_sales(inputs), [period.first_day for period in recipe.PERIODS])
     path = forecast_path(output_folder(spark, output_dir), "baseline", version)
-    written = write_forecasts(month_by_month(scored), path, single_file)
-
+    written = write_forecasts(_median_forecasts(Inputs(spark, data_dir)), path, single_file)
     numbered = format_decimals(row_position(written, FILE_POS), recipe.FORECAST_DECIMALS)
     line_text = F.concat_ws(",", PARCEL, *recipe.PERIOD_COLUMNS.values())
     return numbered.select(PARCEL, (F.col("row_pos") + 1).alias("line_no"), line_text.alias("line_text"))
 
 
+def forecast_file_errors(spark: SparkSession, data_dir: str, *, forecast_file: str | None = None) -> DataFrame:
+    """Score a written forecast file, by default the baseline's, against the sales of its six months.
+
+    Per month it counts the labelled sales and those that the file has a forecast for. On the latter it gives
+    the file's mean absolute error and that of forecasting zero.
+    """
+    inputs = Inputs(spark, data_dir)
+    if forecast_file is None:
+        forecast_file = fresh_folder(spark, "baseline")
+        write_forecasts(_median_forecasts(inputs), forecast_file, single_file=False)
+    sales = inputs.labelled_sales().select(PARCEL, month_label(SALE_DATE).alias("period"), LABEL)
+    in_months = sales.where(F.col("period").isin(*recipe.PERIOD_COLUMNS))
+    label, forecast = F.col(LABEL), F.col(PREDICTION)
+    return (
+        enrich(in_months, read_forecasts(spark, forecast_file), [PARCEL, "period"])
+        .groupBy("period")
+        .agg(
+            F.count("*").alias("n_sales"),
+            F.count(forecast).alias("n_forecast"),
+            mean_absolute_error(label, forecast).alias("mae"),
+            mean_absolute_error(label, F.when(forecast.isNotNull(), 0.0)).alias("mae_zero"),
+        )
+    )
+
+
 def boosted_group_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, iterations: int = 12, rate: float = 0.5
 ) -> DataFrame:
@@ -68,6 +89,12 @@ def boosted_group_medians(
     return model.curve
 
 
+def _median_forecasts(inputs: Inputs) -> DataFrame:
+    grid = scoring_grid(inputs.template(), _cities(inputs), PARCEL, recipe.PERIODS, date="cutoff")
+    first_days = [period.first_day for period in recipe.PERIODS]
+    return month_by_month(_with_earlier_medians(grid, _dated_sales(inputs), first_days))
+
+
 def _cities(inputs: Inputs) -> DataFrame:
     return inputs.snapshots().select(SNAPSHOT, PARCEL, CITY)
 
@@ -77,7 +104,7 @@ def _dated_sales(inputs: Inputs) -> DataFrame:
     return checkpoint(sales.select(CITY, SALE_DATE, LABEL))
 
 
-def _with_median_forecasts(rows: DataFrame, sales: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
+def _with_earlier_medians(rows: DataFrame, sales: DataFrame, cutoffs: Sequence[dt.date]) -> DataFrame:
     """Add the overall_median of the sales before each row's ``cutoff``, and the city's as ``prediction``."""
     # The null city has no median of its own, so it stands for all sales together.
     everywhere = F.lit(None).cast("long")

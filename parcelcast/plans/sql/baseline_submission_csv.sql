@@ -1,11 +1,4 @@
-WITH history AS (SELECT period, regionidcity, logerror FROM labelled_sales JOIN periods ON transactiondate < first_day),
-overall AS (SELECT period, quantile_disc(logerror, 0.5) AS overall_median FROM history GROUP BY period),
-by_city AS (SELECT period, regionidcity, quantile_disc(logerror, 0.5) AS city_median FROM history GROUP BY period, regionidcity),
-forecasts AS (
-    SELECT parcelid, period, coalesce(city_median, overall_median, 0) AS forecast
-    FROM listed_parcels JOIN periods USING (snapshot) LEFT JOIN overall USING (period) LEFT JOIN by_city USING (period, regionidcity)
-)
 SELECT parcelid, row_number() OVER (ORDER BY file_pos) AS line_no,
-       parcelid || ',' || string_agg(printf('%.4f', if(forecast = 0, 0, forecast)), ',' ORDER BY period) AS line_text
-FROM forecasts JOIN scoring_template USING (parcelid)
+       parcelid || ',' || string_agg(forecast, ',' ORDER BY period) AS line_text
+FROM baseline_forecasts JOIN scoring_template USING (parcelid)
 GROUP BY parcelid, file_pos

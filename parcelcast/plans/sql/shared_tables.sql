@@ -152,6 +152,16 @@ sale_levels AS (
                                    propertycountylandusecode]), 'null') AS level
     FROM labelled_sales
 ),
+sales_history AS (SELECT period, regionidcity, logerror FROM labelled_sales JOIN periods ON transactiondate < first_day),
+-- Each template parcel's median forecast per month, as it is printed.
+baseline_forecasts AS (
+    SELECT parcelid, period, printf('%.4f', coalesce(nullif(coalesce(city_median, overall_median), 0), 0)) AS forecast
+    FROM listed_parcels
+    JOIN periods USING (snapshot)
+    LEFT JOIN (SELECT period, quantile_disc(logerror, 0.5) AS overall_median FROM sales_history GROUP BY ALL) USING (period)
+    LEFT JOIN (SELECT period, regionidcity, quantile_disc(logerror, 0.5) AS city_median FROM sales_history GROUP BY ALL)
+        USING (period, regionidcity)
+),
 -- Delivered lines with their unquoted fields. The list is null where the quoting is broken.
 split_lines AS (
     SELECT *,

@@ -6,11 +6,10 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Training tables with their encodings exceed the default of 100 fields for generated code.
     "spark.sql.codegen.maxFields": "200",
+    # A whole job generates more than the 100 classes that are kept by default, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

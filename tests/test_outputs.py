@@ -63,6 +63,15 @@ def test_baseline_file_holds_the_returned_lines(spark, awkward_dir, tmp_path):
     assert_same_rows(lines.select("line_no", "line_text"), enumerate(written, start=1))
 
 
+def test_any_forecast_file_can_be_scored(spark, awkward_dir, tmp_path):
+    path = tmp_path / "partial.csv"
+    path.write_text("ParcelId,201610,201611,201612,201710,201711,201712\n11,10,10,10,10,10,\n")
+    errors = baselines.forecast_file_errors(spark, awkward_dir, forecast_file=str(path))
+    months = {row.period: row for row in errors.collect()}
+    assert (months["201712"].n_forecast, months["201712"].mae) == (0, None)
+    assert 0 < months["201610"].n_forecast < months["201610"].n_sales and 9.5 < months["201610"].mae < 10.5
+
+
 def test_saved_group_effects_reproduce_the_last_training_error(spark, awkward_dir, tmp_path):
     curve = baselines.boosted_group_medians(spark, awkward_dir, str(tmp_path), iterations=5)
     model = tmp_path / "group_median_model"
