@@ -30,6 +30,7 @@ from parcelcast.models.blocks import BLOCK_SCHEMA
 from parcelcast.models.booster import Booster
 from parcelcast.models.growth import Growth, Scales
 from parcelcast.models.settings import BoostingSettings
+from parcelcast.shipping import PickledOnce
 from parcelcast.sources import files
 from parcelcast.workspace import checkpoint
 
@@ -180,7 +181,8 @@ class _StoredBlocks:
         # Passes for different models run side by side, so that no core idles while one pass is evaluated.
         self.n_passes_at_once = max(2, 1 + spark.sparkContext.defaultParallelism // (rdd.getNumPartitions() + 1))
         self._spark = spark
-        self._n_bins = n_bins
+        self._tally = PickledOnce(partial(blocks.tally, n_bins=n_bins))
+        self._add = PickledOnce(blocks.add_tallies)
         self._rdd = self._stored(rdd)
         self._reducer_levels = max(1, math.ceil(math.log(rdd.getNumPartitions(), _REDUCER_FAN_IN)))
 
@@ -192,8 +194,7 @@ class _StoredBlocks:
 
     def tally(self, requests: dict[int, blocks.Request]) -> blocks.Tallies:
         """Run one pass and return the tallies of all rows."""
-        tallies = self._rdd.map(partial(blocks.tally, requests=requests, n_bins=self._n_bins))
-        return tallies.treeReduce(blocks.add_tallies, self._reducer_levels)
+        return self._rdd.map(partial(self._tally, requests=requests)).treeReduce(self._add, self._reducer_levels)
 
     def apply_trees(self, unapplied: list[list[blocks.Tree]]) -> None:
         """Store the blocks anew with up-to-date residuals."""
