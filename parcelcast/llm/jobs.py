@@ -1,12 +1,27 @@
 """The operators applied to the tables of an input folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelcast.llm.html_text import extract_main_text
 from parcelcast.llm.minmax import MinMaxHash
+from parcelcast.llm.mixing import MixRecipe, mix_sources
 from parcelcast.llm.near_dedup import near_duplicate_groups
+from parcelcast.llm.pii import replace_personal_data, session_secret
 from parcelcast.llm.quality import assess_quality, fit_quality_rules
+from parcelcast.llm.secret_scan import BASE_KINDS, find_secrets
 from parcelcast.llm.substring_dedup import remove_repeated_passages
+from parcelcast.llm.tokenization import encode_documents, load_model
+
+# A mixture as large as the corpus, which favours the curated domains over the web and may read a source twice.
+TRAINING_MIX = MixRecipe(
+    domain_of={f"src{number}": "reference" if number < 15 else "forums" for number in range(10, 20)},
+    weights={
+        "domain": {"web": 5.0, "reference": 3.0, "forums": 2.0},
+        "lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0},
+    },
+    max_epochs=2.0,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +35,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
 
 
+def token_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, load_model(model_file), verify=True)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.8 between sets of word pairs."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinMaxHash(shingle_words=2))
@@ -29,3 +56,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict under rules that are learned from ``labels``."""
     docs = read_table(spark, data_dir, "documents")
     return assess_quality(docs, fit_quality_rules(docs, read_table(spark, data_dir, "labels")))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, and where they lie."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, session_secret(spark)).withColumn("n_entities", F.size("entities").cast("long"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with the counts and a digest of those of the fixed kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def training_mixture(spark: SparkSession, data_dir: str, *, recipe: MixRecipe = TRAINING_MIX) -> DataFrame:
+    """The documents of the training mixture, once for each epoch that takes them."""
+    return mix_sources(read_table(spark, data_dir, "documents"), recipe)
