@@ -22,7 +22,8 @@ def balanced_edges(df: DataFrame, column: str, n_buckets: int | None = None) ->
     come from a bounded sample; they only balance the work and never change a result.
     """
     values = df.select(F.col(column).cast("double")).dropna()
-    n_rows = values.count()
+    # Counting all rows, known or not, needs only the footers of a Parquet table.
+    n_rows = df.count()
     if n_buckets is None:
         n_cores = df.sparkSession.sparkContext.defaultParallelism
         n_buckets = min(max(n_rows // rows_per_task(df), _BUCKETS_PER_CORE * n_cores), _MOST_BUCKETS)

@@ -88,14 +88,12 @@ class LabelMeans:
         *,
         fold: Column | None = None,
         n_folds: int = 0,
-        weight: Column | None = None,
         smoothing: float = DEFAULT_SMOOTHING,
     ) -> LabelMeans:
-        """Fit on labelled rows. ``fold`` runs from 0 to ``n_folds - 1``; a row counts ``weight`` times."""
-        fold, weight = F.lit(0) if fold is None else fold, F.lit(1) if weight is None else weight
-        rows = df.withColumns({"_sum": label * weight, "_n": weight, "_fold": fold}).dropna(subset="_sum")
+        """Fit on labelled rows. ``fold`` runs from 0 to ``n_folds - 1``."""
+        rows = df.withColumns({"_label": label, "_fold": F.lit(0) if fold is None else fold}).dropna(subset="_label")
         totals = {
-            out: [F.expr(f"sum({term}) FILTER (WHERE _fold != {out})") for term in ("_sum", "_n")]
+            out: [F.expr(f"{aggregate}(_label) FILTER (WHERE _fold != {out})") for aggregate in ("sum", "count")]
             for out in (NO_FOLD, *range(n_folds))
         }
         overall = rows.agg(*[F.try_divide(total, count) for total, count in totals.values()]).first()
@@ -104,7 +102,7 @@ class LabelMeans:
             F.struct(F.lit(out).alias("held_out"), _smoothed(*totals[out], F.lit(prior), smoothing).alias("level_mean"))
             for out, prior in priors.items()
         ]
-        by_level = _stacked_levels(rows, columns, ["_sum", "_n", "_fold"]).groupBy("column_name", "level")
+        by_level = _stacked_levels(rows, columns, ["_label", "_fold"]).groupBy("column_name", "level")
         means = by_level.agg(F.array(*versions).alias("versions")).select("column_name", "level", F.inline("versions"))
         return cls(means, priors)
 

@@ -44,10 +44,10 @@ def enrich(
 
     if unique_keys:
         joined = facts.join(dimension, list(on), "left")
-    elif facts.count() <= min(rows_per_task(facts), broadcast_bytes(facts) // _BYTES_PER_VALUE):
-        joined = facts.join(_rows_wanted_by(facts, dimension, on), list(on), "left")
     else:
-        joined = _salted_join(facts, dimension, on)
+        n_facts, hot_keys = _size_up(facts, on)
+        are_few = n_facts <= min(rows_per_task(facts), broadcast_bytes(facts) // _BYTES_PER_VALUE)
+        joined = _salted_join(facts, _rows_wanted_by(facts, dimension, on) if are_few else dimension, on, hot_keys)
     return joined.withColumn(matched, F.col(matched).isNotNull()) if matched else joined
 
 
@@ -57,21 +57,27 @@ def _rows_wanted_by(few_facts: DataFrame, dimension: DataFrame, on: Sequence[str
     return dimension.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def _size_up(rows: DataFrame, on: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """In one pass: the exact number of rows, and how many tasks each hot key needs, by the key's hash."""
+    fraction = min(1.0, _HOT_KEY_HITS / rows_per_task(rows))
+    hits_per_task = fraction * rows_per_task(rows)
+    sampled = rows.select(F.when(F.rand(seed=0) < fraction, F.xxhash64(*on)).alias("key_hash"))
+    counts = sampled.rollup("key_hash").agg(F.count("*").alias("n"), (F.grouping("key_hash") == 1).alias("is_total"))
+    wanted = counts.where(F.col("is_total") | (F.isnotnull("key_hash") & (F.col("n") > hits_per_task)))
+    found = wanted.orderBy(F.desc("is_total"), F.desc("n")).take(1 + _MOST_SALTED_KEYS)
+    return sum(row.n for row in found[:1]), {row.key_hash: math.ceil(row.n / hits_per_task) for row in found[1:]}
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: Mapping[int, int]) -> DataFrame:
     """Left-join ``table`` to ``rows``, spreading the hot keys of ``rows`` over many tasks.
 
     Only the table rows of hot keys are copied. The salt is the input partition's number, so that identical
     rows spread too and a retried task salts its rows as before.
     """
-    key_hash = F.xxhash64(*on)
-    fraction = min(1.0, _HOT_KEY_HITS / rows_per_task(rows))
-    hits_per_task = fraction * rows_per_task(rows)
-    hits = rows.select(*on).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hot = hits.where(F.col("count") > hits_per_task).orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    if not hot:
+    if not hot_keys:
         return rows.join(table, list(on), "left")
 
-    keys, n_tasks = [key for key, _ in hot], [math.ceil(count / hits_per_task) for _, count in hot]
+    key_hash, keys, n_tasks = F.xxhash64(*on), list(hot_keys), list(hot_keys.values())
     n_salts = F.when(key_hash.isin(keys), F.map_from_arrays(F.lit(keys), F.lit(n_tasks))[key_hash]).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -111,7 +117,7 @@ class Lookup:
 
     def _join(self, rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
         table = self._keyed.toDF(key, *values)
-        return rows.join(table, key, "left") if self._is_small else _salted_join(rows, table, [key])
+        return _salted_join(rows, table, [key], {} if self._is_small else _size_up(rows, [key])[1])
 
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:

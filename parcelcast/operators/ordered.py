@@ -1,4 +1,4 @@
-"""Steps that depend on row order: numbering, forward fill, interpolation and runs of gaps.
+"""Steps that depend on row order: numbering, forward fill, interpolation, running totals and runs of gaps.
 
 A window over a whole group would put that group on one task. Rows are instead cut into *spans*, short ranges
 of the order key within one group. Each span is handled by its own window, and what it needs from the spans
@@ -7,7 +7,7 @@ before or after it comes from a summary with one row per span.
 Throughout, ``order_by`` names a numeric column that is never null and is unique within each group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelcast.functions.sql_text import quoted
 from parcelcast.operators.buckets import balanced_edges, with_bucket
 from parcelcast.operators.joins import attach_statistics
+from parcelcast.workspace import stage
 
 _SPAN = "_span"
 _BUCKET = "_bucket"
@@ -29,6 +30,7 @@ def fill_in_order(
     *,
     carry: Sequence[str] = (),
     interpolate: Sequence[str] = (),
+    first_value: float | None = None,
     position: str | None = None,
     n_spans: int | None = None,
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def fill_in_order(
         carry: Columns whose gaps take the nearest earlier value. Gaps before the first value stay.
         interpolate: Columns whose gaps are filled on a straight line by row number, as doubles. Leading gaps
             stay and trailing ones take the last value.
+        first_value: Overwrites the interpolated columns in each group's first row, so that no gap is leading.
         position: A column to add with each row's number in its group, from 0.
         n_spans: The number of ranges of the order key; by default it follows the number of rows.
     """
@@ -59,9 +62,13 @@ def fill_in_order(
         nearest[f"_near_before_{name}"] = F.expr(f"last({point}) IGNORE NULLS").over(up_to_here)
         nearest[f"_near_after_{name}"] = F.expr(f"lead({point}) IGNORE NULLS").over(in_span)
         before = F.coalesce(_in_group(f"_near_before_{name}"), f"_before_{name}")
-        after = F.coalesce(_in_group(f"_near_after_{name}"), f"_after_{name}")
+        after, own = F.coalesce(_in_group(f"_near_after_{name}"), f"_after_{name}"), F.col(name).cast("double")
+        if first_value is not None:
+            origin = F.struct(F.lit(0).cast("long").alias("at"), F.lit(float(first_value)).alias("value"))
+            before = F.when(before.at > 0, before).otherwise(origin)
+            own = F.when(row_number > 0, own).otherwise(origin.value)
         rise = F.try_divide((after.value - before.value) * (row_number - before.at), after.at - before.at)
-        results[name] = F.coalesce(F.col(name).cast("double"), before.value + rise, before.value)
+        results[name] = F.coalesce(own, before.value + rise, before.value)
     if position:
         results[position] = row_number
 
@@ -97,6 +104,36 @@ def override_at(
     return marked.withColumn(column, F.when(is_target, F.lit(value)).otherwise(F.col(column))).drop("_mark")
 
 
+def running_totals(df: DataFrame, totals: Mapping[str, str], order_by: str, by: Sequence[str]) -> DataFrame:
+    """Add, under each name in ``totals``, the sum of its column over the group's rows up to and including this one.
+
+    Groups may have keys of very different ranges, so the spans are those of a range partitioning, which is stored.
+    """
+    ranged = stage(df.repartitionByRange(*by, order_by).withColumn(_BUCKET, F.spark_partition_id()))
+    rows = ranged.withColumn(_SPAN, F.struct(_BUCKET, *by)).drop(_BUCKET)
+    group = Window.partitionBy(*[F.col(_SPAN)[name] for name in by])
+    earlier = group.orderBy(F.col(_SPAN)[_BUCKET]).rowsBetween(Window.unboundedPreceding, -1)
+    spans = rows.groupBy(_SPAN).agg(*[F.sum(column).alias(name) for name, column in totals.items()])
+    offsets = spans.select(_SPAN, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals])
+    so_far = Window.partitionBy(_SPAN).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
+    return rows.join(offsets, _SPAN).withColumns(sums).drop(_SPAN)
+
+
+def with_neighbours(df: DataFrame, value: Column, position: str, by: Sequence[str], span_rows: int) -> DataFrame:
+    """Add the never-null ``value`` of the group's ``previous`` and ``following`` row; null where there is none.
+
+    ``position`` is a row number, which may skip. Only the first and last row of a span meet those of other spans.
+    """
+    in_span = Window.partitionBy(*by, F.floor(F.col(position) / span_rows)).orderBy(position)
+    steps = {"previous": F.lag(value), "following": F.lead(value)}
+    near = df.withColumns({name: step.over(in_span) for name, step in steps.items()})
+    is_inner = F.isnotnull("previous") & F.isnotnull("following")
+    across_spans = Window.partitionBy(*by).orderBy(position)
+    far = {name: F.coalesce(name, step.over(across_spans)) for name, step in steps.items()}
+    return near.where(is_inner).union(near.where(~is_inner).withColumns(far))
+
+
 def gap_runs(df: DataFrame, columns: Sequence[str], order_by: str, by: Sequence[str] = ()) -> DataFrame:
     """List every maximal run of gaps: column_name, start_pos, run_length and kind.
 

@@ -29,6 +29,12 @@ def table_shape(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return union_batches(shapes, "table_name")
 
 
+def content_digest(df: DataFrame) -> str:
+    """A short text that changes with the rows of a table, but not with their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    return "{}:{}".format(*df.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def null_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column_name: n_rows, n_missing and missing_fraction."""
     counts = aggregate_columns(df, columns, {"n_rows": "count(*)", "n_missing": "count(*) - count({column})"}, by)

@@ -1,6 +1,7 @@
 """Pairing rows with the yearly snapshots of a dimension, and merging one snapshot into another."""
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from parcelcast.operators.joins import enrich
 from parcelcast.operators.reshape import aggregate_columns, repeat_for
 
 SNAPSHOT = "snapshot"
+MONTH_LABEL = "[0-9]{4}(0[1-9]|1[0-2])"
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,13 @@ class Period:
     year: int
     month: int
 
+    @classmethod
+    def of(cls, label: str | int) -> "Period":
+        """The month written ``yyyyMM``."""
+        if not re.fullmatch(MONTH_LABEL, str(label)):
+            raise ValueError(f"A month is written yyyyMM, unlike {label}")
+        return cls(*divmod(int(label), 100))
+
     @property
     def label(self) -> str:
         """The month written ``yyyyMM``."""

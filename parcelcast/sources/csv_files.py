@@ -51,8 +51,8 @@ def scan_csv(
     """Read a headed CSV file, or a folder of them, failing on a line that does not fit.
 
     Columns are matched to ``schema`` by name, after ``rename``; the types of all others are inferred from
-    the whole input. Empty fields, ``NA`` and ``NaN`` become null. Unless the files have a column of that name,
-    ``position`` is added with each row's place in them.
+    the whole input. Empty fields, ``NA`` and ``NaN`` become null, and a whole number may be written ``7.0``.
+    Unless the files have a column of that name, ``position`` is added with each row's place in them.
     """
     texts = spark.read.csv(str(path), header=True, escape='"', mode="FAILFAST", enforceSchema=False)
     headers = texts.columns
@@ -65,7 +65,9 @@ def scan_csv(
     if undeclared:
         fields = texts.unpivot([], list(map(quoted, undeclared)), "column_name", "field")
         types.update(_infer_types(fields, ["column_name"]).select("column_name", "inferred_type").collect())
-    return cast_columns(texts, types)
+    whole = {name for name in texts.columns[: len(headers)] if types[name] in ("int", "bigint")}
+    trimmed = texts.withColumns({name: F.regexp_replace(quoted(name), r"\.0*$", "") for name in whole})
+    return cast_columns(trimmed, types)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The input folder: each table is ``<name>.parquet`` or headed ``<name>.csv``, a file or a folder of files."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from parcelcast.operators.columns import cast_columns, require_columns
 from parcelcast.operators.impute import nan_to_null
 from parcelcast.operators.reshape import union_batches
-from parcelcast.operators.snapshots import SNAPSHOT
+from parcelcast.operators.snapshots import MONTH_LABEL, SNAPSHOT, Period
 from parcelcast.sources import files, schemas
 from parcelcast.sources.csv_files import read_lines, scan_csv
 from parcelcast.sources.schemas import BATCH, FILE_POS, LABEL, PARCEL, SALE_ID, YEARS
@@ -18,18 +19,45 @@ from parcelcast.sources.schemas import BATCH, FILE_POS, LABEL, PARCEL, SALE_ID,
 PARCEL_HEADER = "ParcelId"
 
 
+@dataclass(frozen=True)
+class TableNames:
+    """Which tables of the input folder a job reads.
+
+    Attributes:
+        years: The years that have a tax roll and sales. Single-year jobs take the first.
+        properties_table: The name of a year's tax roll.
+        sales_table: The name of a year's sales.
+        template_table: The name of the list of parcels to score.
+    """
+
+    years: Sequence[int] = YEARS
+    properties_table: str = "properties_{year}"
+    sales_table: str = "transactions_{year}"
+    template_table: str = "scoring_template"
+
+
+USUAL_TABLES = TableNames()
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Typed access to the tables of one input folder. NaN becomes null, except in tables read as stored."""
 
     spark: SparkSession
     folder: str
+    names: TableNames = USUAL_TABLES
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, name: str, schema: StructType, position: str | None = None) -> DataFrame:
         """Read a table as stored, failing if it lacks a declared column. Further columns are kept.
 
-        A CSV table gets the column ``position`` from its line order.
+        A CSV table gets the column ``position`` from its line order, and is parsed only the first time.
         """
+        if name not in self._opened:
+            self._opened[name] = self._open(name, schema, position)
+        return self._opened[name]
+
+    def _open(self, name: str, schema: StructType, position: str | None) -> DataFrame:
         path = f"{self.folder}/{name}"
         if files.exists(self.spark, f"{path}.parquet"):
             df = self.spark.read.parquet(f"{path}.parquet")
@@ -39,7 +67,7 @@ class Inputs:
             raise FileNotFoundError(f"Found neither {path}.parquet nor {path}.csv")
         require_columns(df, schema.names, name)
         stored = dict(df.dtypes)
-        declared = {field.name: field.dataType.simpleString() for field in schema}
+        declared = {column.name: column.dataType.simpleString() for column in schema}
         retyped = {column: kind for column, kind in declared.items() if stored[column] != kind}
         return cast_columns(df, retyped) if retyped else df
 
@@ -49,13 +77,13 @@ class Inputs:
 
     def snapshots(self) -> DataFrame:
         """All tax rolls, with each row's year in ``snapshot``."""
-        return nan_to_null(union_batches({year: self.stored_snapshot(year) for year in YEARS}, SNAPSHOT))
+        return nan_to_null(union_batches({year: self.stored_snapshot(year) for year in self.names.years}, SNAPSHOT))
 
     def sales(self, year: int | None = None) -> DataFrame:
         """One year's table of sales, or all of them with each row's table in ``batch``."""
         if year is not None:
             return nan_to_null(self.stored_sales(year))
-        return nan_to_null(union_batches({year: self.stored_sales(year) for year in YEARS}, BATCH))
+        return nan_to_null(union_batches({year: self.stored_sales(year) for year in self.names.years}, BATCH))
 
     def labelled_sales(self, year: int | None = None) -> DataFrame:
         """As :meth:`sales`, without the sales that have no pricing error."""
@@ -65,6 +93,15 @@ class Inputs:
         """The parcels to score, with their place in the forecast file."""
         return self.stored_template().select(PARCEL, FILE_POS)
 
+    def template_periods(self) -> list[Period]:
+        """The months that the template has a column for, headed ``yyyyMM`` or ``myyyyMM``."""
+        labels = (name.removeprefix("m") for name in self.stored_template().columns)
+        return [Period.of(label) for label in labels if re.fullmatch(MONTH_LABEL, label)]
+
+    def has_lines(self, name: str) -> bool:
+        """Whether :meth:`lines` finds a delivery of this name."""
+        return any(files.exists(self.spark, f"{self.folder}/{name}{suffix}") for suffix in ("", ".parquet"))
+
     def lines(self, name: str) -> DataFrame:
         """A delivery of CSV files as lines: the table of that name, or else the folder of the files."""
         if files.exists(self.spark, f"{self.folder}/{name}.parquet"):
@@ -73,20 +110,20 @@ class Inputs:
 
     def stored_snapshot(self, year: int) -> DataFrame:
         """One year's tax roll as stored."""
-        return self.table(f"properties_{year}", schemas.PROPERTIES, FILE_POS)
+        return self.table(self.names.properties_table.format(year=year), schemas.PROPERTIES, FILE_POS)
 
     def stored_sales(self, year: int) -> DataFrame:
         """One year's table of sales as stored."""
-        return self.table(f"transactions_{year}", schemas.SALES, SALE_ID)
+        return self.table(self.names.sales_table.format(year=year), schemas.SALES, SALE_ID)
 
     def stored_template(self) -> DataFrame:
         """The scoring template as stored, with its placeholder columns."""
-        return self.table("scoring_template", schemas.TEMPLATE, FILE_POS)
+        return self.table(self.names.template_table, schemas.TEMPLATE, FILE_POS)
 
     def stored_tables(self, years: Sequence[int]) -> dict[str, DataFrame]:
         """The tax rolls and sales of some years and the template, as stored, by table name."""
         return {
-            **{f"properties_{year}": self.stored_snapshot(year) for year in years},
-            **{f"transactions_{year}": self.stored_sales(year) for year in years},
-            "scoring_template": self.stored_template(),
+            **{self.names.properties_table.format(year=year): self.stored_snapshot(year) for year in years},
+            **{self.names.sales_table.format(year=year): self.stored_sales(year) for year in years},
+            self.names.template_table: self.stored_template(),
         }

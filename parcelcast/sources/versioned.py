@@ -10,16 +10,22 @@ from parcelcast.sources import files
 class VersionedTable:
     """Each version is written to a folder of its own, and counts once a small commit file names that folder.
 
-    A writer that stops midway leaves the previous version in force. There is one writer at a time, and old
-    versions stay readable until their owner clears them.
+    A writer that stops midway leaves the previous version in force. There is one writer at a time. With
+    ``keep_versions`` it removes the older ones of the versions that it wrote itself; all others stay readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least one version must be kept")
         self._spark = spark
         self._path = str(path)
+        self._keep_versions = keep_versions
+        self._own_folders: dict[int, str] = {}
 
     def latest_version(self) -> int | None:
         """The highest committed version, or None if there is none."""
+        if self._own_folders:
+            return max(self._own_folders)
         commits = files.list_names(self._spark, f"{self._path}/commits/*.json")
         return int(commits[-1].removesuffix(".json")) if commits else None
 
@@ -31,7 +37,12 @@ class VersionedTable:
         commit = files.read_json(self._spark, self._commit_path(version))
         return self._spark.read.parquet(f"{self._path}/{commit['folder']}")
 
-    def commit(self, df: DataFrame, version: int | None = None) -> None:
+    def note(self) -> str | None:
+        """The note of the latest version."""
+        version = self.latest_version()
+        return None if version is None else files.read_json(self._spark, self._commit_path(version)).get("note")
+
+    def commit(self, df: DataFrame, version: int | None = None, note: str | None = None) -> None:
         """Make ``df`` the table's content. Versions must rise; by default the next number is taken."""
         latest = self.latest_version()
         lowest_free = 0 if latest is None else latest + 1
@@ -40,7 +51,15 @@ class VersionedTable:
             raise ValueError(f"{self._path} is already at version {latest}")
         folder = f"data/{version}-{uuid.uuid4().hex}"
         df.write.parquet(f"{self._path}/{folder}")
-        files.write_json(self._spark, self._commit_path(version), {"folder": folder})
+        files.write_json(self._spark, self._commit_path(version), {"folder": folder, "note": note})
+        self._own_folders[version] = folder
+        if self._keep_versions and len(self._own_folders) > self._keep_versions:
+            self._remove_own(min(self._own_folders))
+
+    def _remove_own(self, version: int) -> None:
+        for written in (self._commit_path(version), f"{self._path}/{self._own_folders.pop(version)}"):
+            file_system, hadoop_path = files.locate(self._spark, written)
+            file_system.delete(hadoop_path, True)
 
     def _commit_path(self, version: int) -> str:
         return f"{self._path}/commits/{version:012d}.json"

@@ -11,8 +11,9 @@ from parcelcast.sources.schemas import CITY, PARCEL, YEARS
 from parcelcast.streaming.runner import CATCH_UP, Pace, RunningSummary, read_arrivals
 from parcelcast.workspace import output_folder
 
-# Values are summed as decimals, so that taking a replaced record out again leaves no rounding behind.
-_AMOUNT = "decimal(38,9)"
+# Values are summed as decimals, so that taking a replaced record out again leaves no rounding behind. What a
+# decimal cannot hold, of very large or very fine values, is summed beside it as a double.
+_AMOUNT = "decimal(27,9)"
 _N_NEWEST = f"n_from_{YEARS[-1]}"
 
 
@@ -21,19 +22,19 @@ def stream_city_means(
 ) -> DataFrame:
     """Keep the city means of structure value current while newer parcel records replace older ones.
 
-    Spark's state store remembers each parcel's records. A batch passes on only what it adds to and takes from
-    each city, so its cost does not grow with the parcels seen before.
+    Spark's RocksDB state store remembers each parcel's records. A batch passes on only what it adds to and takes
+    from each city, so its cost does not grow with the parcels seen before.
     """
     arrivals = {year: read_arrivals(spark, data_dir, f"properties_{year}", schemas.PROPERTIES, pace) for year in YEARS}
     means = RunningSummary(f"{output_folder(spark, output_dir)}/city_means", _city_changes, _combine_cities)
-    return means.follow(_record_changes(union_batches(arrivals, SNAPSHOT)), pace).drop("total")
+    return means.follow(_record_changes(union_batches(arrivals, SNAPSHOT)), pace).drop("total", "remainder")
 
 
 def _record_changes(records: DataFrame) -> DataFrame:
     """For each parcel in a batch: its ``current`` record, and the ``previous`` one that counted until now."""
     # In a stream this is the batch's own time, which stays the same when the batch is replayed.
     batch_time = F.current_timestamp()
-    value = F.coalesce(recipe.STRUCTURE_VALUE, F.lit(0.0)).cast(_AMOUNT)
+    value = F.coalesce(recipe.STRUCTURE_VALUE, F.lit(0.0))
     record = F.struct(SNAPSHOT, CITY, value.alias("value"), batch_time.alias("arrived"))
     one_per_year = [F.first(F.when(F.col(SNAPSHOT) == year, F.col("record")), ignorenulls=True) for year in YEARS]
     parcels = records.withColumn("record", record).groupBy(PARCEL).agg(F.array(*one_per_year).alias("records"))
@@ -43,17 +44,20 @@ def _record_changes(records: DataFrame) -> DataFrame:
 
 def _city_changes(changes: DataFrame) -> DataFrame:
     signed = F.explode(F.create_map(F.lit(1), F.col("current"), F.lit(-1), F.col("previous"))).alias("sign", "record")
-    sign, value = F.col("sign"), F.col("record.value")
+    sign = F.col("sign")
+    value = sign * F.col("record.value")
+    amount = F.coalesce(value.try_cast(_AMOUNT), F.lit(0).cast(_AMOUNT))
     return changes.select(signed).select(
         F.col("record")[CITY].alias(CITY),
         sign.alias("n_parcels"),
         F.when(F.col("record")[SNAPSHOT] == YEARS[-1], sign).otherwise(0).alias(_N_NEWEST),
-        F.when(sign > 0, value).otherwise(-value).alias("total"),
+        amount.cast("decimal(38,9)").alias("total"),
+        (value - amount).alias("remainder"),
         F.lit(None).cast("double").alias("city_mean"),
     )
 
 
 def _combine_cities(changes: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ("n_parcels", _N_NEWEST, "total")]
+    totals = [F.sum(name).alias(name) for name in ("n_parcels", _N_NEWEST, "total", "remainder")]
     cities = changes.dropna(subset=CITY).groupBy(CITY).agg(*totals).where(F.col("n_parcels") > 0)
-    return cities.withColumn("city_mean", F.col("total").cast("double") / F.col("n_parcels"))
+    return cities.withColumn("city_mean", (F.col("total") + F.col("remainder")) / F.col("n_parcels"))

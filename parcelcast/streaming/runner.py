@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelcast.operators.impute import nan_to_null
+from parcelcast.session import settings_in_force
 from parcelcast.sources import files
 from parcelcast.sources.sinks import write_table
 from parcelcast.sources.versioned import VersionedTable
@@ -16,19 +17,29 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _ARRIVAL = "arrival"
 
+# State is kept on the executors' disks rather than their heaps, and only its changes go to the checkpoint.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its files.
+    """How a stream takes its files, and how much history it leaves.
 
     Attributes:
         files_per_batch: The most files of one table in a batch.
         poll_seconds: Keep running and look for new files this often. By default a job stops when it has
             worked through the files that were there at its start.
+        keep_versions: How many of the summary versions that one run writes stay; None keeps all.
     """
 
     files_per_batch: int = 1_000
     poll_seconds: float | None = None
+    keep_versions: int | None = 10
 
 
 CATCH_UP = Pace()
@@ -77,24 +88,22 @@ class RunningSummary:
     summarize: Step
     combine: Step
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the groups that a batch changes."""
-        table = VersionedTable(batch.sparkSession, self.path)
-        latest = table.latest_version()
-        if latest == batch_id:
-            # Stateful steps upstream only save their state when the batch is read through.
-            batch.write.format("noop").mode("append").save()
-            return
-        changes = self.summarize(batch)
-        table.commit(self.combine(changes if latest is None else table.read(latest).unionByName(changes)), batch_id)
-
-    def follow(self, stream: DataFrame, pace: Pace, handle_batch: BatchHandler | None = None) -> DataFrame:
-        """Bring the table up to date with a stream and return it.
-
-        A ``handle_batch`` that also writes elsewhere must end by calling :meth:`merge_batch`.
-        """
-        _run(stream, handle_batch or self.merge_batch, self.path, pace)
-        table = VersionedTable(stream.sparkSession, self.path)
+    def follow(self, stream: DataFrame, pace: Pace, also_write: BatchHandler | None = None) -> DataFrame:
+        """Bring the table up to date with a stream and return it. ``also_write`` sees each batch first."""
+        table = VersionedTable(stream.sparkSession, self.path, pace.keep_versions)
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            if also_write:
+                also_write(batch, batch_id)
+            latest = table.latest_version()
+            if latest == batch_id:
+                # Stateful steps upstream only save their state when the batch is read through.
+                batch.write.format("noop").mode("append").save()
+                return
+            changes = self.summarize(batch)
+            table.commit(self.combine(changes if latest is None else changes.unionByName(table.read(latest))), batch_id)
+
+        _run(stream, merge_batch, self.path, pace)
         if table.latest_version() is None:
             return self.combine(self.summarize(_empty_batch(stream)))
         return table.read()
@@ -102,14 +111,34 @@ class RunningSummary:
 
 def _run(stream: DataFrame, handle_batch: BatchHandler, table_path: str, pace: Pace) -> None:
     """Feed a stream's new and changed rows to a handler, going on from the checkpoint beside its table."""
+    spark, checkpoint_path = stream.sparkSession, f"{table_path}_checkpoint"
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        _claim_table(spark, table_path, checkpoint_path)
+        batch.persist()
+        try:
+            handle_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{table_path}_checkpoint")
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_once).trigger(**trigger)
+    with settings_in_force(spark, _STATE_STORE):
+        query = writer.start(checkpointLocation=checkpoint_path)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _claim_table(spark: SparkSession, table_path: str, checkpoint_path: str) -> None:
+    """Tie a table to one checkpoint. Another would number its batches from 0 again, and they would pass for replays."""
+    stream_id, claim = files.read_json(spark, f"{checkpoint_path}/metadata")["id"], f"{table_path}/_stream.json"
+    if not files.exists(spark, claim):
+        files.write_json(spark, claim, {"id": stream_id})
+    elif files.read_json(spark, claim)["id"] != stream_id:
+        raise RuntimeError(f"{table_path} belongs to another checkpoint. Restore that, or start in a new output folder")
+
+
 def _empty_batch(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)

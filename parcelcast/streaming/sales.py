@@ -27,14 +27,9 @@ def stream_load_transaction_csv(
     ledger = RunningSummary(f"{folder}/load_ledger", _ledger_entries, _combine_ledger_entries)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
-        try:
-            loaded = lines.where(F.col("status") == OK).drop("line_text", "status")
-            write_batch(loaded, f"{folder}/arrived_transactions", batch_id)
-            write_batch(rejected_lines(lines), f"{folder}/arrived_quarantine", batch_id)
-            ledger.merge_batch(lines, batch_id)
-        finally:
-            lines.unpersist()
+        loaded = lines.where(F.col("status") == OK).drop("line_text", "status")
+        write_batch(loaded, f"{folder}/arrived_transactions", batch_id)
+        write_batch(rejected_lines(lines), f"{folder}/arrived_quarantine", batch_id)
 
     arrivals = read_arrivals(spark, data_dir, "transaction_lines", schemas.LINES, pace)
     return ledger.follow(parse_lines(arrivals, schemas.SALE_LINE), pace, load)
@@ -114,7 +109,7 @@ def stream_score_transactions(
     return append_to_table(arrivals, score, f"{folder}/scored_transactions", pace)
 
 
-def _arriving_sales(spark: SparkSession, data_dir: str, year: int, pace: int) -> DataFrame:
+def _arriving_sales(spark: SparkSession, data_dir: str, year: int, pace: Pace) -> DataFrame:
     return read_arrivals(spark, data_dir, f"transactions_{year}", schemas.SALES, pace)
 
 

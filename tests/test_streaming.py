@@ -1,11 +1,13 @@
 """Streams give the batch answer however their input is cut, ordered or interrupted."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from parcelcast.statements import statement
 from parcelcast.streaming import parcels, sales
@@ -94,6 +96,29 @@ def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path):
     assert_same_table(running.result().toArrow(), sql_result(statement(job.__name__), folder))
 
 
+@pytest.mark.parametrize("job", [sales.stream_city_month_errors, sales.stream_enrich_transactions])
+def test_a_lost_checkpoint_fails_loudly(spark, tmp_path, job):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    deliver = lay_out(folder, STREAMED_TABLES[job])
+    deliver(0)
+    job(spark, str(folder), str(output))
+    shutil.copytree(output, tmp_path / "restored", ignore=shutil.ignore_patterns("*_checkpoint"))
+    deliver(1)
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        job(spark, str(folder), str(tmp_path / "restored"))
+
+
+def test_a_long_run_keeps_its_state_on_disk_and_few_versions(spark, tmp_path):
+    job, folder, output = parcels.stream_city_means, tmp_path / "in", tmp_path / "out"
+    deliver = lay_out(folder, STREAMED_TABLES[job])
+    for wave in range(3):
+        deliver(wave)
+    job(spark, str(folder), str(output), pace=Pace(files_per_batch=1, keep_versions=2))
+    assert sorted(version.name[0] for version in (output / "city_means" / "data").iterdir()) == ["1", "2"]
+    assert list(output.glob("city_means_checkpoint/state/0/*/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_stream_needs_its_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="transaction_lines"):
         sales.stream_load_transaction_csv(spark, str(tmp_path))
