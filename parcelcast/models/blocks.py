@@ -7,6 +7,7 @@ compares bin numbers, and scoring the inputs themselves.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +32,10 @@ Tallies = dict[int, list[np.ndarray]]
 BLOCK_SCHEMA = "bins binary, labels binary, draws binary, validates binary"
 ERROR_SUMS_SCHEMA = "seed long, part string, n_rows long, totals array<double>"
 
-# Residuals are measured in label spreads. To find leaf medians they are counted on a grid that is even near
-# zero, in steps of 1/128, and widens geometrically out to about 2,000.
-_GRID_REACH = 47
-_GRID_STEP = 0.25
+# Residuals are measured in label spreads. To find leaf medians they are counted on a grid that is even near zero, in
+# steps of 1/2048, and then widens by 1.6% a cell. Its outermost cells take all that lies beyond about 2,000.
+_GRID_REACH = 752
+_GRID_STEP = 1 / 64
 _GRID_UNIT = 1 / 32
 RESIDUAL_GRID = _GRID_UNIT * np.sinh(_GRID_STEP * (np.arange(-_GRID_REACH, _GRID_REACH + 2) - 0.5))
 
@@ -43,36 +44,24 @@ RESIDUAL_GRID = _GRID_UNIT * np.sinh(_GRID_STEP * (np.arange(-_GRID_REACH, _GRID
 _SUM_UNIT = 2.0**-16
 
 
-class Lane(NamedTuple):
-    """Unfinished trees that share one draw of training rows.
-
-    Attributes:
-        multiplier: An odd number that scrambles the rows' draws.
-        growing: For each tree that needs another test, its tests so far and the columns that it may use.
-        complete: The tests of the tree that only lacks its leaf values, if there is one.
-    """
-
-    multiplier: int
-    growing: Sequence[tuple[Sequence[Test], list[int]]]
-    complete: Sequence[Test] | None
-
-
 class Request(NamedTuple):
     """What one model needs from one pass.
 
     Attributes:
         unapplied: Its finished trees that the stored residuals do not include yet.
-        n_unmeasured: How many of the last of those still need the error after them.
-        lanes: Its unfinished trees.
+        growing: For each tree that needs another test, its tests so far and the columns that it may use.
+        complete: The tests of the tree that only lacks its leaf values, if there is one.
         absolute: Whether it minimises absolute rather than squared error.
-        row_sample: The share of training rows that a lane draws.
+        row_sample: The share of training rows that are drawn.
+        multiplier: An odd number that scrambles the rows' draws.
     """
 
     unapplied: Sequence[Tree]
-    n_unmeasured: int
-    lanes: Sequence[Lane]
+    growing: Sequence[tuple[Sequence[Test], list[int]]]
+    complete: Sequence[Test] | None
     absolute: bool
     row_sample: float
+    multiplier: int
 
 
 def leaf_numbers(matrix: np.ndarray, tests: Sequence[Test]) -> np.ndarray:
@@ -92,12 +81,24 @@ def sum_of_trees(matrix: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
     return total
 
 
-def predict(inputs: pa.Array, models: Sequence[Model]) -> pa.Array:
-    """For each list of inputs, the list of the models' predictions."""
-    matrix = _by_column(inputs)
-    by_model = [start + sum_of_trees(matrix, trees) for start, trees in models]
-    offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(models)
-    return pa.ListArray.from_arrays(offsets, np.column_stack(by_model).ravel())
+def predict(inputs: pa.Array, models: Sequence[Model], variants: Sequence[Mapping[int, float]]) -> pa.Array:
+    """For each list of inputs, the models' predictions for the first variant, then for the second, and so on.
+
+    The variants overwrite the same few inputs. Trees that test none of those are walked only once.
+    """
+    matrix, varied = _by_column(inputs).copy(), variants[0].keys()
+
+    def varies(tree: Tree) -> bool:
+        return any(column in varied for column, _ in tree[0])
+
+    shared = [start + sum_of_trees(matrix, filterfalse(varies, trees)) for start, trees in models]
+    results = []
+    for variant in variants:
+        for column, value in variant.items():
+            matrix[column] = value
+        results += [own + sum_of_trees(matrix, filter(varies, trees)) for own, (_, trees) in zip(shared, models)]
+    offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(results)
+    return pa.ListArray.from_arrays(offsets, np.column_stack(results).ravel())
 
 
 def error_sums(batches: Iterator[pa.RecordBatch], models: Mapping[int, Model]) -> Iterator[pa.RecordBatch]:
@@ -126,23 +127,18 @@ def pack(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iter
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
-def unpack(row: Mapping[str, bytes], n_models: int) -> Block:
-    """Turn a row of ``BLOCK_SCHEMA`` into a block in which every model's residuals are still the labels."""
+def unpack(row: Mapping[str, bytes], trees: Sequence[Sequence[Tree]]) -> Block:
+    """Turn a row of ``BLOCK_SCHEMA`` into a block with the residuals that each model's trees leave."""
     labels = np.frombuffer(row["labels"], np.float64)
+    bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, labels.size)
     return {
-        "bins": np.frombuffer(row["bins"], np.uint8).reshape(-1, labels.size),
-        "residuals": np.tile(labels, (n_models, 1)),
+        "bins": bins,
+        "residuals": np.stack([labels - sum_of_trees(bins, own) for own in trees]),
         "draws": np.frombuffer(row["draws"], np.uint64),
         "validates": np.frombuffer(row["validates"], np.bool_),
     }
 
 
-def apply_trees(block: Block, unapplied: Sequence[Sequence[Tree]]) -> Block:
-    """The block with each model's latest trees taken off its residuals."""
-    corrections = np.stack([sum_of_trees(block["bins"], trees) for trees in unapplied])
-    return {**block, "residuals": block["residuals"] - corrections}
-
-
 def tally(block: Block, requests: Mapping[int, Request], n_bins: np.ndarray) -> Tallies:
     """Answer every model's request for one block."""
     return {
@@ -161,33 +157,20 @@ def _by_column(inputs: pa.Array) -> np.ndarray:
 
 
 def _answer(block: Block, residuals: np.ndarray, request: Request, n_bins: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield the training and validation error sums after each unmeasured tree, and then lane by lane:
-
-    a split table per growing tree; the complete tree's leaf table; and how its leaves overlap with those of
-    each complete tree in an earlier lane.
-    """
-    validates, n_measured = block["validates"], len(request.unapplied) - request.n_unmeasured
-    residuals = residuals - sum_of_trees(block["bins"], request.unapplied[:n_measured])
-    for tree in request.unapplied[n_measured:]:
-        residuals -= sum_of_trees(block["bins"], [tree])
-        yield np.bincount(validates, np.abs(residuals), minlength=2)
+    """Yield the training and validation error sums, a split table per growing tree, and the complete tree's leaves."""
+    residuals = residuals - sum_of_trees(block["bins"], request.unapplied)
+    yield np.bincount(block["validates"], np.abs(residuals), minlength=2)
 
+    chances = (block["draws"] * np.uint64(request.multiplier)) >> np.uint64(32)
+    drawn = np.flatnonzero(~block["validates"] & (chances < int(request.row_sample * 2**32)))
+    bins, residuals = block["bins"].take(drawn, axis=1), residuals.take(drawn)
     summands = _grid_cells(residuals) if request.absolute else np.rint(residuals / _SUM_UNIT) * _SUM_UNIT
     gradients = (residuals > 0) if request.absolute else summands
-    earlier_leaves = []
-    for lane in request.lanes:
-        chances = (block["draws"] * np.uint64(lane.multiplier)) >> np.uint64(32)
-        drawn = np.flatnonzero(~validates & (chances < int(request.row_sample * 2**32)))
-        bins, drawn_gradients = block["bins"].take(drawn, axis=1), gradients.take(drawn)
-        for tests, columns in lane.growing:
-            yield _split_table(bins, drawn_gradients, tests, columns, n_bins[columns])
-        if lane.complete is not None:
-            all_leaves, n_leaves = leaf_numbers(block["bins"], lane.complete), 1 << len(lane.complete)
-            leaves = all_leaves.take(drawn).astype(np.intp)
-            yield _leaf_table(leaves, n_leaves, summands.take(drawn), request.absolute)
-            for others, n_others in earlier_leaves:
-                yield _cross_count(leaves, n_leaves, others.take(drawn), n_others)
-            earlier_leaves.append((all_leaves, n_leaves))
+    for tests, columns in request.growing:
+        yield _split_table(bins, gradients, tests, columns, n_bins[columns])
+    if request.complete is not None:
+        leaves = leaf_numbers(bins, request.complete).astype(np.intp)
+        yield _leaf_table(leaves, 1 << len(request.complete), summands, request.absolute)
 
 
 def _split_table(
@@ -214,7 +197,8 @@ def _split_table(
 def _leaf_table(leaves: np.ndarray, n_leaves: int, summands: np.ndarray, absolute: bool) -> np.ndarray:
     """By leaf: the rows per cell of ``RESIDUAL_GRID``, or for squared error their number and residual sum."""
     if absolute:
-        return _cross_count(leaves, n_leaves, summands, RESIDUAL_GRID.size - 1)
+        n_cells = RESIDUAL_GRID.size - 1
+        return _counts(leaves * n_cells + summands, (n_leaves, n_cells), most=leaves.size)
     return np.column_stack([np.bincount(leaves, minlength=n_leaves), np.bincount(leaves, summands, n_leaves)])
 
 
@@ -223,10 +207,6 @@ def _grid_cells(residuals: np.ndarray) -> np.ndarray:
     return steps.astype(np.intp) + _GRID_REACH
 
 
-def _cross_count(rows: np.ndarray, n_rows: int, columns: np.ndarray, n_columns: int) -> np.ndarray:
-    return _counts(rows * n_columns + columns, (n_rows, n_columns), most=rows.size)
-
-
 def _counts(cells: np.ndarray, shape: tuple[int, ...], most: int) -> np.ndarray:
     """How often each cell of a table occurs, in the narrowest type that holds ``most``."""
     return np.bincount(cells, minlength=math.prod(shape)).astype(np.min_scalar_type(most)).reshape(shape)

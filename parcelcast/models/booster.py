@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
@@ -80,13 +80,18 @@ def has_stalled(errors: Sequence[float], patience: int) -> bool:
     return len(errors) - best_round(errors) >= patience
 
 
-def predictions(boosters: Sequence[Booster], inputs: Column) -> Column:
-    """The list of each booster's prediction for a list of 32-bit ``inputs``, from one trip to Python."""
+def predictions(
+    boosters: Sequence[Booster], inputs: Column, variants: Sequence[Mapping[int, float]] = ({},)
+) -> Column:
+    """The list of each booster's prediction for a list of 32-bit ``inputs``, from one trip to Python.
+
+    With ``variants``, which give some inputs other values by their place, it lists them variant by variant.
+    """
     models = [_as_arrays(booster) for booster in boosters]
 
     @F.arrow_udf("array<double>")
     def boosted_trees(batch: pa.Array) -> pa.Array:
-        return predict(batch, models)
+        return predict(batch, models, variants)
 
     return boosted_trees(inputs)
 

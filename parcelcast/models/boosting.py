@@ -20,12 +20,13 @@ from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.concurrency import map_concurrently
 from parcelcast.limits import rows_per_task
 from parcelcast.models import blocks
+from parcelcast.models.binning import fit_bins
 from parcelcast.models.blocks import BLOCK_SCHEMA
 from parcelcast.models.booster import Booster
 from parcelcast.models.growth import Growth, Scales
@@ -34,15 +35,10 @@ from parcelcast.shipping import PickledOnce
 from parcelcast.sources import files
 from parcelcast.workspace import checkpoint
 
-MOST_BINS = 32
-
-# Bin edges and the label's scale come from about this many rows; the trees are fitted on all of them.
-_BINNING_SAMPLE_ROWS = 20_000
-
 # Every task returns a full set of tallies, so a task is only worth starting for thousands of rows.
 _LEAST_ROWS_PER_TASK = 15_000
 _REDUCER_FAN_IN = 8
-_PASSES_PER_CHECKPOINT = 16
+_PASSES_PER_REFRESH = 48
 _SECONDS_BETWEEN_SAVES = 30
 
 
@@ -84,22 +80,23 @@ def fit_boosters(examples: Examples, members: Sequence[BoostingSettings], folder
     """Train one model per entry of ``members``, all in the same passes over the examples.
 
     With a ``folder``, each model is saved there when it is finished and now and then before. A later call
-    trains only what is missing. A file is named for its examples and settings, so a model that was trained
-    on anything else is never picked up.
+    trains only what is missing. A file is named for its examples, bins and settings, so a model that was
+    trained on anything else is never picked up.
     """
-    spark, scales = examples.rows.sparkSession, _scales(examples)
+    if len({settings.max_bins for settings in members}) != 1:
+        raise ValueError("Models that are trained together must agree on max_bins")
+    spark, scales = examples.rows.sparkSession, _scales(examples, members[0].max_bins)
     growths = [Growth(settings, scales) for settings in members]
-    progress = _SavedProgress(spark, folder, examples.digest)
+    progress = _SavedProgress(spark, folder, [examples.digest, [edges.tolist() for edges in scales.edges]])
     progress.restore(growths)
     unfinished = {model: growth for model, growth in enumerate(growths) if not growth.is_done}
     if unfinished:
-        with _StoredBlocks(spark, _packed(examples, scales, len(members)), scales.n_bins) as stored:
+        with _StoredBlocks(spark, _packed(examples, scales), scales.n_bins) as stored:
             while unfinished:
+                stored.refresh([growth.hand_over_trees() for growth in growths])
                 map_concurrently(spark, partial(_run_passes, stored), _teams(unfinished, stored.n_passes_at_once))
                 progress.save(unfinished.values())
                 unfinished = {model: growth for model, growth in unfinished.items() if not growth.is_done}
-                if unfinished:
-                    stored.apply_trees([growth.hand_over_trees() for growth in growths])
     return [growth.booster() for growth in growths]
 
 
@@ -108,8 +105,8 @@ def _teams(growths: dict[int, Growth], n_teams: int) -> list[dict[int, Growth]]:
 
 
 def _run_passes(stored: _StoredBlocks, team: dict[int, Growth]) -> None:
-    """Train some models until they are done or the next checkpoint is due."""
-    for _ in range(_PASSES_PER_CHECKPOINT):
+    """Train some models until they are done or the stored residuals are due to be refreshed."""
+    for _ in range(_PASSES_PER_REFRESH):
         requests = {model: growth.next_request() for model, growth in team.items() if not growth.is_done}
         if not requests:
             return
@@ -117,38 +114,29 @@ def _run_passes(stored: _StoredBlocks, team: dict[int, Growth]) -> None:
             team[model].absorb(tallies)
 
 
-def _scales(examples: Examples) -> Scales:
-    """Each input's bin edges, and the label's median and spread, from quantiles of sampled training rows."""
-    one_in = math.ceil(examples.n_train / _BINNING_SAMPLE_ROWS)
-    sample = examples.rows.where(~F.col("validates") & (F.pmod(F.xxhash64("draw"), F.lit(one_in)) == 0))
-    numbers = F.array_prepend(F.col("inputs").cast("array<double>"), F.col("label"))
-    shares = np.linspace(0, 1, MOST_BINS + 1).tolist()
-    quantiles = sample.select(F.posexplode(numbers)).groupBy("pos").agg(F.percentile("col", shares)).collect()
-    label, *inputs = (np.array(row[1]) for row in sorted(quantiles))
-
-    narrow = (column.astype(np.float32) for column in inputs)
-    edges = [np.unique(column[column < column[-1]]) for column in narrow]
-    spread = label[3 * MOST_BINS // 4] - label[MOST_BINS // 4] or label[-1] - label[0] or 1.0
-    return Scales(edges, float(label[MOST_BINS // 2]), float(spread), examples.n_train, examples.n_valid)
+def _scales(examples: Examples, max_bins: int) -> Scales:
+    """Each input's bin edges, and the label's median and spread, from all training rows."""
+    edges, (least, low, median, high, most) = fit_bins(examples.rows.where("NOT validates"), examples.n_train, max_bins)
+    return Scales(edges, median, high - low or most - least or 1.0, examples.n_train, examples.n_valid)
 
 
-def _packed(examples: Examples, scales: Scales, n_models: int) -> RDD:
+def _packed(examples: Examples, scales: Scales) -> RDD:
     """The examples as blocks, spread evenly over tasks."""
     n_rows = examples.n_train + examples.n_valid
     n_cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(2, min(n_cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / rows_per_task(examples.rows)))
     scaled = examples.rows.withColumn("label", (F.col("label") - scales.start) / scales.spread)
     packed = scaled.repartition(n_tasks, "draw").mapInArrow(partial(blocks.pack, edges=scales.edges), BLOCK_SCHEMA)
-    return packed.rdd.map(partial(blocks.unpack, n_models=n_models))
+    return packed.rdd.map(Row.asDict)
 
 
 class _SavedProgress:
     """One file per model in a folder. Without a folder nothing is saved."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, examples_digest: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None, trained_on: list) -> None:
         self._spark = spark
         self._folder = folder
-        self._examples_digest = examples_digest
+        self._trained_on = trained_on
         self._last_saved = time.monotonic()
 
     def restore(self, growths: Iterable[Growth]) -> None:
@@ -167,49 +155,41 @@ class _SavedProgress:
             self._last_saved = time.monotonic()
 
     def _path(self, growth: Growth) -> str:
-        identity = json.dumps([self._examples_digest, MOST_BINS, asdict(growth.settings)])
+        identity = json.dumps([self._trained_on, asdict(growth.settings)])
         return f"{self._folder}/seed-{growth.settings.seed}-{hashlib.sha256(identity.encode()).hexdigest()[:32]}.json"
 
 
 class _StoredBlocks:
-    """Blocks that are cached for speed and checkpointed to shared storage, in case an executor is lost.
+    """Blocks that are cached with their residuals, and can be rebuilt from one checkpoint if an executor is lost.
 
     They are an RDD because hundreds of short passes would spend most of their time in query planning.
     """
 
-    def __init__(self, spark: SparkSession, rdd: RDD, n_bins: np.ndarray) -> None:
+    def __init__(self, spark: SparkSession, packed: RDD, n_bins: np.ndarray) -> None:
         # Passes for different models run side by side, so that no core idles while one pass is evaluated.
-        self.n_passes_at_once = max(2, 1 + spark.sparkContext.defaultParallelism // (rdd.getNumPartitions() + 1))
+        self.n_passes_at_once = max(2, 1 + spark.sparkContext.defaultParallelism // (packed.getNumPartitions() + 1))
         self._spark = spark
         self._tally = PickledOnce(partial(blocks.tally, n_bins=n_bins))
         self._add = PickledOnce(blocks.add_tallies)
-        self._rdd = self._stored(rdd)
-        self._reducer_levels = max(1, math.ceil(math.log(rdd.getNumPartitions(), _REDUCER_FAN_IN)))
+        self._packed = self._rdd = packed.persist(StorageLevel.MEMORY_AND_DISK)
+        self._reducer_levels = max(1, math.ceil(math.log(packed.getNumPartitions(), _REDUCER_FAN_IN)))
+        packed.checkpoint()
+        packed.count()
 
     def __enter__(self) -> _StoredBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._release()
+        """Free the cache and the checkpoint that this object wrote."""
+        self._rdd.unpersist()
+        file_system, own_checkpoint = files.locate(self._spark, self._packed.getCheckpointFile())
+        file_system.delete(own_checkpoint, True)
 
     def tally(self, requests: dict[int, blocks.Request]) -> blocks.Tallies:
         """Run one pass and return the tallies of all rows."""
         return self._rdd.map(partial(self._tally, requests=requests)).treeReduce(self._add, self._reducer_levels)
 
-    def apply_trees(self, unapplied: list[list[blocks.Tree]]) -> None:
-        """Store the blocks anew with up-to-date residuals."""
-        updated = self._stored(self._rdd.map(partial(blocks.apply_trees, unapplied=unapplied)))
-        self._release()
-        self._rdd = updated
-
-    @staticmethod
-    def _stored(rdd: RDD) -> RDD:
-        rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        rdd.count()
-        return rdd
-
-    def _release(self) -> None:
-        """Free the cache and the checkpoint that this object wrote."""
+    def refresh(self, trees: list[list[blocks.Tree]]) -> None:
+        """Have the next pass cache the blocks anew, with the residuals that these trees leave."""
         self._rdd.unpersist()
-        file_system, own_checkpoint = files.locate(self._spark, self._rdd.getCheckpointFile())
-        file_system.delete(own_checkpoint, True)
+        self._rdd = self._packed.map(partial(blocks.unpack, trees=trees)).persist(StorageLevel.MEMORY_AND_DISK)

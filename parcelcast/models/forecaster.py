@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,6 @@ from parcelcast.models.settings import BoostingSettings
 from parcelcast.operators.columns import columns_of_type, require_columns
 from parcelcast.operators.encoding import NO_FOLD, LabelMeans
 from parcelcast.operators.impute import fill_sentinel
-from parcelcast.operators.joins import Lookup
 from parcelcast.operators.medians import lower_median
 from parcelcast.operators.screening import FeatureSelection
 from parcelcast.operators.splits import validates
@@ -28,9 +27,6 @@ from parcelcast.sources import files
 PREDICTION = "prediction"
 ENCODING_FOLDS = 5
 
-# In an encoding, all rows of one entity together count for at most this many rows.
-_MOST_VOTES_PER_ENTITY = 4
-
 
 @dataclass(frozen=True)
 class Roles:
@@ -76,6 +72,15 @@ class FeatureSpace:
         listed = marked.withColumn(name, F.expr(f"CAST(array({inputs}) AS array<float>)"))
         return listed.drop(*self.features, *encodings.values())
 
+    def inputs_of(self, spark: SparkSession, variants: Sequence[Mapping[str, int]]) -> list[dict[int, float]]:
+        """For a few sets of values of the same few features: the inputs that they give, by place."""
+        lists = (self.features, self.numeric, self.encoded)
+        part = FeatureSpace(*(tuple(name for name in names if name in variants[0]) for names in lists), self.encoding)
+        values = [F.struct(*(F.lit(value).alias(name) for name, value in each.items())) for each in variants]
+        rows = spark.range(0, 1, 1, 1).select(F.posexplode(F.array(*values))).select("pos", "col.*")
+        places = [place for place, name in enumerate(self.input_features) if name in part.features]
+        return [dict(zip(places, row.inputs)) for row in sorted(part.with_inputs(rows, "inputs").collect())]
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -103,9 +108,8 @@ class TrainingSet:
         fold, above_median = fold_of(roles.entity, ENCODING_FOLDS), (F.col(roles.label) > median).cast("double")
         encoding = None
         if encoded:
-            marked = _with_entity_weight(fill_sentinel(training, encoded), roles.entity)
-            weight = F.col("_weight")
-            encoding = LabelMeans.fit(marked, encoded, above_median, fold=fold, n_folds=ENCODING_FOLDS, weight=weight)
+            marked = fill_sentinel(training, encoded)
+            encoding = LabelMeans.fit(marked, encoded, above_median, fold=fold, n_folds=ENCODING_FOLDS)
 
         space = FeatureSpace(selection.selected, numeric, encoded, encoding)
         listed = space.with_inputs(rows, "_inputs", held_out=F.when(is_valid, NO_FOLD).otherwise(fold))
@@ -139,6 +143,21 @@ class Forecaster:
         columns = dict(zip(self.member_columns, each)) if with_members else {}
         return scored.withColumns({**columns, PREDICTION: sum(each[1:], each[0]) / len(each)}).drop("_each")
 
+    def predict_variants(self, df: DataFrame, variants: Mapping[str, Mapping[str, int]]) -> DataFrame:
+        """Replace the features of a table with one prediction per variant, under the variant's name.
+
+        The variants supply the same few features that ``df`` lacks, such as the parts of a date. Each row is still
+        encoded and sent to Python only once.
+        """
+        supplied = list(variants.values())
+        completed = df.withColumns({name: F.lit(value) for name, value in supplied[0].items()})
+        inputs = self.space.with_inputs(completed, "_each")
+        each = predictions(self.members, F.col("_each"), self.space.inputs_of(df.sparkSession, supplied))
+        n = len(self.members)
+        sums = (" + ".join(f"_each[{place * n + member}]" for member in range(n)) for place in range(len(variants)))
+        means = {name: F.expr(total) / n for name, total in zip(variants, sums)}
+        return inputs.withColumn("_each", each).withColumns(means).drop("_each")
+
     def errors_by_round(self, df: DataFrame, label: str, by: str) -> DataFrame:
         """Per ``seed``, ``iteration`` and text in ``by``: the ``mae`` of that member cut to so many trees.
 
@@ -186,12 +205,3 @@ class Forecaster:
         encoding = LabelMeans.load(spark, f"{path}/{saved['encoding']}") if saved["encoding"] else None
         space = FeatureSpace(tuple(saved["features"]), tuple(saved["numeric"]), tuple(saved["encoded"]), encoding)
         return cls(space, tuple(map(Booster.from_json, saved["members"])))
-
-
-def _with_entity_weight(rows: DataFrame, entity: str) -> DataFrame:
-    """Add ``_weight``, so that one much-repeated entity does not decide the encodings of all its levels."""
-    excess = F.col("count") / _MOST_VOTES_PER_ENTITY
-    # Powers of two keep the weighted sums exact, and so the same in every run.
-    weight = F.pow(0.5, F.ceil(F.log2(excess))).alias("_weight")
-    repeated = rows.groupBy(entity).count().where(excess > 1).select(entity, weight)
-    return Lookup(repeated, [entity]).attach(rows).fillna({"_weight": 1.0})

@@ -15,6 +15,8 @@ from parcelcast.sources.files import write_json
 from parcelcast.sources.sinks import write_table
 from parcelcast.workspace import checkpoint
 
+_CURVE_SCHEMA = "iteration int, column_name string, train_mae double, valid_mae double"
+
 
 @dataclass(frozen=True)
 class GroupMedianModel:
@@ -41,34 +43,35 @@ def boost_group_medians(
 ) -> GroupMedianModel:
     """Cycle through ``columns``, each time adding ``rate`` times every value's median training residual.
 
-    ``df`` holds labelled rows with a ``split``. Null is a value like any other.
+    ``df`` holds labelled rows with a ``split``. Null is a value like any other. The rows are stored once; residuals
+    come from one table of summed effects per column.
     """
     if iterations < 1 or not columns:
         raise ValueError("Boosting needs at least one iteration and one column")
-    residual = F.col(label) - F.col("_prediction")
     rows = checkpoint(df.select(label, SPLIT, *columns))
     start = lower_median(rows.where(~validates()), label)
-    rows = rows.withColumn("_prediction", F.lit(start).cast("double"))
+    summed_effects: dict[str, Lookup] = {}
 
-    stages, steps = [rows.withColumns({"iteration": F.lit(0), "column_name": F.lit(None).cast("string")})], []
-    for iteration, column in enumerate(islice(cycle(columns), iterations), start=1):
-        residuals = rows.where(~validates()).select(column, residual.alias("_residual"))
-        medians = lower_medians(residuals, "_residual", [column])
-        step = Lookup(medians.select(column, (rate * F.col("median")).alias("effect")), [column])
-        moved = F.col("_prediction") + F.coalesce("effect", F.lit(0.0))
-        rows = checkpoint(step.attach(rows).withColumn("_prediction", moved).drop("effect"))
+    def with_residuals() -> DataFrame:
+        effects, attached = [], rows
+        for place, lookup in enumerate(summed_effects.values()):
+            attached = lookup.attach(attached).withColumnRenamed("effect", f"_effect_{place}")
+            effects.append(F.coalesce(f"_effect_{place}", F.lit(0.0)))
+        return attached.withColumn("_residual", F.col(label) - sum(effects, F.lit(start).cast("double")))
 
-        name = F.lit(column).alias("column_name")
-        stages.append(rows.select("*", F.lit(iteration).alias("iteration"), name))
-        steps.append(step.table.select(name, F.col(column).cast("string").alias("level"), "effect"))
+    errors = [F.avg(F.when(part, F.abs("_residual"))) for part in (~validates(), validates())]
+    curve = [(0, None, *with_residuals().agg(*errors).first())]
+    for iteration, column in enumerate(islice(cycle(columns), iterations), start=1):
+        medians = lower_medians(with_residuals().where(~validates()), "_residual", [column])
+        steps = medians.select(column, (rate * F.col("median")).alias("effect"))
+        if column in summed_effects:
+            steps = steps.union(summed_effects[column].table).groupBy(column).agg(F.sum("effect").alias("effect"))
+        summed_effects[column] = Lookup(steps, [column])
+        curve.append((iteration, column, *with_residuals().agg(*errors).first()))
 
-    effects = reduce(DataFrame.union, steps).groupBy("column_name", "level").agg(F.sum("effect").alias("effect"))
-    curve = (
-        reduce(DataFrame.unionByName, stages)
-        .groupBy("iteration", "column_name")
-        .agg(
-            F.avg(F.when(~validates(), F.abs(residual))).alias("train_mae"),
-            F.avg(F.when(validates(), F.abs(residual))).alias("valid_mae"),
-        )
+    tables = (
+        lookup.table.select(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("level"), "effect")
+        for name, lookup in summed_effects.items()
     )
-    return GroupMedianModel(start, effects, curve)
+    effects = reduce(DataFrame.union, tables)
+    return GroupMedianModel(start, effects, df.sparkSession.createDataFrame(curve, _CURVE_SCHEMA))

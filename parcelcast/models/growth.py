@@ -1,20 +1,20 @@
 """The decisions of training, taken from tallies that Spark has summed over all rows.
 
-Growing one tree at a time takes a pass over the data for each of its levels. Here trees move through *lanes*,
-like an assembly line: a pass gives a lane's oldest tree its leaf values and each younger one another test, so
-every lane finishes a tree per pass. A tree's tests are therefore chosen a few passes ahead of its turn. Its
-leaf values fit the residuals that all earlier trees leave, those finished in the same pass included.
+Growing one tree at a time takes a pass over the data for each of its levels. Unless the settings ask for that, trees
+move along an assembly line: a pass gives the oldest its leaf values and each younger one another test, so every pass
+finishes one tree. A tree's tests are then chosen a few rounds ahead of its turn, but its leaf values always fit the
+residuals that all earlier trees leave.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
 import numpy as np
 
-from parcelcast.models.blocks import RESIDUAL_GRID, Lane, Request, Test, Tree
+from parcelcast.models.blocks import RESIDUAL_GRID, Request, Test, Tree
 from parcelcast.models.booster import Booster, Round, has_stalled
 from parcelcast.models.settings import BoostingSettings
 
@@ -65,36 +65,49 @@ class Growth:
         self.is_done = False
         self._scales = scales
         self._rounds: list[Round] = []
-        self._n_turns = 0
-        self._lanes: list[list[_Sapling]] = [[] for _ in range(settings.n_lanes)]
-        self._unmeasured: list[_Sapling] = []
-        self._unapplied: list[Tree] = []
+        self._n_started = 0
+        self._saplings: list[_Sapling] = []
+        self._unmeasured: _Sapling | None = None
+        self._trees: list[Tree] = []
+        self._n_applied = 0
 
     def next_request(self) -> Request:
-        """Start a tree in every lane, while there are trees left, and say what the coming pass must tally."""
-        lanes = [self._advance(saplings) for saplings in self._lanes]
-        absolute = self.settings.loss == "absolute"
-        return Request(self._unapplied, len(self._unmeasured), lanes, absolute, self.settings.row_sample)
+        """Start a tree if one is due, and say what the coming pass must tally."""
+        settings, saplings = self.settings, self._saplings
+        if self._n_started < settings.rounds and not (settings.sequential and saplings):
+            usable = np.flatnonzero(self._scales.n_bins > 1)
+            columns = np.random.default_rng([settings.seed, self._n_started, 1]).permutation(usable)
+            n_columns = math.ceil(settings.column_sample * usable.size)
+            saplings.append(_Sapling(columns[:n_columns].tolist(), settings.depth))
+            self._n_started += 1
+        growing = [(sapling.tests, sapling.columns) for sapling in saplings if sapling.levels_left]
+        return Request(
+            unapplied=self._trees[self._n_applied :],
+            growing=growing,
+            complete=saplings[0].tests if len(growing) < len(saplings) else None,
+            absolute=settings.loss == "absolute",
+            row_sample=settings.row_sample,
+            multiplier=int(np.random.default_rng([settings.seed, len(self._trees)]).integers(1 << 63)) * 2 + 1,
+        )
 
     def absorb(self, tallies: Sequence[np.ndarray]) -> None:
         """Take in the answer to the last request, moving every unfinished tree one step on."""
-        tables = (np.asarray(table, float) for table in tallies)
-        while self._unmeasured:
-            self._record_round(self._unmeasured.pop(0), next(tables))
-            if self.is_done:
-                return
-        for saplings in self._lanes:
-            complete = saplings.pop(0) if saplings and not saplings[0].levels_left else None
-            for sapling in saplings:
-                self._add_test(sapling, next(tables))
-            if complete:
-                self._fit_leaves(complete, tables)
+        error_sums, *tables = (np.asarray(table, float) for table in tallies)
+        if self._unmeasured:
+            self._record_round(self._unmeasured, error_sums)
+        saplings = self._saplings
+        self._unmeasured = saplings.pop(0) if saplings and not saplings[0].levels_left else None
+        for sapling, table in zip(saplings, tables):
+            self._add_test(sapling, table)
+        if self._unmeasured:
+            values = self.settings.rate * leaf_values(tables[-1], self.settings)
+            self._unmeasured.values = values.tolist()
+            self._trees.append((self._unmeasured.tests, values))
 
     def hand_over_trees(self) -> list[Tree]:
-        """Return the trees measured since the last call; the caller takes them off the stored residuals."""
-        n_measured = len(self._unapplied) - len(self._unmeasured)
-        trees, self._unapplied = self._unapplied[:n_measured], self._unapplied[n_measured:]
-        return trees
+        """Return all finished trees; the caller stores the residuals that they leave."""
+        self._n_applied = len(self._trees)
+        return [] if self.is_done else list(self._trees)
 
     def booster(self) -> Booster:
         """The model of the rounds so far."""
@@ -104,8 +117,12 @@ class Growth:
 
     def to_json(self) -> dict[str, Any]:
         """The model so far and, between two passes of an unfinished one, the trees on their way."""
-        lanes = [list(map(vars, saplings)) for saplings in self._lanes]
-        on_their_way = {"n_turns": self._n_turns, "lanes": lanes, "unmeasured": list(map(vars, self._unmeasured))}
+        on_their_way = {
+            "n_started": self._n_started,
+            "saplings": list(map(vars, self._saplings)),
+            "unmeasured": self._unmeasured and vars(self._unmeasured),
+            "trees": [(tests, values.tolist()) for tests, values in self._trees],
+        }
         return {"model": self.booster().to_json(), "unfinished": None if self.is_done else on_their_way}
 
     def resume(self, saved: dict[str, Any]) -> None:
@@ -113,23 +130,10 @@ class Growth:
         self._rounds = list(Booster.from_json(saved["model"]).rounds)
         self.is_done = (unfinished := saved["unfinished"]) is None
         if unfinished:
-            self._n_turns = unfinished["n_turns"]
-            self._lanes = [[_Sapling(**sapling) for sapling in saplings] for saplings in unfinished["lanes"]]
-            self._unmeasured = [_Sapling(**sapling) for sapling in unfinished["unmeasured"]]
-            self._unapplied = [(entry.tests, np.array(entry.values) / self._scales.spread) for entry in self._rounds]
-            self._unapplied += [(sapling.tests, np.array(sapling.values)) for sapling in self._unmeasured]
-
-    def _advance(self, saplings: list[_Sapling]) -> Lane:
-        settings = self.settings
-        random = np.random.default_rng([settings.seed, self._n_turns])
-        multiplier = int(random.integers(1 << 63)) * 2 + 1
-        if self._n_turns < settings.rounds:
-            usable = np.flatnonzero(self._scales.n_bins > 1)
-            columns = random.permutation(usable)[: math.ceil(settings.column_sample * usable.size)]
-            saplings.append(_Sapling(columns.tolist(), settings.depth))
-        self._n_turns += 1
-        growing = [(sapling.tests, sapling.columns) for sapling in saplings if sapling.levels_left]
-        return Lane(multiplier, growing, saplings[0].tests if len(growing) < len(saplings) else None)
+            self._n_started = unfinished["n_started"]
+            self._saplings = [_Sapling(**sapling) for sapling in unfinished["saplings"]]
+            self._unmeasured = unfinished["unmeasured"] and _Sapling(**unfinished["unmeasured"])
+            self._trees = [(tests, np.array(values)) for tests, values in unfinished["trees"]]
 
     def _add_test(self, sapling: _Sapling, table: np.ndarray) -> None:
         sapling.levels_left -= 1
@@ -137,16 +141,6 @@ class Growth:
             sapling.tests.append(found[0])
             sapling.gains.append(found[1])
 
-    def _fit_leaves(self, sapling: _Sapling, tables: Iterator[np.ndarray]) -> None:
-        leaf_table = next(tables)
-        already_corrected = np.zeros(len(leaf_table))
-        for earlier in self._unmeasured:
-            already_corrected += (next(tables) * earlier.values).sum(axis=1)
-        values = self.settings.rate * leaf_values(leaf_table, already_corrected, self.settings)
-        sapling.values = values.tolist()
-        self._unmeasured.append(sapling)
-        self._unapplied.append((sapling.tests, values))
-
     def _record_round(self, tree: _Sapling, error_sums: np.ndarray) -> None:
         scales, patience = self._scales, self.settings.patience
         sizes = scales.n_train, scales.n_valid
@@ -188,20 +182,16 @@ def best_test(
     return (columns[place], int(best - starts[place])), float(gains[best])
 
 
-def leaf_values(table: np.ndarray, already_corrected: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Each leaf's median or mean residual, shrunk by the leaf penalty (Friedman, 2001).
-
-    ``already_corrected`` is the sum, over each leaf's rows, of what other trees have taken off the residuals
-    since they were tallied. Its mean moves a leaf's mean exactly, and its median very nearly.
-    """
+def leaf_values(table: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Each leaf's median or mean residual, shrunk by the leaf penalty (Friedman, 2001)."""
     absolute = settings.loss == "absolute"
     sizes = table.sum(axis=1) if absolute else table[:, 0]
-    groups = _merge_small_leaves(sizes, settings.min_leaf_rows)
-    cells = groups[:, None] * table.shape[1] + np.arange(table.shape[1])
-    merged = np.bincount(cells.ravel(), table.ravel(), table.size).reshape(table.shape)
-    n, corrected = (np.bincount(groups, by_leaf, len(table)) for by_leaf in (sizes, already_corrected))
+    remaining, groups = np.unique(_merge_small_leaves(sizes, settings.min_leaf_rows), return_inverse=True)
+    merged, n = np.zeros((len(remaining), table.shape[1])), np.bincount(groups, sizes)
+    for leaf in np.flatnonzero(sizes):
+        merged[groups[leaf]] += table[leaf]
     pull = n * _grid_medians(merged) if absolute else merged[:, 1]
-    return ((pull - corrected) / np.maximum(n + settings.l2, 1))[groups]
+    return (pull / np.maximum(n + settings.l2, 1))[groups]
 
 
 def _merge_small_leaves(sizes: np.ndarray, least: int) -> np.ndarray:

@@ -6,10 +6,12 @@ measures error and gradient at a grid of lines; every gradient cuts a piece off
 proves that the best line is good enough, which reweighted least squares cannot do.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.operators.joins import Lookup
@@ -38,52 +40,86 @@ def least_absolute_lines(df: DataFrame, x: str, y: str, by: Sequence[str], toler
     if not by:
         return least_absolute_lines(df.withColumn("_all", F.lit(0)), x, y, ["_all"], tolerance).drop("_all")
     pairs = df.select(*by, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    points = checkpoint(pairs.dropna(subset=["x", "y"]))
-
-    advance = F.udf(lambda search, measured: _advance(search, measured, tolerance), _SEARCH_TYPE, useArrow=True)
-    groups = checkpoint(_first_polygons(points, by).withColumn("search", advance("search", F.lit(None))))
+    points = pairs.dropna(subset=["x", "y"])
+    listed = points.select(*by, F.array("x").alias("x"), F.array("y").alias("y"))
+    blocks = checkpoint(points.mapInArrow(_pack, listed.schema))
+
+    @F.arrow_udf(_SEARCH_TYPE)
+    def advance(searches: pa.Array, measured: pa.Array) -> pa.Array:
+        states = zip(searches.to_pylist(), measured.to_pylist())
+        return pa.array([_advance(*state, tolerance) for state in states], searches.type)
+
+    started = _first_polygons(blocks.select(*by, F.inline(F.arrays_zip("x", "y"))), by)
+    groups = checkpoint(started.withColumn("search", advance("search", "search.trials")))
+    n_stored = None
     for _ in range(_MOST_PASSES):
-        trials = groups.select(*by, "mean_x", F.explode("search.trials").alias("trial"))
-        if trials.isEmpty():
+        unfinished = groups.where(F.size("search.trials") > 0)
+        n_wanted = unfinished.agg(F.sum("n_rows")).first()[0]
+        if not n_wanted:
             intercept = F.col("search.level") - F.col("search.slope") * F.col("mean_x")
             return groups.select(*by, "n_rows", "search.slope", intercept.alias("intercept"), "search.mae")
-        together = groups.unionByName(_measure(points, trials, by), allowMissingColumns=True).groupBy(*by)
+        trials = Lookup(unfinished.select(*by, "mean_x", F.to_json("search.trials").alias("trials")), by)
+        n_stored = n_stored or n_wanted
+        if 4 * n_wanted <= n_stored:
+            # Most stored points belong to finished groups.
+            blocks = checkpoint(trials.attach(blocks).dropna(subset="trials").select(*listed.columns))
+            n_stored = n_wanted
+        tried = _measure(trials.attach(blocks).dropna(subset="trials"), by)
+        together = groups.unionByName(tried, allowMissingColumns=True).groupBy(*by)
         kept = [F.first(name, ignorenulls=True).alias(name) for name in ("n_rows", "mean_x", "search")]
         measured = together.agg(*kept, F.collect_list("measured").alias("measured"))
         groups = checkpoint(measured.withColumn("search", advance("search", "measured")).drop("measured"))
     raise RuntimeError(f"The search for lines did not end within {_MOST_PASSES} passes")
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch and group, with the lists of its x and y."""
+    for batch in batches:
+        keys = batch.schema.names[:-2]
+        lists = pa.table(batch).group_by(keys, use_threads=False).aggregate([("x", "list"), ("y", "list")])
+        yield from lists.select([*keys, "x_list", "y_list"]).rename_columns(batch.schema.names).to_batches()
+
+
 def _first_polygons(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """A box that must hold the best line, since that line is no worse than the flat one at the mean y."""
     reach = F.stddev_pop("y") + _ABSOLUTE_TOLERANCE
     steepest = 3 * reach * (F.max("x") - F.min("x")) / F.nullif(F.var_pop("x"), F.lit(0.0))
     signs = ((-1, -1), (1, -1), (1, 1), (-1, 1))
     box = F.array(*[F.array(F.avg("y") + up * reach, rising * steepest) for up, rising in signs])
+    search = F.struct(F.lit(np.inf), F.lit(None), F.lit(None), box, F.array()).cast(_SEARCH_TYPE)
     groups = points.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.avg("x").alias("mean_x"),
-        F.struct(F.lit(np.inf).alias("mae"), box.alias("polygon")).alias("search"),
+        search.alias("search"),
         (F.min("x") < F.max("x")).alias("varies"),
     )
     return groups.where("varies").drop("varies")
 
 
-def _measure(points: DataFrame, trials: DataFrame, by: Sequence[str]) -> DataFrame:
+def _measure(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each trial line of each group: its error, the line, and the error's gradient there."""
-    lines = trials.select(*by, "mean_x", F.col("trial")[0].alias("level"), F.col("trial")[1].alias("slope"))
-    offset = F.col("x") - F.col("mean_x")
-    excess = F.col("level") + F.col("slope") * offset - F.col("y")
-    side = F.signum(excess)
-    measured = F.array(F.avg(F.abs(excess)), "level", "slope", F.avg(side), F.avg(side * offset))
-    tried = Lookup(lines, by).attach(points).dropna(subset="level")
-    return tried.groupBy(*by, "level", "slope").agg(measured.alias("measured")).select(*by, "measured")
-
 
-def _advance(search: Row, measured: list[list[float]] | None, tolerance: float) -> dict[str, object]:
+    @F.arrow_udf("array<array<double>>")
+    def line_sums(xs: pa.Array, ys: pa.Array, means: pa.Array, trials: pa.Array) -> pa.Array:
+        sums = []
+        for x, y, mean_x, lines in zip(xs, ys, means.to_pylist(), trials.to_pylist()):
+            offsets, lines = x.values.to_numpy() - mean_x, np.array(json.loads(lines))
+            excess = lines[:, :1] + lines[:, 1:] * offsets - y.values.to_numpy()
+            sides = np.sign(excess)
+            columns = np.abs(excess).sum(axis=1), lines, sides.sum(axis=1), sides @ offsets
+            sums.append(np.column_stack(columns).tolist())
+        return pa.array(sums, pa.list_(pa.list_(pa.float64())))
+
+    sums = F.explode(line_sums("x", "y", "mean_x", "trials")).alias("sums")
+    error, level, slope, *gradient = (F.col("sums")[place] for place in range(5))
+    by_line = blocks.select(*by, F.size("x").alias("n"), sums).groupBy(*by, level.alias("level"), slope.alias("slope"))
+    means = [F.sum(total) / F.sum("n") for total in (error, *gradient)]
+    return by_line.agg(F.array(means[0], level, slope, *means[1:]).alias("measured")).select(*by, "measured")
+
+
+def _advance(state: dict, measured: list[list[float]], tolerance: float) -> dict:
     """One group's search after a pass: its best line, what is left of its polygon, and the lines to try next."""
-    state = search.asDict()
-    measured = sorted(map(tuple, () if measured is None else measured))
+    measured = sorted(measured)
     if measured and measured[0][0] < state["mae"]:
         state["mae"], state["level"], state["slope"] = measured[0][:3]
 

@@ -6,12 +6,9 @@ from dataclasses import dataclass, replace
 
 LOSSES = ("absolute", "squared")
 
-# A row's leaf number must fit in one byte.
+# A row's leaf number and its bin numbers must each fit in one byte.
 MOST_DEPTH = 8
-
-# By default the trees of one pass correct at most this share of the residuals between them.
-_RATE_PER_PASS = 0.175
-_MOST_DEFAULT_LANES = 10
+MOST_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -29,8 +26,9 @@ class BoostingSettings:
         column_sample: The share of columns that each tree may test.
         patience: Stop after this many rounds without a lower validation error.
         seed: Decides both samples, and so sets the members of an ensemble apart.
-        trees_per_pass: How many trees one pass over the data finishes. More of them mean fewer passes, but
-            tests that are chosen on older residuals. By default it follows from the rate: five at a rate of 0.03.
+        max_bins: The most ranges that an input's values are cut into.
+        sequential: Grow each tree only when the one before is finished, which takes ``depth + 1`` passes over the data
+            per tree. Otherwise a pass finishes one tree, whose tests were chosen in the ``depth`` passes before.
     """
 
     loss: str = "absolute"
@@ -40,10 +38,11 @@ class BoostingSettings:
     l2: float = 3.0
     min_leaf_rows: int = 1
     row_sample: float = 0.8
-    column_sample: float = 0.5
+    column_sample: float = 1.0
     patience: int | None = None
     seed: int = 0
-    trees_per_pass: int | None = None
+    max_bins: int = 32
+    sequential: bool = False
 
     def __post_init__(self) -> None:
         requirements = {
@@ -57,17 +56,12 @@ class BoostingSettings:
             "column_sample must be above 0 and at most 1": 0 < self.column_sample <= 1,
             "patience must be at least 1": self.patience is None or self.patience >= 1,
             "seed must not be negative": self.seed >= 0,
-            "trees_per_pass must be at least 1": self.trees_per_pass is None or self.trees_per_pass >= 1,
+            f"max_bins must be from 2 to {MOST_BINS}": 2 <= self.max_bins <= MOST_BINS,
         }
         broken = [requirement for requirement, met in requirements.items() if not met]
         if broken:
             raise ValueError("; ".join(broken))
 
-    @property
-    def n_lanes(self) -> int:
-        """How many trees one pass finishes."""
-        return self.trees_per_pass or max(1, min(int(round(_RATE_PER_PASS / self.rate, 6)), _MOST_DEFAULT_LANES))
-
     def ensemble(self, n_members: int) -> list[BoostingSettings]:
         """Settings for members that differ only by seed, counting up from this one."""
         if n_members < 1:

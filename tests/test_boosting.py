@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from parcelcast import limits
 from parcelcast.models import blocks, boosting
+from parcelcast.models.binning import fit_bins
 from parcelcast.models.booster import Booster, best_round, has_stalled, predictions
 from parcelcast.models.boosting import Examples, fit_boosters
 from parcelcast.models.settings import BoostingSettings
 from tests.support import assert_same_rows, column_of, frame
 
 N_ROWS, N_TRAIN = 900, 700
-UNSAMPLED = BoostingSettings(rounds=10, depth=3, rate=0.1, l2=2.0, row_sample=1.0, column_sample=1.0, trees_per_pass=5)
-SAMPLED = BoostingSettings(rounds=60, depth=4, rate=0.1, trees_per_pass=5)
+UNSAMPLED = BoostingSettings(rounds=10, depth=3, rate=0.1, l2=2.0, row_sample=1.0)
+SAMPLED = BoostingSettings(rounds=60, depth=4, rate=0.1, column_sample=0.5)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,8 @@ def fitted(spark, data):
     members = {
         "squared": replace(UNSAMPLED, loss="squared"),
         "absolute": UNSAMPLED,
+        "sequential_squared": replace(UNSAMPLED, loss="squared", sequential=True),
+        "sequential_absolute": replace(UNSAMPLED, sequential=True),
         "large_leaves": replace(UNSAMPLED, loss="squared", depth=5, min_leaf_rows=40),
         "sampled": SAMPLED,
         "other_seed": replace(SAMPLED, seed=1),
@@ -69,20 +72,24 @@ def fitted(spark, data):
     return dict(zip(members, fit_boosters(examples_of(spark, *data), list(members.values()))))
 
 
-@pytest.mark.parametrize("loss", ["squared", "absolute"])
-def test_first_tree_takes_the_best_test_at_every_level(fitted, data, loss):
-    booster, inputs, labels = fitted[loss], data[0][:N_TRAIN], data[1][:N_TRAIN]
-    gradient = labels - booster.start if loss == "squared" else np.where(labels > booster.start, 1.0, -1.0)
+@pytest.mark.parametrize("name", ["squared", "absolute", "sequential_squared", "sequential_absolute"])
+def test_every_tree_takes_the_best_test_at_every_level(fitted, data, name):
+    booster, inputs, labels = fitted[name], data[0][:N_TRAIN], data[1][:N_TRAIN]
+    settings = booster.settings
+    history = [before for _, _, before, _ in replay(booster, inputs, labels)]
+    every_test = [(column, cut) for column, edges in enumerate(booster.edges) for cut in range(len(edges))]
 
-    def score(tests):
+    def score(tests, residuals):
         leaves = leaves_of(booster, inputs, tests)
-        return (np.bincount(leaves, gradient) ** 2 / (np.bincount(leaves) + UNSAMPLED.l2)).sum()
+        gradient = residuals if settings.loss == "squared" else np.where(residuals > 0, 1.0, -1.0)
+        return (np.bincount(leaves, gradient) ** 2 / (np.bincount(leaves) + settings.l2)).sum()
 
-    every_test = [(column, cut) for column, edges in enumerate(booster.edges) for cut in range(len(edges))]
-    chosen = booster.rounds[0].tests
-    assert len(chosen) == UNSAMPLED.depth
-    for level in range(len(chosen)):
-        assert score(chosen[: level + 1]) == pytest.approx(max(score([*chosen[:level], test]) for test in every_test))
+    for number, entry in enumerate(booster.rounds):
+        assert len(entry.tests) == settings.depth
+        for level in range(settings.depth):
+            residuals = history[number if settings.sequential else max(number + level - settings.depth, 0)]
+            best = max(score([*entry.tests[:level], test], residuals) for test in every_test)
+            assert score(entry.tests[: level + 1], residuals) == pytest.approx(best)
 
 
 def test_every_squared_error_leaf_fits_the_residuals_of_all_earlier_trees(fitted, data):
@@ -93,12 +100,13 @@ def test_every_squared_error_leaf_fits_the_residuals_of_all_earlier_trees(fitted
         assert set(values[sizes == 0]) <= set(values[sizes > 0]), "an empty leaf takes the value of its neighbour"
 
 
-def test_absolute_error_leaves_lie_near_the_median_residual(fitted, data):
-    for entry, leaves, residuals, _ in replay(fitted["absolute"], data[0][:N_TRAIN], data[1][:N_TRAIN]):
+@pytest.mark.parametrize("name", ["absolute", "sequential_absolute"])
+def test_absolute_error_leaves_are_the_median_residual(fitted, data, name):
+    for entry, leaves, residuals, _ in replay(fitted[name], data[0][:N_TRAIN], data[1][:N_TRAIN]):
         for leaf in np.unique(leaves):
             own = residuals[leaves == leaf]
             centre = entry.values[leaf] / UNSAMPLED.rate * (own.size + UNSAMPLED.l2) / own.size
-            assert centre == pytest.approx(np.median(own), rel=0.2, abs=0.03)
+            assert centre == pytest.approx(np.median(own), rel=0.01, abs=0.001)
 
 
 def test_no_leaf_is_smaller_than_allowed(fitted, data):
@@ -167,7 +175,7 @@ def test_training_survives_the_loss_of_every_cached_block_and_cleans_up(spark, f
         return tally(stored, *arguments)
 
     monkeypatch.setattr(boosting._StoredBlocks, "tally", tally_after_loss)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 3)
     examples, shared = examples_of(spark, *data), Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
     (booster,) = fit_boosters(examples, [fitted["shorter"].settings])
@@ -180,12 +188,12 @@ def test_stopped_training_goes_on_with_only_what_is_missing(spark, fitted, data,
 
     def tally_until_stopped(stored, requests):
         passes.extend(requests)
-        if passes.count(1) == 14:
+        if passes.count(1) == 62:
             raise InterruptedError
         return tally(stored, requests)
 
     monkeypatch.setattr(boosting._StoredBlocks, "tally", tally_until_stopped)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 6)
+    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 6)
     monkeypatch.setattr(boosting, "_SECONDS_BETWEEN_SAVES", 0)
     uninterrupted = [fitted["shorter"], fitted["other_seed"]]
     members = [booster.settings for booster in uninterrupted]
@@ -236,8 +244,28 @@ def test_examples_need_labels_and_training_rows(spark):
         examples_of(spark, np.ones((2, 1)), [1.0, 2.0], n_train=0)
 
 
-def test_higher_rates_finish_fewer_trees_per_pass():
-    assert [BoostingSettings(rate=rate).n_lanes for rate in (0.001, 0.03, 0.035, 0.1, 1)] == [10, 5, 5, 1, 1]
+def test_the_known_values_of_a_sparse_input_and_a_rare_flag_are_learned(spark):
+    random, n_rows = np.random.default_rng(1), 70_000
+    is_known, has_flag = random.random(n_rows) < 0.03, np.arange(n_rows) == 12_345
+    sparse = np.where(is_known, random.uniform(0, 100, n_rows), -999)
+    inputs, labels = np.column_stack([sparse, has_flag]).astype(np.float32), is_known * sparse + 500.0 * has_flag
+    settings = BoostingSettings(loss="squared", rounds=4, depth=5, rate=1, l2=0, row_sample=1, sequential=True)
+    (booster,) = fit_boosters(examples_of(spark, inputs, labels, n_rows), [settings])
+    errors = np.abs(list(replay(booster, inputs, labels))[-1][-1])
+    assert errors[is_known].mean() < 3 and errors[has_flag] < 1
+
+
+@pytest.mark.parametrize("max_bins", [2, 10, 64])
+def test_bins_single_out_dominant_values_and_share_the_rest_evenly(spark, max_bins):
+    ramp = np.arange(1_000.0)
+    columns = [ramp, ramp % 10, np.where(ramp < 900, -999, ramp), np.where(ramp % 2, 500.5, ramp), np.ones(1_000)]
+    edges, quartiles = fit_bins(rows_of(spark, np.column_stack(columns), ramp), 1_000, max_bins)
+    even, few, marked, spiked, constant = (np.bincount(cuts.searchsorted(each)) for cuts, each in zip(edges, columns))
+    assert quartiles == [0, 249, 499, 749, 999] and max(map(len, edges)) < max_bins
+    assert len(even) == max_bins and np.ptp(even) <= 1 and constant.tolist() == [1_000]
+    if max_bins >= 10:
+        assert few.tolist() == [100] * 10 and 500 in spiked
+        assert marked[0] == 900 and len(marked) >= max_bins - 1 and np.ptp(marked[1:]) <= 1
 
 
 def test_settings_are_checked():
