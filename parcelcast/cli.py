@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from parcelcast.plans import (
     feature_choice,
     loading,
     modelling,
+    operations,
     profiling,
     submissions,
     tuning,
@@ -33,6 +35,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     submissions,
+    operations,
     loading,
     profiling,
     cleaning,
@@ -48,22 +51,22 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by name: the public functions from ``(spark, data_dir, ...)`` to a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job, store its result as ``<output>/results/<job>`` and show the first rows."""
-    parser = build_parser()
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
     name, output = arguments["job"], arguments["output"]
-    job = all_jobs()[name]
+    job = all_jobs(modules)[name]
     try:
         options = job_options(job, arguments)
     except (TypeError, ValueError) as error:
@@ -88,11 +91,11 @@ def job_options(job: Job, given: dict[str, Any]) -> dict[str, Any]:
     return options
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="parcelcast", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelcast.operators import features, impute, ordered
 from parcelcast.operators.columns import project
-from parcelcast.operators.reshape import aggregate_columns
+from parcelcast.operators.diagnostics import leave_one_out_fill_errors
+from parcelcast.operators.reshape import aggregate_columns, repeat_for
 from parcelcast.operators.snapshots import SNAPSHOT
 from parcelcast.plans import preparation, recipe
 from parcelcast.plans.recipe import MAIN_CLEANING, CleaningOptions
 from parcelcast.sources.inputs import Inputs
-from parcelcast.sources.schemas import ATTRIBUTES, CITY, FILE_POS, PARCEL
+from parcelcast.sources.schemas import ATTRIBUTES, CITY, DOUBLE_ATTRIBUTES, FILE_POS, PARCEL, YEARS
 from parcelcast.sources.sinks import write_table
 from parcelcast.workspace import output_folder
 
@@ -86,8 +87,7 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate building years in file order from a fixed first value, and derive each building's age."""
     year = recipe.YEAR_BUILT
     parcels = _columns(spark, data_dir, FILE_POS, year)
-    started = ordered.override_at(parcels, year, 0, recipe.FIRST_YEAR_BUILT, FILE_POS, _BY)
-    filled = ordered.interpolate_linear(started, year, FILE_POS, _BY)
+    filled = ordered.fill_in_order(parcels, FILE_POS, _BY, interpolate=[year], first_value=recipe.FIRST_YEAR_BUILT)
     return features.age_feature(filled, recipe.AGE, year, recipe.AGE_AS_OF).drop(FILE_POS)
 
 
@@ -112,6 +112,13 @@ def cleaning_audit(spark: SparkSession, data_dir: str, *, options: CleaningOptio
     return audit.select(*key, "missing_before", "missing_after", "mean_before", "mean_after")
 
 
+def fill_method_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each of the five fills recovers known values, to choose a fill per attribute by evidence."""
+    errors = leave_one_out_fill_errors(Inputs(spark, data_dir).snapshots(), DOUBLE_ATTRIBUTES, FILE_POS, _BY)
+    every_attribute = repeat_for(repeat_for(spark.range(1), SNAPSHOT, YEARS), "column_name", DOUBLE_ATTRIBUTES)
+    return every_attribute.drop("id").join(errors, [SNAPSHOT, "column_name"], "left").fillna({"n_tested": 0})
+
+
 def _gaps_and_means(snapshots: DataFrame, moment: str) -> DataFrame:
     aggregates = {
         f"missing_{moment}": "count(*) - count({column})",

@@ -1,19 +1,20 @@
 """The tables that several jobs start from: cleaned snapshots, joined sales and training sets."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from parcelcast.functions.arithmetic import relative_deviation
 from parcelcast.models.forecaster import Roles, TrainingSet
 from parcelcast.operators import features, impute, splits
-from parcelcast.operators.columns import cast_columns, columns_of_type, downcast_numeric, project
+from parcelcast.operators.columns import cast_columns, columns_of_type, downcast_numeric, project, require_columns
 from parcelcast.operators.encoding import LabelCodes
-from parcelcast.operators.joins import enrich
-from parcelcast.operators.ordered import fill_in_order, override_at
+from parcelcast.operators.joins import attach_statistics, enrich
+from parcelcast.operators.ordered import fill_in_order
 from parcelcast.operators.screening import FeatureSelection, ScreeningRules, select_features
 from parcelcast.operators.snapshots import SNAPSHOT, Period, join_matching_snapshot, scoring_grid
 from parcelcast.plans import recipe
@@ -36,28 +37,51 @@ def clean_snapshots(snapshots: DataFrame, options: CleaningOptions = recipe.MAIN
     """Fill each snapshot's gaps from its own statistics and add the twelve derived columns.
 
     The order matters: ratios use unfilled values, while city means use zero-filled values and forward-filled
-    cities. The rows are shuffled once, for the fills in file order, and then stored.
+    cities. The rows are filled in file order and stored; one more pass then gathers all statistics.
     """
-    by = [SNAPSHOT]
-    if options.first_year_built is not None:
-        snapshots = override_at(snapshots, recipe.YEAR_BUILT, 0, options.first_year_built, FILE_POS, by)
-    in_order = fill_in_order(snapshots, FILE_POS, by, carry=recipe.FORWARD_FILLED, interpolate=[recipe.YEAR_BUILT])
-
+    in_order = fill_in_order(
+        snapshots,
+        FILE_POS,
+        [SNAPSHOT],
+        carry=recipe.FORWARD_FILLED,
+        interpolate=[recipe.YEAR_BUILT],
+        first_value=options.first_year_built,
+    )
+    rows = features.ratio_features(stage(in_order), recipe.RATIOS)
     donors = {**dict(zip(recipe.MEAN_FILLED, recipe.MEAN_FILLED)), **options.ratio_donors}
+    fills = {name: f"_fill_{name}" for name in (*donors, recipe.QUALITY)}
+    deviation = relative_deviation(F.col(recipe.STRUCTURE_VALUE), F.col("_city_mean"))
     cleaned = (
-        stage(in_order)
-        .transform(features.ratio_features, recipe.RATIOS)
-        .transform(impute.fill_donor_mean, donors, by)
-        .transform(impute.fill_mode, recipe.QUALITY, by)
+        attach_statistics(rows, _cleaning_statistics(rows, donors), [SNAPSHOT, CITY])
+        .withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
         .transform(impute.fill_constant, dict.fromkeys(recipe.ZERO_FILLED, 0))
         .transform(features.flags_to_int, recipe.ZERO_FILLED_FLAGS)
         .transform(features.sum_features, recipe.SUMS)
         .transform(features.age_feature, recipe.AGE, recipe.YEAR_BUILT, options.age_as_of)
-        .transform(with_city_deviation, recipe.CITY_MEAN, recipe.CITY_DEVIATION)
+        .withColumns({recipe.CITY_MEAN: F.col("_city_mean"), recipe.CITY_DEVIATION: deviation})
+        .drop("_city_mean", *fills.values())
     )
     return estimate_tax(cleaned) if options.estimate_tax else cleaned
 
 
+def _cleaning_statistics(rows: DataFrame, donors: Mapping[str, str]) -> DataFrame:
+    """Per snapshot and city: the city's mean structure value, and the snapshot's donor means and quality mode.
+
+    All of them follow from sums and counts per snapshot, city and quality grade.
+    """
+    sums = [F.struct(F.sum(each).alias("sum"), F.count(each).alias("n")).alias(name) for name, each in donors.items()]
+    value = F.sum(F.coalesce(recipe.STRUCTURE_VALUE, F.lit(0.0))).alias("_value")
+    cells = rows.groupBy(SNAPSHOT, CITY, recipe.QUALITY).agg(F.count("*").alias("_n"), value, *sums)
+
+    snapshot, grade = Window.partitionBy(SNAPSHOT), F.col(recipe.QUALITY)
+    fills = {name: F.try_divide(*(F.sum(F.col(name)[part]).over(snapshot) for part in ("sum", "n"))) for name in donors}
+    n_of_grade = F.sum("_n").over(snapshot.orderBy(grade).rangeBetween(Window.currentRow, Window.currentRow))
+    fills[recipe.QUALITY] = F.min(F.when(grade.isNotNull(), F.struct("_rarity", grade))).over(snapshot)[recipe.QUALITY]
+    named = {f"_fill_{name}": fill for name, fill in fills.items()}
+    city_mean = F.when(F.isnotnull(CITY), F.sum("_value") / F.sum("_n")).alias("_city_mean")
+    return cells.withColumn("_rarity", -n_of_grade).withColumns(named).groupBy(SNAPSHOT, CITY, *named).agg(city_mean)
+
+
 def with_city_deviation(snapshots: DataFrame, mean: str = "city_mean", deviation: str = "deviation") -> DataFrame:
     """Add the mean structure value of each parcel's city in its snapshot, and the parcel's deviation from it."""
     return features.group_deviation(
@@ -102,10 +126,10 @@ def date_split_sales(sales: DataFrame, snapshot: DataFrame, cutoff: dt.date = re
     return with_date_parts(splits.split_by_date(with_attributes(sales, snapshot), SALE_DATE, cutoff))
 
 
-def date_split_rows(inputs: Inputs) -> DataFrame:
-    """The stored rows of the date-validated jobs: the training year's labelled sales on its raw snapshot."""
-    year = recipe.TRAINING_YEAR
-    return stage(date_split_sales(inputs.labelled_sales(year), inputs.snapshot(year)))
+def date_split_rows(inputs: Inputs, cutoff: dt.date = recipe.VALIDATION_START) -> DataFrame:
+    """The stored rows of the date-validated jobs: the first year's labelled sales on its raw snapshot."""
+    year = inputs.names.years[0]
+    return stage(date_split_sales(inputs.labelled_sales(year), inputs.snapshot(year), cutoff))
 
 
 def main_training_rows(inputs: Inputs, cleaned: DataFrame) -> DataFrame:
@@ -145,10 +169,9 @@ class NumericMatrices:
 
     @classmethod
     def of(cls, inputs: Inputs) -> "NumericMatrices":
-        """Narrow the training year's snapshot, derive its ratios and fit text codes on its labelled sales."""
-        sales, snapshot = inputs.labelled_sales(recipe.TRAINING_YEAR), inputs.snapshot(recipe.TRAINING_YEAR)
-        ratios = {name: recipe.RATIOS[name] for name in recipe.MATRIX_RATIOS}
-        derived = features.ratio_features(narrow_snapshot(snapshot.drop(*recipe.MATRIX_EXCLUDED)), ratios)
+        """Narrow the first year's snapshot, derive its ratios and fit text codes on its labelled sales."""
+        year = inputs.names.years[0]
+        sales, derived = inputs.labelled_sales(year), matrix_snapshot(inputs.snapshot(year))
         names = tuple(candidate_features(derived))
         sold = stage(impute.fill_sentinel(with_attributes(sales, derived), names, sentinel=0))
         codes = LabelCodes.fit(sold, columns_of_type(derived.schema, StringType))
@@ -156,8 +179,7 @@ class NumericMatrices:
 
     def to_score(self, template: DataFrame) -> DataFrame:
         """The template's parcels with the same codes and columns as the sales."""
-        listed = impute.fill_sentinel(listed_parcels(template, self.snapshot), self.features, sentinel=0)
-        return _coded(project(listed, PARCEL, FILE_POS, *self.features), self.features, self.codes)
+        return matrix_to_score(template, self.snapshot, self.features, self.codes)
 
     def holdout_training_set(self) -> TrainingSet:
         """The sales, with a random fifth set aside for validation."""
@@ -165,6 +187,19 @@ class NumericMatrices:
         return training_set(rows, FeatureSelection(self.features))
 
 
+def matrix_snapshot(snapshot: DataFrame) -> DataFrame:
+    """A raw snapshot as the random-holdout job sees it: narrowed, with three ratios and without two texts."""
+    ratios = {name: recipe.RATIOS[name] for name in recipe.MATRIX_RATIOS}
+    return features.ratio_features(narrow_snapshot(snapshot.drop(*recipe.MATRIX_EXCLUDED)), ratios)
+
+
+def matrix_to_score(template: DataFrame, snapshot: DataFrame, names: tuple[str, ...], codes: LabelCodes) -> DataFrame:
+    """The template's parcels with the gap-free, coded features ``names`` of a :func:`matrix_snapshot`."""
+    require_columns(snapshot, names, "The snapshot to score")
+    listed = impute.fill_sentinel(listed_parcels(template, snapshot), names, sentinel=0)
+    return _coded(project(listed, PARCEL, FILE_POS, *names), names, codes)
+
+
 def narrow_snapshot(snapshot: DataFrame, exempt: tuple[str, ...] = ()) -> DataFrame:
     """Turn numeric attributes into 32-bit floats, then coordinates into degrees and scale the census code."""
     return features.rescale(downcast_numeric(snapshot, {PARCEL, FILE_POS, *exempt}, "float"), recipe.DIVISORS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.operators import profile
 from parcelcast.operators.correlation import pairwise_correlation
+from parcelcast.operators.diagnostics import distribution_distances
 from parcelcast.operators.joins import enrich
 from parcelcast.operators.reshape import union_batches
 from parcelcast.operators.screening import is_constant
@@ -84,6 +85,27 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_batches(reports, SNAPSHOT).withColumnRenamed("n_unseen_rows", "n_unseen_parcels")
 
 
+def training_scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each numeric attribute's distribution among the parcels to score lies from that in training.
+
+    ``distance`` is the largest gap between the two sides' shares of known values up to any number.
+    """
+    inputs = Inputs(spark, data_dir)
+    sales, template = inputs.labelled_sales(), inputs.template()
+    training = preparation.with_own_year_attributes(sales, inputs.snapshots())
+    scoring = {year: preparation.listed_parcels(template, inputs.snapshot(year)) for year in YEARS}
+    n_train, n_score = F.lit(sales.count()), F.lit(template.count())
+    return distribution_distances(training, scoring, DOUBLE_ATTRIBUTES, SNAPSHOT).select(
+        SNAPSHOT,
+        "column_name",
+        F.col("n_baseline").alias("n_train_known"),
+        F.col("n_other").alias("n_score_known"),
+        F.try_divide(n_train - F.col("n_baseline"), n_train).alias("train_missing_fraction"),
+        F.try_divide(n_score - F.col("n_other"), n_score).alias("score_missing_fraction"),
+        "distance",
+    )
+
+
 def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each batch of sales: missing keys, labels and dates, unknown parcels, wrong years and repeats."""
     inputs = Inputs(spark, data_dir)

@@ -43,14 +43,19 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str | int], None]]:
             spark.conf.set(key, value)
 
 
+def _sample_dir(name: str, fallback: str) -> str:
+    """A folder of sample tables. Where none are on offer, the tests' own tables stand in."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name) if "TEST_DATA_DIR" in os.environ else fallback
+
+
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_dir(awkward_dir: str) -> str:
+    return _sample_dir("sf0.001", awkward_dir)
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_dir(awkward_dir: str) -> str:
+    return _sample_dir("sf0.01", awkward_dir)
 
 
 @pytest.fixture(scope="session")

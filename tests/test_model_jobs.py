@@ -3,22 +3,29 @@
 import json
 import statistics
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from parcelcast.models import boosting
-from parcelcast.models.forecaster import Forecaster
+from parcelcast.models.forecaster import Forecaster, Roles, TrainingSet
 from parcelcast.models.settings import BoostingSettings
 from parcelcast.operators.columns import SchemaError
-from parcelcast.plans import modelling, recipe, submissions, tuning
-from parcelcast.sources.inputs import Inputs
+from parcelcast.operators.screening import FeatureSelection
+from parcelcast.plans import modelling, operations, preparation, recipe, submissions, tuning
+from parcelcast.plans.forecast_file import as_written, month_by_month
+from parcelcast.sources import inputs as input_tables
+from parcelcast.sources.inputs import Inputs, TableNames
+from parcelcast.sources.schemas import PROPERTY_LINE
 from parcelcast.statements import statement
 from parcelcast.streaming.sales import stream_score_transactions
 from tests.awkward_tables import awkward_tables, planted_signal, write_awkward_tables
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, frame, sql_result
 
 SHORT = BoostingSettings(rounds=20, depth=3, rate=0.15)
 SHORT_HOLDOUT = replace(recipe.HOLDOUT_BOOSTING, rate=0.15, patience=10)
@@ -49,6 +56,17 @@ def check_forecast_file(result, path):
     return forecasts
 
 
+def check_saved_model(spark, tmp_path, result, model_dir):
+    """Check that a job's saved model writes the same file again, in a folder that has no sales."""
+    folder = tmp_path / "without_sales"
+    folder.mkdir(exist_ok=True)
+    for name in ("properties_2016", "properties_2017", "scoring_template"):
+        pq.write_table(TABLES[name], folder / f"{name}.parquet")
+    again = operations.forecast_from_saved_model(spark, str(folder), str(folder / "out"), model_dir=str(model_dir))
+    rewritten = check_forecast_file(again, folder / "out" / model_dir.name.removesuffix("_model"))
+    assert rewritten.sort_index().equals(result.sort_index())
+
+
 def gain_over_median(sales, median):
     """How far the predictions' error is on the way from the median's (0) to the planted signal's (1)."""
     forecasts = (median, sales.prediction, sales.parcelid.map(planted_signal()).fillna(median))
@@ -174,10 +192,12 @@ def test_recipe_options_share_one_holdout(spark, awkward_dir):
     assert (variants.valid_mae < variants.baseline_mae).all()
 
 
-def test_main_job_from_csv_files_to_one_forecast_file(spark, tmp_path):
+def test_main_job_from_csv_files_to_one_forecast_file(spark, tmp_path, monkeypatch):
+    scan_csv = Mock(wraps=input_tables.scan_csv)
+    monkeypatch.setattr(input_tables, "scan_csv", scan_csv)
     for name in ("properties_2016", "properties_2017", "transactions_2016", "transactions_2017", "scoring_template"):
         position = "txn_id" if name.startswith("transactions") else "file_pos"
-        table = TABLES[name].sort_by(position).drop_columns(position).to_pandas(integer_object_nulls=True)
+        table = TABLES[name].sort_by(position).drop_columns(position).to_pandas()
         table = table.rename(columns={"parcelid": "ParcelId"}) if name == "scoring_template" else table
         table.to_csv(tmp_path / f"{name}.csv", index=False)
     output = tmp_path / "out"
@@ -185,11 +205,18 @@ def test_main_job_from_csv_files_to_one_forecast_file(spark, tmp_path):
         spark, str(tmp_path), str(output), settings=SHORT, n_members=2, single_file=True
     )
     sales = labelled_sales(2016, 2017)
-    assert gain_of_forecasts(check_forecast_file(result, output / "finalsubmission_001.csv"), sales) > 0.7
+    forecasts = check_forecast_file(result, output / "finalsubmission_001.csv")
+    assert gain_of_forecasts(forecasts, sales) > 0.7 and scan_csv.call_count == 5
     report = json.loads((output / "finalsubmission_001_report.json").read_text())
     assert report["shapes"]["training"] == {"rows": len(sales), "columns": len(report["feature_importance"])}
     assert report["columns"]["sparse"] == ["basementsqft", "styletypeid"]
 
+    check_saved_model(spark, tmp_path, forecasts, output / "finalsubmission_001_model")
+    inputs = Inputs(spark, str(tmp_path / "without_sales"))
+    grid = preparation.monthly_grid(inputs.template(), preparation.clean_snapshots(inputs.snapshots()))
+    scored_singly = Forecaster.load(spark, str(output / "finalsubmission_001_model")).predict(grid)
+    assert_same_rows(result, as_written(month_by_month(scored_singly)))
+
 
 def test_earlier_months_do_not_depend_on_the_later_snapshot(spark, awkward_dir, tmp_path):
     def run(folder, name):
@@ -198,6 +225,7 @@ def test_earlier_months_do_not_depend_on_the_later_snapshot(spark, awkward_dir,
 
     forecasts = run(awkward_dir, "first")
     assert gain_of_forecasts(forecasts, labelled_sales(2016, 2017)) > 0.7
+    check_saved_model(spark, tmp_path, forecasts, tmp_path / "first" / "finalsubmission_002_model")
     halved = TABLES["properties_2017"].filter(pc.field("bedroomcnt") > 2)
     changed = run(write_awkward_tables(tmp_path / "changed", properties_2017=halved), "second")
     assert [month for month in MONTHS if not forecasts[month].equals(changed[month])] == MONTHS[3:]
@@ -211,6 +239,7 @@ def test_date_validated_job_with_its_full_settings(spark, awkward_dir, tmp_path)
     members = json.loads((tmp_path / "submission_001_report.json").read_text())["members"]
     assert [member["seed"] for member in members] == list(range(5))
     assert all(1 < member["n_trees"] <= 200 for member in members)
+    check_saved_model(spark, tmp_path, forecasts, tmp_path / "submission_001_model")
 
 
 def test_random_holdout_job_with_its_full_settings(spark, awkward_dir, tmp_path):
@@ -222,3 +251,66 @@ def test_random_holdout_job_with_its_full_settings(spark, awkward_dir, tmp_path)
     report = json.loads((tmp_path / "holdout_submission_012_report.json").read_text())
     assert report["shapes"]["properties_2016"] == {"rows": len(TABLES["properties_2016"]), "columns": 51}
     assert [entry["iteration"] for entry in report["errors"]] == list(range(10, report["n_trees"] + 101, 10))
+    check_saved_model(spark, tmp_path, forecasts, tmp_path / "holdout_submission_012_model")
+
+
+def test_encodings_count_every_sale_and_variants_match_single_rows(spark):
+    # Month 1: 60 high sales of one parcel and 20 without a parcel. Month 2: 120 low sales of different parcels.
+    sales = [(7, 1, 1.0)] * 60 + [(None, 1, 1.0)] * 20 + [(100 + at, 2, 0.0) for at in range(120)]
+    rows = frame(spark, "id int, parcel long, month int, y double", [(at, *sale) for at, sale in enumerate(sales)])
+    training = TrainingSet.prepare(rows, FeatureSelection(("month",), ("month",)), Roles("y", ("id",), "parcel"))
+    high, low = training.space.inputs_of(spark, [{"month": 1}, {"month": 2}])
+    assert [high[1], low[1]] == pytest.approx([(80 + 20 * 0.4) / (80 + 20), 20 * 0.4 / (120 + 20)])
+
+    model = training.fit([replace(SHORT, loss="squared", rounds=3)])
+    singly = dict(model.predict(rows.where("id IN (0, 199)")).select("id", "prediction").collect())
+    together = model.predict_variants(rows.drop("month"), {"first": {"month": 1}, "second": {"month": 2}}).first()
+    assert together["first"] == singly[0] != singly[199] == together["second"]
+
+
+def test_a_new_delivery_is_trained_on_and_forecast(spark, tmp_path):
+    def as_lines(files):
+        rows = [(name, text) for name, table in files.items() for text in table.to_csv(index=False).splitlines()]
+        return pa.table({"line_id": range(len(rows)), **dict(zip(["file_name", "line_text"], zip(*rows)))})
+
+    parcels = TABLES["properties_2017"].select(PROPERTY_LINE.names).to_pandas(integer_object_nulls=True)
+    sold = labelled_sales(2017).astype({"parcelid": "Int64"})[["parcelid", "logerror", "transactiondate"]]
+    sold["transactiondate"] += pd.DateOffset(years=1)
+    # File b comes second by name, so its lines win although their ids are lower.
+    delivery = {"b.csv": parcels[:600], "a.csv": parcels[500:1_000], "c.csv": parcels[:1].assign(parcelid="bad")}
+    folder = write_awkward_tables(tmp_path, property_lines=as_lines(delivery), transaction_lines=as_lines({"s": sold}))
+    (tmp_path / "transactions_2017.parquet").rename(tmp_path / "2017_sales.parquet")
+    tables = TableNames(years=[2017], sales_table="{year}_sales")
+    output = tmp_path / "out"
+    result = operations.submission_new_delivery(spark, folder, str(output), tables=tables, settings=SHORT, n_members=1)
+
+    rows = result.toPandas()
+    assert len(rows) == 3 * len(TABLES["scoring_template"]) and set(rows.n_train) == {2 * len(sold)}
+    line_of = {parcel: at + (1 if at < 600 else 102) for at, parcel in enumerate(parcels.parcelid[:1_000])}
+    np.testing.assert_array_equal(rows.line_id, rows.parcelid.map(line_of))
+    assert (rows[rows.line_id.isna()].groupby("period").prediction.nunique() == 1).all()
+    paired = sold.dropna().assign(period=lambda sales: sales.transactiondate.dt.strftime("%Y%m")).merge(rows.dropna())
+    assert gain_over_median(paired, sold.logerror.median()) > 0.7
+    written = next((output / "finalsubmission_003").glob("part-*")).read_text()
+    assert written.startswith("ParcelId,201810,201811,201812\n")
+    assert spark.read.parquet(str(output / "properties_quarantine")).first().status == "bad_parcelid"
+
+
+def test_backtest_scores_later_sales_that_had_no_say(spark, tmp_path):
+    # Labels from the cutoff on are raised by 1,000, which a model that had seen them could not miss by so much.
+    stored = TABLES["transactions_2017"]
+    raised = pc.add(stored["logerror"], 1_000.0 * (stored["transactiondate"].to_numpy() >= np.datetime64("2017-10-01")))
+    folder = write_awkward_tables(tmp_path, transactions_2017=stored.set_column(2, "logerror", raised))
+    months = ["201710", "201712"]
+    result = operations.backtest_submissions(spark, folder, months=months, settings=SHORT, n_members=1).collect()
+
+    sales = labelled_sales(2016, 2017)
+    training = sales[~(sales.transactiondate >= "2017-10-01")]
+    listed = sales[sales.parcelid.isin(TABLES["scoring_template"]["parcelid"].to_pylist())]
+    jobs = ("matched_snapshots", "per_snapshot")
+    assert sorted(row[:2] for row in result) == [(job, month) for job in jobs for month in months]
+    for row in result:
+        labels = listed[listed.transactiondate.dt.strftime("%Y%m") == row.period].logerror + 1_000
+        assert (row.n_train, row.n_sales) == (len(training), len(labels))
+        assert row.baseline_mae == pytest.approx(error_of(statistics.median_low(training.logerror), labels), abs=1e-9)
+        assert row.mae == pytest.approx(1_000, abs=0.02)
