@@ -56,7 +56,7 @@ def parse_page(html: str) -> list[Node]:
         html = html[: cut_off.start()]
     builder = _TreeBuilder()
     # Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
-    builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     builder.close_from(0)
     return builder.nodes

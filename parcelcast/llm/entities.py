@@ -60,8 +60,8 @@ def _number(pattern: str) -> str:
 _KINDS: dict[str, tuple[str, Callable[[str], bool]]] = {
     "email": (r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}", bool),
     "credential": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?\K(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{6,}"""
-        r"|\bAKIA\K[A-Z0-9]{16,}",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?\K"""
+        r"(?:(?<==)|(?=[A-Za-z+/_-]*+[0-9]))[A-Za-z0-9+/_-]{6,}|\bAKIA\K[A-Z0-9]{16,}",
         bool,
     ),
     "iban": (
@@ -98,7 +98,7 @@ _PERSON = regex.compile(
 _CAPITALISED = regex.compile(r"\b(?:O')?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?")
 
 # An RE2 pattern that occurs in every text with an entity.
-ENTITY_HINT = rf"[0-9@]|(?:{_ANY_TITLE}|{_ANY_NAME})\.? [^a-z]"
+ENTITY_HINT = rf"[0-9@=]|AKIA|(?:{_ANY_TITLE}|{_ANY_NAME})\.? [^a-z]"
 
 
 def find_entities(text: str) -> list[Entity]:

@@ -30,8 +30,10 @@ _LANDMARKS = ("article", "main")
 _LISTS = ("ul", "ol", "dl")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
-# A box of several links is a menu if they make up this share of its text.
+# A box of several links is a menu if they make up this share of its text, beside a title and separators.
 _MENU_LINK_SHARE = 0.8
+_MENU_TITLE_CHARS = 20
+_MENU_SEPARATOR_CHARS = 3
 # The share of the highest density sum from which a subtree counts as a further part of the article.
 _PART_SHARE = 0.5
 
@@ -163,8 +165,8 @@ class _Page:
             return False
         is_box = node.tag in CONTAINERS or node.tag in _LISTS
         is_linked = self.links[at] >= 3 and self.link_chars[at] >= _MENU_LINK_SHARE * chars
-        # In a menu, little more than separators lies between the links.
-        if is_box and is_linked and chars - self.link_chars[at] <= 20 + 3 * self.links[at] and not self.has_headline[at]:
+        is_bare = chars - self.link_chars[at] <= _MENU_TITLE_CHARS + _MENU_SEPARATOR_CHARS * self.links[at]
+        if is_box and is_linked and is_bare and not self.has_headline[at]:
             return True
         spared = {"header"} if in_article else set()
         if node.tag in _FURNITURE_TAGS - spared:

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one holds, as counts and a digest."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=13)
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def token_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from tests.support import frame
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé ri so tü va".split()
 
-ODD_TEXTS = (None, "", " \t\r\n", "one", "two\x0bwords", "no break here 😀 \x00 \x1c", "x" * 30_000)
+_OTHER_SPACES = "no\N{NO-BREAK SPACE}break\N{EM SPACE}here 😀 \x00 \x1c"
+ODD_TEXTS = (None, "", " \t\r\n", "one", "two\x0bwords", _OTHER_SPACES, "x" * 30_000)
 
 
 def prose(seed: int, n_words: int) -> list[str]:

@@ -12,7 +12,7 @@ def write_unigram_model(path: Path, scores: Mapping[str, float]) -> str:
     pieces = [("<unk>", 0.0, _UNKNOWN), ("<s>", 0.0, _CONTROL), ("</s>", 0.0, _CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, _BYTE) for byte in range(256)]
     pieces += [(piece, score, _NORMAL) for piece, score in scores.items()]
-    listed = (_field(1, _field(1, piece.encode()) + _field(2, score) + _field(3, kind)) for piece, score, kind in pieces)
+    listed = (_field(1, _field(1, text.encode()) + _field(2, score) + _field(3, kind)) for text, score, kind in pieces)
     unigram_with_bytes = _field(2, _field(3, 1) + _field(35, 1))
     keep_white_space = _field(3, _field(1, b"identity") + _field(4, 0))
     path.write_bytes(b"".join(listed) + unigram_with_bytes + keep_white_space)

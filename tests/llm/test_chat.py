@@ -53,7 +53,8 @@ def test_no_text_can_forge_a_turn(spark, template):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 1, "user", text) for text in "bab"], (None, 0, "user", "x")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (None, 0, "user", "x")]
+    rows += [(1, 1, "user", text) for text in "bab"]
     turns = turns_of(spark, rows).selectExpr("*", "1 AS part", "2 AS place", "3 AS segments")
     result = format_conversations(turns, PLAIN).orderBy("conv_id", "part")
     assert [(row.conv_id, row.in_order, row.formatted) for row in result.collect()] == [

@@ -26,7 +26,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{ASIDE}</p></div><div class="comments">{COMMENTS}</div></div>""",
     "nameless boxes": f"""<div><ul>{LINKS}</ul></div><div>{ASIDE}</div><div><div>{HEADLINE}{BODY}</div>
         <div><h3>More</h3><ul>{LINKS}</ul></div><div>{COMMENTS}</div></div><div>{ASIDE} <a href="/">Home</a></div>""",
-    "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{HEADLINE}{BODY}<tr><td>{text_of(5, 6)} <a href="/">Home</a></table>""",
+    "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{HEADLINE}{BODY}
+        <tr><td>{text_of(5, 6)} <a href="/">Home</a></table>""",
     "headline apart": f"<div><ul>{LINKS}</ul></div><div>{HEADLINE}<div>{BODY}</div></div><div>{text_of(5, 6)}</div>",
     "sections": f"""<div><ul>{LINKS}</ul></div><div>{HEADLINE}<section>{PARAGRAPHS[0]}</section>
         <section>{PARAGRAPHS[1]}</section><section>{"".join(PARAGRAPHS[2:])}</section></div>""",
@@ -48,8 +49,8 @@ def test_article_is_found(layout):
     "html, text",
     [
         ("<p> a\n\t b&nbsp;&amp; &lt;c&gt; &#233;&#x1F600; </p>", "a b & <c> é😀"),
-        ('<p>un<b>broken</b> <a href="/">link</a>.<br>next</p><ul><li>one<li>two</ul>', "unbroken link.\nnext\none\ntwo"),
-        ("<article><h1>T</h1><p><b>open<br><p>bold</p></article><div>a much longer outside text</div>", "T\nopen\nbold"),
+        ('<p>un<b>broken</b> <a href="/">link</a>.<br>next</p><ul><li>a<li>b</ul>', "unbroken link.\nnext\na\nb"),
+        ("<article><h1>T</h1><p><b>open<br><p>bold</p></article><div>a longer outside text</div>", "T\nopen\nbold"),
         ('<p>seen<span hidden>not</span><span style="display: none">not</span></p><p>cut <a hre', "seen\ncut"),
         ("<![weird[ x ]]></div></b>plain 1 < 2", "plain 1 < 2"),
         (f"<p>&#{'9' * 5000};</p>", "�"),

@@ -95,7 +95,8 @@ def test_ordinary_text_is_left_alone():
 
 
 def test_odd_rows(spark, set_conf):
-    clean = [*enumerate([*ODD_TEXTS, "1" * 30_000, "a." * 30_000 + "@", text_of(1, 200_000)]), (None, "one"), (3, "one")]
+    long_texts = ["1" * 30_000, "a." * 30_000 + "@", text_of(1, 200_000)]
+    clean = [*enumerate([*ODD_TEXTS, *long_texts]), (None, "one"), (3, "one")]
     docs = documents(spark, [*clean, (99, "Ask Dr. Abercrombie-Smythe")], "entities", "row")
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     set_conf(SECRET_SETTING, "test")

@@ -26,7 +26,8 @@ def test_stages(spark, folder):
     clean = [f"{text_of(seed, 150)} {ADDRESS if seed % 10 == 0 else ''}" for seed in range(100)]
     junk = [" | ".join(prose(seed, 50)) for seed in range(100, 130)]
     texts = [*clean, *junk, *clean[:5], *(f"{text} again" for text in clean[:5]), *ODD_TEXTS]
-    rows = [(at, text, ["en", None][at % 2], ["src0", "src10", None][at % 3], 0, "own") for at, text in enumerate(texts)]
+    langs, sources = ["en", None], ["src0", "src10", None]
+    rows = [(at, text, langs[at % 2], sources[at % 3], 0, "own") for at, text in enumerate(texts)]
     docs, results = frame(spark, SCHEMA, [*rows, rows[1]]), {}
     for name, step in corpus_pipeline.STAGES:
         assert docs.dtypes == frame(spark, SCHEMA, []).dtypes

@@ -15,7 +15,8 @@ WORDS = """account buffer cache client column config connection context default
 
 
 def spans_by_id(spark, texts):
-    return {row.doc_id: list(map(tuple, row.secrets)) for row in find_secrets(documents(spark, enumerate(texts))).collect()}
+    found = find_secrets(documents(spark, enumerate(texts)))
+    return {row.doc_id: list(map(tuple, row.secrets)) for row in found.collect()}
 
 
 def identifier(draws):
@@ -56,7 +57,11 @@ def test_a_doubtful_token_is_judged_by_the_company_of_its_length(spark):
 
 @pytest.mark.parametrize(
     "token, statistic",
-    [("AB" * 3 + "A" * 26, "uniformity"), (ENCODINGS["base62"], "serial_correlation"), ("0Z1Y2X3W4V5U6T7S8R9Q", "runs")],
+    [
+        ("AB" * 3 + "A" * 26, "uniformity"),
+        (ENCODINGS["base62"], "serial_correlation"),
+        ("0Z1Y2X3W4V5U6T7S8R9Q", "runs"),
+    ],
 )
 def test_each_test_objects_to_its_own_kind_of_order(token, statistic):
     battery = run_battery(token)
