@@ -1,21 +1,29 @@
 """Connected components of a graph that stays on the executors."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.llm.staging import settle, settle_measured
+from parcelcast.limits import rows_per_task
+from parcelcast.llm.staging import compact, settle, settle_measured
+from parcelcast.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, most_links: int) -> DataFrame:
     """For links given as two id columns: ``node`` and ``root``, the smallest id that it reaches. Roots get no row.
 
-    Each link is a pointer to the smaller id. In every round a node keeps only its lowest pointer, hands its other
-    targets over to that one, and skips to its target's target, which halves long chains. Both joins read stored
-    tables, so adaptive execution can split the rows of a hub over many tasks.
+    Each task first reduces its share of the ``most_links`` to pointers at local roots. Then, round by round, a node
+    keeps only its lowest pointer, hands its other targets over to that one, and skips to its target's target, which
+    halves long chains. Both joins read stored tables, so adaptive execution can split the rows of a hub.
     """
-    ends = links.columns
-    pointers = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    while True:
+    pointers = settle(compact(links, most_links).mapInArrow(_local_roots, "node long, root long"))
+    is_shared_out = most_links > rows_per_task(links)
+    while is_shared_out:
         lowest = settle(pointers.groupBy("node").agg(F.min("root").alias("lowest")))
         handed_over = (
             pointers.join(lowest, "node")
@@ -27,4 +35,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         pointers, seen = settle_measured(skipped.unionByName(handed_over), moves=F.count_if("moved"))
         if not seen["moves"]:
-            return pointers.select("node", "root")
+            break
+    return pointers.select("node", "root")
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    nodes, links = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        links = roots[links]
+    has_root = nodes[roots] != nodes
+    yield pa.record_batch({"node": nodes[has_root], "root": nodes[roots[has_root]]})

@@ -4,10 +4,12 @@ Any bucket may hold a large share of the corpus, so its pairs are never listed o
 
 1. Documents with equal sets shrink to one representative.
 2. Each member of a bucket is compared with the bucket's leader, which joins a large group in linear work.
-3. What stays apart is settled exactly: members outside a bucket's largest component meet the other components in
-   tiles of bounded size, and a pair leaves its tile only if a bound on its distance allows a link.
+3. Members outside a bucket's largest component meet the other components in tiles of bounded size. A bound on their
+   distance rules most partners out. One link between two components is enough, so their closest few pairs are tested
+   first, and more only where all of those fail.
 """
 
+import math
 from functools import partial
 from itertools import count
 
@@ -17,18 +19,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelcast.llm import parity
 from parcelcast.llm.batches import lists_of, with_computed
 from parcelcast.llm.components import connected_components
 from parcelcast.llm.minmax import MinMaxHash
-from parcelcast.llm.staging import settle, settle_measured
+from parcelcast.llm.staging import compact, settle, settle_measured
 from parcelcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PARITY_LONGS = 32
-_TILE_SIDE = 1024
-# Leaders are drawn again while a member has more partners left than this, and one document in so many found a link.
-_FEW_PARTNERS = 64
+_TILE_SIDE = 4096
+_FIRST_PAIRS = 8
+_MORE_PAIRS = 64
+# Leaders are drawn again while the mean member has more partners left than this, and one set in so many gains a link.
+_FEW_PARTNERS = 2048
 _FEW_LINKS = 100
 
 
@@ -63,30 +67,44 @@ def _groups(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
     sketches = settle(with_computed(texts, ["text"], partial(_sketch, hashing), sketch_columns))
     is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     linkable = sketches.where(is_linkable)
-    representatives = settle(linkable.groupBy("set_key").agg(F.min("doc_id").alias("node")))
-    distinct = linkable.withColumnRenamed("doc_id", "node").join(representatives, ["set_key", "node"], "left_semi")
-    roots = _link(_shared_buckets(distinct), texts.select(F.col("doc_id").alias("node"), "text"), hashing)
+    roots = _link(_shared_buckets(linkable), texts.select(F.col("doc_id").alias("node"), "text"), hashing)
 
     described = ["doc_id", "text_hash", "n_shingles"]
-    set_roots = settle(
-        representatives.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("component_id"))
-    )
+    representatives = linkable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     return (
-        linkable.join(set_roots, "set_key")
-        .select(*described, "component_id")
-        .union(sketches.where(~is_linkable).select(*described, F.col("doc_id").alias("component_id")))
+        linkable.join(_with_roots(representatives, roots), "set_key")
+        .select(*described, F.col("root").alias("component_id"))
+        .union(sketches.where(~is_linkable).select(*described, "doc_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several sets, ranked so that the smallest set leads.
+    """The representatives in the buckets that hold several sets, each with the smallest set as its ``leader``.
 
     Where a bucket stems from a passage that many documents quote, the smallest is the closest to all others.
     """
-    members = sketches.select(F.explode("buckets").alias("bucket"), "node", F.col("n_shingles").alias("rank"))
-    shared = settle(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return settle(members.join(shared, "bucket", "left_semi"))
+    bucket, set_hash = F.explode("buckets").alias("bucket"), F.xxhash64("set_key").alias("set_hash")
+    leaders = (
+        sketches.select(bucket, set_hash, "n_shingles", "doc_id")
+        .groupBy("bucket")
+        .agg(
+            F.min(F.struct("n_shingles", "doc_id")).doc_id.alias("leader"),
+            (F.min("set_hash") != F.max("set_hash")).alias("is_shared"),
+        )
+    )
+    distinct = sketches.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
+    return settle(_join_buckets(distinct.select(bucket, "node"), leaders.where("is_shared").drop("is_shared")))
+
+
+def _join_buckets(members: DataFrame, per_bucket: DataFrame) -> DataFrame:
+    """Join through a key that both sides must shuffle by, for only then can adaptive execution split a hot bucket."""
+    key = F.bitwise_not("bucket").alias("key")
+    return members.select("*", key).join(per_bucket.select("*", key).drop("bucket"), "key").drop("key")
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
+    return nodes.join(roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
 
 
 def _link(members: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -95,103 +113,116 @@ def _link(members: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFram
     set_columns = "size long, parity array<long>, shingles binary"
     sets = with_computed(candidates, ["text"], partial(_whole_sets, hashing), set_columns)
     sets, total = settle_measured(sets, sets=F.count("*"))
-    members = members.withColumn("root", F.col("node"))
-    roots = members.select("node", "root").limit(0)
+    search = _Search(members.drop("leader"), sets, total["sets"], hashing)
 
+    pairs = members.where("node != leader").select("node", F.col("leader").alias("other_node"))
     for attempt in count():
-        roots, n_links = _merge(roots, _leader_pairs(members, sets, hashing), sets, hashing)
-        members, left = settle_measured(
-            _unsettled(members, roots), members=F.count("*"), partners=F.sum(F.col("n_outside").cast("double"))
-        )
+        n_links = search.follow_leaders(pairs)
+        buckets, left = search.unsettled_buckets()
         if left["partners"] <= _FEW_PARTNERS * left["members"] or n_links * _FEW_LINKS < total["sets"]:
             break
-        members = members.withColumn("rank", F.xxhash64("bucket", "node", F.lit(attempt)))
-    if left["members"]:
-        roots, _ = _merge(roots, _remaining_pairs(members, sets, hashing), sets, hashing)
-    return roots
-
-
-def _leader_pairs(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """One pair per member at most: with the closest leader of its buckets that lies in another component."""
-    leader = F.min(F.struct("rank", "node", "root"))
-    leaders = settle(members.groupBy("bucket").agg(leader.node.alias("other_node"), leader.root.alias("other_root")))
-    pairs = members.join(leaders, "bucket").where("root != other_root").select("node", "other_node").distinct()
-    outlines = sets.drop("shingles")
-    return (
-        pairs.join(outlines, "node")
-        .join(_as_other(outlines), "other_node")
-        .where(_may_link(hashing))
-        .groupBy("node")
-        .agg(F.min(F.struct(_least_difference(), "other_node")).other_node.alias("other_node"))
-    )
-
-
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that still span several components, with the bucket's largest as ``main_root``."""
-    members = members.select("bucket", "node").join(roots, "node", "left")
-    members = members.withColumn("root", F.coalesce("root", "node"))
-    largest = F.max(F.struct("n", "root"))
-    buckets = (
-        members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(F.sum("n").alias("n_all"), (F.sum("n") - largest.n).alias("n_outside"), largest.root.alias("main_root"))
-    )
-    return members.join(settle(buckets.where("n_outside > 0")), "bucket")
-
-
-def _remaining_pairs(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """Every pair from different components of a bucket that the parity bound cannot rule out."""
-    members = members.join(sets.drop("shingles"), "node")
+        pairs = search.new_leader_pairs(buckets, attempt)
+
+    n_pairs = _FIRST_PAIRS
+    while left["members"] and not search.meet_in_tiles(buckets, left["members"], n_pairs):
+        buckets, left = search.unsettled_buckets()
+        n_pairs *= _MORE_PAIRS
+    return search.roots
+
+
+class _Search:
+    """The components that the pairs tested so far have formed among the members of the buckets."""
+
+    def __init__(self, members: DataFrame, sets: DataFrame, n_sets: int, hashing: MinMaxHash) -> None:
+        self.roots = members.select("node", F.col("node").alias("root")).limit(0)
+        self._members = members
+        self._outlines = sets.drop("shingles")
+        self._shingles = sets.select("node", "shingles")
+        self._n_sets = n_sets
+        self._hashing = hashing
+
+    def follow_leaders(self, pairs: DataFrame) -> int:
+        """Test each member against the closest of its leaders, and return the number of links."""
+        distance = parity.least_difference(F.col("parity"), F.col("other_parity")).alias("distance")
+        closest = (
+            pairs.distinct()
+            .join(_as_other(self._outlines), "other_node")
+            .join(self._outlines, "node")
+            .where(parity.may_link(F.col("size"), F.col("other_size"), distance, self._hashing.percent))
+            .groupBy("node")
+            .agg(F.min(F.struct(distance, "other_node")).other_node.alias("other_node"))
+        )
+        return self._test(closest)[1]["links"]
+
+    def unsettled_buckets(self) -> tuple[DataFrame, dict[str, int]]:
+        """The buckets that span several components, with the largest as ``main_root``; and their members and pairs."""
+        largest = F.max(F.struct("count", "root"))
+        n_all = F.sum("count").alias("n_all")
+        buckets = (
+            _with_roots(self._members, self.roots)
+            .groupBy("bucket", "root")
+            .count()
+            .groupBy("bucket")
+            .agg(n_all, (n_all - largest["count"]).alias("n_outside"), largest.root.alias("main_root"))
+            .where("n_outside > 0")
+        )
+        partners = F.sum(F.col("n_all").cast("double") * F.col("n_outside"))
+        return settle_measured(compact(buckets, self._n_sets), members=F.sum("n_all"), partners=partners)
+
+    def new_leader_pairs(self, buckets: DataFrame, attempt: int) -> DataFrame:
+        """Each member with a leader that is drawn at random from its bucket, if that lies in another component."""
+        members = _with_roots(self._members.join(buckets, "bucket", "left_semi"), self.roots)
+        leader = F.min(F.struct(F.xxhash64("bucket", "node", F.lit(attempt)), "node", "root"))
+        leaders = members.groupBy("bucket").agg(leader.node.alias("other_node"), leader.root.alias("other_root"))
+        return _join_buckets(members, leaders).where("root != other_root").select("node", "other_node")
+
+    def meet_in_tiles(self, buckets: DataFrame, n_members: int, n_pairs: int) -> bool:
+        """Test the closest pairs between every two components that share a bucket. Return whether that settled all."""
+        members = _with_roots(self._members.join(buckets, "bucket"), self.roots).join(self._outlines, "node")
+        percent = self._hashing.percent
+        # Most tiles hold two or three members, so a group takes many of them.
+        groups = _in_tiles(members).groupBy(F.pmod("tile", F.lit(math.ceil(4 * n_members / _TILE_SIDE))))
+        pairs = groups.applyInArrow(lambda tiles: parity.closest_pairs(tiles, percent, n_pairs), parity.PAIRS)
+        rank = F.dense_rank().over(Window.partitionBy("root", "other_root").orderBy("distance", "node", "other_node"))
+        closest = pairs.select("node", "other_node", rank.alias("rank")).where(F.col("rank") <= n_pairs).distinct()
+
+        last_failed = (F.col("rank") == n_pairs) & ~F.col("linked")
+        tested, found = self._test(closest, doubts=F.count_if(last_failed))
+        doubts = _with_roots(_with_roots(tested.where(last_failed), self.roots), self.roots, "other_node", "other_root")
+        return not found["doubts"] or not doubts.where("root != other_root").count()
+
+    def _test(self, pairs: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Mark the pairs whose whole sets are ``linked``, and join their components."""
+        both = pairs.join(self._shingles, "node").join(_as_other(self._shingles), "other_node")
+        tested = with_computed(both, ["shingles", "other_shingles"], partial(_confirm, self._hashing), "linked boolean")
+        tested, found = settle_measured(compact(tested, self._n_sets), links=F.count_if("linked"), **measures)
+        if found["links"]:
+            links = self.roots.union(tested.where("linked").select("node", "other_node"))
+            self.roots = connected_components(links, self._n_sets + found["links"])
+        return tested, found
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Cut each bucket into a grid, with its outsiders along the rows and all members along the columns."""
     n_rows, n_columns = F.ceil(F.col("n_outside") / _TILE_SIDE), F.ceil(F.col("n_all") / _TILE_SIDE)
-    outline = ["node", "root", "size", "parity"]
-    outsiders = members.where("root != main_root").select(
-        "bucket",
-        F.pmod(F.xxhash64("node"), n_rows).alias("tile_row"),
-        F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("tile_column"),
-        "main_root",
-        *outline,
+    row, column = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns)
+    is_outside = F.col("root") != F.col("main_root")
+    down = F.sequence(column, n_rows * n_columns - 1, n_columns)
+    across = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+    cells = members.withColumn("cell", F.explode(F.when(is_outside, F.array_union(down, across)).otherwise(down)))
+    return cells.select(
+        F.xxhash64("bucket", "cell").alias("tile"),
+        (is_outside & (F.call_function("div", F.col("cell"), n_columns) == row)).alias("in_row"),
+        (F.col("cell") % n_columns == column).alias("in_column"),
+        is_outside.alias("is_outside"),
+        *("node", "root", "size", "parity"),
     )
-    everyone = members.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("tile_row"),
-        F.pmod(F.xxhash64("node"), n_columns).alias("tile_column"),
-        *(F.col(name).alias(f"other_{name}") for name in outline),
-    )
-    return (
-        outsiders.join(everyone, ["bucket", "tile_row", "tile_column"])
-        .where(F.expr("other_root = main_root OR other_root < root") & _may_link(hashing))
-        .select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("other_node"))
-        .distinct()
-    )
-
-
-def _merge(roots: DataFrame, pairs: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> tuple[DataFrame, int]:
-    """Test pairs on their whole sets. Return the components with the new links, and the number of those."""
-    shingles = sets.select("node", "shingles")
-    both = pairs.join(shingles, "node").join(_as_other(shingles), "other_node")
-    tested = with_computed(both, ["shingles", "other_shingles"], partial(_confirm, hashing), "linked boolean")
-    links, found = settle_measured(tested.where("linked").select("node", "other_node"), links=F.count("*"))
-    return connected_components(roots.union(links)) if found["links"] else roots, found["links"]
 
 
 def _as_other(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"other_{name}" for name in df.columns))
 
 
-def _least_difference() -> Column:
-    """A lower bound on the shingles that only one of two sets has: each differing parity bit proves one."""
-    return F.expr(" + ".join(f"bit_count(parity[{at}] ^ other_parity[{at}])" for at in range(_PARITY_LONGS)))
-
-
-def _may_link(hashing: MinMaxHash) -> Column:
-    """False only for pairs that cannot reach the threshold."""
-    sizes, percent = (F.col("size"), F.col("other_size")), hashing.percent
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
-        (100 + percent) * _least_difference() <= (100 - percent) * (sizes[0] + sizes[1])
-    )
-
-
 def _sketch(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[bytes], pa.Array]:
     sets = hashing.shingle_sets(texts)
     buckets = hashing.buckets(sets)
@@ -200,10 +231,8 @@ def _sketch(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[bytes
 
 
 def _whole_sets(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[np.ndarray], list[bytes]]:
-    sets, n_bits = hashing.shingle_sets(texts), 64 * _PARITY_LONGS
-    tallies = (np.bincount((each % n_bits).astype(np.intp), minlength=n_bits) for each in sets)
-    parities = [np.packbits(tally & 1).view(np.int64) for tally in tallies]
-    return list(map(len, sets)), parities, [each.tobytes() for each in sets]
+    sets = hashing.shingle_sets(texts)
+    return list(map(len, sets)), list(map(parity.parity_bits, sets)), [each.tobytes() for each in sets]
 
 
 def _confirm(hashing: MinMaxHash, *sides: pa.Array) -> tuple[list[bool]]:

@@ -1,7 +1,10 @@
 """Intermediate tables of iterative operators, kept on shared storage so that they outlive an executor."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 
+from parcelcast.limits import rows_per_task
 from parcelcast.workspace import stage
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,3 +26,8 @@ def settle_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[
     observation = Observation()
     staged = settle(df.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return staged, {name: value or 0 for name, value in observation.get.items()}
+
+
+def compact(df: DataFrame, n_rows: int) -> DataFrame:
+    """Deal about ``n_rows`` narrow rows into full tasks, so that staging them does not leave many tiny files."""
+    return df.repartition(max(1, math.ceil(n_rows / rows_per_task(df))))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from parcelcast import limits
 from parcelcast.llm import near_dedup
 from parcelcast.llm.components import connected_components
 from parcelcast.llm.minmax import MinMaxHash
@@ -29,13 +30,14 @@ def by_brute_force(rows, width):
     for doc_id, text in rows:
         words = split_words((text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
         sets[doc_id] = set(windows(words, min(width, len(words)))) if words else set()
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
     roots = smallest_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id, _ in rows]
 
 
 def test_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_TILE_SIDE", 16)
+    for name, value in {"_TILE_SIDE": 16, "_FIRST_PAIRS": 1, "_FEW_PARTNERS": 0, "_FEW_LINKS": 5}.items():
+        monkeypatch.setattr(near_dedup, name, value)
     base, passage, long_line = prose(1, 100), prose(2, 60), prose(3, 300)
     groups = (
         [edited(base, seed, seed % 9) for seed in range(150)],
@@ -44,7 +46,7 @@ def test_matches_brute_force(spark, monkeypatch):
         [list("abcde"), list("abcdef"), list("uvwx"), list("uvwxy"), ["ONE"], ["É"], ["é"]],
     )
     texts = [*(" ".join(words) for group in groups for words in group), *ODD_TEXTS, *ODD_TEXTS]
-    texts += [text_of(4, 20_000), text_of(4, 17_000), text_of(4, 13_000)]
+    texts += [*(text_of(4, size) for size in (20_000, 17_000, 13_000)), " ".join(edited(prose(4, 20_000), 0, 1_400))]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts, start=-3), (0, texts[3])]
 
@@ -75,9 +77,11 @@ def test_minima_and_maxima_both_estimate_similarity_without_bias():
     assert agrees.reshape(-1, hashing.band_width).all(axis=1).mean() == pytest.approx(0.8**6, abs=0.015)
 
 
-def test_components_of_chains_and_hubs(spark):
+@pytest.mark.parametrize("rows_per_task", [40, 1_000])
+def test_components_of_chains_and_hubs(spark, set_conf, rows_per_task):
+    set_conf(limits.ROWS_PER_TASK, rows_per_task)
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 150)), (200, 200), (201, 202), (202, 201)]
     roots = smallest_reachable({node for link in links for node in link}, links)
     expected = [(node, root) for node, root in roots.items() if node != root]
-    assert_same_rows(connected_components(frame(spark, "a long, b long", links)), expected)
+    assert_same_rows(connected_components(frame(spark, "a long, b long", links), len(links)), expected)
