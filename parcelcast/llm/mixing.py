@@ -104,15 +104,19 @@ def _budgets(sizes: DataFrame, recipe: MixRecipe) -> DataFrame:
     weights = [_looked_up(F.col(level), recipe.weights.get(level, {}), 1.0) for level in LEVELS]
     leaves = settle(sizes.groupBy(*LEVELS).agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")))
     capacity = F.when(F.least(*weights) > 0, F.floor(F.col("n_tokens") * recipe.max_epochs)).otherwise(0)
-    total = F.sum("n_tokens") * recipe.budget_share if recipe.budget_tokens is None else F.lit(recipe.budget_tokens)
+    total = recipe.budget_tokens
+    if total is None:
+        total = recipe.budget_share * (leaves.agg(F.sum("n_tokens")).first()[0] or 0)
     names = F.array(*LEVELS)
-    nodes = leaves.agg(F.array().cast("array<string>").alias("path"), total.alias("budget"))
-    for depth, weight in enumerate(weights):
-        children = leaves.groupBy(
-            F.slice(names, 1, depth).alias("parent"), F.slice(names, 1, depth + 1).alias("path"), weight.alias("weight")
-        ).agg(F.sum(capacity).alias("capacity"))
-        family = children.where("capacity > 0").join(nodes.toDF("parent", "shared"), "parent")
-        nodes = _water_fill(family)
+
+    def children(depth: int) -> DataFrame:
+        parent, path = F.slice(names, 1, depth).alias("parent"), F.slice(names, 1, depth + 1).alias("path")
+        grouped = leaves.groupBy(parent, path, weights[depth].alias("weight"))
+        return grouped.agg(F.sum(capacity).alias("capacity")).where("capacity > 0")
+
+    nodes = _water_fill(children(0).withColumn("shared", F.lit(total)))
+    for depth in range(1, len(LEVELS)):
+        nodes = _water_fill(children(depth).join(nodes.toDF("parent", "shared"), "parent"))
     budgets = leaves.withColumn("path", names).join(nodes, "path", "left").drop("path")
     return budgets.withColumn("budget", F.round(F.coalesce("budget", F.lit(0))).cast("long"))
 

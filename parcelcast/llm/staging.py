@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Observation
 
 from parcelcast.limits import rows_per_task
+from parcelcast.session import settings_in_force
 from parcelcast.workspace import stage
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -12,13 +13,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(df: DataFrame) -> DataFrame:
     """Stage a frame, and have Spark free the shuffle files behind it at once, since nothing reads them again."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with settings_in_force(df.sparkSession, {_FREE_SHUFFLES: "true"}):
         return stage(df)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def settle_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
