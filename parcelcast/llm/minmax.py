@@ -1,5 +1,6 @@
 """Shingle sets and their min-max hash signatures (Ji et al., "Min-Max Hash for Jaccard Similarity", 2013)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,6 +68,22 @@ class MinMaxHash:
         return keys.view(np.int64).reshape(len(sets), -1)
 
     def are_linked(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether two whole sets reach the threshold, in integer arithmetic."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * shared >= self.percent * (len(left) + len(right) - shared) > 0
+        """Whether two whole, non-empty sets reach the threshold."""
+        return self._reaches(len(np.intersect1d(left, right, assume_unique=True)), len(left) + len(right))
+
+    def first_partners(self, sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """The place of each whole, non-empty set that is linked with one of the ``others``, and of the first such."""
+        if not others:
+            return
+        sizes = np.array([len(each) for each in others])
+        shingles, numbers = np.unique(np.concatenate(others), return_inverse=True)
+        for place, own in enumerate(sets):
+            nearest = shingles.searchsorted(own).clip(max=len(shingles) - 1)
+            is_own = np.zeros(len(shingles), bool)
+            is_own[nearest[shingles[nearest] == own]] = True
+            shared = np.add.reduceat(is_own.take(numbers), offsets_of(sizes)[:-1], dtype=np.int64)
+            for partner in np.flatnonzero(self._reaches(shared, len(own) + sizes))[:1]:
+                yield place, partner
+
+    def _reaches(self, n_shared: int | np.ndarray, n_together: int | np.ndarray) -> bool | np.ndarray:
+        return 100 * n_shared >= self.percent * (n_together - n_shared)

@@ -5,11 +5,12 @@ Any bucket may hold a large share of the corpus, so its pairs are never listed o
 1. Documents with equal sets shrink to one representative.
 2. Each member of a bucket is compared with the bucket's leader, which joins a large group in linear work.
 3. Members outside a bucket's largest component meet the other components in tiles of bounded size. A bound on their
-   distance rules most partners out. One link between two components is enough, so their closest few pairs are tested
-   first, and more only where all of those fail.
+   distance rules most partners out, and since one link joins two components, only their closest few pairs are tested.
+4. Where all of those fail, the two components are compared set against set, in tiles that give out one link at most.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -28,9 +29,11 @@ from parcelcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LINKS = "node long, other_node long"
+
 _TILE_SIDE = 4096
-_FIRST_PAIRS = 8
-_MORE_PAIRS = 64
+_TILE_SIDE_SHINGLES = 1 << 19
+_CLOSEST_PAIRS = 4
 # Leaders are drawn again while the mean member has more partners left than this, and one set in so many gains a link.
 _FEW_PARTNERS = 2048
 _FEW_LINKS = 100
@@ -72,7 +75,7 @@ def _groups(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
     described = ["doc_id", "text_hash", "n_shingles"]
     representatives = linkable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     return (
-        linkable.join(_with_roots(representatives, roots), "set_key")
+        _join_splittable(linkable, _with_roots(representatives, roots), "set_key", F.hex)
         .select(*described, F.col("root").alias("component_id"))
         .union(sketches.where(~is_linkable).select(*described, "doc_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -94,13 +97,20 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         )
     )
     distinct = sketches.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
-    return settle(_join_buckets(distinct.select(bucket, "node"), leaders.where("is_shared").drop("is_shared")))
+    shared = leaders.where("is_shared").drop("is_shared")
+    return settle(_join_splittable(distinct.select(bucket, "node"), shared, "bucket"))
+
 
+def _join_splittable(
+    rows: DataFrame, summary: DataFrame, on: str, recode: Callable[[str], Column] = F.bitwise_not
+) -> DataFrame:
+    """Join through a one-to-one recoding of the key.
 
-def _join_buckets(members: DataFrame, per_bucket: DataFrame) -> DataFrame:
-    """Join through a key that both sides must shuffle by, for only then can adaptive execution split a hot bucket."""
-    key = F.bitwise_not("bucket").alias("key")
-    return members.select("*", key).join(per_bucket.select("*", key).drop("bucket"), "key").drop("key")
+    Adaptive execution splits a hot key only where both sides are shuffled for the join, and an aggregate on the key
+    itself would not be.
+    """
+    key = recode(on).alias("key")
+    return rows.select("*", key).join(summary.select("*", key).drop(on), "key").drop("key")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
@@ -122,11 +132,8 @@ def _link(members: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFram
         if left["partners"] <= _FEW_PARTNERS * left["members"] or n_links * _FEW_LINKS < total["sets"]:
             break
         pairs = search.new_leader_pairs(buckets, attempt)
-
-    n_pairs = _FIRST_PAIRS
-    while left["members"] and not search.meet_in_tiles(buckets, left["members"], n_pairs):
-        buckets, left = search.unsettled_buckets()
-        n_pairs *= _MORE_PAIRS
+    if left["members"]:
+        search.meet_in_tiles(buckets, left["members"])
     return search.roots
 
 
@@ -157,39 +164,58 @@ class _Search:
     def unsettled_buckets(self) -> tuple[DataFrame, dict[str, int]]:
         """The buckets that span several components, with the largest as ``main_root``; and their members and pairs."""
         largest = F.max(F.struct("count", "root"))
-        n_all = F.sum("count").alias("n_all")
+        n_all, main_root = F.sum("count"), largest.root.alias("main_root")
         buckets = (
             _with_roots(self._members, self.roots)
             .groupBy("bucket", "root")
             .count()
             .groupBy("bucket")
-            .agg(n_all, (n_all - largest["count"]).alias("n_outside"), largest.root.alias("main_root"))
-            .where("n_outside > 0")
+            .agg(n_all.alias("n_across"), (n_all - largest["count"]).alias("n_down"), main_root)
+            .where("n_down > 0")
         )
-        partners = F.sum(F.col("n_all").cast("double") * F.col("n_outside"))
-        return settle_measured(compact(buckets, self._n_sets), members=F.sum("n_all"), partners=partners)
+        partners = F.sum(F.col("n_across").cast("double") * F.col("n_down"))
+        return settle_measured(compact(buckets, self._n_sets), members=F.sum("n_across"), partners=partners)
 
     def new_leader_pairs(self, buckets: DataFrame, attempt: int) -> DataFrame:
         """Each member with a leader that is drawn at random from its bucket, if that lies in another component."""
         members = _with_roots(self._members.join(buckets, "bucket", "left_semi"), self.roots)
         leader = F.min(F.struct(F.xxhash64("bucket", "node", F.lit(attempt)), "node", "root"))
         leaders = members.groupBy("bucket").agg(leader.node.alias("other_node"), leader.root.alias("other_root"))
-        return _join_buckets(members, leaders).where("root != other_root").select("node", "other_node")
+        return _join_splittable(members, leaders, "bucket").where("root != other_root").select("node", "other_node")
 
-    def meet_in_tiles(self, buckets: DataFrame, n_members: int, n_pairs: int) -> bool:
-        """Test the closest pairs between every two components that share a bucket. Return whether that settled all."""
+    def meet_in_tiles(self, buckets: DataFrame, n_members: int) -> None:
+        """Settle every two components that share a bucket, starting with their closest pairs."""
         members = _with_roots(self._members.join(buckets, "bucket"), self.roots).join(self._outlines, "node")
-        percent = self._hashing.percent
+        tiles = _in_tiles(members, _TILE_SIDE, has_column=F.lit(True)).drop(*buckets.columns)
+        percent, n_pairs = self._hashing.percent, _CLOSEST_PAIRS
         # Most tiles hold two or three members, so a group takes many of them.
-        groups = _in_tiles(members).groupBy(F.pmod("tile", F.lit(math.ceil(4 * n_members / _TILE_SIDE))))
-        pairs = groups.applyInArrow(lambda tiles: parity.closest_pairs(tiles, percent, n_pairs), parity.PAIRS)
+        groups = tiles.groupBy(F.pmod("tile", F.lit(math.ceil(4 * n_members / _TILE_SIDE))))
+        pairs = groups.applyInArrow(lambda group: parity.closest_pairs(group, percent, n_pairs), parity.PAIRS)
         rank = F.dense_rank().over(Window.partitionBy("root", "other_root").orderBy("distance", "node", "other_node"))
         closest = pairs.select("node", "other_node", rank.alias("rank")).where(F.col("rank") <= n_pairs).distinct()
 
         last_failed = (F.col("rank") == n_pairs) & ~F.col("linked")
         tested, found = self._test(closest, doubts=F.count_if(last_failed))
-        doubts = _with_roots(_with_roots(tested.where(last_failed), self.roots), self.roots, "other_node", "other_root")
-        return not found["doubts"] or not doubts.where("root != other_root").count()
+        if found["doubts"]:
+            doubts = _with_roots(tested.where(last_failed), self.roots, "other_node", "main_root")
+            self._compare_whole(_with_roots(doubts, self.roots).where("root != main_root"))
+
+    def _compare_whole(self, doubts: DataFrame) -> None:
+        """Look for one link between all of a component ``root`` and all of a component ``main_root``."""
+        sides = doubts.select(F.explode(F.array("root", "main_root")).alias("root"), "main_root").distinct()
+        members = _join_splittable(_with_roots(self._outlines.drop("parity"), self.roots), sides, "root")
+        members, left = settle_measured(compact(members, self._n_sets), members=F.count("*"))
+        if not left["members"]:
+            return
+        totals = members.groupBy("main_root").agg(
+            F.expr("sum(size) FILTER (WHERE root != main_root)").alias("n_down"),
+            F.expr("sum(size) FILTER (WHERE root = main_root)").alias("n_across"),
+        )
+        members = _join_splittable(members, totals, "main_root").withColumn("bucket", F.col("main_root"))
+        tiles = _in_tiles(members.join(self._shingles, "node"), _TILE_SIDE_SHINGLES, F.expr("root = main_root"))
+        hashing = self._hashing
+        links = tiles.groupBy("tile").applyInArrow(lambda tile: _first_links(hashing, tile), _LINKS)
+        self._merge(links, left["members"])
 
     def _test(self, pairs: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
         """Mark the pairs whose whole sets are ``linked``, and join their components."""
@@ -197,26 +223,33 @@ class _Search:
         tested = with_computed(both, ["shingles", "other_shingles"], partial(_confirm, self._hashing), "linked boolean")
         tested, found = settle_measured(compact(tested, self._n_sets), links=F.count_if("linked"), **measures)
         if found["links"]:
-            links = self.roots.union(tested.where("linked").select("node", "other_node"))
-            self.roots = connected_components(links, self._n_sets + found["links"])
+            self._merge(tested.where("linked").select("node", "other_node"), found["links"])
         return tested, found
 
+    def _merge(self, links: DataFrame, n_links: int) -> None:
+        self.roots = connected_components(self.roots.union(links), self._n_sets + n_links)
 
-def _in_tiles(members: DataFrame) -> DataFrame:
-    """Cut each bucket into a grid, with its outsiders along the rows and all members along the columns."""
-    n_rows, n_columns = F.ceil(F.col("n_outside") / _TILE_SIDE), F.ceil(F.col("n_all") / _TILE_SIDE)
-    row, column = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns)
+
+def _in_tiles(members: DataFrame, side: int, has_column: Column) -> DataFrame:
+    """Cut each bucket into a grid of ``n_down / side`` by ``n_across / side`` tiles, and repeat members for theirs.
+
+    A member outside the main component takes a row of tiles, and one that ``has_column`` takes a column.
+    """
+    n_rows, n_columns = F.ceil(F.col("n_down") / side), F.ceil(F.col("n_across") / side)
     is_outside = F.col("root") != F.col("main_root")
-    down = F.sequence(column, n_rows * n_columns - 1, n_columns)
-    across = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    cells = members.withColumn("cell", F.explode(F.when(is_outside, F.array_union(down, across)).otherwise(down)))
-    return cells.select(
-        F.xxhash64("bucket", "cell").alias("tile"),
-        (is_outside & (F.call_function("div", F.col("cell"), n_columns) == row)).alias("in_row"),
-        (F.col("cell") % n_columns == column).alias("in_column"),
-        is_outside.alias("is_outside"),
-        *("node", "root", "size", "parity"),
-    )
+    row = F.when(is_outside, F.pmod(F.xxhash64("node"), n_rows))
+    column = F.when(has_column, F.pmod(F.xxhash64("node"), n_columns))
+    along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+    along_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
+    cell = F.col("cell")
+    places = {
+        "tile": F.xxhash64("bucket", cell),
+        "in_row": row.eqNullSafe(F.call_function("div", cell, n_columns)),
+        "in_column": column.eqNullSafe(cell % n_columns),
+        "is_outside": is_outside,
+    }
+    cells = F.explode(F.coalesce(F.array_union(along_row, along_column), along_row, along_column))
+    return members.withColumn("cell", cells).withColumns(places).drop("cell")
 
 
 def _as_other(df: DataFrame) -> DataFrame:
@@ -238,3 +271,11 @@ def _whole_sets(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[n
 def _confirm(hashing: MinMaxHash, *sides: pa.Array) -> tuple[list[bool]]:
     left, right = ([np.frombuffer(each, np.uint64) for each in side.to_pylist()] for side in sides)
     return (list(map(hashing.are_linked, left, right)),)
+
+
+def _first_links(hashing: MinMaxHash, tile: pa.Table) -> pa.Table:
+    """One link into the tile's columns for each component in its rows that has one."""
+    rows, columns = (tile.filter(tile[side]).to_pydict() for side in ("in_row", "in_column"))
+    sets = ([np.frombuffer(each, np.uint64) for each in side["shingles"]] for side in (rows, columns))
+    links = {rows["root"][row]: (rows["node"][row], columns["node"][at]) for row, at in hashing.first_partners(*sets)}
+    return pa.table(list(np.array(list(links.values()), np.int64).reshape(-1, 2).T), names=["node", "other_node"])

@@ -36,7 +36,8 @@ def by_brute_force(rows, width):
 
 
 def test_matches_brute_force(spark, monkeypatch):
-    for name, value in {"_TILE_SIDE": 16, "_FIRST_PAIRS": 1, "_FEW_PARTNERS": 0, "_FEW_LINKS": 5}.items():
+    sizes = {"_TILE_SIDE": 16, "_TILE_SIDE_SHINGLES": 2_000, "_CLOSEST_PAIRS": 1, "_FEW_PARTNERS": 0, "_FEW_LINKS": 5}
+    for name, value in sizes.items():
         monkeypatch.setattr(near_dedup, name, value)
     base, passage, long_line = prose(1, 100), prose(2, 60), prose(3, 300)
     groups = (
@@ -54,6 +55,18 @@ def test_matches_brute_force(spark, monkeypatch):
     assert_same_rows(result, by_brute_force(rows, 2))
 
 
+def test_a_link_is_found_behind_closer_looking_pairs_that_fail(spark, monkeypatch):
+    # Without parity bits all pairs look equally close, so those with the smallest ids are tested first.
+    monkeypatch.setattr(near_dedup.parity, "parity_bits", lambda hashes: np.zeros(32, np.int64))
+    monkeypatch.setattr(near_dedup, "_TILE_SIDE_SHINGLES", 1_000)
+    words = [f"w{at}" for at in range(300)]
+    starts = [*range(10), *range(40, 30, -1), *range(63, 73)]
+    rows = [(at, " ".join(words[start : start + 201])) for at, start in enumerate(starts)]
+    expected = by_brute_force(rows, 2)
+    assert [row[2] for row in expected] == [0] * 20 + [20] * 10
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), MinMaxHash(shingle_words=2)), expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = text_of(1, 200)
     rows = [(5, text), (5, text), (7, text + " more"), (8, text_of(2, 200)), (9, None), (10, None), (None, text)]
