@@ -43,6 +43,9 @@ RESIDUAL_GRID = _GRID_UNIT * np.sinh(_GRID_STEP * (np.arange(-_GRID_REACH, _GRID
 # independent of row order and partitioning.
 _SUM_UNIT = 2.0**-16
 
+# A table for more tests than this would no longer fit the processor's cache.
+_MOST_JOINT_TESTS = 6
+
 
 class Request(NamedTuple):
     """What one model needs from one pass.
@@ -148,7 +151,14 @@ def tally(block: Block, requests: Mapping[int, Request], n_bins: np.ndarray) ->
 
 def add_tallies(left: Tallies, right: Tallies) -> Tallies:
     """The tallies of two sets of rows together."""
-    return {model: [np.add(*pair, dtype=float) for pair in zip(left[model], right[model])] for model in left}
+    return {model: list(map(_add, left[model], right[model])) for model in left}
+
+
+def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Counts stay in the narrowest type that holds their sum, for they have yet to cross the network."""
+    if left.dtype.kind != "u":
+        return left + right
+    return np.add(left, right, dtype=np.min_scalar_type(int(left.max(initial=0)) + int(right.max(initial=0))))
 
 
 def _by_column(inputs: pa.Array) -> np.ndarray:
@@ -166,13 +176,28 @@ def _answer(block: Block, residuals: np.ndarray, request: Request, n_bins: np.nd
     bins, residuals = block["bins"].take(drawn, axis=1), residuals.take(drawn)
     summands = _grid_cells(residuals) if request.absolute else np.rint(residuals / _SUM_UNIT) * _SUM_UNIT
     gradients = (residuals > 0) if request.absolute else summands
-    for tests, columns in request.growing:
-        yield _split_table(bins, gradients, tests, columns, n_bins[columns])
+    yield from _split_tables(bins, gradients, request.growing, n_bins)
     if request.complete is not None:
         leaves = leaf_numbers(bins, request.complete).astype(np.intp)
         yield _leaf_table(leaves, 1 << len(request.complete), summands, request.absolute)
 
 
+def _split_tables(
+    bins: np.ndarray, gradients: np.ndarray, growing: Sequence[tuple[Sequence[Test], list[int]]], n_bins: np.ndarray
+) -> list[np.ndarray]:
+    """Each tree's split table. A deep and a shallow tree over the same columns are counted as one, then summed out."""
+    if not growing:
+        return []
+    (tests, columns), (young_tests, young_columns) = growing[0], growing[-1]
+    if len(growing) == 1 or columns != young_columns or len(tests) + len(young_tests) > _MOST_JOINT_TESTS:
+        alone = _split_table(bins, gradients, tests, columns, n_bins[columns])
+        return [alone, *_split_tables(bins, gradients, growing[1:], n_bins)]
+    joint = _split_table(bins, gradients, [*tests, *young_tests], columns, n_bins[columns])
+    joint = joint.reshape(2, 1 << len(tests), 1 << len(young_tests), joint.shape[-1])
+    old, young = (joint.sum(axis, dtype=joint.dtype) for axis in (2, 1))
+    return [old, *_split_tables(bins, gradients, growing[1:-1], n_bins), young]
+
+
 def _split_table(
     bins: np.ndarray, gradients: np.ndarray, tests: Sequence[Test], columns: list[int], widths: np.ndarray
 ) -> np.ndarray:

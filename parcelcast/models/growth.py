@@ -78,7 +78,7 @@ class Growth:
             usable = np.flatnonzero(self._scales.n_bins > 1)
             columns = np.random.default_rng([settings.seed, self._n_started, 1]).permutation(usable)
             n_columns = math.ceil(settings.column_sample * usable.size)
-            saplings.append(_Sapling(columns[:n_columns].tolist(), settings.depth))
+            saplings.append(_Sapling(sorted(columns[:n_columns].tolist()), settings.depth))
             self._n_started += 1
         growing = [(sapling.tests, sapling.columns) for sapling in saplings if sapling.levels_left]
         return Request(
