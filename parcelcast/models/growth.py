@@ -92,7 +92,7 @@ class Growth:
 
     def absorb(self, tallies: Sequence[np.ndarray]) -> None:
         """Take in the answer to the last request, moving every unfinished tree one step on."""
-        error_sums, *tables = (np.asarray(table, float) for table in tallies)
+        error_sums, *tables = tallies
         if self._unmeasured:
             self._record_round(self._unmeasured, error_sums)
         saplings = self._saplings
@@ -160,21 +160,26 @@ def best_test(
         return None
     widths = n_bins[columns]
     starts = widths.cumsum() - widths
-    left = np.stack([table[1] + table[0], table[1] - table[0]]) if settings.loss == "absolute" else table.copy()
+    # This runs for every level of every tree, so it works in place: rows and gradient sums by node and bin.
+    left = table.astype(float)
+    if settings.loss == "absolute":
+        left[0] += left[1]
+        left[1] -= table[0]
 
     # Every column's bins add up to the node's total, so taking that off restarts the running sum.
     whole = left[:, :, : widths[0]].sum(axis=2, keepdims=True)
     left[:, :, starts[1:]] -= whole
     np.cumsum(left, axis=2, out=left)
     right = whole - left
-
-    def score(side: np.ndarray) -> np.ndarray:
-        return np.square(side[1]) / (side[0] + max(settings.l2, _LEAST_GAIN))
-
-    by_node = score(left) + score(right) - score(whole)
-    if settings.min_leaf_rows > 1:
-        by_node *= np.minimum(left[0], right[0]) >= settings.min_leaf_rows
-    gains = by_node.sum(axis=0)
+    is_allowed = settings.min_leaf_rows == 1 or np.minimum(left[0], right[0]) >= settings.min_leaf_rows
+
+    for n_rows, score in (left, right, whole):
+        n_rows += max(settings.l2, _LEAST_GAIN)
+        score *= score
+        score /= n_rows
+    left[1] += right[1]
+    left[1] -= whole[1]
+    gains = left[1].sum(axis=0, where=is_allowed)
     best = int(gains.argmax())
     if gains[best] < _LEAST_GAIN:
         return None
@@ -185,7 +190,7 @@ def best_test(
 def leaf_values(table: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     """Each leaf's median or mean residual, shrunk by the leaf penalty (Friedman, 2001)."""
     absolute = settings.loss == "absolute"
-    sizes = table.sum(axis=1) if absolute else table[:, 0]
+    sizes = table.sum(axis=1, dtype=np.int64) if absolute else table[:, 0]
     remaining, groups = np.unique(_merge_small_leaves(sizes, settings.min_leaf_rows), return_inverse=True)
     merged, n = np.zeros((len(remaining), table.shape[1])), np.bincount(groups, sizes)
     for leaf in np.flatnonzero(sizes):
