@@ -83,16 +83,17 @@ def _groups(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The representatives in the buckets that hold several sets, each with the smallest set as its ``leader``.
+    """The representatives in the buckets that hold several sets, each with its bucket's ``leader``.
 
-    Where a bucket stems from a passage that many documents quote, the smallest is the closest to all others.
+    In half of the buckets the smallest set leads: among documents that quote one passage, it is the closest to all
+    others. Among edited copies it has lost the most, so in the other half the smallest id leads.
     """
     bucket, set_hash = F.explode("buckets").alias("bucket"), F.xxhash64("set_key").alias("set_hash")
     leaders = (
         sketches.select(bucket, set_hash, "n_shingles", "doc_id")
         .groupBy("bucket")
         .agg(
-            F.min(F.struct("n_shingles", "doc_id")).doc_id.alias("leader"),
+            F.min(F.struct(F.col("n_shingles") * F.col("bucket").bitwiseAND(1), "doc_id")).doc_id.alias("leader"),
             (F.min("set_hash") != F.max("set_hash")).alias("is_shared"),
         )
     )
@@ -120,7 +121,7 @@ def _with_roots(nodes: DataFrame, roots: DataFrame, node: str = "node", root: st
 def _link(members: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """The components (``node``, ``root``) of all confirmed links between the members of a bucket."""
     candidates = texts.join(members.select("node").distinct(), "node", "left_semi")
-    set_columns = "size long, parity array<long>, shingles binary"
+    set_columns = "size long, parity array<long>, buckets array<long>, shingles binary"
     sets = with_computed(candidates, ["text"], partial(_whole_sets, hashing), set_columns)
     sets, total = settle_measured(sets, sets=F.count("*"))
     search = _Search(members.drop("leader"), sets, total["sets"], hashing)
@@ -186,7 +187,7 @@ class _Search:
     def meet_in_tiles(self, buckets: DataFrame, n_members: int) -> None:
         """Settle every two components that share a bucket, starting with their closest pairs."""
         members = _with_roots(self._members.join(buckets, "bucket"), self.roots).join(self._outlines, "node")
-        tiles = _in_tiles(members, _TILE_SIDE, has_column=F.lit(True)).drop(*buckets.columns)
+        tiles = _in_tiles(members, _TILE_SIDE, has_column=F.lit(True))
         percent, n_pairs = self._hashing.percent, _CLOSEST_PAIRS
         # Most tiles hold two or three members, so a group takes many of them.
         groups = tiles.groupBy(F.pmod("tile", F.lit(math.ceil(4 * n_members / _TILE_SIDE))))
@@ -203,7 +204,7 @@ class _Search:
     def _compare_whole(self, doubts: DataFrame) -> None:
         """Look for one link between all of a component ``root`` and all of a component ``main_root``."""
         sides = doubts.select(F.explode(F.array("root", "main_root")).alias("root"), "main_root").distinct()
-        members = _join_splittable(_with_roots(self._outlines.drop("parity"), self.roots), sides, "root")
+        members = _join_splittable(_with_roots(self._outlines.select("node", "size"), self.roots), sides, "root")
         members, left = settle_measured(compact(members, self._n_sets), members=F.count("*"))
         if not left["members"]:
             return
@@ -263,9 +264,10 @@ def _sketch(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[bytes
     return list(map(len, sets)), set_keys, lists_of(buckets.ravel(), np.full(len(sets), buckets.shape[1]))
 
 
-def _whole_sets(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[np.ndarray], list[bytes]]:
+def _whole_sets(hashing: MinMaxHash, texts: pa.Array) -> tuple[list, ...]:
     sets = hashing.shingle_sets(texts)
-    return list(map(len, sets)), list(map(parity.parity_bits, sets)), [each.tobytes() for each in sets]
+    outlines = map(len, sets), map(parity.parity_bits, sets), hashing.buckets(sets)
+    return *map(list, outlines), [each.tobytes() for each in sets]
 
 
 def _confirm(hashing: MinMaxHash, *sides: pa.Array) -> tuple[list[bool]]:

@@ -42,13 +42,12 @@ def may_link(size: Numbers, other_size: Numbers, distance: Numbers, percent: int
 def closest_pairs(tiles: pa.Table, percent: int, n_pairs: int) -> pa.Table:
     """For each tile and every two components in it, their closest ``n_pairs`` that may be links.
 
-    Of two outsiders, the one with the larger root takes the row.
+    Of two outsiders, the one with the larger root takes the row. A pair counts only in the first bucket it shares.
     """
     tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
-    tile, in_row, in_column, is_outside, node, root, size = (
-        tiles[name].to_numpy() for name in ("tile", "in_row", "in_column", "is_outside", "node", "root", "size")
-    )
-    bits = tiles["parity"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tiles), -1)
+    names = ("tile", "bucket", "in_row", "in_column", "is_outside", "node", "root", "size")
+    tile, bucket, in_row, in_column, is_outside, node, root, size = (tiles[name].to_numpy() for name in names)
+    bits, bands = _matrix(tiles["parity"]).view(np.uint64), _matrix(tiles["buckets"])
     found = [np.empty((len(_PAIR_COLUMNS), 0), np.int64)]
     for members in np.split(np.arange(len(tiles)), np.flatnonzero(tile[1:] != tile[:-1]) + 1):
         all_rows, columns = members[in_row[members]], members[in_column[members]]
@@ -62,12 +61,17 @@ def closest_pairs(tiles: pa.Table, percent: int, n_pairs: int) -> pa.Table:
             if len(down):
                 ours, theirs = rows[down, 0], columns[across]
                 pairs = np.stack([root[ours], root[theirs], distances[down, across], node[ours], node[theirs]])
-                close.append(_closest(pairs, n_pairs))
+                first_shared = bands[ours, (bands[ours] == bands[theirs]).argmax(axis=1)]
+                close.append(_closest(pairs[:, first_shared == bucket[ours]], n_pairs))
         if len(close) > 1:
             found.append(_closest(np.hstack(close), n_pairs))
     return pa.table(list(np.hstack(found)), names=_PAIR_COLUMNS)
 
 
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _closest(pairs: np.ndarray, n_pairs: int) -> np.ndarray:
     pairs = pairs[:, np.lexsort(pairs[2::-1])]
     is_surplus = (pairs[:2, n_pairs:] == pairs[:2, :-n_pairs]).all(axis=0)
