@@ -6,7 +6,7 @@ Any bucket may hold a large share of the corpus, so its pairs are never listed o
 2. Each member of a bucket is compared with the bucket's leader, which joins a large group in linear work.
 3. Members outside a bucket's largest component meet the other components in tiles of bounded size. A bound on their
    distance rules most partners out, and since one link joins two components, only their closest few pairs are tested.
-4. Where all of those fail, the two components are compared set against set, in tiles that give out one link at most.
+4. Where all of those fail, the two components are compared set against set, in tiles that give out one link for them.
 """
 
 import math
@@ -20,10 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcast.llm import parity
 from parcelcast.llm.batches import lists_of, with_computed
 from parcelcast.llm.components import connected_components
 from parcelcast.llm.minmax import MinMaxHash
+from parcelcast.llm.parity import PAIRS, closest_pairs, least_difference, may_link, parity_bits
 from parcelcast.llm.staging import compact, settle, settle_measured
 from parcelcast.shipping import ship_with_tasks
 
@@ -151,12 +151,12 @@ class _Search:
 
     def follow_leaders(self, pairs: DataFrame) -> int:
         """Test each member against the closest of its leaders, and return the number of links."""
-        distance = parity.least_difference(F.col("parity"), F.col("other_parity")).alias("distance")
+        distance = least_difference(F.col("parity"), F.col("other_parity")).alias("distance")
         closest = (
             pairs.distinct()
             .join(_as_other(self._outlines), "other_node")
             .join(self._outlines, "node")
-            .where(parity.may_link(F.col("size"), F.col("other_size"), distance, self._hashing.percent))
+            .where(may_link(F.col("size"), F.col("other_size"), distance, self._hashing.percent))
             .groupBy("node")
             .agg(F.min(F.struct(distance, "other_node")).other_node.alias("other_node"))
         )
@@ -191,9 +191,9 @@ class _Search:
         percent, n_pairs = self._hashing.percent, _CLOSEST_PAIRS
         # Most tiles hold two or three members, so a group takes many of them.
         groups = tiles.groupBy(F.pmod("tile", F.lit(math.ceil(4 * n_members / _TILE_SIDE))))
-        pairs = groups.applyInArrow(lambda group: parity.closest_pairs(group, percent, n_pairs), parity.PAIRS)
-        rank = F.dense_rank().over(Window.partitionBy("root", "other_root").orderBy("distance", "node", "other_node"))
-        closest = pairs.select("node", "other_node", rank.alias("rank")).where(F.col("rank") <= n_pairs).distinct()
+        pairs = groups.applyInArrow(lambda group: closest_pairs(group, percent, n_pairs), PAIRS)
+        rank = F.row_number().over(Window.partitionBy("root", "other_root").orderBy("distance", "node", "other_node"))
+        closest = pairs.select("node", "other_node", rank.alias("rank")).where(F.col("rank") <= n_pairs)
 
         last_failed = (F.col("rank") == n_pairs) & ~F.col("linked")
         tested, found = self._test(closest, doubts=F.count_if(last_failed))
@@ -266,7 +266,7 @@ def _sketch(hashing: MinMaxHash, texts: pa.Array) -> tuple[list[int], list[bytes
 
 def _whole_sets(hashing: MinMaxHash, texts: pa.Array) -> tuple[list, ...]:
     sets = hashing.shingle_sets(texts)
-    outlines = map(len, sets), map(parity.parity_bits, sets), hashing.buckets(sets)
+    outlines = map(len, sets), map(parity_bits, sets), hashing.buckets(sets)
     return *map(list, outlines), [each.tobytes() for each in sets]
 
 

@@ -57,7 +57,7 @@ def test_matches_brute_force(spark, monkeypatch):
 
 def test_a_link_is_found_behind_closer_looking_pairs_that_fail(spark, monkeypatch):
     # Without parity bits all pairs look equally close, so those with the smallest ids are tested first.
-    monkeypatch.setattr(near_dedup.parity, "parity_bits", lambda hashes: np.zeros(32, np.int64))
+    monkeypatch.setattr(near_dedup, "parity_bits", lambda hashes: np.zeros(32, np.int64))
     monkeypatch.setattr(near_dedup, "_TILE_SIDE_SHINGLES", 1_000)
     words = [f"w{at}" for at in range(300)]
     starts = [*range(10), *range(40, 30, -1), *range(63, 73)]
