@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 
 # Working arrays take tens of bytes per byte of text, so a batch is handled in slices of about this size.
 _SLICE_SIZE = 1 << 20
+_LONG_WORD = 64
 
 
 def with_computed(
@@ -85,32 +86,66 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_runs(values: np.ndarray, starts: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
-    """A 64-bit hash of the ``length`` values from each start, in their order."""
-    hashes = scramble(np.full(len(starts), seed, np.uint64))
+    """A 64-bit hash of the ``length`` values from each start, in their order. The values are hashes themselves."""
+    hashes, factor = np.zeros(len(starts), np.uint64), scramble(np.array([seed], np.uint64)) | 1
     for step in range(length):
-        hashes = scramble(hashes + values[starts + step])
-    return hashes
+        hashes ^= values[step:].take(starts)
+        hashes *= factor
+    return scramble(hashes)
+
+
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings end to end, and their offsets."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, end to end. Words lie between ASCII white space, and a null text has none."""
+    """The words of some texts, end to end. Words lie between ASCII white space, and a null text has none.
 
-    strings: pa.Array
+    ``bounds`` holds each word's start and end in ``data``, in turns.
+    """
+
+    data: np.ndarray
+    bounds: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        trimmed = pc.ascii_trim_whitespace(texts)
-        split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        strings = split.flatten()
-        coded = strings.cast(pa.large_binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return cls(strings, hashes[coded.indices.to_numpy()], pc.list_value_length(split).fill_null(0).to_numpy())
+        # The padding parts the texts, and lets eight bytes be read from anywhere in a word.
+        data, offsets = bytes_of(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " " * 8))
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        bounds = np.flatnonzero(np.diff(in_word, prepend=False))
+        starts = bounds[::2].copy()
+        hashes = _hash_words(data, starts, bounds[1::2] - starts)
+        return cls(data, bounds, hashes, np.diff(starts.searchsorted(offsets)))
 
     @property
     def firsts(self) -> np.ndarray:
         """The place of each text's first word."""
         return offsets_of(self.counts)[:-1]
+
+    def strings(self, places: np.ndarray) -> pa.Array:
+        """The words at some places."""
+        offsets = np.append(self.bounds, len(self.data)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(self.bounds), *map(pa.py_buffer, (offsets, self.data))).take(2 * places)
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all words together, eight bytes a step. The few very long ones are hashed one by one."""
+    eight_from = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    masks = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+    by_length = scramble(np.arange(_LONG_WORD + 1, dtype=np.uint64)).take(lengths, mode="clip")
+    hashes = scramble(eight_from[starts] & masks.take(lengths, mode="clip") ^ by_length)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        chunks = eight_from[starts[longer] + done] & masks.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ chunks)
+        longer = longer[lengths[longer] > done + 8]
+    for at in longer:
+        hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] : starts[at] + lengths[at]])
+    return hashes

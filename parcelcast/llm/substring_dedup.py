@@ -111,7 +111,7 @@ class _Block:
         places = np.flatnonzero(covered)
         rows = np.repeat(np.arange(len(counts)), counts)[places]
         n_removed = np.bincount(rows, minlength=len(counts))
-        kept = lists_of(self.words.strings.filter(~covered).cast(pa.string()), counts - n_removed)
+        kept = lists_of(self.words.strings(np.flatnonzero(~covered)), counts - n_removed)
 
         opens = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (np.diff(rows, prepend=-1) > 0))
         first = places[opens] - self.words.firsts[rows[opens]]
@@ -220,9 +220,13 @@ class _Level:
 
 def _group_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts rows, where each group of equal rows opens in that order, and each row's group."""
-    order = np.argsort(keys[:, 0]) if keys.shape[1] == 1 else np.lexsort(keys.T[::-1])
-    in_order = keys[order]
-    is_first = np.concatenate([[True], (in_order[1:] != in_order[:-1]).any(axis=1)])
+    order = np.argsort(keys[:, 0])
+    leading, trailing = (np.diff(keys[:, column].take(order)) != 0 for column in (0, -1))
+    if (trailing & ~leading).any():
+        # Two rows share only their first 64 bits, which is rare enough for a slower sort.
+        order = np.lexsort(keys.T[::-1])
+        trailing = np.diff(keys[order, -1]) != 0
+    is_first = np.concatenate([[True], leading | trailing])
     group = np.empty(len(keys), np.int64)
     group[order] = np.cumsum(is_first) - 1
     return order, np.flatnonzero(is_first), group

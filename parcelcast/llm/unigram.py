@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from parcelcast.llm.batches import lists_of, offsets_of, ranges
+from parcelcast.llm.batches import bytes_of, lists_of, offsets_of, ranges
 from parcelcast.llm.double_array import DoubleArrayTrie
 from parcelcast.shipping import ship_with_tasks
 
@@ -58,7 +58,7 @@ class UnigramModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text's best segmentation, after a leading space. Each distinct word is searched once."""
         texts = texts.cast(pa.string()).fill_null("")
-        data, text_offsets = _bytes_of(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
+        data, text_offsets = bytes_of(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
         if not len(data):
             return lists_of(np.empty(0, np.int32), np.zeros(len(texts), int))
         opens_word = np.zeros(len(data) + 1, bool)
@@ -69,7 +69,7 @@ class UnigramModel:
         buffers = [None, pa.py_buffer(word_offsets), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_offsets) - 1, buffers).dictionary_encode()
 
-        ids, id_offsets = self._segment(*_bytes_of(words.dictionary))
+        ids, id_offsets = self._segment(*bytes_of(words.dictionary))
         codes = words.indices.to_numpy()
         n_ids = np.diff(id_offsets)[codes]
         per_text = np.diff(offsets_of(n_ids)[word_offsets.searchsorted(text_offsets)])
@@ -133,11 +133,3 @@ def _best_paths(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size:
         path.append(edges)
         heads = starts[edges[depths[edges] > 0]]
     return np.concatenate(path)
-
-
-def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some strings end to end, and their offsets."""
-    strings = strings.cast(pa.large_binary())
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
