@@ -1,7 +1,7 @@
 """Ordered threshold rules, learned by sequential covering (Cohen, "Fast Effective Rule Induction", 1995)."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 Sample = dict[str, np.ndarray]
 
+_OPENINGS = 3
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -50,52 +52,89 @@ class DecisionList:
 def learn_decision_list(sample: Sample, positive: np.ndarray, min_precision: float = 0.8) -> DecisionList:
     """Cover the positive rows rule by rule.
 
-    A rule is grown on two thirds of the uncovered rows and pruned on the other third. Learning ends with the first
-    rule that is right less often than ``min_precision``, or takes more bits to state than it saves on the labels.
+    Rival rules are grown on two thirds of the uncovered rows and pruned on the other third. Of those that are right as
+    often as ``min_precision``, the one is taken that shortens the description of the labels most, less a charge for
+    narrow margins. Learning ends when every rival takes more bits to state than it saves.
     """
     rules, uncovered = [], np.ones(len(positive), bool)
     while (uncovered & positive).any():
-        held_out = np.zeros(len(positive), bool)
-        for label in (positive, ~positive):
-            held_out[np.flatnonzero(uncovered & label)[2::3]] = True
-        grown = _grow(sample, positive, uncovered & ~held_out)
-        if not grown:
+        savings = {}
+        for rule in _rival_rules(sample, positive, uncovered):
+            covered = uncovered & _covers(rule, sample)
+            saved = _bits(positive[uncovered]) - _bits(positive[covered]) - _bits(positive[uncovered & ~covered])
+            stated = len(rule) * math.log2(len(sample) * uncovered.sum())
+            if positive[covered].mean() >= min_precision and saved >= stated:
+                savings[rule] = saved - stated - _doubt(rule, sample, covered, uncovered & ~positive)
+        if not savings:
             break
-        rule = _prune(grown, sample, positive, held_out)
-        covered = uncovered & _covers(rule, sample)
-        saved = _bits(positive[uncovered]) - _bits(positive[covered]) - _bits(positive[uncovered & ~covered])
-        if positive[covered].mean() < min_precision or saved < len(rule) * math.log2(len(sample) * uncovered.sum()):
-            break
-        rules.append(rule)
-        uncovered &= ~covered
+        rules.append(max(savings, key=savings.get))
+        uncovered &= ~_covers(rules[-1], sample)
     return DecisionList(tuple(rules))
 
 
+def _rival_rules(sample: Sample, positive: np.ndarray, rows: np.ndarray) -> Iterator[Rule]:
+    """A pruned rule for each third that can be held out, and each of the best conditions to open with.
+
+    One greedy search would settle for a feature that only goes along with the true cause on its part of the rows.
+    """
+    for third in range(3):
+        held_out = np.zeros(len(positive), bool)
+        for label in (positive, ~positive):
+            held_out[np.flatnonzero(rows & label)[third::3]] = True
+        growing = rows & ~held_out
+        for opening in _ranked_conditions(sample, positive, growing)[:_OPENINGS]:
+            rule = _prune(_grow(opening, sample, positive, growing), sample, positive, held_out)
+            yield _centred(rule, sample, positive, rows)
+
+
 def _covers(rule: Sequence[Condition], features: Column | Sample) -> Column | np.ndarray:
     return reduce(and_, (condition.holds(features) for condition in rule))
 
 
 def _bits(labels: np.ndarray) -> float:
     """The bits that it takes to say which of these rows are the positive ones."""
-    return math.log2(math.comb(len(labels), labels.sum()))
+    n_rows, n_hits = len(labels), int(labels.sum())
+    return (math.lgamma(n_rows + 1) - math.lgamma(n_hits + 1) - math.lgamma(n_rows - n_hits + 1)) / math.log(2)
+
 
+def _doubt(rule: Rule, sample: Sample, covered: np.ndarray, negative: np.ndarray) -> float:
+    """Bits for thresholds close to the negative rows, from Cantelli's bound on how many new ones would cross them."""
+    bits = 0.0
+    for condition in rule:
+        values = sample[condition.feature][negative & ~condition.holds(sample)]
+        variance = values.var() if len(values) else 0.0
+        crossing = variance and variance / (variance + (condition.threshold - values.mean()) ** 2)
+        bits += math.log2(1 + crossing * len(values) * covered.sum())
+    return bits
 
-def _grow(sample: Sample, positive: np.ndarray, rows: np.ndarray) -> Rule:
+
+def _grow(opening: Condition, sample: Sample, positive: np.ndarray, rows: np.ndarray) -> Rule:
     """Add the condition with the highest gain until no negative row is left, or nothing gains."""
-    rule = []
-    while (rows & ~positive).any():
-        options = [cut for name, values in sample.items() for cut in _best_cuts(name, values[rows], positive[rows])]
-        if not options:
-            break
-        rule.append(max(options, key=lambda option: option[0])[1])
-        rows = rows & rule[-1].holds(sample)
-    return tuple(rule)
+    rule = (opening,)
+    while options := _ranked_conditions(sample, positive, rows & _covers(rule, sample)):
+        rule += (options[0],)
+    return rule
+
+
+def _centred(rule: Rule, sample: Sample, positive: np.ndarray, rows: np.ndarray) -> Rule:
+    """The rule with each threshold set again, now also on the rows that were held out."""
+    conditions = list(rule)
+    for at, old in enumerate(rule):
+        reached = reduce(and_, (other.holds(sample) for other in conditions[:at] + conditions[at + 1 :]), rows)
+        cuts = _best_cuts(old.feature, sample[old.feature][reached], positive[reached])
+        conditions[at] = next((new for _, new in cuts if new.above == old.above), old)
+    return tuple(conditions)
+
+
+def _ranked_conditions(sample: Sample, positive: np.ndarray, rows: np.ndarray) -> list[Condition]:
+    cuts = [cut for name, values in sample.items() for cut in _best_cuts(name, values[rows], positive[rows])]
+    return [condition for _, condition in sorted(cuts, key=lambda cut: cut[0], reverse=True)]
 
 
 def _best_cuts(name: str, values: np.ndarray, positive: np.ndarray) -> list[tuple[tuple[float, float], Condition]]:
     """A feature's best condition in each direction, with its FOIL gain and, to break ties, its margin."""
     levels, level_of = np.unique(values, return_inverse=True)
-    if len(levels) < 2:
+    if len(levels) < 2 or positive.all() or not positive.any():
         return []
     rows_below, hits_below = (np.cumsum(np.bincount(level_of, weights))[:-1] for weights in (None, positive))
     sides = {False: (rows_below, hits_below), True: (len(values) - rows_below, positive.sum() - hits_below)}

@@ -22,6 +22,7 @@ _FEATURES = {
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
+    "stutter_share": ("n_stutters", "n_words"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
 }
@@ -74,7 +75,7 @@ def text_counts(text: Column | str) -> Column:
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters ``#*$%&|<>``. Of the ``n_lines``
     lines with a word, ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` counts the words in five-word windows
-    that occur twice or more.
+    that occur twice or more, and ``n_stutters`` those that equal the word before.
     """
     text = or_empty(text)
 
@@ -82,12 +83,14 @@ def text_counts(text: Column | str) -> Column:
         return F.regexp_count(text, F.lit(characters))
 
     def count(parts: Column) -> Column:
+        stutters = F.filter(parts.words, lambda word, at: word == F.get(parts.words, at - 1))
         counts = {
             "n_words": F.size(parts.words),
             "word_chars": F.length(F.concat_ws("", parts.words)),
             "n_symbols": occurrences("[#*$%&|<>]"),
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
             "n_repeat_words": _n_repeat_words(parts.words),
+            "n_stutters": F.size(stutters),
             "n_lines": F.size(parts.lines),
             "n_capitals": occurrences(r"\p{Lu}"),
             "n_digits": occurrences("[0-9]"),

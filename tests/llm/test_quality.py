@@ -66,6 +66,25 @@ def test_a_conjunction_is_learned_through_noisy_labels():
     assert (np.logical_and.reduce([condition.holds(sample) for condition in rule]) == truth).mean() > 0.99
 
 
+def test_the_cause_is_preferred_to_a_feature_that_only_goes_along_with_it():
+    for seed in range(30):
+        draws = np.random.default_rng(seed)
+        is_poor = np.arange(300) < 15
+        # The companion is far off for most poor rows, but says nothing about every third.
+        companion = draws.random(300) + 50 * (is_poor & (np.arange(300) % 3 != seed % 3))
+        rules = learn_decision_list({"companion": companion, "cause": draws.random(300) + 1.5 * is_poor}, is_poor).rules
+        assert [[condition.feature for condition in rule] for rule in rules] == [["cause"]]
+
+
+def test_stuttering_is_learned_where_no_window_repeats(spark):
+    # Made-up junk: every fifth text says each word twice.
+    rows = [(at, " ".join(np.repeat(prose(at, 40), 1 + (at % 5 == 0))[:40])) for at in range(200)]
+    docs = documents(spark, rows)
+    rules = fit_quality_rules(docs, labels_of(spark, [(at, int(at % 5 > 0)) for at in range(100)]))
+    verdicts = assess_quality(docs, rules).select("doc_id", "base_failed", "kept")
+    assert_same_rows(verdicts, [(at, False, at % 5 > 0) for at in range(200)])
+
+
 def test_pure_noise_gives_no_rule():
     draws = np.random.default_rng(1)
     assert learn_decision_list({"x": draws.random(2_000)}, draws.random(2_000) < 0.2).rules == ()
