@@ -7,7 +7,7 @@ what it does to every state of the role machine, and only those small tables are
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcast.llm.expressions import or_empty
@@ -92,33 +92,46 @@ class ChatTemplate:
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, with one row per ``part_turns`` turn numbers.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, in parts of at most ``part_turns`` turns.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``segments`` (structs of ``text`` and ``loss``) and ``formatted``, their
-    concatenation; parts follow each other in ascending order. Two flags describe the whole conversation: ``in_order``,
-    if every role may follow the one before, and ``complete``, if it also ends in a final state. All conversations are
-    formatted whatever the flags.
+    Returns ``conv_id``, ``part`` (0, 1, ... in reading order), ``n_turns``, ``segments`` (structs of ``text`` and
+    ``loss``) and ``formatted``, their concatenation. Two flags describe the whole conversation: ``in_order``, if every
+    role may follow the one before, and ``complete``, if it also ends in a final state. All conversations are formatted
+    whatever the flags.
 
     Null texts and roles count as empty, and null turn numbers come last. Rows with one turn number all stay, ordered by
     role and text. Rows without ``conv_id`` form one conversation. Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select("conv_id", turn.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text"))
     # As a struct, the key equals itself even where the conversation has no id.
-    place = F.struct("conv_id", F.expr(f"turn div {part_turns:d}").alias("part"))
-    by_part = rows.groupBy(place.alias("place"))
-    parts = by_part.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    roles = by_part.agg(F.sort_array(F.collect_list(F.struct("turn", "role"))).role.alias("roles"))
-    segments = F.flatten(F.transform("turns", lambda each: template.segments(each.role, each.text)))
-    return (
-        parts.join(_check_order(roles, template), "place")
-        .select("place.*", F.size("turns").alias("n_turns"), "in_order", "complete", segments.alias("segments"))
-        .withColumn("formatted", F.array_join("segments.text", ""))
+    stretch = F.struct("conv_id", F.call_function("div", turn, F.lit(part_turns)).alias("number"))
+    rows = turns.select(
+        stretch.alias("stretch"), turn.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text")
     )
+    parts = _in_parts(rows, ["turn", "role", "text"], part_turns)
+    verdicts = _check_order(_in_parts(rows, ["turn", "role"], part_turns), template)
+    formatted = parts.join(verdicts, "stretch").select(
+        "stretch.conv_id",
+        (F.col("first_part") + F.col("overflow")).alias("part"),
+        F.size("turns").alias("n_turns"),
+        "in_order",
+        "complete",
+        F.flatten(F.transform("turns", lambda each: template.segments(each.role, each.text))).alias("segments"),
+    )
+    return formatted.withColumn("formatted", F.array_join("segments.text", ""))
+
+
+def _in_parts(rows: DataFrame, fields: list[str], part_turns: int) -> DataFrame:
+    """The sorted ``turns`` of each stretch of turn numbers. Where numbers repeat, they overflow into further parts."""
+    rank = F.row_number().over(Window.partitionBy("stretch").orderBy(*fields)) - 1
+    numbered = rows.withColumn("overflow", F.call_function("div", rank, F.lit(part_turns)))
+    return numbered.groupBy("stretch", "overflow").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
 
 
 def _check_order(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run the role machine over each conversation, and give every part the verdict."""
+    """Run the role machine over each conversation, and give every stretch the verdict and its first part's number."""
     number_of = {state: number for number, state in enumerate(template.transitions)}
 
     def step(state: Column, role: Column) -> Column:
@@ -128,17 +141,18 @@ def _check_order(parts: DataFrame, template: ChatTemplate) -> DataFrame:
                 following = following.when((state == number_of[name]) & (role == speaker), number_of[target])
         return following.otherwise(_REJECTED)
 
-    exits = F.transform(F.lit(list(number_of.values())), lambda entry: F.aggregate("roles", entry, step))
-    chains = parts.groupBy("place.conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", exits.alias("exits")))).alias("chain")
+    exits = F.transform(F.lit(list(number_of.values())), lambda entry: F.aggregate("turns.role", entry, step))
+    chains = parts.groupBy("stretch.conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("stretch", "overflow", exits.alias("exits")))).alias("chain")
     )
     last = F.aggregate("chain", F.lit(0), lambda state, part: F.coalesce(F.get(part.exits, state), F.lit(_REJECTED)))
-    verdicts = chains.select(
-        F.col("chain.place").alias("places"),
-        (last != _REJECTED).alias("in_order"),
-        last.isin(*(number_of[state] for state in template.final_states)).alias("complete"),
+    links = chains.select("chain", last.alias("last")).select("last", F.posexplode("chain").alias("first_part", "link"))
+    return links.where("link.overflow = 0").select(
+        "link.stretch",
+        "first_part",
+        (F.col("last") != _REJECTED).alias("in_order"),
+        F.col("last").isin(*(number_of[state] for state in template.final_states)).alias("complete"),
     )
-    return verdicts.select(F.explode("places").alias("place"), "in_order", "complete")
 
 
 def _literal(text: str) -> str:

@@ -65,6 +65,17 @@ def test_odd_rows(spark):
     assert format_conversations(turns_of(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("turn", [7, None])
+def test_parts_stay_bounded_when_turn_numbers_repeat(spark, turn):
+    tied = [("assistant", "a")] + [("user", text) for text in "bbbbbbbcd"]
+    turns = turns_of(spark, [(1, 0, "user", "first"), *((1, turn, *each) for each in reversed(tied))])
+    parts = format_conversations(turns, PLAIN, part_turns=4).withColumn("read", PLAIN.parse("formatted"))
+    rows = parts.orderBy("part").collect()
+    assert [(row.part, row.n_turns) for row in rows] == [(0, 1), (1, 4), (2, 4), (3, 2)]
+    assert [tuple(each) for row in rows for each in row.read] == [("user", "first"), *tied]
+    assert not any(row.in_order for row in rows)
+
+
 def test_a_template_must_name_known_states():
     with pytest.raises(ValueError, match="nowhere"):
         ChatTemplate(transitions={"answered": {"user": "nowhere"}})
