@@ -1,12 +1,12 @@
-"""Finding personal data in a text, by patterns with validation and by known names and titles."""
+"""Finding personal data in a text, by patterns with validation and by known names, titles and introductions."""
 
 import ipaddress
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import regex
 
-from parcelcast.llm.person_names import GIVEN_NAMES, TITLES, UNKNOWN
+from parcelcast.llm.person_names import GIVEN_NAMES, INTRODUCTIONS, TITLES, UNKNOWN
 from parcelcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -56,6 +56,10 @@ def _number(pattern: str) -> str:
     return rf"(?<![0-9A-Za-z_]|[0-9][.-])(?:{pattern})(?![0-9A-Za-z_]|[.-][0-9])"
 
 
+# Words that announce a date of birth, and words that end the name of a street.
+_BIRTH_CUES = r"born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa] el"
+_STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+
 # Each kind with its pattern and its test. Earlier kinds take precedence.
 _KINDS: dict[str, tuple[str, Callable[[str], bool]]] = {
     "email": (r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}", bool),
@@ -68,6 +72,12 @@ _KINDS: dict[str, tuple[str, Callable[[str], bool]]] = {
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         lambda value: iban_residue(value) == 1,
     ),
+    "birth_date": (
+        rf"(?i:\b(?:{_BIRTH_CUES})):? ++\K"
+        + _number(r"[12][0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][12][0-9]{3}"),
+        bool,
+    ),
+    "street_address": (rf"\b[1-9][0-9]{{0,4}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}?(?= (?:{_STREET_TYPES})\b)", bool),
     "ipv4": (_number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), lambda value: max(map(int, value.split("."))) <= 255),
     "ipv6": (r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _is_ipv6),
     "card": (
@@ -95,20 +105,25 @@ _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_ANY_TITLE})\.? (?:(?P<given>{_PROPER}) )?|(?P<given>{_ANY_NAME}) )"
     rf"(?:(?P<middle>{_ANY_NAME}) |\p{{Lu}}\. )?(?P<surname>{_PROPER})\b"
 )
+_ANY_INTRODUCTION = "|".join(INTRODUCTIONS)
+_INTRODUCED = regex.compile(rf"(?i:\b(?:{_ANY_INTRODUCTION}))\s++(?P<given>{_PROPER})(?: (?P<surname>{_PROPER}))?\b")
+_TWO_NAMES = regex.compile(rf"\b(?=(?P<given>{_PROPER}) (?P<surname>{_PROPER})\b)")
+_NO_LETTER = regex.compile(r"@.*|\P{L}")
 _CAPITALISED = regex.compile(r"\b(?:O')?\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?")
 
 # An RE2 pattern that occurs in every text with an entity.
-ENTITY_HINT = rf"[0-9@=]|AKIA|(?:{_ANY_TITLE}|{_ANY_NAME})\.? [^a-z]"
+ENTITY_HINT = rf"[0-9@=]|AKIA|(?:{_ANY_TITLE}|{_ANY_NAME})\.? [^a-z]|(?i:{_ANY_INTRODUCTION})"
 
 
 def find_entities(text: str) -> list[Entity]:
     """All mentions in text order; they never overlap."""
-    found = []
+    found, rest = [], text
     for kind, (_, is_valid) in _KINDS.items():
-        mentions = [Entity(*match.span(), kind) for match in _PATTERNS[kind].finditer(text) if is_valid(match[0])]
-        text = splice(text, mentions, ["\0" * (mention.end - mention.start) for mention in mentions])
+        mentions = [Entity(*match.span(), kind) for match in _PATTERNS[kind].finditer(rest) if is_valid(match[0])]
+        rest = splice(rest, mentions, ["\0" * (mention.end - mention.start) for mention in mentions])
         found += mentions
-    return sorted(found + _name_mentions(text))
+    mailboxes = {_NO_LETTER.sub("", text[each.start : each.end]).lower() for each in found if each.kind == "email"}
+    return sorted(found + _name_mentions(rest, mailboxes))
 
 
 def splice(text: str, mentions: list[Entity], replacements: list[str]) -> str:
@@ -120,14 +135,23 @@ def splice(text: str, mentions: list[Entity], replacements: list[str]) -> str:
     return "".join(pieces) + text[done:]
 
 
-def _name_mentions(text: str) -> list[Entity]:
-    """The parts of full or titled names, and every other place where such a part stands, alone or in capitals."""
+def _people(text: str, mailboxes: set[str]) -> Iterator[dict[str, str | None]]:
+    """Names that have a title or a known given name, that are introduced as names, or that a mailbox spells."""
+    yield from (match.groupdict() for pattern in (_PERSON, _INTRODUCED) for match in pattern.finditer(text))
+    for match in _TWO_NAMES.finditer(text) if mailboxes else ():
+        given, surname = (_NO_LETTER.sub("", part).lower() for part in match.group("given", "surname"))
+        if mailboxes & {given + surname, surname + given, given[0] + surname}:
+            yield match.groupdict()
+
+
+def _name_mentions(text: str, mailboxes: set[str]) -> list[Entity]:
+    """The parts of people's names, and every other place where such a part stands, alone or in capitals."""
     parts: dict[str, tuple[str, str]] = {}
-    for match in _PERSON.finditer(text):
-        genders = (_GENDER_OF_TITLE.get(match["title"], UNKNOWN), _GENDER_OF_NAME.get(match["given"], UNKNOWN))
+    for person in _people(text, mailboxes):
+        genders = (_GENDER_OF_TITLE.get(person.get("title"), UNKNOWN), _GENDER_OF_NAME.get(person["given"], UNKNOWN))
         gender = next((each for each in genders if each != UNKNOWN), UNKNOWN)
         for group, kind in (("given", "given_name"), ("middle", "given_name"), ("surname", "surname")):
-            if match[group]:
-                parts.setdefault(match[group].lower(), (kind, gender))
+            if person.get(group):
+                parts.setdefault(person[group].lower(), (kind, gender))
     words = _CAPITALISED.finditer(text) if parts else ()
     return [Entity(*word.span(), *parts[word[0].lower()]) for word in words if word[0].lower() in parts]

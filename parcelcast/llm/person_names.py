@@ -29,6 +29,20 @@ TITLES = {
     UNKNOWN: "Dr Mx Prof".split(),
 }
 
+# Phrases that are followed by a person's name.
+INTRODUCTIONS = (
+    "my name is",
+    "full name:",
+    "sincerely,",
+    "kind regards,",
+    "best regards,",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "меня зовут",
+)
+
 # Surnames are made up of syllables from these consonants and vowels, and one of these endings.
 SYLLABLE_LETTERS = {
     "LATIN": ("bdfghklmnprstvw", "aeiou"),

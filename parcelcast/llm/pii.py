@@ -30,9 +30,10 @@ def session_secret(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Every row with surrogates in its ``text``, and ``entities``: their ``kind``, ``start`` and ``end`` in that text.
 
-    Names, e-mail and IP addresses, phone, card, bank account and social security numbers, and assigned credentials are
-    replaced. Under one secret a value gets the same surrogate in every document, unless that collides with another
-    value there. Within a document distinct values always stay distinct; numbers and addresses also do across documents.
+    Names, dates of birth, street, e-mail and IP addresses, phone, card, bank account and social security numbers, and
+    assigned credentials are replaced. Under one secret a value gets the same surrogate in every document, unless that
+    collides with another value there. Within a document distinct values always stay distinct. Across documents, names,
+    dates and streets may share a surrogate.
 
     A text without findings, a null one included, stays as it is. Other columns pass through, except one named
     ``entities``.

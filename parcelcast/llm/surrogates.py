@@ -18,6 +18,7 @@ _NUMBER_KINDS = ("card", "phone", "ssn")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # What a phone number starts with and keeps: its country code or trunk prefix.
 _DIAL_PREFIX = regex.compile(r"\+[17]|1(?=[ .(-])|\+[0-9]{2}|0")
+_DIGIT_RUN = regex.compile("[0-9]+")
 _LETTER_RUN = regex.compile(r"(\p{L}+)")
 
 # A name grows longer after every so many collisions, so that names never run out.
@@ -101,7 +102,7 @@ class Surrogates:
             return _laid_out_like(value, surrogate)
         if entity.kind != "credential" and value.isupper():
             return surrogate.upper()
-        return surrogate.title() if entity.kind in _NAME_KINDS else surrogate
+        return surrogate.title() if entity.kind in (*_NAME_KINDS, "street_address") else surrogate
 
     def _identity(self, entity: Entity) -> str:
         """A value without what differs between its mentions."""
@@ -130,6 +131,12 @@ class Surrogates:
             return self._name(entity, value, attempt)
         if entity.kind == "email":
             return self._email(context, value)
+        if entity.kind == "birth_date":
+            return self._date(f"{context}:{value}", value, attempt)
+        if entity.kind == "street_address":
+            number, *street = value.split(" ")
+            digits = self._choices.pick(f"{context}:{value}", ["123456789"] * len(number))
+            return " ".join(["".join(digits), *(self._name(entity, word, attempt) for word in street)])
         if entity.kind == "card":
             body = value[0] + scramble(context, value[1:-1])
             return body + str((luhn_residue(value) - luhn_residue(body + "0")) % 10)
@@ -153,6 +160,19 @@ class Surrogates:
         endings = SURNAME_ENDINGS[script].get(entity.gender, SURNAME_ENDINGS[script][UNKNOWN])
         return "".join(self._choices.pick(context, [*SYLLABLE_LETTERS[script] * (2 + extra), endings]))
 
+    def _date(self, context: str, value: str, attempt: int) -> str:
+        """A valid date within some years, whichever of day and month comes first. Collisions widen the years."""
+        reach = 5 + attempt
+
+        def options(field: str) -> list[str]:
+            number = int(field)
+            if len(field) == 4:
+                return [f"{year:04d}" for year in range(max(number - reach, 1), number + reach + 1)]
+            return [str(each).zfill(len(field)) for each in (range(13, 29) if number > 12 else range(1, 13))]
+
+        fields = iter(self._choices.pick(context, list(map(options, _DIGIT_RUN.findall(value)))))
+        return _DIGIT_RUN.sub(lambda _: next(fields), value)
+
     def _email(self, context: str, address: str) -> str:
         """An address with the same top-level domain, in which the names of the text's people follow them."""
         local, domain = address.split("@")

@@ -1,5 +1,6 @@
 """Surrogates keep type, layout and coreference. All people, numbers and credentials here are made up."""
 
+import datetime as dt
 import ipaddress
 import re
 
@@ -83,6 +84,28 @@ def test_distinct_values_stay_distinct_when_the_choices_run_short():
     assert len({surrogates(address)[0] for address in addresses}) == 3_000
 
 
+@pytest.mark.parametrize("lead", ["My name is ", "Kind regards,\n", "Me llamo ", "From tokonkwo7@example.org: Write "])
+def test_unlisted_names_are_known_by_their_surroundings(spark, lead):
+    text = f"{lead}Thandiwe Okonkwo. Ask for OKONKWO."
+    *_, given, surname, shouted = surrogates(text)
+    assert given.istitle() and shouted == surname.upper()
+    (row,) = replace_personal_data(documents(spark, [(1, text)]), "test").collect()
+    assert row.text.endswith(f"{given} {surname}. Ask for {shouted}.") and "okonkwo" not in row.text.lower()
+
+
+@pytest.mark.parametrize("form", ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"])
+def test_dates_of_birth_stay_valid_and_distinct(form):
+    dates = [(dt.date(1980, 1, 1) + dt.timedelta(days)).strftime(form) for days in range(1_500)]
+    replaced = surrogates(", ".join(f"born on {date}" for date in dates))
+    assert len({dt.datetime.strptime(date, form) for date in replaced}) == 1_500 and not set(replaced) & set(dates)
+
+
+def test_neighbours_stay_in_one_street():
+    home, next_door = surrogates("From 221 Old Quarry Road to 9 Old Quarry Road.")
+    assert re.fullmatch("[1-9]{3}( [A-Z][a-z]+){2}", home) and "Quarry" not in home
+    assert home.split()[1:] == next_door.split()[1:]
+
+
 def test_credentials_keep_their_alphabet():
     (token,) = surrogates('token = "0123456789abcdef0123456789abcdef"')
     assert re.fullmatch("([0-9]{10}[a-f]{6}){2}", token) and "0123456789" not in token
