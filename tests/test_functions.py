@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ def test_decimals_are_rounded_from_the_exact_binary_value(spark, decimals):
     values = [sign * float(f"{digits}5e-{decimals + 1}") for digits in range(1_500) for sign in (1, -1)]
     values += [chance.uniform(-1, 1) * 10 ** chance.randint(-8, 30) for _ in range(3_000)]
     values += [chance.randrange(1 << 53) / (1 << chance.randint(0, 30)) for _ in range(3_000)]
+    values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(30, 308) for _ in range(100)]
+    values += [2.0**62, math.nextafter(2.0**62, 0), -(2.0**63), 1.23e35, sys.float_info.max]
     texts = evaluate(spark, grouped_decimals("x", decimals), "x double", zip(values))
     assert texts == [f"{value:,.{decimals}f}" for value in values]
 
