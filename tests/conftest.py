@@ -43,19 +43,20 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str | int], None]]:
             spark.conf.set(key, value)
 
 
-def _sample_dir(name: str, fallback: str) -> str:
-    """A folder of sample tables. Where none are on offer, the tests' own tables stand in."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name) if "TEST_DATA_DIR" in os.environ else fallback
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
-def small_dir(awkward_dir: str) -> str:
-    return _sample_dir("sf0.001", awkward_dir)
+def small_dir() -> str:
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(awkward_dir: str) -> str:
-    return _sample_dir("sf0.01", awkward_dir)
+def medium_dir() -> str:
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
