@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelcast.llm.chat import ChatTemplate, format_conversations
+from parcelcast.llm.fingerprints import Fingerprinter, with_fingerprints
 from parcelcast.llm.html_text import extract_main_text
 from parcelcast.llm.minmax import MinMaxHash
-from parcelcast.llm.mixing import MixRecipe, mix_sources
+from parcelcast.llm.mixing import MixRecipe, leaf_budgets, mix_sources
 from parcelcast.llm.near_dedup import near_duplicate_groups
 from parcelcast.llm.pii import replace_personal_data, session_secret
 from parcelcast.llm.quality import assess_quality, fit_quality_rules
@@ -29,9 +31,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, *, sketch: Fingerprinter = Fingerprinter()) -> DataFrame:
+    """Each document's fingerprint, to keep in place of its text for later comparisons."""
+    return with_fingerprints(read_table(spark, data_dir, "documents"), sketch).select("doc_id", "fingerprint")
+
+
+def trimmed_texts(spark: SparkSession, data_dir: str, *, window_words: int = 13) -> DataFrame:
+    """Each document without the windows of words that an earlier one holds, and where they lay."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one holds, as counts and a digest."""
-    trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=13)
+    trimmed = trimmed_texts(spark, data_dir, window_words=13)
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -47,6 +59,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, *, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The conversations as training text, in segments with loss flags, and whether their turns are in order."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), template)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.8 between sets of word pairs."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinMaxHash(shingle_words=2))
@@ -81,6 +98,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixture_budgets(spark: SparkSession, data_dir: str, *, recipe: MixRecipe = TRAINING_MIX) -> DataFrame:
+    """The tokens that each source and language holds and is to supply, to judge a recipe before mixing by it."""
+    return leaf_budgets(read_table(spark, data_dir, "documents"), recipe)
+
+
 def training_mixture(spark: SparkSession, data_dir: str, *, recipe: MixRecipe = TRAINING_MIX) -> DataFrame:
     """The documents of the training mixture, once for each epoch that takes them."""
     return mix_sources(read_table(spark, data_dir, "documents"), recipe)

@@ -1,15 +1,11 @@
 """The jobs on the sample tables agree with their SQL statements."""
 
-import os
-
 import pytest
 
 from parcelcast.cli import main
 from parcelcast.llm import jobs, statements
 from tests.support import assert_same_table, sql_result
 
-pytestmark = pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the sample tables")
-
 STATEMENTS = {
     jobs.repeated_passages: statements.REPEATED_PASSAGES_SQL,
     jobs.near_duplicates: statements.NEAR_DUPLICATES_SQL,
@@ -29,3 +25,19 @@ def test_command_line(spark, small_dir, tmp_path, monkeypatch):
     report = spark.read.parquet(str(tmp_path / "results" / "secret_report"))
     assert report.count() == jobs.read_table(spark, small_dir, "documents").count()
     assert report.where("NOT contains(spans, 'random') AND sha2(spans, 256) != base_sha256").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "command, table, n_covered",
+    [
+        (["document_fingerprints", "--bins", "64"], "documents", "count_if(size(fingerprint) = 4)"),
+        (["trimmed_texts", "--window-words", "50"], "documents", "count_if(n_removed = 0 OR n_removed >= 50)"),
+        (["formatted_chats", "--turn-end", "</turn>"], "conversations", "sum(regexp_count(formatted, '</turn>'))"),
+        (["mixture_budgets", "--max-epochs", "1"], "documents", "sum(n_docs) FILTER (WHERE budget = n_tokens)"),
+    ],
+)
+def test_options_reach_every_row(spark, small_dir, tmp_path, monkeypatch, command, table, n_covered):
+    monkeypatch.setattr("parcelcast.cli.build_session", lambda master: spark)
+    main([*command, "--input", small_dir, "--output", str(tmp_path)], [jobs])
+    result = spark.read.parquet(str(tmp_path / "results" / command[0]))
+    assert result.selectExpr(n_covered).first()[0] == jobs.read_table(spark, small_dir, table).count()
