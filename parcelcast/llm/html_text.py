@@ -1,7 +1,7 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
 
 Density alone cannot tell a wordy notice or comment from the article, so parts that the markup itself names as page
-furniture are never chosen, and a choice inside an ``article`` element is widened to all of it.
+furniture are never chosen. Density chooses among all the rest; ``article`` and ``main`` elements only widen its choice.
 """
 
 import math
@@ -28,6 +28,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _LANDMARKS = ("article", "main")
 _LISTS = ("ul", "ol", "dl")
+_TEXT_BLOCKS = BLOCKS - CONTAINERS
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 # A box of several links is a menu if they make up this share of its text, beside a title and separators.
@@ -49,7 +50,7 @@ def main_text(html: str | None) -> str:
     A null or empty page, or one with nothing but furniture, gives an empty text. Broken markup is read as it comes.
     """
     page = _Page(parse_page(html or ""))
-    runs = (page.nodes[at] for root in sorted(page.content_roots()) for at in page.kept_below(root))
+    runs = (page.nodes[at] for root in page.content_roots() for at in page.kept_below(root))
     blocks = groupby((run for run in runs if run.text), lambda run: run.block)
     lines = (" ".join("".join(run.text for run in block).split()) for _, block in blocks)
     return "\n".join(filter(None, lines))
@@ -81,7 +82,10 @@ class _Page:
         self.is_furniture, in_article = [False] * len(nodes), [False] * len(nodes)
         self.density = list(map(self._composite_density, range(len(nodes))))
         self.density_sum = [0.0] * len(nodes)
+        # The innermost article around each node, or 0.
+        self.article = [0] * len(nodes)
         for at, node in enumerate(nodes[1:], 1):
+            self.article[at] = at if node.tag == "article" else self.article[node.parent]
             in_article[at] = in_article[node.parent] or node.tag in _LANDMARKS
             self.is_furniture[at] = self.is_furniture[node.parent] or self._names_furniture(at, in_article[at])
             if not self.is_furniture[at]:
@@ -92,51 +96,63 @@ class _Page:
         return (at for at in range(root, self.nodes[root].end) if not self.is_furniture[at])
 
     def content_roots(self) -> list[int]:
-        """The subtree with the highest density sum, and those beside its path to the body that go on with it."""
-        best = self._peak(self._scope())
+        """The subtree with the page's highest density sum and those that go on with it, disjoint and in page order."""
+        containers = (at for at in self.kept_below(0) if self.nodes[at].tag in CONTAINERS)
+        best = max(containers, key=self.density_sum.__getitem__)
         path = self._path(best)
-        for at in path:
-            if self.nodes[at].tag == "article":
-                return [at]
         threshold = min(self.density[at] for at in path)
         roots = [best]
         for at in path[:-1]:
-            if self.nodes[at].tag == "main":
-                break
             for sibling in self._children(self.nodes[at].parent):
-                if sibling != at and self.chars[sibling] and not self.is_furniture[sibling]:
-                    roots += self._continuation(sibling, at, best, threshold)
-        return roots
+                if sibling != at:
+                    roots += [sibling] if self._belongs(sibling, at, best) else self._parts(sibling, best, threshold)
+        roots = self._outermost([self.article[at] or at for at in roots])
+        return self._outermost(roots + self._missing_opening(roots))
 
-    def _continuation(self, sibling: int, on_path: int, best: int, threshold: float) -> list[int]:
-        """What a neighbour of the path adds to the article."""
+    def _belongs(self, sibling: int, on_path: int, best: int) -> bool:
+        """Whether a neighbour of the path is a heading or a further section of the article, however short."""
         node, twin = self.nodes[sibling], self.nodes[on_path]
-        if node.tag == "h1" and sibling < best:
-            return [sibling]
-        if node.tag not in CONTAINERS:
-            is_beside = node.tag in BLOCKS and node.parent > 0 and on_path == best
-            return [sibling] if is_beside and (node.tag in HEADINGS or self.density[sibling] >= threshold) else []
+        if node.tag in HEADINGS:
+            return node.tag == "h1" and sibling < best or node.parent > 0 and on_path == best
         kind = (node.tag, node.attributes.get("class"))
-        if kind == (twin.tag, twin.attributes.get("class")) and (node.tag == "section" or kind[1] and on_path == best):
-            return [sibling]
-        peak = self._peak(sibling)
-        is_rich = self.density_sum[peak] >= _PART_SHARE * self.density_sum[best] and self.tags[peak] > 1
-        return [peak] if is_rich and self.density[sibling] >= threshold else []
-
-    def _scope(self) -> int:
-        """Where the article is sought: as close around a headline as still finds a rich subtree, or else anywhere."""
-        least_sum = _PART_SHARE * self.density_sum[self._peak(0)]
-        kept = [at for at in self.kept_below(0) if self.chars[at] > self.link_chars[at]]
-        for landmark in _LANDMARKS:
-            if named := [at for at in kept if self.nodes[at].tag == landmark and self.has_headline[at]]:
-                return max(named, key=self.chars.__getitem__)
-        headline = next((at for at in kept if self.nodes[at].tag == "h1"), 0)
-        around = (at for at in self._path(headline) if self.chars[at] > self.chars[headline])
-        return next((at for at in around if self.nodes[at].tag in CONTAINERS and self.density_sum[at] >= least_sum), 0)
-
-    def _peak(self, root: int) -> int:
-        containers = (at for at in self.kept_below(root) if self.nodes[at].tag in CONTAINERS)
-        return max(containers, key=self.density_sum.__getitem__)
+        is_twin = node.tag in CONTAINERS and kind == (twin.tag, twin.attributes.get("class"))
+        return is_twin and (node.tag == "section" or bool(kind[1]) and on_path == best)
+
+    def _parts(self, neighbour: int, best: int, threshold: float) -> Iterator[int]:
+        """What reaches the threshold in a neighbour of the path: itself if a block of text, else its boxes of prose."""
+        waiting = [neighbour]
+        while waiting:
+            at = waiting.pop()
+            if self.density[at] < threshold:
+                continue
+            if self._is_prose_box(at, best) or at == neighbour and self.nodes[at].tag in _TEXT_BLOCKS:
+                yield at
+            else:
+                waiting += self._children(at)
+
+    def _is_prose_box(self, at: int, best: int) -> bool:
+        """Whether a box is an article, is rich, or is set in paragraphs, unlike a loose notice or a signed comment."""
+        if self.nodes[at].tag not in CONTAINERS:
+            return False
+        is_rich = self.density_sum[at] >= _PART_SHARE * self.density_sum[best] and self.tags[at] > 1
+        tags = {self.nodes[child].tag for child in self._children(at)}
+        return self.article[at] == at or is_rich or "p" in tags and tags <= BLOCKS
+
+    def _missing_opening(self, roots: list[int]) -> list[int]:
+        """For a choice without a headline, the ``article`` or ``main`` element around the first headline in one."""
+        if any(self.nodes[at].tag == "h1" for root in roots for at in self.kept_below(root)):
+            return []
+        landmarks = self._outermost([at for at in self.kept_below(0) if self.nodes[at].tag in _LANDMARKS])
+        inside = (at for root in landmarks for at in self.kept_below(root) if self.chars[at] > self.link_chars[at])
+        headline = next((at for at in inside if self.nodes[at].tag == "h1"), 0)
+        return [at for at in self._path(headline) if self.nodes[at].tag in _LANDMARKS][:1]
+
+    def _outermost(self, roots: list[int]) -> list[int]:
+        outermost = []
+        for at in sorted(roots):
+            if not outermost or at >= self.nodes[outermost[-1]].end:
+                outermost.append(at)
+        return outermost
 
     def _path(self, at: int) -> list[int]:
         path = [at]
@@ -145,9 +161,11 @@ class _Page:
         return path
 
     def _children(self, parent: int) -> Iterator[int]:
+        """The children that hold text and are not furniture."""
         child = parent + 1
         while child < self.nodes[parent].end:
-            yield child
+            if self.chars[child] and not self.is_furniture[child]:
+                yield child
             child = self.nodes[child].end
 
     def _composite_density(self, at: int) -> float:

@@ -15,6 +15,8 @@ BODY = "".join(PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{at}">{text_of(at, 2)}</a>' for at in range(8))
 ASIDE = text_of(4, 25)
 COMMENTS = "".join(f'<div><a href="/u">reader</a> <span>today</span><p>{text_of(at, 30)}</p></div>' for at in range(9))
+TEASER = "<h1>Teaser</h1><p>One line.</p>"
+OPENING, ENDING = HEADLINE + "".join(PARAGRAPHS[:3]), PARAGRAPHS[3]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>
@@ -33,6 +35,17 @@ LAYOUTS = {
         <section>{PARAGRAPHS[1]}</section><section>{"".join(PARAGRAPHS[2:])}</section></div>""",
     "inside a form": f"<form><nav><ul>{LINKS}</ul></nav><div>{HEADLINE}{BODY}</div></form>",
     "bare": HEADLINE + BODY.replace("</p>", ""),
+    "teaser after": f"<div>{HEADLINE}{BODY}</div><article>{TEASER}</article>",
+    "teaser before": f"<article>{TEASER}</article><div>{HEADLINE}{BODY}</div>",
+    "teaser in main": f"<main>{TEASER}</main><div>{HEADLINE}{BODY}</div>",
+    "split article": f"""<nav><ul>{LINKS}</ul></nav><article>{OPENING}</article><div class="ad">{ASIDE}</div>
+        <article>{ENDING}</article><article>{TEASER}</article>""",
+    "ending outside main": f"<main>{OPENING}</main><div>{ENDING}</div>",
+    "loose ending": f"<nav><ul>{LINKS}</ul></nav><article>{OPENING}</article>{ENDING}",
+    "wrapped parts": f"""<nav><ul>{LINKS}</ul></nav><article>{HEADLINE}{"".join(PARAGRAPHS[:2])}</article>
+        <div><div>{PARAGRAPHS[2]}</div><div>{ENDING}</div></div>""",
+    "only the headline in an article": f"<article>{HEADLINE}</article><div>{BODY}</div>",
+    "unclosed in an article": f"<article>{OPENING}<p><b>{BLOCKS[4]}<br></article><div>an outside text</div>",
 }
 
 TAGS = "div p a li td tr h1 main article nav form b svg br".split()
@@ -50,7 +63,10 @@ def test_article_is_found(layout):
     [
         ("<p> a\n\t b&nbsp;&amp; &lt;c&gt; &#233;&#x1F600; </p>", "a b & <c> é😀"),
         ('<p>un<b>broken</b> <a href="/">link</a>.<br>next</p><ul><li>a<li>b</ul>', "unbroken link.\nnext\na\nb"),
-        ("<article><h1>T</h1><p><b>open<br><p>bold</p></article><div>a longer outside text</div>", "T\nopen\nbold"),
+        (
+            "<article><h1>T</h1><p><b>open<br><p>bold</p></article><div>a longer outside text</div>",
+            "T\nopen\nbold\na longer outside text",
+        ),
         ('<p>seen<span hidden>not</span><span style="display: none">not</span></p><p>cut <a hre', "seen\ncut"),
         ("<![weird[ x ]]></div></b>plain 1 < 2", "plain 1 < 2"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
