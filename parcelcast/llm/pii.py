@@ -1,6 +1,7 @@
-"""Replacing personal data by surrogates, in one pass and without a shuffle."""
+"""Replacing personal data by surrogates that hold across a corpus."""
 
 import logging
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from parcelcast.llm.batches import matching_rows, with_computed
 from parcelcast.llm.entities import ENTITY_HINT, find_entities, splice
+from parcelcast.llm.staging import settle, settle_measured
+from parcelcast.llm.surrogate_registry import with_unique_surrogates
 from parcelcast.llm.surrogates import KeyedChoices, Surrogates
 from parcelcast.shipping import ship_with_tasks
 
@@ -31,15 +34,18 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Every row with surrogates in its ``text``, and ``entities``: their ``kind``, ``start`` and ``end`` in that text.
 
     Names, dates of birth, street, e-mail and IP addresses, phone, card, bank account and social security numbers, and
-    assigned credentials are replaced. Under one secret a value gets the same surrogate in every document, unless that
-    collides with another value there. Within a document distinct values always stay distinct. Across documents, names,
-    dates and streets may share a surrogate.
+    assigned credentials are replaced. Each name, date and street has one surrogate in all of ``docs``, which no other
+    shares and which is none of the originals; it can change when ``docs`` does. The other kinds are permuted: under one
+    secret such a value gets the same surrogate in every document, unless that collides with another value there.
+
+    ``docs`` is read twice, first for its names, dates and streets, and must hold the same texts both times.
 
     A text without findings, a null one included, stays as it is. Other columns pass through, except one named
     ``entities``.
     """
     columns = "text string, entities array<struct<kind: string, start: long, end: long>>"
-    return with_computed(docs, ["text"], partial(_replace_all, KeyedChoices(secret)), columns)
+    choices = KeyedChoices(secret)
+    return with_computed(_with_agreed(docs, choices), ["text", "entities"], partial(_replace_all, choices), columns)
 
 
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
@@ -52,10 +58,12 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     return replaced.select(row.alias("row")).select("row.*")
 
 
-def with_surrogates(text: str, choices: KeyedChoices) -> tuple[str, list[tuple[str, int, int]]]:
+def with_surrogates(
+    text: str, choices: KeyedChoices, agreed: Iterable[Sequence[str]] = ()
+) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its personal data replaced, and where the surrogates lie."""
     entities = find_entities(text)
-    replacements = list(map(Surrogates(choices, text, entities).of, entities))
+    replacements = list(map(Surrogates(choices, text, entities, agreed).of, entities))
     spans, growth = [], 0
     for entity, replacement in zip(entities, replacements):
         spans.append((entity.kind, entity.start + growth, entity.start + growth + len(replacement)))
@@ -63,8 +71,35 @@ def with_surrogates(text: str, choices: KeyedChoices) -> tuple[str, list[tuple[s
     return splice(text, entities, replacements), spans
 
 
-def _replace_all(choices: KeyedChoices, batch: pa.Array) -> tuple[list[str | None], list[list[tuple]]]:
+def _with_agreed(docs: DataFrame, choices: KeyedChoices) -> DataFrame:
+    """Set ``entities`` to the kind, value and corpus-wide surrogate of each name, date and street in the text."""
+    digest = F.unhex(F.sha2("text", 256))
+    columns = "pooled array<struct<kind: string, value: string, gender: string>>"
+    found = with_computed(docs.select(digest.alias("digest"), "text"), ["text"], partial(_pool_all, choices), columns)
+    mentions, measures = settle_measured(found.select("digest", F.inline("pooled")).distinct(), n_rows=F.count("*"))
+    if not measures["n_rows"]:
+        return docs.withColumn("entities", F.lit(None).cast("array<array<string>>"))
+
+    agreed = F.collect_list(F.array("kind", "value", "surrogate")).alias("agreed")
+    by_text = settle(with_unique_surrogates(mentions, choices).groupBy("digest").agg(agreed))
+    # Both columns travel under the one name that no column of the caller keeps.
+    packed = by_text.select(F.struct("digest", "agreed").alias("entities"))
+    joined = docs.drop("entities").join(packed, digest == F.col("entities.digest"), "left")
+    return joined.withColumn("entities", F.col("entities.agreed"))
+
+
+def _pool_all(choices: KeyedChoices, batch: pa.Array) -> list[list[list[tuple]]]:
+    pooled = [[]] * len(batch)
+    for row in matching_rows(batch, ENTITY_HINT):
+        text = batch[row].as_py()
+        pooled[row] = Surrogates(choices, text, find_entities(text)).pooled_values()
+    return [pooled]
+
+
+def _replace_all(
+    choices: KeyedChoices, batch: pa.Array, agreed: pa.Array
+) -> tuple[list[str | None], list[list[tuple]]]:
     texts, spans = batch.to_pylist(), [[]] * len(batch)
     for row in matching_rows(batch, ENTITY_HINT):
-        texts[row], spans[row] = with_surrogates(texts[row], choices)
+        texts[row], spans[row] = with_surrogates(texts[row], choices, agreed[row].as_py() or ())
     return texts, spans

@@ -2,7 +2,7 @@
 
 import hashlib
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
 import regex
@@ -14,6 +14,8 @@ from parcelcast.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _NAME_KINDS = ("given_name", "surname")
+# The kinds whose surrogates are drawn from a pool. The others are permuted.
+_POOLED_KINDS = (*_NAME_KINDS, "street_address", "birth_date")
 _NUMBER_KINDS = ("card", "phone", "ssn")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # What a phone number starts with and keeps: its country code or trunk prefix.
@@ -22,7 +24,7 @@ _DIGIT_RUN = regex.compile("[0-9]+")
 _LETTER_RUN = regex.compile(r"(\p{L}+)")
 
 # A name grows longer after every so many collisions, so that names never run out.
-_TRIES_PER_LENGTH = 16
+TRIES_PER_LENGTH = 16
 # A text that lists nearly all values of a short format leaves none unused. Its surrogates then only avoid each other.
 _TRIES_TO_AVOID_ORIGINALS = 256
 
@@ -84,29 +86,42 @@ class Surrogates:
     """The stand-ins of one text.
 
     Mentions of one value share a surrogate however they are written. A surrogate that equals another one, or any
-    original in the text, is drawn again.
+    original in the text, is drawn again. ``agreed`` holds the kind, value and surrogate of those settled beforehand.
     """
 
-    def __init__(self, choices: KeyedChoices, text: str, entities: Sequence[Entity]) -> None:
+    def __init__(
+        self, choices: KeyedChoices, text: str, entities: Sequence[Entity], agreed: Iterable[Sequence[str]] = ()
+    ) -> None:
         self._choices = choices
         self._text = text
+        self._entities = entities
         self._originals = {self._identity(entity) for entity in entities}
         self._names = {self._identity(entity): entity for entity in entities if entity.kind in _NAME_KINDS}
-        self._chosen: dict[tuple[str, str], str] = {}
-        self._issued: set[str] = set()
+        self._chosen = {(kind, value): surrogate for kind, value, surrogate in agreed}
+        self._issued = set(self._chosen.values())
+
+    def pooled_values(self) -> list[tuple[str, str, str]]:
+        """The kind, value and gender of each name, street and date, whose surrogates other texts may draw too."""
+        pooled = (entity for entity in self._entities if entity.kind in _POOLED_KINDS)
+        return sorted({(entity.kind, self._identity(entity), entity.gender) for entity in pooled})
 
     def of(self, entity: Entity) -> str:
         """The text that replaces a mention."""
         value, surrogate = self._text[entity.start : entity.end], self._settled(entity)
         if entity.kind in (*_NUMBER_KINDS, "iban"):
             return _laid_out_like(value, surrogate)
+        if entity.kind == "street_address":
+            number = self._choices.scramble(f"house:{surrogate}", value.partition(" ")[0], _house_alphabet)
+            return f"{number} {surrogate.title()}"
         if entity.kind != "credential" and value.isupper():
             return surrogate.upper()
-        return surrogate.title() if entity.kind in (*_NAME_KINDS, "street_address") else surrogate
+        return surrogate.title() if entity.kind in _NAME_KINDS else surrogate
 
     def _identity(self, entity: Entity) -> str:
-        """A value without what differs between its mentions."""
+        """A value without what differs between its mentions. Of an address that is its street."""
         value = self._text[entity.start : entity.end]
+        if entity.kind == "street_address":
+            value = value.partition(" ")[2]
         if entity.kind == "phone" and (prefix := _DIAL_PREFIX.match(value)):
             value = value[prefix.end() :]
         if entity.kind in _NUMBER_KINDS:
@@ -118,14 +133,15 @@ class Surrogates:
         attempts = count()
         while (entity.kind, identity) not in self._chosen:
             attempt = next(attempts)
-            surrogate = self._draw(entity, identity, attempt)
+            surrogate = self.draw(entity, identity, attempt)
             is_original = surrogate in self._originals and attempt < _TRIES_TO_AVOID_ORIGINALS
             if not is_original and surrogate not in self._issued:
                 self._chosen[entity.kind, identity] = surrogate
                 self._issued.add(surrogate)
         return self._chosen[entity.kind, identity]
 
-    def _draw(self, entity: Entity, value: str, attempt: int) -> str:
+    def draw(self, entity: Entity, value: str, attempt: int) -> str:
+        """One candidate for a value of the entity's kind and gender, whether it is free or not."""
         context, scramble = f"{entity.kind}:{attempt}", self._choices.scramble
         if entity.kind in _NAME_KINDS:
             return self._name(entity, value, attempt)
@@ -134,9 +150,7 @@ class Surrogates:
         if entity.kind == "birth_date":
             return self._date(f"{context}:{value}", value, attempt)
         if entity.kind == "street_address":
-            number, *street = value.split(" ")
-            digits = self._choices.pick(f"{context}:{value}", ["123456789"] * len(number))
-            return " ".join(["".join(digits), *(self._name(entity, word, attempt) for word in street)])
+            return " ".join(self._name(entity, word, attempt) for word in value.split(" "))
         if entity.kind == "card":
             body = value[0] + scramble(context, value[1:-1])
             return body + str((luhn_residue(value) - luhn_residue(body + "0")) % 10)
@@ -152,7 +166,7 @@ class Surrogates:
         return scramble(context, value, _hex_alphabet if is_hex else None)
 
     def _name(self, entity: Entity, value: str, attempt: int) -> str:
-        script, context, extra = _script(value[0]), f"{entity.kind}:{attempt}:{value}", attempt // _TRIES_PER_LENGTH
+        script, context, extra = _script(value[0]), f"{entity.kind}:{attempt}:{value}", attempt // TRIES_PER_LENGTH
         if entity.kind == "given_name" and (script, entity.gender) in GIVEN_NAMES:
             return "-".join(self._choices.pick(context, [GIVEN_NAMES[script, entity.gender]] * (1 + extra))).lower()
         if script not in SURNAME_ENDINGS:
@@ -193,6 +207,11 @@ def _hex_alphabet(character: str) -> str:
     return next((each for each in ("0123456789", "abcdef", "ABCDEF") if character in each), character)
 
 
+def _house_alphabet(digit: str) -> str:
+    """Zeros stay, so that no house number comes to start with one."""
+    return digit if digit == "0" else "123456789"
+
+
 def _laid_out_like(value: str, symbols: str) -> str:
     """Write symbols over the last letters and digits of a value, which keeps its prefix and separators."""
     left = list(symbols)

@@ -106,6 +106,34 @@ def test_neighbours_stay_in_one_street():
     assert home.split()[1:] == next_door.split()[1:]
 
 
+def corpus_surrogates(spark, texts):
+    rows = replace_personal_data(documents(spark, enumerate(texts)), "test").collect()
+    return [[row.text[start:end] for _, start, end in row.entities] for row in sorted(rows)]
+
+
+def test_values_of_different_documents_stay_distinct(spark):
+    names = GIVEN_NAMES["LATIN", FEMALE]
+    dates = [str(dt.date(1980, 1, 1) + dt.timedelta(days)) for days in range(300)]
+    words = sorted(set(text_of(1, 2_000).title().split()))
+    texts = [*(f"{name} Doe" for name in names), *(f"born on {date}" for date in dates)]
+    texts += [form.format(word) for form in ("Mr. {}", "7 {} Road") for word in words]
+    replaced = [found[0].split()[-1] for found in corpus_surrogates(spark, texts)]
+    assert len(set(replaced)) == len(texts) and not set(replaced) & {*names, *dates, *words}
+
+
+def test_a_name_has_one_surrogate_in_all_documents(spark):
+    first_draw = surrogates("Mary Doe")[0]
+    texts = ["Mary Doe", f"Mary Doe met {first_draw} Roe", "Mrs. Thandiwe Okonkwo", "My name is Thandiwe Okonkwo"]
+    alone, in_company, titled, untitled = corpus_surrogates(spark, texts)
+    assert alone == in_company[:2] and titled == untitled and titled[0] in GIVEN_NAMES["LATIN", FEMALE]
+    assert corpus_surrogates(spark, texts[::-1] * 2) == [untitled, titled, in_company, alone] * 2
+
+
+def test_houses_in_different_documents_stay_apart_in_one_street(spark):
+    homes = [home for (home,) in corpus_surrogates(spark, [f"{number} Old Quarry Road" for number in range(1, 200)])]
+    assert len(set(homes)) == 199 and len({home.partition(" ")[2] for home in homes}) == 1
+
+
 def test_credentials_keep_their_alphabet():
     (token,) = surrogates('token = "0123456789abcdef0123456789abcdef"')
     assert re.fullmatch("([0-9]{10}[a-f]{6}){2}", token) and "0123456789" not in token
