@@ -1,5 +1,6 @@
 """The fixed patterns and the randomness battery. Every key and password here is made up for the test."""
 
+import math
 import random
 
 import pytest
@@ -48,6 +49,30 @@ def test_keys_are_found_among_many_identifiers(spark):
     assert n_keys_found >= 0.9 * len(keys) and n_keys_found >= 0.95 * len(hits)
 
 
+@pytest.mark.parametrize("encoding", ["base32", "base64"])
+def test_short_bare_keys_are_judged_by_the_step_up_procedure(spark, encoding):
+    draws = random.Random(0)
+    keys = ["".join(draws.choices(ENCODINGS[encoding], k=16)) for _ in range(200)]
+    tokens = keys + [identifier(draws)[:16] for _ in range(200)]
+    found = spans_by_id(spark, [f"see {token} here" for token in tokens])
+
+    p_values = [2 ** (math.ceil(4 * math.log2(run_battery(token).p_ordinary)) / 4) for token in tokens]
+    largest = max(p for rank, p in enumerate(sorted(p_values), 1) if p <= 0.05 * rank / len(tokens))
+    hits = {at for at, spans in found.items() if spans == [("random", 4, 20)]}
+    assert hits == {at for at, p in enumerate(p_values) if p <= largest}
+    assert sum(at < len(keys) for at in hits) >= 0.95 * len(hits)
+
+
+def test_a_key_of_twelve_characters_is_tested(spark):
+    assert spans_by_id(spark, ["see q7Lm2xVt9aRK here"])[0] == [("random", 4, 16)]
+
+
+def test_a_flood_of_shorter_names_hides_no_key(spark):
+    draws = random.Random(0)
+    names = [identifier(draws)[:length] for length in range(12, 20) for _ in range(250)]
+    assert spans_by_id(spark, ["q7Lm2xVt9aRe4ZkP1sWn", *names])[0] == [("random", 0, 20)]
+
+
 def test_a_doubtful_token_is_judged_by_the_company_of_its_length(spark):
     draws, doubtful = random.Random(0), "q7Lm2xVt9aRe4ZkP1sWn"
     short_names = [identifier(draws)[:20] for _ in range(2_000)]
