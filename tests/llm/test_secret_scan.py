@@ -28,15 +28,20 @@ def identifier(draws):
 def test_fixed_kinds(spark):
     digest = "0123456789abcdef01234567"
     expected = {
-        f'😀 Token = "{digest}"': [("assign", 11, 35), ("hex", 11, 35)],
-        '{"API_KEY":  \'hunter2\'} passwd=short': [("assign", 14, 21)],
+        f'😀 Token = "{digest}"': [("assign", 2, 35), ("hex", 11, 35)],
+        '{"API_KEY":  \'hunter2\'} passwd=short': [("assign", 2, 21)],
         "token=token: abcdefg, to\N{KELVIN SIGN}en=abcdefg": [],
-        f"AKIA{'A' * 15} secret:AKIA{'A' * 16}": [("assign", 27, 47), ("access", 27, 47)],
+        f"AKIA{'A' * 15} secret:AKIA{'A' * 16}": [("assign", 20, 47), ("access", 27, 47)],
         f"{'a' * 23} {'a' * 24}": [("hex", 24, 48)],
     }
     assert spans_by_id(spark, expected) == dict(enumerate(expected.values()))
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_must_be_long(spark):
+    found = spans_by_id(spark, ["my password = 'abcdef'", "my password = 'abcde'"])
+    assert found == {0: [("assign", 3, 21)], 1: []}
+
+
 def test_keys_are_found_among_many_identifiers(spark):
     draws = random.Random(0)
     alphabets = [alphabet for name, alphabet in ENCODINGS.items() if name != "hex"]
@@ -95,6 +100,6 @@ def test_each_test_objects_to_its_own_kind_of_order(token, statistic):
 
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "secret=abcdef")] * 2]
-    expected = [(doc_id, [("assign", 7, 13)] if doc_id is None else []) for doc_id, _ in rows]
+    expected = [(doc_id, [("assign", 0, 13)] if doc_id is None else []) for doc_id, _ in rows]
     assert_same_rows(find_secrets(documents(spark, rows, "findings", "secrets")), expected)
     assert find_secrets(documents(spark, [])).collect() == []
