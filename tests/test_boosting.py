@@ -237,6 +237,49 @@ def test_tallies_do_not_overflow_their_narrow_counts():
     assert blocks.add_tallies(block_counts, block_counts)[0][0] == 400
 
 
+def packed_rows(n_rows):
+    """Packed rows of two wide columns, a near copy of one and nine flags; and their bins and labels."""
+    random = np.random.default_rng(5)
+    wide = random.integers(0, 32, (2, n_rows))
+    bins = np.vstack([wide, wide[0] // 2, random.integers(0, 2, (9, n_rows))]).astype(np.uint8)
+    labels, numbers = random.integers(-99, 99, n_rows) / 64, np.arange(n_rows)
+    parts = {"bins": bins, "labels": labels, "draws": numbers, "validates": numbers % 5 == 0}
+    rows = [{name: part[..., at].tobytes() for name, part in parts.items()} for at in np.array_split(numbers, 6)]
+    return rows, bins, labels
+
+
+def test_blocks_are_large_but_bounded_and_count_several_columns_at_once(monkeypatch):
+    rows, bins, _ = packed_rows(60_000)
+    (block,) = blocks.gather(rows)
+    assert len(block["codes"]) <= len(bins) / 3
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 20_000)
+    assert [block["labels"].size for block in blocks.gather(rows)] == [20_000] * 3
+
+
+@pytest.mark.parametrize("absolute", [True, False])
+def test_bundled_columns_and_merged_trees_give_the_plain_counts(absolute):
+    rows, bins, labels = packed_rows(60_000)
+    n_bins, trains = bins.max(axis=1).astype(int) + 1, np.arange(labels.size) % 5 != 0
+
+    def leaves(tests):
+        return sum(((bins[at] > cut) * (1 << bit) for bit, (at, cut) in enumerate(tests[::-1])), 0 * trains)
+
+    trees = [([(0, cut), (1, 9), (3 + cut, 0), (2, cut), (1, 9)], np.arange(-16, 16) / 256) for cut in range(9)]
+    growing = [(trees[level][0][:level], list(range(level % 2, 12, 1 + level % 3))) for level in range(5, -1, -1)]
+    (block,) = blocks.gather(rows)
+    request = blocks.Request(trees[5:], growing, None, absolute, 1.0, 1)
+    _, *tables = blocks.tally(blocks.with_residuals(block, [trees[:5]]), {0: request}, n_bins)[0]
+
+    residuals = labels - sum(values[leaves(tests)] for tests, values in trees)
+    statistics = (residuals <= 0, residuals > 0) if absolute else (1, residuals)
+    for (tests, columns), table in zip(growing, tables, strict=True):
+        for actual, statistic in zip(table, statistics, strict=True):
+            expected = [np.zeros((1 << len(tests), n_bins[column])) for column in columns]
+            for column, own in zip(columns, expected):
+                np.add.at(own, (leaves(tests), bins[column]), 1.0 * statistic * trains)
+            np.testing.assert_array_equal(actual, np.hstack(expected))
+
+
 def test_examples_need_labels_and_training_rows(spark):
     with pytest.raises(ValueError, match="1 examples have no label"):
         examples_of(spark, np.ones((2, 1)), [1.0, None])
