@@ -25,7 +25,7 @@ from parcelcast.sources.schemas import PROPERTY_LINE
 from parcelcast.statements import statement
 from parcelcast.streaming.sales import stream_score_transactions
 from tests.awkward_tables import awkward_tables, planted_signal, write_awkward_tables
-from tests.support import assert_same_rows, frame, sql_result
+from tests.support import assert_same_rows, final_plan, frame, sql_result
 
 SHORT = BoostingSettings(rounds=20, depth=3, rate=0.15)
 SHORT_HOLDOUT = replace(recipe.HOLDOUT_BOOSTING, rate=0.15, patience=10)
@@ -268,6 +268,16 @@ def test_encodings_count_every_sale_and_variants_match_single_rows(spark):
     assert together["first"] == singly[0] != singly[199] == together["second"]
 
 
+def test_the_last_lines_of_a_delivery_are_chosen_only_once(spark, tmp_path):
+    parcels = TABLES["properties_2017"].select(PROPERTY_LINE.names).to_pandas(integer_object_nulls=True).iloc[[0, 1, 0]]
+    texts = parcels.to_csv(index=False).splitlines()
+    lines = pa.table({"line_id": range(len(texts)), "file_name": ["a.csv"] * len(texts), "line_text": texts})
+    pq.write_table(lines, tmp_path / "delivery.parquet")
+    snapshot = operations._delivered_snapshot(Inputs(spark, str(tmp_path)), "delivery", 2018, str(tmp_path / "out"))
+    assert_same_rows(snapshot.select("line_id"), [(2,), (3,)])
+    assert "Join" not in final_plan(snapshot)
+
+
 def test_a_new_delivery_is_trained_on_and_forecast(spark, tmp_path):
     def as_lines(files):
         rows = [(name, text) for name, table in files.items() for text in table.to_csv(index=False).splitlines()]
