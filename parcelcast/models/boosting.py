@@ -1,8 +1,8 @@
 """Gradient boosting as a series of Spark aggregations.
 
 The examples are binned once and cached as blocks. Each pass maps the blocks to small tables of counts and
-sums them in a tree of reducers; only those sums, whose size does not grow with the rows, leave the executors.
-Several models share every pass.
+sums them by model in a tree of reducers. The last one picks the tests and leaf values, and only those leave the
+executors. Several models share every pass.
 
 MLlib's ``GBTRegressor`` has no leaf medians, leaf penalty or patience, gives its first tree full weight, and
 takes a pass for every level of every tree of every model.
@@ -29,7 +29,7 @@ from parcelcast.models import blocks
 from parcelcast.models.binning import fit_bins
 from parcelcast.models.blocks import BLOCK_SCHEMA
 from parcelcast.models.booster import Booster
-from parcelcast.models.growth import Growth, Scales
+from parcelcast.models.growth import Decisions, Growth, Scales, decide
 from parcelcast.models.settings import BoostingSettings
 from parcelcast.shipping import PickledOnce
 from parcelcast.sources import files
@@ -37,10 +37,13 @@ from parcelcast.workspace import checkpoint
 
 # Every task returns a full set of tallies, so a task is only worth starting for thousands of rows.
 _LEAST_ROWS_PER_TASK = 15_000
-_REDUCER_FAN_IN = 8
+_REDUCER_FAN_IN = 64
 _PASSES_PER_REFRESH = 48
 _SECONDS_BETWEEN_SAVES = 30
 
+# Up to this part of a task's rows in all, a shuffle takes longer than the pass, so the few tallies are fetched instead.
+_DIRECT_SHARE = 0.15
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -91,7 +94,9 @@ def fit_boosters(examples: Examples, members: Sequence[BoostingSettings], folder
     progress.restore(growths)
     unfinished = {model: growth for model, growth in enumerate(growths) if not growth.is_done}
     if unfinished:
-        with _StoredBlocks(spark, _packed(examples, scales, len(unfinished)), scales.n_bins) as stored:
+        are_few = examples.n_train + examples.n_valid <= _DIRECT_SHARE * rows_per_task(examples.rows)
+        packed = _packed(examples, scales, len(unfinished))
+        with _StoredBlocks(spark, packed, scales.n_bins, members, are_few) as stored:
             while unfinished:
                 stored.refresh([growth.hand_over_trees() for growth in growths])
                 map_concurrently(spark, partial(_run_passes, stored), _teams(unfinished, stored.n_passes_at_once))
@@ -110,8 +115,8 @@ def _run_passes(stored: _StoredBlocks, team: dict[int, Growth]) -> None:
         requests = {model: growth.next_request() for model, growth in team.items() if not growth.is_done}
         if not requests:
             return
-        for model, tallies in stored.tally(requests).items():
-            team[model].absorb(tallies)
+        for model, decisions in stored.tally(requests).items():
+            team[model].absorb(decisions)
 
 
 def _scales(examples: Examples, max_bins: int) -> Scales:
@@ -165,14 +170,17 @@ class _StoredBlocks:
     They are an RDD because hundreds of short passes would spend most of their time in query planning.
     """
 
-    def __init__(self, spark: SparkSession, packed: RDD, n_bins: np.ndarray) -> None:
+    def __init__(
+        self, spark: SparkSession, packed: RDD, n_bins: np.ndarray, members: Sequence[BoostingSettings], are_few: bool
+    ) -> None:
         # Passes for different models run side by side, so that no core idles while one pass is evaluated.
         self.n_passes_at_once = max(3, 1 + spark.sparkContext.defaultParallelism // (packed.getNumPartitions() + 1))
         self._spark = spark
         self._tally = PickledOnce(partial(blocks.tally, n_bins=n_bins))
         self._add = PickledOnce(blocks.add_tallies)
+        self._decide = PickledOnce(lambda model, tallies, request: decide(tallies, request, n_bins, members[model]))
+        self._are_few = are_few
         self._packed = self._rdd = packed.persist(StorageLevel.MEMORY_AND_DISK)
-        self._reducer_levels = max(1, math.ceil(math.log(packed.getNumPartitions(), _REDUCER_FAN_IN)))
         packed.checkpoint()
         packed.count()
 
@@ -185,11 +193,34 @@ class _StoredBlocks:
         file_system, own_checkpoint = files.locate(self._spark, self._packed.getCheckpointFile())
         file_system.delete(own_checkpoint, True)
 
-    def tally(self, requests: dict[int, blocks.Request]) -> blocks.Tallies:
-        """Run one pass and return the tallies of all rows."""
-        return self._rdd.map(partial(self._tally, requests=requests)).treeReduce(self._add, self._reducer_levels)
+    def tally(self, requests: dict[int, blocks.Request]) -> dict[int, Decisions]:
+        """Run one pass and return what the tallies of all rows settle for each model."""
+        decide_for = self._decide
+        asked = {model: request._replace(unapplied=()) for model, request in requests.items()}
+
+        def settle(sums: blocks.Tallies) -> list[tuple[int, Decisions]]:
+            return [(model, decide_for(model, tables, asked[model])) for model, tables in sums.items()]
+
+        tallies = self._rdd.map(partial(self._tally, requests=requests))
+        if self._are_few:
+            return dict(settle(tallies.reduce(self._add)))
+        return dict(self._summed_by_model(tallies, list(requests)).flatMap(settle).collect())
 
     def refresh(self, trees: list[list[blocks.Tree]]) -> None:
         """Have the next pass cache the blocks anew, with the residuals that these trees leave."""
         self._rdd.unpersist()
         self._rdd = self._packed.map(partial(blocks.with_residuals, trees=trees)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _summed_by_model(self, tallies: RDD, models: list[int]) -> RDD:
+        """Each model's tallies of all rows, in a task of its own. No reducer hears from more than a few dozen tasks."""
+        n_sources = tallies.getNumPartitions()
+        while True:
+            n_reducers = math.ceil(n_sources / _REDUCER_FAN_IN)
+
+            def deal(task: int, sums: Iterable[blocks.Tallies], n: int = n_reducers) -> Iterable[tuple]:
+                return ((models.index(model) * n + task % n, {model: each[model]}) for each in sums for model in each)
+
+            dealt = tallies.mapPartitionsWithIndex(deal)
+            tallies = dealt.reduceByKey(self._add, len(models) * n_reducers, partitionFunc=int).values()
+            if (n_sources := n_reducers) == 1:
+                return tallies

@@ -17,6 +17,13 @@ import numpy as np
 from parcelcast.models.blocks import RESIDUAL_GRID, Request, Test, Tree
 from parcelcast.models.booster import Booster, Round, has_stalled
 from parcelcast.models.settings import BoostingSettings
+from parcelcast.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# What a pass settles for one model: the training and validation error sums, each growing tree's next test with its
+# gain if any helps, and the leaf values of the complete tree if there is one.
+Decisions = tuple[np.ndarray, list[tuple[Test, float] | None], np.ndarray | None]
 
 # Gains below this are rounding noise.
 _LEAST_GAIN = 1e-9
@@ -90,17 +97,16 @@ class Growth:
             multiplier=int(np.random.default_rng([settings.seed, len(self._trees)]).integers(1 << 63)) * 2 + 1,
         )
 
-    def absorb(self, tallies: Sequence[np.ndarray]) -> None:
+    def absorb(self, decisions: Decisions) -> None:
         """Take in the answer to the last request, moving every unfinished tree one step on."""
-        error_sums, *tables = tallies
+        error_sums, tests, values = decisions
         if self._unmeasured:
             self._record_round(self._unmeasured, error_sums)
         saplings = self._saplings
         self._unmeasured = saplings.pop(0) if saplings and not saplings[0].levels_left else None
-        for sapling, table in zip(saplings, tables):
-            self._add_test(sapling, table)
+        for sapling, found in zip(saplings, tests):
+            self._add_test(sapling, found)
         if self._unmeasured:
-            values = self.settings.rate * leaf_values(tables[-1], self.settings)
             self._unmeasured.values = values.tolist()
             self._trees.append((self._unmeasured.tests, values))
 
@@ -135,9 +141,9 @@ class Growth:
             self._unmeasured = unfinished["unmeasured"] and _Sapling(**unfinished["unmeasured"])
             self._trees = [(tests, np.array(values)) for tests, values in unfinished["trees"]]
 
-    def _add_test(self, sapling: _Sapling, table: np.ndarray) -> None:
+    def _add_test(self, sapling: _Sapling, found: tuple[Test, float] | None) -> None:
         sapling.levels_left -= 1
-        if found := best_test(table, sapling.columns, self._scales.n_bins, self.settings):
+        if found:
             sapling.tests.append(found[0])
             sapling.gains.append(found[1])
 
@@ -152,6 +158,13 @@ class Growth:
             self.is_done |= has_stalled([entry.valid_mae for entry in self._rounds], patience)
 
 
+def decide(tallies: list[np.ndarray], request: Request, n_bins: np.ndarray, settings: BoostingSettings) -> Decisions:
+    """Boil down the tallies of all rows that answer a request."""
+    error_sums, *tables = tallies
+    tests = [best_test(table, columns, n_bins, settings) for (_, columns), table in zip(request.growing, tables)]
+    return error_sums, tests, None if request.complete is None else settings.rate * leaf_values(tables[-1], settings)
+
+
 def best_test(
     table: np.ndarray, columns: list[int], n_bins: np.ndarray, settings: BoostingSettings
 ) -> tuple[Test, float] | None:

@@ -1,11 +1,13 @@
 """The distributed booster against plain single-machine computations."""
 
 import json
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from parcelcast import limits
@@ -167,6 +169,22 @@ def test_trees_depend_neither_on_partitioning_nor_on_validation_labels(spark, fi
     assert list(map(trees_of, again)) == [trees_of(fitted["squared"]), trees_of(fitted["shorter"])]
 
 
+def test_only_decisions_leave_the_executors(spark, fitted, data, monkeypatch, set_conf):
+    set_conf(limits.ROWS_PER_TASK, 300)
+    sizes, collect = [], RDD.collect
+
+    def measured_collect(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured_collect)
+    expected = [fitted["absolute"], fitted["squared"], fitted["large_leaves"]]
+    again = fit_boosters(examples_of(spark, *data), [booster.settings for booster in expected])
+    assert list(map(trees_of, again)) == list(map(trees_of, expected))
+    assert max(sizes) < 2_000
+
+
 def test_training_survives_the_loss_of_every_cached_block_and_cleans_up(spark, fitted, data, monkeypatch):
     tally = boosting._StoredBlocks.tally
 
