@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelcast import limits
-from parcelcast.operators import reshape, snapshots, splits
+from parcelcast.operators import joins, reshape, snapshots, splits
 from parcelcast.operators.joins import Lookup, enrich
 from tests.support import assert_same_rows, column_of, final_plan, frame
 
@@ -32,6 +32,17 @@ def test_a_few_facts_filter_the_dimension_before_it_is_shuffled(spark, set_conf)
     assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
+def test_many_facts_filter_the_dimension_too_and_lose_no_match(spark, set_conf):
+    set_conf(limits.ROWS_PER_TASK, 500)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(2_000).selectExpr("nullif(id * 25, 50) AS id")
+    dimension = spark.range(40_000).withColumn("x", -F.col("id"))
+    joined = enrich(facts, dimension, ["id"])
+    assert_same_rows(joined, facts.join(dimension, "id", "left"))
+    assert "LeftSemi" in final_plan(joined)
+    assert joins._likely_wanted_by(facts, 2_000, dimension, ["id"]).count() < 40_000 / 8
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, set_conf, hot_key):
     set_conf(limits.ROWS_PER_TASK, 500)
