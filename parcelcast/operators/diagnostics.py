@@ -13,6 +13,8 @@ from parcelcast.workspace import stage
 
 FILL_METHODS = ("zero", "mean", "mode", "forward", "interpolated")
 
+_SPANS_PER_TASK = 4
+
 
 def leave_one_out_fill_errors(df: DataFrame, columns: Sequence[str], order_by: str, by: Sequence[str]) -> DataFrame:
     """Per group and column_name: ``n_tested``, and ``mae_<method>`` for each of ``FILL_METHODS``.
@@ -23,9 +25,8 @@ def leave_one_out_fill_errors(df: DataFrame, columns: Sequence[str], order_by: s
     """
     keys, value = [*by, "column_name"], F.col("value")
     numbered = stage(row_position(df.select(*by, order_by, *columns), order_by, by).drop(order_by))
-    known = numbered.unpivot([*by, "row_pos"], list(columns), "column_name", "value").dropna(subset="value")
 
-    counts = stage(known.groupBy(*keys, "value").count())
+    counts = stage(_known_values(numbered, columns, by).groupBy(*keys, "value").count())
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("count"), "value"))
     leaders = {
         f"{name}_{part}": F.max(F.when(F.col("rank") == place, F.col(part)))
@@ -39,7 +40,12 @@ def leave_one_out_fill_errors(df: DataFrame, columns: Sequence[str], order_by: s
     sums = F.sum(excess * F.col("count")).alias("total_excess"), F.sum("count").alias("n_known")
     statistics = attach_statistics(counts, modes, keys).groupBy(*keys, *leaders).agg(*sums)
 
-    neighboured = with_neighbours(known, F.struct("row_pos", "value"), "row_pos", keys, rows_per_task(df))
+    # Whole rows are dealt by span and unfolded where they land, so no value travels with a key of its own.
+    span_rows = max(1, rows_per_task(df) // len(columns))
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, numbered.count() // (_SPANS_PER_TASK * span_rows))
+    dealt = numbered.repartition(n_tasks, *by, F.floor(F.col("row_pos") / span_rows))
+    known = _known_values(dealt, columns, [*by, "row_pos"])
+    neighboured = with_neighbours(known, F.struct("row_pos", "value"), "row_pos", keys, span_rows)
     tested = attach_statistics(neighboured.dropna(subset=["previous", "following"]), statistics, keys)
     before, after = F.col("previous"), F.col("following")
     is_overtaken = F.expr("value = mode_value AND mode_count - 1 < second_count + int(second_value < mode_value)")
@@ -89,3 +95,9 @@ def distribution_distances(
         .agg(F.array(*results).alias("results"))
         .select("column_name", F.inline("results"))
     )
+
+
+def _known_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per known ``value``, with its column_name. Unlike ``unpivot``, this keeps the rows' partitioning."""
+    cells = df.select(*keep, F.posexplode(F.array(*columns)).alias("_place", "value")).dropna(subset="value")
+    return cells.select(*keep, F.lit(list(columns))[F.col("_place")].alias("column_name"), "value")
