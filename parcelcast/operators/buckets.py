@@ -15,18 +15,20 @@ _BUCKETS_PER_CORE = 4
 _SAMPLES_PER_BUCKET = 20
 
 
-def balanced_edges(df: DataFrame, column: str, n_buckets: int | None = None) -> list[float]:
+def balanced_edges(df: DataFrame, column: str, n_buckets: int | None = None, n_rows: int | None = None) -> list[float]:
     """Return rising values that cut a numeric column into about equally filled ranges.
 
     By default there are enough ranges to keep every core busy and each within a task's share. The edges
-    come from a bounded sample; they only balance the work and never change a result.
+    come from a bounded sample; they only balance the work and never change a result. A caller that has counted
+    the rows can pass on ``n_rows``.
     """
     values = df.select(F.col(column).cast("double")).dropna()
     # Counting all rows, known or not, needs only the footers of a Parquet table.
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     if n_buckets is None:
         n_cores = df.sparkSession.sparkContext.defaultParallelism
-        n_buckets = min(max(n_rows // rows_per_task(df), _BUCKETS_PER_CORE * n_cores), _MOST_BUCKETS)
+        n_buckets = max(n_rows // rows_per_task(df), _BUCKETS_PER_CORE * n_cores)
+    n_buckets = min(n_buckets, _MOST_BUCKETS)
     fraction = min(1.0, _SAMPLES_PER_BUCKET * n_buckets / max(n_rows, 1))
     sample = np.sort(values.sample(fraction, seed=0).toArrow().column(0).to_numpy())
     step = max(1, math.ceil(len(sample) / n_buckets))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcast.functions.sql_text import quoted
+from parcelcast.limits import rows_per_task
 from parcelcast.operators.buckets import balanced_edges, with_bucket
 from parcelcast.operators.joins import attach_statistics
 from parcelcast.workspace import stage
@@ -22,6 +23,10 @@ _BUCKET = "_bucket"
 _PLACE = "_place_in_span"
 _OFFSET = "_rows_before_span"
 
+# Hashing deals spans unevenly, so the average task gets several of them and only a part of the rows that it may hold.
+_SPANS_PER_TASK = 4
+_TASK_FILL = 0.25
+
 
 def fill_in_order(
     df: DataFrame,
@@ -47,9 +52,8 @@ def fill_in_order(
         position: A column to add with each row's number in its group, from 0.
         n_spans: The number of ranges of the order key; by default it follows the number of rows.
     """
-    bucketed = with_bucket(df, _BUCKET, F.col(order_by), balanced_edges(df, order_by, n_spans))
     in_span = Window.partitionBy(_SPAN).orderBy(order_by)
-    rows = bucketed.withColumn(_SPAN, F.struct(_BUCKET, *by)).withColumn(_PLACE, F.row_number().over(in_span) - 1)
+    rows = _in_spans(df, order_by, by, n_spans).withColumn(_PLACE, F.row_number().over(in_span) - 1)
     borders = _span_borders(rows, order_by, by, carry, interpolate)
 
     up_to_here = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -157,6 +161,18 @@ def gap_runs(df: DataFrame, columns: Sequence[str], order_by: str, by: Sequence[
     return sized.withColumn("kind", kind.otherwise("inner")).drop("_run", "_n_rows")
 
 
+def _in_spans(df: DataFrame, order_by: str, by: Sequence[str], n_spans: int | None) -> DataFrame:
+    """Add each row's span. A large table gets tasks in proportion to its rows, whatever the session's default."""
+    n_rows = df.count()
+    n_tasks = int(n_rows / (_TASK_FILL * rows_per_task(df)))
+    is_large = n_tasks > df.sparkSession.sparkContext.defaultParallelism
+    if is_large and n_spans is None:
+        n_spans = _SPANS_PER_TASK * n_tasks
+    bucketed = with_bucket(df, _BUCKET, F.col(order_by), balanced_edges(df, order_by, n_spans, n_rows))
+    spanned = bucketed.withColumn(_SPAN, F.struct(_BUCKET, *by))
+    return spanned.repartition(n_tasks, _SPAN) if is_large else spanned
+
+
 def _span_borders(
     rows: DataFrame, order_by: str, by: Sequence[str], carry: Sequence[str], interpolate: Sequence[str]
 ) -> DataFrame:

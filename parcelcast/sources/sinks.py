@@ -7,15 +7,20 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from parcelcast.functions.formatting import fixed_decimals
 from parcelcast.operators.columns import columns_of_type, project
+from parcelcast.session import settings_in_force
 from parcelcast.sources import files
 
 # Wide tables of numbers take much less room with this than with the default, Snappy.
 _CODEC = "zstd"
 
+# With a file open for each of a few subfolders, a task streams its rows instead of sorting them all first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, one subfolder per value of ``partition_by``, and return it as stored."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=_CODEC)
+    with settings_in_force(df.sparkSession, _OPEN_FILES if partition_by else {}):
+        df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=_CODEC)
     return project(df.sparkSession.read.schema(df.schema).parquet(path), *df.columns)
 
 
