@@ -1,14 +1,16 @@
 """How training is cut into passes, tasks and records, each of which has a price of its own."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
 
 from parcelcast.concurrency import map_concurrently
-from parcelcast.models import boosting
+from parcelcast.models import blocks, boosting
 from parcelcast.models.boosting import fit_boosters
 from parcelcast.models.settings import BoostingSettings
-from tests.test_boosting import examples_of
+from tests.test_boosting import examples_of, packed_rows
 
 STUMP = BoostingSettings(rounds=1, depth=1)
 
@@ -41,3 +43,13 @@ def test_trainings_side_by_side_share_the_cores(spark, examples, passes, monkeyp
 
     map_concurrently(spark, job, [[True, False], []])
     assert set(passes) == {(3, 1)}
+
+
+def test_blocks_are_cached_as_small_records(monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 3_000)
+    trees = [[], [([(0, 9)], np.array([1.0, 2.0]))]]
+    whole = [blocks.with_residuals(block, trees) for block in blocks.gather(packed_rows(6_000)[0])]
+    records = [pickle.dumps(record) for block in whole for record in blocks.to_records(block)]
+    assert len(whole) == 2 and max(map(len, records)) < 9 * 3_000
+    for block, again in zip(whole, blocks.from_records(map(pickle.loads, records)), strict=True):
+        np.testing.assert_equal(again, block)
