@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
+from parcelcast import limits
 from parcelcast.concurrency import map_concurrently
 from parcelcast.models import blocks, boosting
 from parcelcast.models.boosting import fit_boosters
@@ -53,3 +54,9 @@ def test_blocks_are_cached_as_small_records(monkeypatch):
     assert len(whole) == 2 and max(map(len, records)) < 9 * 3_000
     for block, again in zip(whole, blocks.from_records(map(pickle.loads, records)), strict=True):
         np.testing.assert_equal(again, block)
+
+
+def test_an_ensemble_that_fills_its_cores_reads_its_rows_once_a_round(spark, examples, passes, set_conf):
+    set_conf(limits.ROWS_PER_TASK, 100)
+    map_concurrently(spark, lambda trains: trains and fit_boosters(examples, STUMP.ensemble(6)), [True, False])
+    assert set(passes) == {(9, 6)}
