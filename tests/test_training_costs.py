@@ -60,3 +60,9 @@ def test_an_ensemble_that_fills_its_cores_reads_its_rows_once_a_round(spark, exa
     set_conf(limits.ROWS_PER_TASK, 100)
     map_concurrently(spark, lambda trains: trains and fit_boosters(examples, STUMP.ensemble(6)), [True, False])
     assert set(passes) == {(9, 6)}
+
+
+def test_every_core_gets_the_same_number_of_tasks(spark, examples, passes, set_conf):
+    set_conf(limits.ROWS_PER_TASK, 90)
+    fit_boosters(examples, STUMP.ensemble(6))
+    assert set(passes) == {(12, 3)}
