@@ -1,6 +1,7 @@
 """How training is cut into passes, tasks and records, each of which has a price of its own."""
 
 import pickle
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -66,3 +67,20 @@ def test_every_core_gets_the_same_number_of_tasks(spark, examples, passes, set_c
     set_conf(limits.ROWS_PER_TASK, 90)
     fit_boosters(examples, STUMP.ensemble(6))
     assert set(passes) == {(12, 3)}
+
+
+def test_trees_that_cut_the_same_columns_are_counted_once(monkeypatch):
+    rows, bins, labels = packed_rows(6_000)
+    counted = Mock(wraps=blocks._joint_tables)
+    monkeypatch.setattr(blocks, "_joint_tables", counted)
+    growing = [([(level % 2, 5 * level + depth) for level in range(depth)], [1]) for depth in (5, 4, 3)]
+    request = blocks.Request([], growing, None, True, 1.0, 1)
+    (block,) = blocks.gather(rows)
+    _, *tables = blocks.tally(blocks.with_residuals(block, [[]]), {0: request}, bins.max(axis=1).astype(int) + 1)[0]
+
+    assert [len(call.args[2]) for call in counted.call_args_list] == [1]
+    for (tests, _), table in zip(growing, tables, strict=True):
+        leaves = sum((bins[at] > cut) * (1 << bit) for bit, (at, cut) in enumerate(tests[::-1]))
+        expected = np.zeros((2, 1 << len(tests), 32))
+        np.add.at(expected, (1 * (labels > 0), leaves, bins[1]), ~block["validates"])
+        np.testing.assert_array_equal(table, expected)
