@@ -8,6 +8,7 @@ Counting is most of the work, so columns are stored in *bundles*: one code per r
 columns. Rows are counted once per bundle, and each column's exact counts are sums of those.
 """
 
+import gc
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -64,6 +65,9 @@ _FEW_CODES = 128
 # So many rows stay in the processor's cache while they are walked through a series of trees.
 _CACHED_ROWS = 1 << 15
 
+# A worker only holds so many long-lived objects once it has imported large modules.
+_MANY_OBJECTS = 20_000
+
 
 class Request(NamedTuple):
     """What one model needs from one pass.
@@ -187,6 +191,17 @@ def from_records(records: Iterable[Any]) -> Iterator[Block]:
         yield {"bundles": bundles, "draws": draws, "validates": validates, "codes": codes, "residuals": residuals}
 
 
+def read_in_worker(records: Iterable[Any]) -> Iterator[Block]:
+    """As :func:`from_records`, but first exempt the process's imported modules from garbage collection.
+
+    A Python worker collects garbage after every task, and searching its modules can take as long as a short pass.
+    """
+    if len(gc.get_objects(generation=2)) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return from_records(records)
+
+
 def tally(block: Block, requests: Mapping[int, Request], n_bins: np.ndarray) -> Tallies:
     """Answer every model's request for one block."""
     asked = [tests for request in requests.values() for tests, _ in (*request.unapplied, *request.growing)]

@@ -182,7 +182,7 @@ class _StoredBlocks:
         n_cores, n_tasks = own_cores(spark), packed.getNumPartitions()
         self.n_passes_at_once = min(max(3, 1 + n_cores // (n_tasks + 1)), math.ceil(_TASKS_A_CORE * n_cores / n_tasks))
         self._spark = spark
-        self._read = PickledOnce(blocks.from_records)
+        self._read = PickledOnce(blocks.read_in_worker)
         self._tally = PickledOnce(partial(blocks.tally, n_bins=n_bins))
         self._add = PickledOnce(blocks.add_tallies)
         self._decide = PickledOnce(lambda model, tallies, request: decide(tallies, request, n_bins, members[model]))

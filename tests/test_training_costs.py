@@ -1,9 +1,11 @@
 """How training is cut into passes, tasks and records, each of which has a price of its own."""
 
+import gc
 import pickle
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
@@ -84,3 +86,14 @@ def test_trees_that_cut_the_same_columns_are_counted_once(monkeypatch):
         expected = np.zeros((2, 1 << len(tests), 32))
         np.add.at(expected, (1 * (labels > 0), leaves, bins[1]), ~block["validates"])
         np.testing.assert_array_equal(table, expected)
+
+
+def test_a_worker_that_reads_blocks_has_little_to_search_for_garbage(spark):
+    def objects_left(records):
+        pa.array([1]).to_pandas()
+        gc.collect()
+        list(read(records))
+        yield len(gc.get_objects())
+
+    read = blocks.read_in_worker
+    assert spark.sparkContext.parallelize([], 2).mapPartitions(objects_left).max() < 21_000
