@@ -220,15 +220,16 @@ class _StoredBlocks:
         self._rdd = refreshed.flatMap(blocks.to_records).persist(StorageLevel.MEMORY_AND_DISK)
 
     def _summed_by_model(self, tallies: RDD, models: list[int]) -> RDD:
-        """Each model's tallies of all rows, in a task of its own. No reducer hears from more than a few dozen tasks."""
+        """Each model's tallies of all rows. A reducer sums a few dozen at most, of as many models as that allows."""
         n_sources = tallies.getNumPartitions()
         while True:
             n_reducers = math.ceil(n_sources / _REDUCER_FAN_IN)
+            n_tasks = n_reducers * math.ceil(len(models) / max(1, _REDUCER_FAN_IN // n_sources))
 
             def deal(task: int, sums: Iterable[blocks.Tallies], n: int = n_reducers) -> Iterable[tuple]:
                 return ((models.index(model) * n + task % n, {model: each[model]}) for each in sums for model in each)
 
             dealt = tallies.mapPartitionsWithIndex(deal)
-            tallies = dealt.reduceByKey(self._add, len(models) * n_reducers, partitionFunc=int).values()
+            tallies = dealt.reduceByKey(self._add, n_tasks, partitionFunc=int).values()
             if (n_sources := n_reducers) == 1:
                 return tallies

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 
 from parcelcast import limits
 from parcelcast.concurrency import map_concurrently
@@ -97,3 +97,24 @@ def test_a_worker_that_reads_blocks_has_little_to_search_for_garbage(spark):
 
     read = blocks.read_in_worker
     assert spark.sparkContext.parallelize([], 2).mapPartitions(objects_left).max() < 21_000
+
+
+@pytest.fixture
+def answers(monkeypatch):
+    """For every pass, the number of tasks that answer and the bytes that they send."""
+    seen, collect = [], RDD.collect
+
+    def measured(rdd):
+        results = collect(rdd)
+        if isinstance(results[0], (tuple, dict)):
+            seen.append((rdd.getNumPartitions(), len(pickle.dumps(results))))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return seen
+
+
+def test_one_task_answers_for_several_members(spark, examples, passes, answers, set_conf):
+    set_conf(limits.ROWS_PER_TASK, 75)
+    fit_boosters(examples, STUMP.ensemble(5))
+    assert set(passes) == {(12, 2), (12, 3)} and {n_tasks for n_tasks, _ in answers} == {1}
